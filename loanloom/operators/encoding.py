@@ -116,14 +116,19 @@ def one_hot(frame: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
     fields = [field for field in frame.schema if field.name not in values]
     expressions = [quoted(field.name) for field in fields]
     taken = {field.name.lower() for field in fields}
+    vectors = {}
     for column, listed in values.items():
-        for value in listed:
+        # ``transform`` ends the generated method here. Fused with the steps before, dozens of flags
+        # make it longer than the JVM will compile, and the whole stage several times slower.
+        candidates = f"array({', '.join(map(literal, listed))})"
+        vectors[column] = f"transform({candidates}, _each -> int(_each <=> string({quoted(column)})))"
+        for place, value in enumerate(listed):
             name = _unused_name(f"{column} {value}", taken)
             taken.add(name)
-            expressions.append(f"int(string({quoted(column)}) <=> {literal(value)}) AS `{name}`")
+            expressions.append(f"get({quoted(column)}, {place}) AS {quoted(name)}")
             meaning = {_FLAG_COLUMN: column, _FLAG_VALUE: value}
             fields.append(T.StructField(name, T.IntegerType(), metadata=meaning))
-    return frame.selectExpr(*expressions).to(T.StructType(fields))
+    return rewrite(frame, vectors).selectExpr(*expressions).to(T.StructType(fields))
 
 
 def _unused_name(text: str, taken: set[str]) -> str:

@@ -72,7 +72,7 @@ class WindowSums:
             name: F.col(name) + F.coalesce(f"_elsewhere.{name}", F.lit(0))
             for name in (*self.running, *self.overall)
         }
-        return joined.withColumns(totals).drop("_part", "_elsewhere")
+        return joined.withColumns(totals).drop(SLICE, "_part", "_elsewhere")
 
     def _within(self, frame: DataFrame, partition: Sequence[str]) -> DataFrame:
         ordered = Window.partitionBy(*partition).orderBy(*self.order)
@@ -161,8 +161,9 @@ def _last_rows_moved_on(
     sources = [source for each in predecessors for source in each.values.values()]
     rows = sliced.withColumn("_row", F.struct(*dict.fromkeys([*order, *keys, *sources])))
 
-    last_rows = rows.groupingSets([[SLICE, *grouping] for grouping in groupings], SLICE, *keys).agg(
-        F.max("_row").alias("_row"), F.grouping_id().alias("_grouping")
-    )
+    last = F.max("_row").alias("_row")
+    finest = rows.groupBy(SLICE, *keys).agg(last)
+    by_grouping = finest.groupingSets([[SLICE, *grouping] for grouping in groupings], SLICE, *keys)
+    last_rows = by_grouping.agg(last, F.grouping_id().alias("_grouping"))
     next_slice = F.lead(SLICE).over(Window.partitionBy("_grouping", *keys).orderBy(SLICE))
     return last_rows.select("_row.*", next_slice.alias(SLICE)).dropna(subset=[SLICE])

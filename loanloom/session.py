@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A job runs many different plans, more than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark had better split it into small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites costs a dozen calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state has a row for every delivery ever seen, so it belongs on disk.

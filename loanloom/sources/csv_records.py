@@ -52,11 +52,9 @@ def text_fields(records: DataFrame, names: Sequence[str], keep: Sequence[str] =
     Absent fields and null words are null, and so is every field of a badly quoted record.
     ``keep`` may include ``n_fields``, which is null for such a record.
     """
-    split = records.where(_IS_DATA).selectExpr("*", f"{_FIELDS} AS fields")
-    values = [
-        f"{unless_null_word(f'get(fields, {place})')} AS {quoted(name)}"
-        for place, name in enumerate(names)
-    ]
+    fields = f"transform({_FIELDS}, text -> {unless_null_word('text')}) AS fields"
+    split = records.where(_IS_DATA).selectExpr("*", fields)
+    values = [f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(names)]
     return split.selectExpr("*", "array_size(fields) AS n_fields").selectExpr(*keep, *values)
 
 

@@ -29,7 +29,8 @@ _COLUMN_REPORT = (
 
 def unless_null_word(text: str) -> str:
     """SQL for a field's text, or null if it is a null word."""
-    return f"CASE WHEN {text} NOT IN ({', '.join(map(literal, NULL_WORDS))}) THEN {text} END"
+    words = ", ".join(map(literal, NULL_WORDS))
+    return f"if(array_contains(array({words}), {text}), NULL, {text})"
 
 
 def fits_type(text: str, data_type: str) -> str:
