@@ -52,3 +52,10 @@ def director_rating(movies: DataFrame, director: str) -> DataFrame:
         F.count("rating").alias("n_movies"),
         F.avg("rating").alias("avg_rating"),
     )
+
+
+def director_ratings(movies: DataFrame, min_movies: int = 1) -> DataFrame:
+    """The same for all directors at once, keeping those with at least ``min_movies`` ratings."""
+    directors = null_non_finite(movies).groupBy("director")
+    means = directors.agg(F.count("rating").alias("n_movies"), F.avg("rating").alias("avg_rating"))
+    return means.where(F.col("n_movies") >= min_movies)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.operators.columns import null_non_finite
 from loanloom.operators.distributions import Bins, histograms
+from loanloom.operators.frequencies import shares_within, value_counts
 from loanloom.operators.imputation import fill_group_median
 from loanloom.operators.median_model import MedianModel
 from loanloom.operators.missing import missing_by_stage
@@ -70,21 +71,34 @@ def clean_permits(permits: DataFrame, path: str) -> DataFrame:
     return read_saved_csv(spark, path, empty_as_null=True)
 
 
+def fill_key_counts(permits: DataFrame) -> DataFrame:
+    """Placed permits per type and per neighbourhood: the groups a cost fill could learn from."""
+    counts = value_counts(placed_permits(permits), [PERMIT_TYPE, "neighborhood"])
+    return shares_within(counts, "column_name", "value").selectExpr(
+        "column_name", "value AS category", "n_rows AS n_permits", "share_pct"
+    )
+
+
 def cost_by_group(permits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean and median cost per group; a wide gap between them speaks for a median fill."""
     names = {"n_values": "n_costs", "mean_value": "mean_cost", "median_value": "median_cost"}
     return group_stats(placed_permits(permits), keys, COST).withColumnsRenamed(names)
 
 
-def cost_histograms(permits: DataFrame) -> DataFrame:
-    """Cost densities of all placed permits, of demolitions alone, and after the fill."""
+def cost_series(permits: DataFrame) -> DataFrame:
+    """The cost of each placed permit three ways: ``kept``, only if ``demolitions``, ``filled``."""
     costs = placed_permits(permits).selectExpr(
         PERMIT_TYPE,
         f"{COST} AS kept",
         f"if({PERMIT_TYPE} = 'demolitions', {COST}, NULL) AS demolitions",
         f"{COST} AS filled",
     )
-    series = fill_group_median(costs, [PERMIT_TYPE], "filled").drop(PERMIT_TYPE)
+    return fill_group_median(costs, [PERMIT_TYPE], "filled").drop(PERMIT_TYPE)
+
+
+def cost_histograms(permits: DataFrame) -> DataFrame:
+    """The histogram of each cost series, which shows what the fill does to the distribution."""
+    series = cost_series(permits)
     bins = {
         name: Bins.coarse(summary)
         for name, summary in quartiles(series, series.columns).items()

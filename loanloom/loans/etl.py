@@ -60,6 +60,7 @@ class LoanEtl:
     warehouse: Warehouse
     loans_table: str
     lookup_table: str
+    publish_to: str | None = None
 
     def run(self) -> DataFrame:
         """Run the stages, or the unfinished ones of a stopped run, and return the ``summary``."""
@@ -93,8 +94,8 @@ class LoanEtl:
         )
 
     def publish(self) -> None:
-        """Publish the model-ready and lookup tables as CSV."""
-        self._model_ready().save_csv(f"{self.folder}/published")
+        """Publish the model-ready and lookup tables as CSV, anywhere but over themselves."""
+        self._model_ready().save_csv(self.publish_to or f"{self.folder}/published")
 
     def load(self) -> None:
         """Replace both warehouse tables."""

@@ -10,29 +10,17 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import double, literal
 from loanloom.functions.text import strip
 from loanloom.loans import history
-from loanloom.loans.cleaning import (
-    NOT_SPECIFIED,
-    REPAIRED_COLUMNS,
-    CleaningRules,
-    merged_loan_type,
-    unify_case,
-)
+from loanloom.loans.cleaning import NOT_SPECIFIED, merged_loan_type, unify_case
 from loanloom.loans.dashboard import panel
 from loanloom.operators import frequencies
-from loanloom.operators.columns import (
-    categorical_columns,
-    null_non_finite,
-    numeric_columns,
-    stack_labelled,
-)
+from loanloom.operators.columns import categorical_columns, null_non_finite, numeric_columns
 from loanloom.operators.consistency import compare_columns, duplicate_rows
-from loanloom.operators.distributions import Bins, box_stats, density_curves, histograms
+from loanloom.operators.distributions import box_stats, density_curves, fine_histograms
 from loanloom.operators.missing import missing_by_subset
 from loanloom.operators.ordering import top_k
-from loanloom.operators.outliers import repair_outliers
 from loanloom.operators.quantiles import Quartiles, quartiles
 from loanloom.operators.summaries import describe_numeric
-from loanloom.sources.parquet import save_all, save_parquet
+from loanloom.sources.parquet import save_all
 
 LEADING_STATES = 5
 
@@ -42,12 +30,6 @@ def measures(loans: DataFrame) -> list[str]:
     return [name for name in numeric_columns(loans) if name != "loan_id"]
 
 
-def fine_histograms(loans: DataFrame, summaries: dict[str, Quartiles]) -> DataFrame:
-    """The non-empty bins of each summarised column, as many as its data calls for."""
-    bins = {name: Bins.fine(summary) for name, summary in summaries.items()}
-    return histograms(loans, bins).drop("density")
-
-
 def top_job_titles(loans: DataFrame, n_titles: int = 10) -> DataFrame:
     """The job titles with the highest mean loan amount."""
     amounts = null_non_finite(loans.select("emp_title", "loan_amount")).dropna()
@@ -120,26 +102,6 @@ def redundant_columns(loans: DataFrame) -> DataFrame:
     return compare_columns(unify_case(loans), pairs)
 
 
-def distribution_before_after(loans: DataFrame, histogram_path: str) -> DataFrame:
-    """Box figures of each column before and after outlier repair; the histograms are saved."""
-    rules = CleaningRules.fit(loans)
-    before = rules.fill(loans)
-    after = repair_outliers(before, rules.repairs)
-    stages = {
-        "before": (before, rules.summaries),
-        "after": (after, quartiles(after, REPAIRED_COLUMNS)),
-    }
-    boxes = stack_labelled({name: box_stats(*stage) for name, stage in stages.items()}, "stage")
-    bins = stack_labelled({name: fine_histograms(*each) for name, each in stages.items()}, "stage")
-    peaks = (
-        save_parquet(bins, histogram_path)
-        .groupBy("column_name", "stage", "n_bins")
-        .agg(F.max("n_values").alias("fullest_bin_count"))
-    )
-    figures = boxes.withColumn("n_beyond", F.expr("n_below + n_above")).drop("n_below", "n_above")
-    return figures.join(peaks, ["column_name", "stage"])
-
-
 def explore_loans(loans: DataFrame, folder: str) -> DataFrame:
     """Write the profile, distribution and mix tables, and return one row of headline findings."""
     numeric, tidied = measures(loans), unify_case(loans)

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql_text import literal, quoted
 from loanloom.loans.model_ready import CODED_COLUMNS, UNPAID_STATUSES
-from loanloom.operators.encoding import flag
+from loanloom.operators.columns import column_stats
+from loanloom.operators.encoding import flag, flag_columns
 from loanloom.operators.lookup import decode
 from loanloom.operators.ordering import first_per_group, top_k
 from loanloom.sources.encoded_table import EncodedTable
@@ -17,6 +19,25 @@ from loanloom.sources.encoded_table import EncodedTable
 _HAS_STATE = "state IS NOT NULL"
 
 
+def data_dictionary(rows: DataFrame) -> DataFrame:
+    """One row per column but the key, with the source column and value if it is a flag."""
+    flags = flag_columns(rows)
+
+    def entry(name: str) -> dict[str, str]:
+        source, flag_value = flags.get(name, (name, None))
+        value = f"double({quoted(name)})"
+        return {
+            "source_column": literal(source),
+            "flag_value": f"string({literal(flag_value)})",
+            "n_values": f"count({value})",
+            "mean_value": f"avg({value})",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+        }
+
+    return column_stats(rows, [name for name in rows.columns if name != "loan_id"], entry)
+
+
 def largest_loans(rows: DataFrame, n_loans: int = 20) -> DataFrame:
     """The loans with the highest amounts, ties going to the lowest id."""
     with_amount = rows.where("loan_amount IS NOT NULL")

@@ -103,10 +103,14 @@ def score_recent_loans(model_ready: DataFrame, model_path: str, from_year: int)
     statuses = [value for column, value in flags.values() if column == "loan_status"]
     inputs = [*ORDERED_INPUTS, *(n for n, (column, _) in flags.items() if column != "loan_status")]
 
-    labelled = model_ready.where(flag(model_ready, "loan_status", *statuses) == 1).withColumn(
-        "unpaid", flag(model_ready, "loan_status", *UNPAID_STATUSES)
+    labelled = model_ready.select(
+        "loan_id",
+        "issue_year",
+        flag(model_ready, "loan_status", *statuses).alias("has_status"),
+        flag(model_ready, "loan_status", *UNPAID_STATUSES).alias("unpaid"),
+        *inputs,
     )
-    examples = checkpoint(labelled.selectExpr("loan_id", "issue_year", "unpaid", *inputs))
+    examples = checkpoint(labelled).where("has_status = 1")
     is_recent = F.col("issue_year") >= from_year
     RiskModel.fit(examples.where(~is_recent), inputs).save(spark, model_path)
 

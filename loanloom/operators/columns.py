@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from loanloom.functions.sql_text import literal, quoted
 from loanloom.functions.text import strip
 
 
+class ReportedTable(NamedTuple):
+    """A table that an operator has changed, and its report of what it did to the columns."""
+
+    rows: DataFrame
+    report: DataFrame
+
+
 def columns_of_type(frame: DataFrame, *kinds: type[T.DataType]) -> list[str]:
     """The names of the columns of the given types, in table order."""
     return [field.name for field in frame.schema if isinstance(field.dataType, kinds)]

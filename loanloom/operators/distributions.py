@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import double, literal, quoted
-from loanloom.operators.columns import column_stats, null_non_finite
-from loanloom.operators.outliers import Repair
-from loanloom.operators.quantiles import Quartiles
+from loanloom.operators.columns import column_stats, null_non_finite, stack_labelled
+from loanloom.operators.outliers import Repair, repair_outliers, repairs_from
+from loanloom.operators.quantiles import Quartiles, quartiles
 from loanloom.plans.sizing import local_frame, settle
+from loanloom.sources.parquet import save_parquet
 
 # Bin numbers have to fit a bigint.
 _MOST_BINS = 2**62
@@ -118,6 +119,30 @@ def histograms(frame: DataFrame, bins: Mapping[str, Bins], keep_empty: bool = Fa
     )
 
 
+def fine_histograms(frame: DataFrame, summaries: Mapping[str, Quartiles]) -> DataFrame:
+    """The non-empty bins of each summarised column, as many as its data calls for."""
+    bins = {name: Bins.fine(summary) for name, summary in summaries.items()}
+    return histograms(frame, bins).drop("density")
+
+
+def compare_with_repaired(
+    frame: DataFrame, summaries: Mapping[str, Quartiles], histogram_path: str
+) -> DataFrame:
+    """Box figures of each column ``before`` and ``after`` outlier repair; histograms are saved."""
+    columns = list(summaries)
+    repaired = repair_outliers(frame, repairs_from(summaries, columns))
+    stages = {"before": (frame, summaries), "after": (repaired, quartiles(repaired, columns))}
+    boxes = stack_labelled({name: box_stats(*each) for name, each in stages.items()}, "stage")
+    bins = stack_labelled({name: fine_histograms(*each) for name, each in stages.items()}, "stage")
+    peaks = (
+        save_parquet(bins, histogram_path)
+        .groupBy("column_name", "stage", "n_bins")
+        .agg(F.max("n_values").alias("fullest_bin_count"))
+    )
+    figures = boxes.withColumn("n_beyond", F.expr("n_below + n_above")).drop("n_below", "n_above")
+    return figures.join(peaks, ["column_name", "stage"])
+
+
 def density_curves(frame: DataFrame, columns: Sequence[str], n_points: int = 200) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth on a grid across each column's range.
 

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import percent, rounded_percent
 from loanloom.functions.sql_text import literal, quoted
-from loanloom.operators.columns import column_stats, keep_columns, null_non_finite, stack_labelled
+from loanloom.operators.columns import (
+    ReportedTable,
+    column_stats,
+    keep_columns,
+    null_non_finite,
+    stack_labelled,
+)
 from loanloom.plans.sizing import settle
 
 
@@ -78,17 +83,10 @@ def require_no_nulls(frame: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"nulls are not allowed here, but were found: {found}")
 
 
-@dataclass(frozen=True)
-class NarrowedTable:
-    """A table without its sparse columns, and the missing profile that says which were dropped."""
-
-    rows: DataFrame
-    report: DataFrame
-
-
-def drop_sparse_columns(frame: DataFrame, threshold_pct: float) -> NarrowedTable:
+def drop_sparse_columns(frame: DataFrame, threshold_pct: float) -> ReportedTable:
     """Drop the columns in which at least ``threshold_pct`` percent of the values are missing."""
     is_sparse = F.col("missing_pct") >= threshold_pct
     report = settle(missing_profile(frame).drop("n_rows").withColumn("dropped", is_sparse))
     dropped = {row.column_name for row in report.where("dropped").collect()}
-    return NarrowedTable(keep_columns(frame, [n for n in frame.columns if n not in dropped]), report)
+    kept = [name for name in frame.columns if name not in dropped]
+    return ReportedTable(keep_columns(frame, kept), report)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import double, literal, quoted
-from loanloom.operators.columns import column_stats, null_non_finite, rewrite
+from loanloom.operators.columns import ReportedTable, column_stats, null_non_finite, rewrite
 from loanloom.operators.frequencies import count_rows
 from loanloom.operators.quantiles import Quartiles, interpolate, quartiles
 from loanloom.operators.sketches import approximate_quartiles
@@ -120,23 +120,15 @@ def outlier_report(frame: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame
     return column_stats(null_non_finite(frame), repairs, figures)
 
 
-@dataclass(frozen=True)
-class RepairedTable:
-    """A table after outlier repair, and a report of what was done."""
-
-    rows: DataFrame
-    report: DataFrame
-
-
-def repair_approximately(frame: DataFrame, columns: Sequence[str]) -> RepairedTable:
+def repair_approximately(frame: DataFrame, columns: Sequence[str]) -> ReportedTable:
     """Repair columns from approximate quartiles, at the price of a single scan."""
     repairs = fit_approximate_repairs(frame, columns)
-    return RepairedTable(repair_outliers(frame, repairs), outlier_report(frame, repairs))
+    return ReportedTable(repair_outliers(frame, repairs), outlier_report(frame, repairs))
 
 
 def repair_until_stable(
     frame: DataFrame, column: str, most_passes: int = 20, decimals: int = 6
-) -> RepairedTable:
+) -> ReportedTable:
     """Repeat the repair, which narrows the fences each time, until a pass finds no outlier.
 
     The passes work on the counts of the distinct values, so the table itself is read once. Fences
@@ -157,7 +149,7 @@ def repair_until_stable(
             break
         counts = rewrite(counts, {f"after_{pass_no}": repair.repaired(current)})
         finite = rewrite(finite, {column: repair.repaired(column)})
-    return RepairedTable(finite, _pass_report(counts, repairs))
+    return ReportedTable(finite, _pass_report(counts, repairs))
 
 
 def _pass_report(counts: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:

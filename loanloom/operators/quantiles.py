@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import null_non_finite
 from loanloom.operators.ordering import WindowSums
-from loanloom.plans.sizing import TASK_ROWS, local_frame
+from loanloom.plans.sizing import GROUP_ROWS, local_frame
 from loanloom.plans.workspace import checkpoint
 
 # Cells of the first scan per factor of e in magnitude, shared out among the columns.
@@ -58,6 +58,8 @@ def quartiles(
     Columns in ``median_filled`` are summarised as if their missing values had been filled with the
     median, which saves fitting that fill first. With ``weight``, a row counts that many times.
     """
+    if not columns:
+        return {}
     search = _RankSearch(frame, columns, weight)
     probabilities = (0, 0.25, 0.5, 0.75, 1)
     series = {
@@ -96,7 +98,7 @@ def group_medians(frame: DataFrame, keys: Sequence[str], column: str, name: str)
     values = frame.selectExpr(*keys, f"double({quoted(column)}) AS _value")
     values = null_non_finite(values).dropna()
     largest = values.groupBy(*keys).count().orderBy(F.desc("count")).first()
-    if largest is None or largest["count"] <= TASK_ROWS.of(frame):
+    if largest is None or largest["count"] <= GROUP_ROWS.of(frame):
         return values.groupBy(*keys).agg(F.median("_value").alias(name))
 
     counts = checkpoint(values.groupBy(*keys, "_value").count())

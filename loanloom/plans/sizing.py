@@ -30,9 +30,14 @@ class Limit:
         return int(frame.sparkSession.conf.get(self.setting, str(self.default)))
 
 
+# An aggregate of at most this many rows is finished in one task and kept as a local relation.
 SUMMARY_ROWS = Limit("spark.loanloom.summaryRows", 10_000)
+# A lookup of at most this many bytes is broadcast.
 BROADCAST_BYTES = Limit("spark.loanloom.broadcastBytes", 64 * 1024 * 1024)
-TASK_ROWS = Limit("spark.loanloom.taskRows", 50_000)
+# A sort is not cut into slices smaller than this.
+SLICE_ROWS = Limit("spark.loanloom.sliceRows", 20_000)
+# The values of a group of at most this many rows may meet in one task.
+GROUP_ROWS = Limit("spark.loanloom.groupRows", 100_000)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -15,24 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loanloom.plans.sizing import TASK_ROWS
+from loanloom.plans.sizing import SLICE_ROWS
 
 SLICE = "_slice"
 
 _KEY = "_sort_key"
-_SAMPLES_PER_SLICE = 100
+_SAMPLES_PER_SLICE = 200
 _MOST_SAMPLES = 1_000_000
 
+# Slices beyond the session's shuffle width, for tables that would otherwise overfill each one.
+_FULL_SLICE_ROWS = 20_000_000
+_MOST_EXTRA_SLICES = 20_000
 
-def count_slices(frame: DataFrame, n_rows: int | None = None) -> int:
-    """How many slices a frame is worth: 1 if a task can sort it, at most the shuffle width."""
+
+def count_slices(frame: DataFrame, n_rows: int) -> int:
+    """How many slices a frame of that many rows is worth; 1 if a single task can sort it."""
     spark = frame.sparkSession
-    if n_rows is None:
-        n_rows = frame.count()
     width = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        min(n_rows // _FULL_SLICE_ROWS, _MOST_EXTRA_SLICES),
     )
-    return max(1, min(width, math.ceil(n_rows / TASK_ROWS.of(frame))))
+    return max(1, min(width, math.ceil(n_rows / SLICE_ROWS.of(frame))))
 
 
 def with_slices(

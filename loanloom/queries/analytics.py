@@ -9,6 +9,7 @@ from loanloom.functions.numbers import rounded_percent
 from loanloom.loans import dashboard, exploration, history_reports, model_ready_reports
 from loanloom.loans.cleaning import CleaningRules
 from loanloom.loans.features import add_features, amortization
+from loanloom.loans.history import build_history
 from loanloom.loans.model_ready import categories_of, prepare_loans
 from loanloom.operators.encoding import fold_flags
 from loanloom.plans.workspace import fresh_folder
@@ -84,6 +85,14 @@ def amount_change_by_state_grade(spark: SparkSession, data_dir: str) -> DataFram
     return history_reports.amount_change_by_state_grade(read_table(spark, data_dir, "loans"))
 
 
+def sql_over_views(
+    spark: SparkSession, data_dir: str, sql: str = history_reports.AMOUNT_CHANGE_BY_STATE_GRADE_SQL
+) -> DataFrame:
+    """Any Spark SQL over the views ``loans_filled``, ``loans_encoded`` and ``loans_history``."""
+    build_history(read_table(spark, data_dir, "loans")).create_views()
+    return spark.sql(sql)
+
+
 def top_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten job titles with the highest mean loan amount."""
     return exploration.top_job_titles(read_table(spark, data_dir, "loans"))

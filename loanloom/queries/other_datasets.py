@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets import fares, flights, movies, passengers, permits, titles, trips
-from loanloom.operators import missing, outliers, summaries
+from loanloom.operators import distributions, missing, outliers, summaries
 from loanloom.operators.columns import numeric_columns
 from loanloom.operators.encoding import flag, flag_columns
 from loanloom.operators.ordering import head_and_tail
+from loanloom.operators.quantiles import quartiles
 from loanloom.plans.workspace import fresh_folder, fresh_name
 from loanloom.sources.csv_records import infer_table
 from loanloom.sources.parquet import read_table
@@ -31,6 +32,11 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold_pct: float
     return missing.drop_sparse_columns(read_table(spark, data_dir, "permits"), threshold_pct).report
 
 
+def permit_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permits per type and per neighbourhood, the two candidates for filling costs by group."""
+    return permits.fill_key_counts(read_table(spark, data_dir, "permits"))
+
+
 def permit_cost_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median cost per permit type, with the number of missing costs."""
     return permits.cost_by_group(read_table(spark, data_dir, "permits"), [permits.PERMIT_TYPE])
@@ -47,6 +53,13 @@ def permit_cost_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return permits.cost_histograms(read_table(spark, data_dir, "permits"))
 
 
+def permit_cost_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth cost densities of all permits, of demolitions, and after filling."""
+    series = permits.cost_series(read_table(spark, data_dir, "permits"))
+    curves = distributions.density_curves(series, series.columns)
+    return curves.withColumnRenamed("column_name", "series")
+
+
 def fare_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How skewed ride fares are, which decides the outlier rule."""
     skew = summaries.describe_skew(read_table(spark, data_dir, "fares"), [fares.FARE])
@@ -59,6 +72,12 @@ def fares_repair_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("ride_id", "raw_fare", fares.FARE, "outlier")
 
 
+def fares_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How replacing outliers changes the box figures and histogram of ride fares."""
+    rides, path = read_table(spark, data_dir, "fares"), fresh_folder(spark, "histograms")
+    return distributions.compare_with_repaired(rides, quartiles(rides, [fares.FARE]), path)
+
+
 def fares_repair_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of each pass when fares are repaired again until no outlier is left."""
     repaired = outliers.repair_until_stable(read_table(spark, data_dir, "fares"), fares.FARE)
@@ -105,7 +124,7 @@ def passengers_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied name and inferred type of each column of the passenger CSV."""
-    return infer_table(read_table(spark, data_dir, "passenger_csv")).columns
+    return infer_table(read_table(spark, data_dir, "passenger_csv")).report
 
 
 def title_year_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +179,8 @@ def director_avg_rating(
 ) -> DataFrame:
     """The mean rating of one director's movies."""
     return movies.director_rating(read_table(spark, data_dir, "movies"), director)
+
+
+def director_ratings(spark: SparkSession, data_dir: str, min_movies: int = 2) -> DataFrame:
+    """The mean rating of every director with enough rated movies for a mean to say something."""
+    return movies.director_ratings(read_table(spark, data_dir, "movies"), min_movies)

@@ -10,6 +10,7 @@ from loanloom.loans.etl import LoanEtl, build_if_missing
 from loanloom.loans.features import add_features
 from loanloom.loans.ingest import ingest_loans
 from loanloom.loans.model_ready import EncodingRules, lookup_table, prepare_loans
+from loanloom.loans.model_ready_reports import data_dictionary
 from loanloom.loans.validation import validate_loans
 from loanloom.operators.encoding import fold_flags
 from loanloom.plans.concurrency import run_together
@@ -61,6 +62,11 @@ def loans_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_flags(tables.rows)
 
 
+def model_ready_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the wide model-ready table: its range and mean, and a flag's meaning."""
+    return data_dictionary(prepare_loans(read_table(spark, data_dir, "loans")).model_ready())
+
+
 def loans_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fill and encoding behind the model-ready table, as saved to CSV."""
     loans, path = read_table(spark, data_dir, "loans"), fresh_folder(spark, "lookup")

@@ -69,6 +69,16 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.describe_categorical(loans, categorical_columns(loans))
 
 
+def source_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct counts and commonest values in titles, permits and flights, to choose encodings."""
+    tables = {name: read_table(spark, data_dir, name) for name in ("titles", "permits", "flights")}
+    descriptions = {
+        name: frequencies.describe_categorical(table, categorical_columns(table))
+        for name, table in tables.items()
+    }
+    return stack_labelled(descriptions, "table_name")
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values of the main categorical loan columns, which reveal stray spellings."""
     values = frequencies.distinct_values(read_table(spark, data_dir, "loans"), MAIN_CATEGORIES)
@@ -112,7 +122,7 @@ def columns_identical(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty equal-width bins of every numeric loan column."""
     loans = read_table(spark, data_dir, "loans")
-    return exploration.fine_histograms(loans, quartiles(loans, exploration.measures(loans)))
+    return distributions.fine_histograms(loans, quartiles(loans, exploration.measures(loans)))
 
 
 def loan_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,4 +176,5 @@ def outlier_repair_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """How outlier repair changes each repaired column's box figures and histogram."""
     loans = read_table(spark, data_dir, "loans")
-    return exploration.distribution_before_after(loans, fresh_folder(spark, "histograms"))
+    rules, path = CleaningRules.fit(loans), fresh_folder(spark, "histograms")
+    return distributions.compare_with_repaired(rules.fill(loans), rules.summaries, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.datasets.trips import daily_totals, usual_payment_type
+from loanloom.datasets.trips import daily_totals
 from loanloom.loans.feed import distinct_deliveries, extend_codes, refresh_history, upsert_loans
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.operators.encoding import fold_flags
@@ -57,9 +57,8 @@ def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the table that cleaning the taxi trips as a stream has written."""
-    payment_type = usual_payment_type(read_table(spark, data_dir, "taxi_trips"))
-    trips = _stream(spark, data_dir, "taxi_trips")
-    return daily_totals(clean_trip_stream(trips, payment_type, fresh_folder(spark, "trips")))
+    known, trips = read_table(spark, data_dir, "taxi_trips"), _stream(spark, data_dir, "taxi_trips")
+    return daily_totals(clean_trip_stream(trips, known, fresh_folder(spark, "trips")))
 
 
 def _loans_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import literal, quoted
+from loanloom.operators.columns import ReportedTable
 from loanloom.sources.csv_values import (
     NULL_WORDS,
     VALUE_FORMS,
-    InferredTable,
     cast_text,
     declared_types,
     fits_type,
@@ -119,7 +119,7 @@ def file_report(records: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_table(records: DataFrame) -> InferredTable:
+def infer_table(records: DataFrame) -> ReportedTable:
     """Read records of unknown schema, taking the column names from the earliest header."""
     headers = records.where(_IS_HEADER).orderBy("record_id").limit(1)
     header = headers.selectExpr(_FIELDS).first()

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import literal, quoted
-from loanloom.operators.columns import column_stats, rewrite, tidy_names
+from loanloom.operators.columns import ReportedTable, column_stats, rewrite, tidy_names
 from loanloom.plans.sizing import local_frame
 
 # Whole fields that stand for a missing value.
@@ -57,16 +55,8 @@ def cast_text(fields: DataFrame, types: dict[str, str]) -> DataFrame:
     return rewrite(fields, casts)
 
 
-@dataclass(frozen=True)
-class InferredTable:
-    """A table under tidied names and inferred types, and one row on each of its columns."""
-
-    rows: DataFrame
-    columns: DataFrame
-
-
-def infer_types(fields: DataFrame) -> InferredTable:
-    """Give each text column the narrowest type that fits every one of its values, in one scan."""
+def infer_types(fields: DataFrame) -> ReportedTable:
+    """Give each text column a tidied name and the narrowest type that fits all of its values."""
     spark = fields.sparkSession
     names = tidy_names(fields.columns)
     tidied = fields.toDF(*names)
@@ -82,4 +72,4 @@ def infer_types(fields: DataFrame) -> InferredTable:
         report.append((place, raw_name, name, data_type, row.n_records, row.n_null))
         if data_type != "string":
             types[name] = data_type
-    return InferredTable(cast_text(tidied, types), local_frame(spark, report, _COLUMN_REPORT))
+    return ReportedTable(cast_text(tidied, types), local_frame(spark, report, _COLUMN_REPORT))

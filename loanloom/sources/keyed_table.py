@@ -1,8 +1,8 @@
 """A Parquet table whose rows can be replaced by key without rewriting the rest.
 
-It is a snapshot plus the batches of changes written since, each in a numbered folder that counts
-only once its marker file exists. Readers never see half a batch, and the folder of a stopped write
-is reused by the next attempt. There must be one writer at a time.
+It is a snapshot plus the batches of changes written since. A snapshot or batch counts only once
+its marker file exists, so readers never see half of one, and the folder of a stopped write is
+reused by the next attempt. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.operators.ordering import first_per_group
-from loanloom.sources.storage import folders_holding, read_json, write_json
+from loanloom.sources.storage import count_files, read_json, write_json
 
+# Beyond this many batches, folding them into a snapshot is cheaper than reading them again.
 MOST_BATCHES = 100
 
-_MARKER = "_COMMITTED"
-_NUMBER = "commit_no"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -33,27 +31,30 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the first snapshot is complete."""
-        return bool(self._commits("snapshots"))
+        return self._n_committed(self.path) > 0
 
     def create(self, rows: DataFrame) -> None:
         """Store the first snapshot, which fixes the schema."""
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.path}")
         write_json(self.spark, f"{self.path}/_schema.json", rows.schema.jsonValue())
-        self._write_snapshot(rows, 0)
+        self._start_generation(rows)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
-        folder = self._folder("changes", self._next_number())
+        generation = self._generation()
+        number = self._n_committed(generation) + 1
+        folder = f"{generation}/changes/batch_no={number}"
         rows.write.parquet(folder, mode="overwrite")
         stored = self._reader().parquet(folder)
-        if not stored.isEmpty():
-            write_json(self.spark, f"{folder}/{_MARKER}", {})
+        if stored.isEmpty():
+            return stored.limit(0)
+        self._commit(generation, number)
         return stored
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
-        snapshot, changes = self.snapshot(), self.changes()
+        snapshot, changes = self.parts()
         columns, key = snapshot.columns, list(self.key)
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -62,54 +63,45 @@ class KeyedTable:
         current = wanted(snapshot)
         if changes is not None:
             changes = wanted(changes)
-            latest = first_per_group(changes, key, [F.desc(_NUMBER)]).drop(_NUMBER)
+            latest = first_per_group(changes, key, [F.desc("batch_no")]).drop("batch_no")
             current = current.join(changes, key, "left_anti").unionByName(latest)
         return current if current.columns == columns else current.select(*columns)
 
-    def snapshot(self) -> DataFrame:
-        """The rows of the latest snapshot, without later changes."""
-        return self._reader().parquet(self._folder("snapshots", self._latest_snapshot()))
-
-    def changes(self) -> DataFrame | None:
-        """Every row written since that snapshot, with its ``commit_no``; ``None`` if none was."""
-        since = self._latest_snapshot()
-        folders = [self._folder("changes", n) for n in self._commits("changes") if n > since]
-        if not folders:
-            return None
-        return self._reader().option("basePath", f"{self.path}/changes").parquet(*folders)
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot. Older folders stay, for readers still at work."""
-        self._write_snapshot(self.read(), self._next_number())
-
-    def compact_if_due(self) -> None:
-        """Compact once so many batches have piled up that listing them slows every read."""
-        if self._next_number() - self._latest_snapshot() > MOST_BATCHES:
-            self.compact()
-
-    def _write_snapshot(self, rows: DataFrame, number: int) -> None:
-        folder = self._folder("snapshots", number)
-        rows.write.parquet(folder, mode="overwrite")
-        write_json(self.spark, f"{folder}/{_MARKER}", {})
+    def parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The latest snapshot, and every row written since with its ``batch_no``, if any was."""
+        generation = self._generation()
+        snapshot = self._reader().parquet(f"{generation}/snapshot")
+        numbers = range(1, self._n_committed(generation) + 1)
+        if not numbers:
+            return snapshot, None
+        reader = self._reader().option("basePath", f"{generation}/changes")
+        return snapshot, reader.parquet(*(f"{generation}/changes/batch_no={n}" for n in numbers))
+
+    def compact(self, from_batches: int = MOST_BATCHES) -> None:
+        """Fold the batches into a new snapshot once there are that many.
+
+        Earlier generations stay in place, for readers that are still at work.
+        """
+        if self._n_committed(self._generation()) >= from_batches:
+            self._start_generation(self.read())
+
+    def _start_generation(self, rows: DataFrame) -> None:
+        number = self._n_committed(self.path) + 1
+        rows.write.parquet(f"{self.path}/generation_{number}/snapshot", mode="overwrite")
+        self._commit(self.path, number)
+
+    def _generation(self) -> str:
+        number = self._n_committed(self.path)
+        if not number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return f"{self.path}/generation_{number}"
 
     def _reader(self) -> DataFrameReader:
         schema = read_json(self.spark, f"{self.path}/_schema.json")
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
         return self.spark.read.schema(StructType.fromJson(schema))
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}/{_NUMBER}={number}"
-
-    def _commits(self, kind: str) -> list[int]:
-        names = folders_holding(self.spark, f"{self.path}/{kind}", _MARKER)
-        return sorted(int(name.removeprefix(f"{_NUMBER}=")) for name in names)
-
-    def _latest_snapshot(self) -> int:
-        snapshots = self._commits("snapshots")
-        if not snapshots:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return snapshots[-1]
+    def _commit(self, folder: str, number: int) -> None:
+        write_json(self.spark, f"{folder}/_committed/{number}", {})
 
-    def _next_number(self) -> int:
-        return max([self._latest_snapshot(), *self._commits("changes")]) + 1
+    def _n_committed(self, folder: str) -> int:
+        return count_files(self.spark, f"{folder}/_committed")

@@ -21,13 +21,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that contain the named file."""
-    file_system, location = _locate(spark, parent)
-    if not file_system.exists(location):
-        return []
-    children = [status.getPath() for status in file_system.listStatus(location)]
-    return [path.getName() for path in children if file_system.exists(path.suffix(f"/{file_name}"))]
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of entries directly in a folder; 0 if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -62,9 +59,15 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 def refuse_own_input(frame: DataFrame, target: str) -> None:
     """Raise if writing to ``target`` would replace files that the frame has yet to read."""
-    _, location = _locate(frame.sparkSession, target)
+    spark = frame.sparkSession
+    file_system, location = _locate(spark, target)
+    if not file_system.exists(location):
+        return
     folder = _plain_uri(location.toUri().toString())
-    if any(_plain_uri(file).startswith(folder) for file in frame.inputFiles()):
+    # ``frame.inputFiles()`` would fetch the names from the JVM one call at a time.
+    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    files = strings.join("\n", frame._jdf.inputFiles()).splitlines()
+    if any(_plain_uri(file).startswith(folder) for file in files):
         raise ValueError(f"the target {target} holds the source that is to be written to it")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,7 +49,9 @@ class CatalogWarehouse:
 class JdbcWarehouse:
     """Tables in a database such as PostgreSQL, whose JDBC jar must be on the class path.
 
-    Each task commits its own rows. After a load that failed part of the way, use ``replace``.
+    Each task commits its own rows, so a stopped load leaves a partial table. A one-row table
+    ``<name>_load`` records whether the last load finished; if it did not, the table counts as
+    absent.
     """
 
     spark: SparkSession
@@ -70,10 +73,26 @@ class JdbcWarehouse:
         )
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "overwrite")
+        self._load(name, rows, "overwrite")
 
     def load_if_absent(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "ignore")
+        record = self._find(f"{name}_load")
+        if record is not None and record.where("finished = 1").isEmpty():
+            self._load(name, rows, "overwrite")
+        elif self._find(name) is None:
+            self._load(name, rows, "ignore")
+
+    def _find(self, name: str) -> DataFrame | None:
+        """The table if it can be read. Any other trouble shows in the write that follows."""
+        try:
+            return self.read(name)
+        except Py4JJavaError:
+            return None
+
+    def _load(self, name: str, rows: DataFrame, mode: str) -> None:
+        self._write(f"{name}_load", self.spark.sql("SELECT 0 AS finished"), "overwrite")
+        self._write(name, rows, mode)
+        self._write(f"{name}_load", self.spark.sql("SELECT 1 AS finished"), "overwrite")
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)

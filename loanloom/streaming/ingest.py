@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.datasets.trips import tidy_trips
+from loanloom.datasets.trips import tidy_trips, usual_payment_type
 from loanloom.loans.ingest import accepted_loans, rejected_loans
+from loanloom.sources.storage import read_json, write_json
 from loanloom.streaming.runner import append_to_parquet, wait_for
 from loanloom.streaming.totals import keep_totals
 
@@ -32,12 +33,19 @@ def ingest_loan_stream(records: DataFrame, folder: str, every: str | None = None
 
 
 def clean_trip_stream(
-    trips: DataFrame, payment_type: int | None, folder: str, every: str | None = None
+    trips: DataFrame, known_trips: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
     """Append cleaned trips to the table ``trips`` and return it.
 
-    The payment type to fill with is fixed beforehand, so a trip's values never depend on its batch.
+    The payment type to fill with is taken from ``known_trips`` at the first start and then kept,
+    so a trip's values depend neither on its batch nor on restarts.
     """
-    cleaned = tidy_trips(trips, payment_type)
+    spark, fill_file = trips.sparkSession, f"{folder}/_fill.json"
+    fill = read_json(spark, fill_file)
+    if fill is None:
+        fill = {"payment_type": usual_payment_type(known_trips)}
+        write_json(spark, fill_file, fill)
+
+    cleaned = tidy_trips(trips, fill["payment_type"])
     wait_for(append_to_parquet(cleaned, folder, "trips", every))
-    return trips.sparkSession.read.schema(cleaned.schema).parquet(f"{folder}/trips")
+    return spark.read.schema(cleaned.schema).parquet(f"{folder}/trips")

@@ -54,7 +54,7 @@ def watch_status_by_grade(
     def apply_batch(deliveries: DataFrame, _batch_id: int) -> None:
         moves = newer_versions(deliveries, state).withColumn("left_group", F.col("stored.in_group"))
         state.upsert(moves.drop("stored"))
-        state.compact_if_due()
+        state.compact()
         save_parquet(_status_shares(state), dashboard)
 
     deliveries = categories_of(feed).selectExpr("loan_id", *VERSION, f"{_GROUP} AS in_group")
@@ -67,8 +67,8 @@ def watch_status_by_grade(
 
 def _status_shares(state: KeyedTable) -> DataFrame:
     """Count without a join: each stored change adds a loan to one group and takes it from another."""
-    steps = state.snapshot().selectExpr("in_group.*", "1 AS step")
-    changes = state.changes()
+    snapshot, changes = state.parts()
+    steps = snapshot.selectExpr("in_group.*", "1 AS step")
     if changes is not None:
         steps = steps.union(changes.selectExpr("in_group.*", "1"))
         steps = steps.union(changes.selectExpr("left_group.*", "-1"))

@@ -26,7 +26,7 @@ def keep_totals(
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed)
-        table.compact_if_due()
+        table.compact()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
     return start(writer, f"{folder}/_offsets/{name}", every), table
