@@ -2,31 +2,73 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.plans import sizing
+from loanloom.session import build_session
 from loanloom.sources.schemas import TABLES
 
+LARGE_TABLE_WAYS = {
+    sizing.SUMMARY_ROWS.setting: 1,
+    sizing.BROADCAST_BYTES.setting: 1,
+    sizing.SLICE_ROWS.setting: 2,
+    sizing.GROUP_ROWS.setting: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Tests run thousands of tiny plans once each, so the JVM's optimising compiler only costs time.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def start_session(scratch: Path) -> SparkSession:
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={scratch}",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def table_of(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows under a raw table's schema; columns that a row lacks are null."""
+    schema = TABLES[name]
+    return sizing.local_frame(spark, [tuple(map(row.get, schema.names)) for row in rows], schema)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     database = duckdb.connect(config={"threads": 2})
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
     return database
 
 
