@@ -52,7 +52,8 @@ class PermitStages:
     def of(cls, permits: DataFrame) -> PermitStages:
         """Fit the median cost of each permit type and declare the stages."""
         kept = placed_permits(permits)
-        return cls(permits, kept, fill_group_median(kept, [PERMIT_TYPE], COST).drop(*SPARSE_COLUMNS))
+        filled = fill_group_median(kept, [PERMIT_TYPE], COST)
+        return cls(permits, kept, filled.drop(*SPARSE_COLUMNS))
 
     def missing_shares(self) -> DataFrame:
         """Each raw column's missing percentage at every stage."""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.datasets import fares, flights, passengers, permits, trips
 from loanloom.loans import etl, exploration, feed, history, ingest, risk, segments, validation
 from loanloom.loans.model_ready import ModelReadyRules
-from loanloom.operators import missing, outliers
-from loanloom.operators.columns import ReportedTable
+from loanloom.operators import frequencies, imputation, missing, missingness, outliers, summaries
+from loanloom.operators.columns import ReportedTable, categorical_columns, numeric_columns
 from loanloom.sources import csv_files, parquet, schemas
 from loanloom.sources.encoded_table import EncodedTable
 from loanloom.sources.parquet import read_checked, save_parquet
@@ -179,6 +179,36 @@ def load_passengers(
     return passengers.load_passengers(records, _warehouse(spark, output, jdbc_url), table)
 
 
+def profile_table(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the schema profile, summaries and diagnosis of missing values of any table."""
+    table = spark.read.parquet(source)
+    reports = {
+        "columns": lambda: summaries.schema_profile(table),
+        "missing": lambda: missingness.diagnose_missing(table),
+    }
+    if numeric := numeric_columns(table):
+        reports["numeric"] = lambda: summaries.describe_numeric(table, numeric)
+    if categorical := categorical_columns(table):
+        reports["categorical"] = lambda: frequencies.describe_categorical(table, categorical)
+    return parquet.save_all(spark, reports, output)["columns"]
+
+
+def fill_missing(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    median: str | None = None,
+    mode: str | None = None,
+) -> DataFrame:
+    """Copy any table with the comma-separated columns filled by their median or their mode."""
+    table = spark.read.parquet(source)
+    if median:
+        table = imputation.fill_median(table, median.split(","))
+    if mode:
+        table = imputation.fill_mode(table, mode.split(","))
+    return missing.missing_profile(save_parquet(table, output))
+
+
 def drop_sparse(spark: SparkSession, source: str, output: str, percent: float = 95.0) -> DataFrame:
     """Copy any table without the columns that are at least that many percent missing."""
     return _save_rows(missing.drop_sparse_columns(spark.read.parquet(source), percent), output)

@@ -38,11 +38,12 @@ def add_features(cleaned: DataFrame) -> DataFrame:
     dated = cleaned.withColumn("issue_date", issued_on())
     split = insert_after(dated, "issue_date", date_parts("issue_date", "issue")).drop("issue_date")
     installment = monthly_installment(F.col("loan_amount"), F.col("int_rate"), F.col("_months"))
+    is_covered = can_cover(F.col("annual_inc"), F.col("monthly_installment"))
     return (
         with_letter_grade(split)
         .withColumn("_months", first_integer("term"))
         .withColumn("monthly_installment", installment)
-        .withColumn("salary_can_cover", can_cover(F.col("annual_inc"), F.col("monthly_installment")))
+        .withColumn("salary_can_cover", is_covered)
         .drop("_months")
     )
 

@@ -86,8 +86,8 @@ def defaults_by_tenure_income(loans: DataFrame) -> DataFrame:
 def funding_gap_by_grade(loans: DataFrame) -> DataFrame:
     """Letter grades by the mean of amount asked less amount funded, largest first."""
     graded = with_history_grade(fill_columns(loans, "grade", "loan_amount", "funded_amount"))
-    gaps = graded.groupBy("letter_grade").agg(F.expr("avg(loan_amount - funded_amount) AS avg_diff"))
-    return gaps.orderBy(F.desc("avg_diff"), "letter_grade")
+    gap = F.expr("avg(loan_amount - funded_amount) AS avg_diff")
+    return graded.groupBy("letter_grade").agg(gap).orderBy(F.desc("avg_diff"), "letter_grade")
 
 
 def amount_by_state_verification(loans: DataFrame) -> DataFrame:

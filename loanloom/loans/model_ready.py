@@ -7,7 +7,6 @@ that can be repeated later, from saved rules, on loans the rules have never seen
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from loanloom.loans.cleaning import FILL_NOTES, NOT_SPECIFIED, CleaningRules, un
 from loanloom.loans.features import add_features, with_letter_grade
 from loanloom.operators.columns import booleans_to_integers, null_non_finite
 from loanloom.operators.encoding import Codebook, merge_rare, one_hot
-from loanloom.operators.lookup import fill_entries
+from loanloom.operators.lookup import fill_entries, merge_entries
 from loanloom.operators.quantiles import Quartiles
 from loanloom.operators.scaling import Scale, fit_scales, standardize
 from loanloom.plans.concurrency import run_together
@@ -67,15 +66,16 @@ class EncodingRules:
         merged = merge_rare(coded, "purpose", self.common_purposes, OTHER_PURPOSE)
         return one_hot(booleans_to_integers(merged), self.flags)
 
-    def lookup(self) -> DataFrame:
+    def entries(self) -> list[DataFrame]:
         """The lookup entries of the encodings, from the vocabularies alone."""
         codes = self.codebook.entries(*CODED_COLUMNS)
         terms = self.codebook.entries("term").withColumn("code", first_integer("original"))
         purposes = self.codebook.entries("purpose").withColumn("code", F.col("original"))
         merged = merge_rare(purposes, "code", self.common_purposes, OTHER_PURPOSE)
-        parts = [codes, terms, merged.where("code <> original")]
-        entries = [p.selectExpr("column_name", "original", "string(code) AS encoded") for p in parts]
-        return reduce(DataFrame.unionByName, entries)
+        return [
+            part.selectExpr("column_name", "original", "string(code) AS encoded")
+            for part in (codes, terms, merged.where("code <> original"))
+        ]
 
 
 @dataclass(frozen=True)
@@ -154,4 +154,4 @@ def prepare_loans(loans: DataFrame) -> PreparedLoans:
 def lookup_table(loans: DataFrame, cleaning: CleaningRules, encoding: EncodingRules) -> DataFrame:
     """Every fill and encoding that these rules make on the raw loans they were fitted on."""
     fills = fill_entries(null_non_finite(loans), cleaning.fills(), FILL_NOTES)
-    return fills.unionByName(encoding.lookup())
+    return merge_entries(fills, *encoding.entries())

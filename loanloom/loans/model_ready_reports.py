@@ -60,7 +60,8 @@ def avg_income_by_state(tables: EncodedTable) -> DataFrame:
 def extreme_rate_state(tables: EncodedTable, highest: bool) -> DataFrame:
     """The state of the one loan with the highest, or lowest, interest rate."""
     rates = tables.rows.select("state", "int_rate").dropna()
-    return _name_states(rates.orderBy("int_rate", "state", ascending=[not highest, True]).limit(1), tables)
+    by_rate = F.desc("int_rate") if highest else F.asc("int_rate")
+    return _name_states(rates.orderBy(by_rate, "state").limit(1), tables)
 
 
 def top_grade_by_state(tables: EncodedTable) -> DataFrame:

@@ -90,8 +90,8 @@ def explode_list(frame: DataFrame, column: str, trim: bool = True) -> DataFrame:
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Append frames with the same columns, naming each row's origin in a new first column."""
-    labelled = [rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    parts = [rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def text_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -120,8 +120,8 @@ def one_hot(frame: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
     for column, listed in values.items():
         # ``transform`` ends the generated method here. Fused with the steps before, dozens of flags
         # make it longer than the JVM will compile, and the whole stage several times slower.
-        candidates = f"array({', '.join(map(literal, listed))})"
-        vectors[column] = f"transform({candidates}, _each -> int(_each <=> string({quoted(column)})))"
+        candidates, text = ", ".join(map(literal, listed)), f"string({quoted(column)})"
+        vectors[column] = f"transform(array({candidates}), _each -> int(_each <=> {text}))"
         for place, value in enumerate(listed):
             name = _unused_name(f"{column} {value}", taken)
             taken.add(name)

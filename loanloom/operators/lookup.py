@@ -7,6 +7,7 @@ adds a row for every value used, so the table grows with the data and is never c
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,24 @@ from loanloom.operators.joins import join_lookup
 from loanloom.operators.ordering import WindowSums
 
 
+def merge_entries(*parts: DataFrame) -> DataFrame:
+    """One lookup table from several lists of entries, each entry once."""
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def fill_entries(
     unfilled: DataFrame, fills: Mapping[str, Column], notes: Mapping[str, str]
 ) -> DataFrame:
     """An entry with a null original for each value that ``fills`` really puts into a column.
 
-    The floating point columns named in ``notes`` get their note after the number.
+    The floating point columns named in ``notes`` get their note after the number. Entries can
+    repeat until they have been through ``merge_entries``.
     """
     used = [F.when(F.isnull(quoted(name)), fill).alias(name) for name, fill in fills.items()]
     noted = {name: noted_number(F.col(quoted(name)), note) for name, note in notes.items()}
-    # Formatting is the costly part, so repeats are removed before it as well as after.
+    # Formatting is the costly part, so most repeats are removed before it.
     values = unfilled.select(*used).distinct().withColumns(noted)
-    entries = text_values(values, list(fills)).where("value IS NOT NULL").distinct()
+    entries = text_values(values, list(fills)).where("value IS NOT NULL")
     return entries.selectExpr("column_name", "string(NULL) AS original", "value AS encoded")
 
 

@@ -16,6 +16,9 @@ from loanloom.plans.sizing import settle
 # After the first factor, a category with this many known values gets half its observed effect.
 SHRINKAGE = 20
 
+# A median from a small mergeable sketch, off by at most a thousandth of the ranks.
+_MEDIAN = "percentile_approx({}, 0.5, 1000)"
+
 
 @dataclass(frozen=True)
 class MedianModel:
@@ -32,20 +35,17 @@ class MedianModel:
 
     @classmethod
     def fit(cls, frame: DataFrame, target: str, factors: Sequence[str]) -> MedianModel:
-        """Learn from the rows with a target, one scan per factor. Name the strongest first.
-
-        The medians come from mergeable sketches, so a large category costs no more than a small.
-        """
+        """Learn from the rows with a target, one scan per factor. Name the strongest first."""
         value = quoted(target)
         known = frame.where(f"{value} IS NOT NULL")
-        figures = [f"percentile_approx({value}, 0.5)", f"min({value})", f"max({value})"]
+        figures = [_MEDIAN.format(value), f"min({value})", f"max({value})"]
         centre, least, greatest = known.selectExpr(*figures).first()
 
         effects = {}
         estimated = rewrite(known, {"_estimate": double(centre)})
         for factor in factors:
             trust = f"count(*) / (count(*) + {SHRINKAGE if effects else 0})"
-            effect = F.expr(f"percentile_approx({value} - _estimate, 0.5) * ({trust}) AS _effect")
+            effect = F.expr(f"{_MEDIAN.format(f'{value} - _estimate')} * ({trust}) AS _effect")
             categories = estimated.groupBy(F.struct(quoted(factor)).alias("_category"))
             effects[factor] = settle(categories.agg(effect))
             estimated = _add_effect(estimated, factor, effects[factor])

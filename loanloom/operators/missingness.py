@@ -1,8 +1,8 @@
 """Diagnosing why values are missing, and which other column could fill them.
 
-Every other column is tried as a factor: by its values if it is a category or a code with few of
-them, otherwise only by being present or not. One scan totals each factor's levels, and the rest
-is an analysis of variance on those totals, adjusted for the number of levels.
+Every other column is tried as a factor: by its values if it has few, by magnitude if it is any
+other number, and otherwise only by being present or not. One scan totals each factor's levels, and
+the rest is an analysis of variance on those totals, adjusted for the number of levels.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from loanloom.plans.concurrency import run_together
 from loanloom.plans.sizing import local_frame
 
 MOST_LEVELS = 200
+LEVELS_PER_MAGNITUDE = 4
+
+MOSTLY = 0.8
 NEARLY_ALL = 0.95
 
 # A factor counts if it explains this share of the variance, and lies this many standard deviations
@@ -37,8 +40,8 @@ _DIAGNOSIS = (
 def diagnose_missing(frame: DataFrame) -> DataFrame:
     """One row for each column with missing values.
 
-    ``mechanism`` is ``not_applicable`` if no value exists, because the column is nearly always
-    empty or nearly all its gaps lie in categories that nearly never have one; ``pattern`` if the
+    ``mechanism`` is ``not_applicable`` if no value exists, because nearly all gaps lie in levels
+    that nearly never have one, or the column is mostly empty for no reason; ``pattern`` if the
     gaps depend on another column; and ``random`` otherwise. ``explained_by`` is the column that
     best predicts the gaps, and ``fill_by`` the one that best predicts the values while being known
     where they are missing. The shares say how much of the variance each explains.
@@ -77,11 +80,17 @@ def _level_totals(
         return f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) / 1e19 END"
 
     def level(name: str) -> str:
+        value = quoted(name)
         if name in categories:
-            return f"string({quoted(name)})"
-        return f"CASE WHEN {quoted(name)} IS NOT NULL THEN 'present' END"
-
-    levels = ", ".join(f"{literal(name)}, {level(name)}" for name in frame.columns)
+            trait = value
+        elif name in numeric:
+            trait = f"signum({value}), floor(ln(abs(double({value}))) * {LEVELS_PER_MAGNITUDE})"
+        else:
+            trait = "true"
+        return f"CASE WHEN {value} IS NOT NULL THEN xxhash64({trait}) END"
+
+    levels = f"posexplode(array({', '.join(map(level, frame.columns))})) AS (_factor, _level)"
+    factor = f"array({', '.join(map(literal, frame.columns))})[_factor] AS factor"
     scores = [f"{score(name)} AS _score_{at}" for at, name in enumerate(incomplete)]
     totals = ", ".join(
         f"""struct({literal(name)} AS column_name, count(_score_{at}) AS n_known,
@@ -90,10 +99,10 @@ def _level_totals(
     )
     return (
         frame.selectExpr("*", *scores)
-        .selectExpr("*", f"stack({len(frame.columns)}, {levels}) AS (_factor, _level)")
+        .selectExpr("*", levels)
         .groupBy("_factor", "_level")
         .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({totals}) AS totals"))
-        .selectExpr("_factor AS factor", "_level AS level", "n_rows", "inline(totals)")
+        .selectExpr(factor, "_level AS level", "n_rows", "inline(totals)")
     )
 
 
@@ -119,7 +128,7 @@ def _factor_strengths(levels: DataFrame) -> DataFrame:
     return strengths.selectExpr(
         "*",
         f"{of_gaps} AS explained_share",
-        f"nullif({of_values} * n_fillable / n_missing, 0) AS fill_share",
+        f"{of_values} * n_fillable / n_missing AS fill_share",
     )
 
 
@@ -132,12 +141,12 @@ def _variance_between_levels(size: str, total: str, squares: str) -> str:
 
 
 def _beyond_chance(share: str, n_rows: str, n_levels: str) -> str:
-    """SQL for a share less what so many levels explain by chance; null unless it counts."""
+    """SQL for a share less what so many levels explain by chance; null unless significant."""
     chance = f"try_divide({n_levels} - 1, {n_rows} - 1)"
     noise = f"try_divide(sqrt(2 * ({n_levels} - 1)), {n_rows} - 1)"
     adjusted = f"try_divide({share} - {chance}, 1 - {chance})"
-    counts = f"{adjusted} >= {LEAST_EXPLAINED} AND {share} > {chance} + {LEAST_DEVIATIONS} * {noise}"
-    return f"CASE WHEN factor <> column_name AND {counts} THEN least({adjusted}, 1) END"
+    is_significant = f"{share} > {chance} + {LEAST_DEVIATIONS} * {noise}"
+    return f"CASE WHEN factor <> column_name AND {is_significant} THEN {adjusted} END"
 
 
 def _verdicts(strengths: DataFrame) -> DataFrame:
@@ -151,9 +160,9 @@ def _verdicts(strengths: DataFrame) -> DataFrame:
         F.expr(f"{strongest('fill_share')} AS fill"),
     )
     mechanism = f"""
-        CASE WHEN n_missing >= {NEARLY_ALL} * n_all THEN 'not_applicable'
-             WHEN gaps.n_void >= {NEARLY_ALL} * n_missing THEN 'not_applicable'
+        CASE WHEN gaps.n_void >= {NEARLY_ALL} * n_missing THEN 'not_applicable'
              WHEN gaps IS NOT NULL THEN 'pattern'
+             WHEN n_missing >= {MOSTLY} * n_all THEN 'not_applicable'
              ELSE 'random' END"""
     return best.selectExpr(
         "column_name",

@@ -12,7 +12,7 @@ from loanloom.functions.sql_text import double, literal, quoted
 from loanloom.operators.columns import ReportedTable, column_stats, null_non_finite, rewrite
 from loanloom.operators.frequencies import count_rows
 from loanloom.operators.quantiles import Quartiles, interpolate, quartiles
-from loanloom.operators.sketches import approximate_quartiles
+from loanloom.operators.sketches import describe_approximately
 from loanloom.plans.sizing import settle
 
 FENCE_FACTOR = 1.5
@@ -93,7 +93,9 @@ def fit_repairs(frame: DataFrame, columns: Sequence[str]) -> dict[str, Repair]:
 def fit_approximate_repairs(frame: DataFrame, columns: Sequence[str]) -> dict[str, Repair]:
     """Repairs from one scan's approximate quartiles; both sides become the same median."""
     repairs = dict.fromkeys(columns, Repair())
-    for name, (q1, median, q3) in approximate_quartiles(frame, columns).items():
+    described = describe_approximately(frame, columns).where("n_values > 0")
+    found = described.select("column_name", "q1", "median_value", "q3")
+    for name, q1, median, q3 in found.collect():
         repairs[name] = Repair(q1, q3, *fences(q1, q3), median, median)
     return repairs
 
@@ -143,9 +145,11 @@ def repair_until_stable(
     for pass_no in range(1, most_passes + 1):
         current = f"after_{pass_no - 1}"
         summary = quartiles(counts, [current], weight="n_rows").get(current)
-        repair = Repair.from_quartiles(summary, decimals) if summary else Repair()
-        repairs[current] = repair
-        if not summary or repair.lower_fence <= summary.minimum <= summary.maximum <= repair.upper_fence:
+        if summary is None:
+            repairs[current] = Repair()
+            break
+        repair = repairs[current] = Repair.from_quartiles(summary, decimals)
+        if repair.lower_fence <= summary.minimum and summary.maximum <= repair.upper_fence:
             break
         counts = rewrite(counts, {f"after_{pass_no}": repair.repaired(current)})
         finite = rewrite(finite, {column: repair.repaired(column)})

@@ -1,8 +1,8 @@
-"""Answers from summaries of fixed size, which need no shuffle of the values."""
+"""Answers from summaries of fixed size, which need one scan and no shuffle of the values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,37 +11,57 @@ from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import column_stats, null_non_finite
 from loanloom.operators.frequencies import count_rows
 from loanloom.operators.ordering import WindowSums
+from loanloom.plans.sizing import local_frame
 
-# An approximate quantile is off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by less than 0.04% of the ranks in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 8192
 
-# 2^15 registers give a distinct count a standard error of about 0.6%.
+# 2^15 HyperLogLog registers give a distinct count a standard error of about 0.6%.
 REGISTER_BITS = 15
 
+MERGE_LANES = 512
 
-def quartile_sketch(name: str) -> str:
-    """SQL for the array of a column's three approximate quartiles, each one of its values."""
-    return f"percentile_approx(double({quoted(name)}), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})"
 
+def describe_approximately(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact count, mean, sample deviation and extremes, with approximate quartiles.
 
-def approximate_quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """The three quartiles of each column that has a finite value."""
-    found = null_non_finite(frame).selectExpr(*map(quartile_sketch, columns)).first()
-    return {name: values for name, values in zip(columns, found, strict=True) if values}
+    Each quartile is one of the column's values.
+    """
+    partial = {
+        "n": "count({})",
+        "mean": "avg(double({}))",
+        "variance": "var_pop({})",
+        "low": "min(double({}))",
+        "high": "max(double({}))",
+        "sketch": f"kll_sketch_agg_double(double({{}}), {QUANTILE_SKETCH_SIZE})",
+    }
+    between_lanes = "greatest(sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), 0)"
+    squares = f"sum(n * variance) + if(min(mean) = max(mean), 0, {between_lanes})"
+    sketch = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    quantile = f"if(sum(n) > 0, kll_sketch_get_quantile_double({sketch}, {{}}), NULL)"
+    merged = {
+        "n_values": "coalesce(sum(n), 0)",
+        "mean_value": "try_divide(sum(n * mean), sum(n))",
+        "stddev_value": f"if(sum(n) > 1, sqrt(({squares}) / (sum(n) - 1)), NULL)",
+        "min_value": "min(low)",
+        "q1": quantile.format(0.25),
+        "median_value": quantile.format(0.5),
+        "q3": quantile.format(0.75),
+        "max_value": "max(high)",
+    }
+    return _merge_in_lanes(frame, columns, partial, merged)
 
 
 def approximate_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact ``n_values`` and an estimate of how many differ."""
-
-    def counts(name: str) -> dict[str, str]:
-        # The sketch skips empty text, so it is given hashes.
-        hashed = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
-        return {
-            "n_values": f"count({quoted(name)})",
-            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {REGISTER_BITS}))",
-        }
-
-    return column_stats(frame, columns, counts)
+    # The sketch skips empty text, so it is given hashes.
+    hashed = "CASE WHEN {0} IS NOT NULL THEN xxhash64({0}) END"
+    partial = {"n": "count({})", "sketch": f"hll_sketch_agg({hashed}, {REGISTER_BITS})"}
+    merged = {
+        "n_values": "coalesce(sum(n), 0)",
+        "approx_distinct": "hll_sketch_estimate(hll_union_agg(sketch, true))",
+    }
+    return _merge_in_lanes(frame, columns, partial, merged)
 
 
 def frequent_values(frame: DataFrame, column: str, min_pct: float) -> DataFrame:
@@ -57,3 +77,22 @@ def frequent_values(frame: DataFrame, column: str, min_pct: float) -> DataFrame:
     totalled = WindowSums([column], overall={"n_all": "n_rows"}).over_summary(counts)
     is_frequent = value.isNotNull() & (F.col("n_rows") * 100 >= F.col("n_all") * min_pct)
     return totalled.where(is_frequent).drop("n_all")
+
+
+def _merge_in_lanes(
+    frame: DataFrame, columns: Sequence[str], partial: Mapping[str, str], merged: Mapping[str, str]
+) -> DataFrame:
+    """Aggregate each column by the ``partial`` SQL templates, and those results by ``merged``.
+
+    A plain aggregate would send the sketches of all input tasks, which can add up to terabytes,
+    to a single task. Here a fixed number of lanes each merge their share first.
+    """
+
+    def partial_stats(name: str) -> dict[str, str]:
+        return {key: template.format(quoted(name)) for key, template in partial.items()}
+
+    rows = null_non_finite(frame).withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+    lanes = column_stats(rows, columns, partial_stats, by=["_lane"])
+    names = local_frame(frame.sparkSession, [(name,) for name in columns], "column_name string")
+    by_column = lanes.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+    return by_column.agg(*(F.expr(f"{value} AS {key}") for key, value in merged.items()))

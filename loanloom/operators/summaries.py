@@ -15,7 +15,6 @@ from loanloom.operators.columns import (
     numeric_columns,
 )
 from loanloom.operators.quantiles import Quartiles, group_medians, quantiles, quartiles
-from loanloom.operators.sketches import quartile_sketch
 
 
 def schema_profile(frame: DataFrame) -> DataFrame:
@@ -44,36 +43,21 @@ def describe_numeric(
     known = quartiles(frame, columns) if summaries is None else summaries
 
     def figures(name: str) -> dict[str, str]:
-        each = known.get(name)
-        values = (each.q1, each.median, each.q3) if each else (None, None, None)
-        return _description(name, *map(double, values))
-
-    return column_stats(null_non_finite(frame), columns, figures)
-
-
-def describe_numeric_approximately(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same figures from a single scan, with approximate quartiles."""
-
-    def figures(name: str) -> dict[str, str]:
-        return _description(name, *(f"{quartile_sketch(name)}[{at}]" for at in range(3)))
+        value, summary = f"double({quoted(name)})", known.get(name)
+        return {
+            "n_values": f"count({value})",
+            "mean_value": f"avg({value})",
+            "stddev_value": f"stddev_samp({value})",
+            "min_value": f"min({value})",
+            "q1": double(summary and summary.q1),
+            "median_value": double(summary and summary.median),
+            "q3": double(summary and summary.q3),
+            "max_value": f"max({value})",
+        }
 
     return column_stats(null_non_finite(frame), columns, figures)
 
 
-def _description(name: str, q1: str, median: str, q3: str) -> dict[str, str]:
-    value = f"double({quoted(name)})"
-    return {
-        "n_values": f"count({value})",
-        "mean_value": f"avg({value})",
-        "stddev_value": f"stddev_samp({value})",
-        "min_value": f"min({value})",
-        "q1": q1,
-        "median_value": median,
-        "q3": q3,
-        "max_value": f"max({value})",
-    }
-
-
 def describe_skew(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mean, median and bias-corrected skewness: null below three values, 0 if all are equal."""
     medians = quantiles(frame, columns, [0.5])

@@ -44,7 +44,7 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     """A few rows as a local relation, which Spark filters and collects without running a job."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    fields = to_arrow_schema(schema)
+    fields, rows = to_arrow_schema(schema), [schema.toInternal(row) for row in rows]
     arrays = [pa.array([row[at] for row in rows], field.type) for at, field in enumerate(fields)]
     return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), schema)
 

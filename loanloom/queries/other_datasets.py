@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets import fares, flights, movies, passengers, permits, titles, trips
-from loanloom.operators import distributions, missing, outliers, summaries
+from loanloom.operators import distributions, missing, outliers, sketches, summaries
 from loanloom.operators.columns import numeric_columns
 from loanloom.operators.encoding import flag, flag_columns
 from loanloom.operators.ordering import head_and_tail
@@ -110,7 +110,7 @@ def payment_type_fill_candidates(spark: SparkSession, data_dir: str) -> DataFram
 def trips_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact moments and approximate quartiles of every numeric trip column, from one scan."""
     raw = read_table(spark, data_dir, "taxi_trips")
-    return summaries.describe_numeric_approximately(raw, numeric_columns(raw))
+    return sketches.describe_approximately(raw, numeric_columns(raw))
 
 
 def passengers_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:

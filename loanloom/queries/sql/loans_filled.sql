@@ -19,7 +19,8 @@ SELECT finite_loans.* REPLACE (
     coalesce(int_rate, 0) AS int_rate,
     coalesce(grade, 0) AS grade,
     try_strptime(
-        regexp_extract(coalesce(issue_date, usual['issue_date']), '^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$'),
+        regexp_extract(
+            coalesce(issue_date, usual['issue_date']), '^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$'),
         '%d %B %Y')::DATE AS issue_date,
     coalesce(pymnt_plan, usual['pymnt_plan']::BOOLEAN) AS pymnt_plan,
     lower(regexp_replace(coalesce(loan_type, usual['loan_type']), '^Joint App$', 'JOINT'))

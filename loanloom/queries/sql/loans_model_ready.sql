@@ -5,7 +5,8 @@ WITH cells AS (
         annual_inc, avg_cur_bal, tot_cur_bal, loan_amount, monthly_installment))),
 scored AS (
     SELECT loan_id, column_name,
-        if(min(x) OVER w = max(x) OVER w, x - x, (x - avg(x) OVER w) / stddev_pop(x) OVER w) AS score
+        if(min(x) OVER w = max(x) OVER w, x - x, (x - avg(x) OVER w) / stddev_pop(x) OVER w)
+            AS score
     FROM cells WINDOW w AS (PARTITION BY column_name)),
 scores AS (SELECT loan_id, map(list(column_name), list(score)) AS z FROM scored GROUP BY ALL)
 SELECT loan_id, emp_length_code AS emp_length, z['annual_inc'] AS annual_inc,

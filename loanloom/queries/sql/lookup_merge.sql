@@ -7,6 +7,7 @@ firsts AS (
     FROM seen UNPIVOT (original FOR column_name IN (state, emp_length)) GROUP BY ALL)
 SELECT column_name, original,
     (row_number() OVER (
-        PARTITION BY column_name ORDER BY first_received_at NULLS FIRST, original) - 1)::INT AS code,
+        PARTITION BY column_name ORDER BY first_received_at NULLS FIRST, original) - 1)::INT
+        AS code,
     first_received_at
 FROM firsts

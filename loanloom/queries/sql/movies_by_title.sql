@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY title, director, release_year, rating, country_origin) AS place, *
+SELECT row_number() OVER (ORDER BY title, director, release_year, rating, country_origin) AS place,
+    *
 FROM movies

@@ -2,7 +2,7 @@
 
 The table has ``record_id``, ``file_name``, ``line_no`` (0 for a header) and ``record_text``.
 ``from_csv`` repairs broken quoting and accepts loose number forms without saying so; deliveries
-have to be judged strictly, so records are matched against patterns instead.
+have to be checked strictly, so records are matched against patterns instead.
 """
 
 from __future__ import annotations
@@ -112,8 +112,10 @@ def is_acceptable(schema: StructType, key: str) -> Column:
 def file_report(records: DataFrame, header: Sequence[str]) -> DataFrame:
     """Per file, its number of data records and whether it has the expected header and no other."""
     matches = f"{_FIELDS} <=> array({', '.join(map(literal, header))})"
-    judged = records.selectExpr("file_name", f"CASE WHEN {_IS_HEADER} THEN {matches} END AS fits")
-    return judged.groupBy("file_name").agg(
+    # Counting the data records apart from the headers spares reading their text.
+    headers = records.where(_IS_HEADER).selectExpr("file_name", f"{matches} AS fits")
+    lines = headers.union(records.where(_IS_DATA).selectExpr("file_name", "NULL"))
+    return lines.groupBy("file_name").agg(
         F.expr("count_if(fits IS NULL) AS n_records"),
         F.expr("coalesce(bool_and(fits), false) AS header_matches"),
     )

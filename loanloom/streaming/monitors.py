@@ -17,7 +17,7 @@ from loanloom.streaming.totals import keep_totals
 # The columns that cleaning fills, where a rise in gaps would otherwise go unnoticed.
 WATCHED_COLUMNS = ("emp_title", "emp_length", "annual_inc_joint", "int_rate")
 
-_GROUP = "struct(letter_grade, loan_status)"
+_IN_GROUP = "struct(letter_grade, loan_status) AS in_group"
 
 
 def watch_missing_values(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -46,10 +46,8 @@ def watch_status_by_grade(
     spark, dashboard = loans.sparkSession, f"{folder}/status_by_grade"
     state = KeyedTable(spark, f"{folder}/loans", ["loan_id"])
     if not state.exists():
-        nowhere = f"if(false, {_GROUP}, NULL) AS left_group"
-        state.create(
-            categories_of(loans).selectExpr("loan_id", *NO_VERSION, f"{_GROUP} AS in_group", nowhere)
-        )
+        groups = categories_of(loans).selectExpr("loan_id", *NO_VERSION, _IN_GROUP)
+        state.create(groups.selectExpr("*", "if(false, in_group, NULL) AS left_group"))
 
     def apply_batch(deliveries: DataFrame, _batch_id: int) -> None:
         moves = newer_versions(deliveries, state).withColumn("left_group", F.col("stored.in_group"))
@@ -57,7 +55,7 @@ def watch_status_by_grade(
         state.compact()
         save_parquet(_status_shares(state), dashboard)
 
-    deliveries = categories_of(feed).selectExpr("loan_id", *VERSION, f"{_GROUP} AS in_group")
+    deliveries = categories_of(feed).selectExpr("loan_id", *VERSION, _IN_GROUP)
     query = start(deliveries.writeStream.foreachBatch(apply_batch), f"{folder}/_offsets", every)
     wait_for(query)
     if not any(progress.numInputRows for progress in query.recentProgress):
@@ -66,7 +64,7 @@ def watch_status_by_grade(
 
 
 def _status_shares(state: KeyedTable) -> DataFrame:
-    """Count without a join: each stored change adds a loan to one group and takes it from another."""
+    """Count without a join: each stored change moves a loan from one group to another."""
     snapshot, changes = state.parts()
     steps = snapshot.selectExpr("in_group.*", "1 AS step")
     if changes is not None:

@@ -33,7 +33,7 @@ BY_NAME = {
     "emp_length": ["< 1 year", "1 year", "10+ years", "unknown", "", "99999999999 years"],
     "home_ownership": ["RENT", "OWN", "Own", "own 2", "ANY", "OTHER", "", "a.`b'", "${x}"],
     "verification_status": ["Verified", "Not Verified", "Not-Verified"],
-    "loan_status": ["Current", " Current\xa0", "Default", "Default ", "default", "Charged Off", " "],
+    "loan_status": ["Current", " Current\xa0", "Default", "Default ", "default", "Charged Off", ""],
     "state": ["CA", "CA", "ca", "NY", "N.Y.", " CA", "", "CA\n", "ｚ", "😀"],
     "addr_state": ["CA", "ca", "NY"],
     "term": [" 36 months", "36 months", " 60 months", "open", "0 months", "036"],

@@ -127,7 +127,7 @@ def test_a_value_at_exactly_the_threshold_is_not_rare(frame):
 
 
 def test_standard_scores_use_the_population_deviation(frame):
-    rows = frame("x double, same double", [(x, 0.1) for x in (1.0, 2.0, 4.0, 10.0)] + [(None, None)])
+    rows = frame("x int, same double", [(x, 0.1) for x in (1, 2, 4, 10)] + [(None, None)])
     scales = scaling.fit_scales(rows, rows.columns)
     assert scales["x"].deviation == pytest.approx(3.491060)
     assert values_of(scaling.standardize(rows, scales), "same") == [0, 0, 0, 0, None]

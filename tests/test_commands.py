@@ -25,6 +25,8 @@ COMMANDS = {
     "clean-trips": ({"source": "taxi_trips"}, ""),
     "stream-trips": ({"source": "taxi_trips"}, ""),
     "load-passengers": ({"source": "passenger_csv"}, ""),
+    "profile-table": ({"source": "fares"}, ""),
+    "fill-missing": ({"source": "flights"}, "--median dep_delay,arr_delay --mode origin"),
     "drop-sparse": ({"source": "permits"}, "--percent 9.5"),
     "repair-approx": ({"source": "loans"}, "--columns annual_inc,grade"),
     "rebalance": ({"source": "movies"}, ""),

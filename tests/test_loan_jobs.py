@@ -9,7 +9,7 @@ from loanloom.loans import etl, feed, history, history_reports
 from loanloom.loans.ingest import accepted_loans
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.loans.validation import validate_loans
-from loanloom.operators.encoding import flag_columns, fold_flags
+from loanloom.operators.encoding import flag_columns
 from loanloom.plans.stages import run_stages
 from loanloom.plans.workspace import fresh_name
 from loanloom.queries import analytics, preparation, updates
@@ -199,7 +199,9 @@ def test_the_history_is_the_same_when_sliced(spark, odd_dir, large_table_ways):
     assert_matches_sql(sliced, connect(odd_dir), statement("loans_history"))
 
 
-@pytest.mark.parametrize("query", [analytics.status_share_by_grade, analytics.ownership_share_by_grade])
+@pytest.mark.parametrize(
+    "query", [analytics.status_share_by_grade, analytics.ownership_share_by_grade]
+)
 def test_a_dashboard_panel_can_be_asked_for_one_grade(spark, odd_dir, query):
     one_grade = rows_of(query(spark, odd_dir, grade="B"))
     assert one_grade and one_grade == rows_of(query(spark, odd_dir).where("letter_grade = 'B'"))

@@ -51,7 +51,8 @@ def test_predicted_costs_match_type_medians_on_held_out_permits(spark, sample_di
     table = filled.merge(permits.toPandas(), on="permit_id")
     types = table.groupby("permit_type_definition", dropna=False)
     table["type_median"] = types.known_cost.transform("median")
-    errors = np.log(table[["predicted_cost", "type_median"]].div(table.estimated_cost, axis=0)).abs()
+    ratios = table[["predicted_cost", "type_median"]].div(table.estimated_cost, axis=0)
+    errors = np.log(ratios).abs()
     known, held_out = (errors[table.known_cost.notna() == seen].mean() for seen in (True, False))
     assert known.predicted_cost <= known.type_median
     assert held_out.predicted_cost <= 1.02 * held_out.type_median

@@ -46,7 +46,7 @@ def test_slices_follow_the_order_and_are_even_despite_a_hot_value(skewed, large_
 
 def test_predecessors_equal_plain_lags(skewed, either_way):
     groupings = {"by_a": ["a"], "by_both": ["a", "b"], "by_b": ["b"], "by_none": []}
-    wanted = [Predecessor(keys, {name: "x", f"{name}_id": "id"}) for name, keys in groupings.items()]
+    wanted = [Predecessor(keys, {n: "x", f"{n}_id": "id"}) for n, keys in groupings.items()]
     lags = {
         name: F.lag(source).over(Window.partitionBy(*each.keys).orderBy("day", "id"))
         for each in wanted

@@ -8,7 +8,7 @@ import pytest
 from loanloom.loans import history, history_reports
 from loanloom.loans.ingest import accepted_loans
 from loanloom.loans.model_ready import prepare_loans
-from loanloom.operators import frequencies, missing, summaries
+from loanloom.operators import frequencies, missing, sketches
 from loanloom.operators.columns import categorical_columns, numeric_columns
 from loanloom.operators.encoding import fold_flags
 from loanloom.plans import sizing, workspace
@@ -38,7 +38,7 @@ def test_profiles_scan_once_however_many_columns_there_are(loans):
     for profile in (
         missing.missing_profile(loans),
         frequencies.describe_categorical(loans, categorical_columns(loans)),
-        summaries.describe_numeric_approximately(loans, numeric_columns(loans)),
+        sketches.describe_approximately(loans, numeric_columns(loans)),
     ):
         assert plan_of(profile).count("FileScan") == 1
 

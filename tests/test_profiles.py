@@ -108,6 +108,22 @@ def test_approximate_trip_summary(spark, data_dir):
         assert_near_quartiles(row, values)
 
 
+def test_sketches_and_moments_merge_across_tasks(spark):
+    rows = spark.range(0, 300_000, numPartitions=7).selectExpr("pow(id, 2) AS x")
+    values = np.arange(300_000.0) ** 2
+    row = sketches.describe_approximately(rows, ["x"]).first()
+    assert (row.mean_value, row.stddev_value) == pytest.approx((values.mean(), values.std(ddof=1)))
+    assert_near_quartiles(row, values)
+    estimate = sketches.approximate_distinct_counts(rows, ["x"]).first().approx_distinct
+    assert estimate == pytest.approx(300_000, rel=0.03)
+
+
+def test_sketches_list_the_columns_of_an_empty_table(frame):
+    rows = frame("x int", [])
+    assert rows_of(sketches.describe_approximately(rows, ["x"])) == [("x", 0, *[None] * 7)]
+    assert rows_of(sketches.approximate_distinct_counts(rows, ["x"])) == [("x", 0, 0)]
+
+
 def test_approximate_outlier_repair(spark, data_dir):
     loans, report = read(data_dir, "loans"), profiling.outlier_repair_approx(spark, data_dir)
     for row in report.collect():
@@ -139,7 +155,8 @@ def test_approximate_distinct_counts(spark, data_dir):
 def test_frequent_job_titles(spark, data_dir):
     titles = read(data_dir, "loans").emp_title
     expected = titles.value_counts().loc[lambda counts: counts * 100 >= len(titles)]
-    assert rows_of(profiling.frequent_job_titles_approx(spark, data_dir)) == sorted(expected.items())
+    found = profiling.frequent_job_titles_approx(spark, data_dir)
+    assert rows_of(found) == sorted(expected.items())
 
 
 def test_a_frequent_value_is_found_in_a_long_tail_wherever_it_lies(spark):
@@ -177,7 +194,8 @@ def test_diagnosis_finds_planted_mechanisms(frame):
             None if chance.random() < (0.5 if office == "n" else 0.05) else f"desk {office}",
         )
 
-    schema = "id int, joint boolean, grade int, office string, second double, rate double, desk string"
+    complete = "id int, joint boolean, grade int, office string"
+    schema = f"{complete}, second double, rate double, desk string"
     diagnosis = diagnose_missing(frame(schema, [row(number) for number in range(3000)]))
     assert rows_of(diagnosis, "column_name", "mechanism", "explained_by", "fill_by") == [
         ("desk", "pattern", "office", "office"),

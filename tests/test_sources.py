@@ -63,10 +63,12 @@ def test_foreign_csv_files_are_read_with_or_without_a_schema(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b'Row Id,No.,Note,Ok\r\n1,2," a,\n""b""",TRUE\r\n2,2.5,n/a,\r\n')
     inferred = csv_files.read_csv(spark, str(path))
-    assert inferred.schema.simpleString() == "struct<row_id:bigint,no.:double,note:string,ok:boolean>"
+    assert inferred.columns == ["row_id", "no.", "note", "ok"]
+    assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "string", "boolean"]
     assert rows_of(inferred) == [(1, 2.0, ' a,\n"b"', True), (2, 2.5, None, None)]
     declared = StructType.fromDDL("id string, n bigint, note string, ok boolean")
-    assert rows_of(csv_files.read_csv(spark, str(path), declared), "id", "n") == [("1", 2), ("2", None)]
+    typed = csv_files.read_csv(spark, str(path), declared)
+    assert rows_of(typed, "id", "n") == [("1", 2), ("2", None)]
 
 
 def test_each_record_is_accepted_or_rejected_for_its_first_fault(spark):
@@ -147,7 +149,8 @@ def test_rebalancing_evens_out_identical_rows(spark, frame, tmp_path):
 @pytest.fixture
 def in_process_database(spark):
     """Derby, which ships with Spark and runs inside its JVM."""
-    return JdbcWarehouse(spark, f"jdbc:derby:memory:{fresh_name('test')};create=true", connections=3)
+    url = f"jdbc:derby:memory:{fresh_name('test')};create=true"
+    return JdbcWarehouse(spark, url, connections=3)
 
 
 @pytest.fixture
