@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets import fares, flights, passengers, permits, trips
-from loanloom.loans import etl, exploration, feed, history, ingest, risk, segments, validation
+from loanloom.loans import (
+    etl,
+    exploration,
+    feed,
+    history,
+    history_refresh,
+    ingest,
+    risk,
+    segments,
+    validation,
+)
 from loanloom.loans.model_ready import ModelReadyRules
 from loanloom.operators import frequencies, imputation, missing, missingness, outliers, summaries
 from loanloom.operators.columns import ReportedTable, categorical_columns, numeric_columns
@@ -90,7 +100,7 @@ def extend_codes(spark: SparkSession, source: str, deliveries: str, output: str)
 
 def refresh_history(spark: SparkSession, source: str, deliveries: str, output: str) -> DataFrame:
     """Add newly delivered loans to the stored predecessor table."""
-    return feed.refresh_history(_loans(spark, source), _feed(spark, deliveries), output)
+    return history_refresh.refresh_history(_loans(spark, source), _feed(spark, deliveries), output)
 
 
 def prepare_deliveries(spark: SparkSession, deliveries: str, rules: str, output: str) -> DataFrame:

@@ -13,7 +13,7 @@ from loanloom.loans import history
 from loanloom.loans.cleaning import NOT_SPECIFIED, merged_loan_type, unify_case
 from loanloom.loans.dashboard import panel
 from loanloom.operators import frequencies
-from loanloom.operators.columns import categorical_columns, null_non_finite, numeric_columns
+from loanloom.operators.columns import categorical_columns, drop_missing, numeric_columns
 from loanloom.operators.consistency import compare_columns, duplicate_rows
 from loanloom.operators.distributions import box_stats, density_curves, fine_histograms
 from loanloom.operators.missing import missing_by_subset
@@ -32,7 +32,7 @@ def measures(loans: DataFrame) -> list[str]:
 
 def top_job_titles(loans: DataFrame, n_titles: int = 10) -> DataFrame:
     """The job titles with the highest mean loan amount."""
-    amounts = null_non_finite(loans.select("emp_title", "loan_amount")).dropna()
+    amounts = drop_missing(loans, ["emp_title", "loan_amount"])
     means = amounts.groupBy("emp_title").agg(
         F.expr("avg(loan_amount) AS avg_loan_amount"), F.expr("count(*) AS n_loans")
     )

@@ -6,23 +6,17 @@ changes nothing, and a stopped job is resumed by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql_text import Scalar, literal
-from loanloom.loans import history
+from loanloom.functions.sql_text import literal
 from loanloom.loans.model_ready import categories_of
 from loanloom.operators.columns import text_values
 from loanloom.operators.encoding import Codebook
-from loanloom.operators.imputation import fills_by_type
 from loanloom.operators.lookup import next_codes
 from loanloom.operators.ordering import first_per_group
-from loanloom.plans.workspace import checkpoint
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.schemas import LOANS
-from loanloom.sources.storage import read_json, write_json
 
 # What orders the versions of a loan, and the values of a starting row, which any delivery beats.
 VERSION = ("changed_at", "delivery_id")
@@ -30,9 +24,6 @@ NO_VERSION = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS deli
 
 GROWING_CODES = ("state", "emp_length")
 
-_HISTORY_SOURCES = ("loan_id", "state", "grade", "issue_date", "loan_amount")
-_HISTORY_COLUMNS = ("loan_id", "outcome", "state", "letter_grade", "issue_date", "loan_amount")
-
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
     """Each ``delivery_id`` once, with its loan. Repeats are equal in every column."""
@@ -108,35 +99,3 @@ def extend_codes(loans: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     )
     table.upsert(next_codes(table.read(), seen, "first_received_at"))
     return table.read()
-
-
-def refresh_history(loans: DataFrame, feed: DataFrame, path: str) -> DataFrame:
-    """Add the feed's new loans to the stored predecessor table, and return the rows written.
-
-    Those are the new loans, as ``inserted``, and as ``updated`` the stored loans whose predecessor
-    is now a back-dated one. The table starts from ``loans``, whose fills it keeps for all later
-    loans. Deliveries of a loan that is already stored are ignored.
-    """
-    spark, fills_file = loans.sparkSession, f"{path}/_fills.json"
-    table = KeyedTable(spark, path, ["loan_id"])
-    if not table.exists():
-        fills = fills_by_type(loans.select(*_HISTORY_SOURCES))
-        write_json(spark, fills_file, fills)
-        table.create(history.link_predecessors(_history_rows(loans, fills, "kept")))
-
-    stored = table.read()
-    unknown = latest_versions(feed).join(stored, "loan_id", "left_anti")
-    new = checkpoint(_history_rows(unknown, read_json(spark, fills_file), "inserted"))
-
-    links = F.struct(*history.PREDECESSOR_COLUMNS)
-    old = stored.select(*_HISTORY_COLUMNS, links.alias("old_links"))
-    relinked = history.link_predecessors(old.unionByName(new, allowMissingColumns=True))
-    changed = relinked.where(~links.eqNullSafe(F.col("old_links")))
-    outcome = F.expr("if(old_links IS NULL, 'inserted', 'updated')")
-    return table.upsert(changed.withColumn("outcome", outcome).drop("old_links"))
-
-
-def _history_rows(loans: DataFrame, fills: Mapping[str, Scalar], outcome: str) -> DataFrame:
-    filled = history.apply_fills(loans.select(*_HISTORY_SOURCES), fills)
-    graded = history.with_history_grade(filled)
-    return graded.withColumn("outcome", F.lit(outcome)).select(*_HISTORY_COLUMNS)

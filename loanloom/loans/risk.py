@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 # The codes of state and employment length are alphabetical, so their size means nothing.
 ORDERED_INPUTS = ("letter_grade", "int_rate", "term", JOINT_INCOME, "pymnt_plan", *SCALED_COLUMNS)
 
-# A light lasso penalty, which sets the weights of uninformative flags to zero.
-PENALTY = 0.002
+# A light ridge penalty, since the flags of one column always add up to one.
+PENALTY = 0.01
 MOST_ITERATIONS = 25
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,7 @@ class RiskModel:
         means = {name: mean or 0.0 for name, mean in zip(inputs, found, strict=True)}
         values = F.expr(f"array({', '.join(_filled(name, means) for name in inputs)})")
         learner = LogisticRegression(
-            labelCol="unpaid",
-            regParam=PENALTY,
-            elasticNetParam=1.0,
-            maxIter=MOST_ITERATIONS,
-            tol=TOLERANCE,
+            labelCol="unpaid", regParam=PENALTY, maxIter=MOST_ITERATIONS, tol=TOLERANCE
         )
         fitted = learner.fit(examples.select("unpaid", array_to_vector(values).alias("features")))
         weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))

@@ -54,6 +54,11 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return rewrite(frame, {name: template.format(quoted(name)) for name in floating})
 
 
+def drop_missing(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that have all the columns. Non-finite numbers count as missing and become null."""
+    return null_non_finite(frame).where(" AND ".join(f"{quoted(n)} IS NOT NULL" for n in columns))
+
+
 def booleans_to_integers(frame: DataFrame) -> DataFrame:
     """Turn every boolean column into 1 and 0; nulls stay."""
     flags = columns_of_type(frame, T.BooleanType)
@@ -118,4 +123,5 @@ def column_stats(
         return f"named_struct({', '.join(f'{literal(k)}, {v}' for k, v in values.items())})"
 
     rows = F.expr(f"array({', '.join(map(row, columns))}) AS _rows")
-    return frame.groupBy(*by).agg(rows).selectExpr(*by, "inline(_rows)")
+    keys = [quoted(name) for name in by]
+    return frame.groupBy(*keys).agg(rows).selectExpr(*keys, "inline(_rows)")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
-from loanloom.operators.columns import null_non_finite
+from loanloom.operators.columns import drop_missing, null_non_finite
 from loanloom.operators.ordering import WindowSums
 from loanloom.plans.sizing import GROUP_ROWS, local_frame
 from loanloom.plans.workspace import checkpoint
@@ -95,8 +95,9 @@ def group_medians(frame: DataFrame, keys: Sequence[str], column: str, name: str)
     Spark's own aggregate serves when the largest group is found to fit a task. Otherwise equal
     values are counted first and the middle ranks found by running sums across slices.
     """
+    keys = [quoted(key) for key in keys]
     values = frame.selectExpr(*keys, f"double({quoted(column)}) AS _value")
-    values = null_non_finite(values).dropna()
+    values = drop_missing(values, values.columns)
     largest = values.groupBy(*keys).count().orderBy(F.desc("count")).first()
     if largest is None or largest["count"] <= GROUP_ROWS.of(frame):
         return values.groupBy(*keys).agg(F.median("_value").alias(name))

@@ -11,6 +11,7 @@ from loanloom.functions.sql_text import double, literal, quoted
 from loanloom.operators.columns import (
     categorical_columns,
     column_stats,
+    drop_missing,
     null_non_finite,
     numeric_columns,
 )
@@ -81,7 +82,7 @@ def describe_skew(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def group_stats(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group with non-null keys: counts, mean, exact median, and mean less median."""
     value = quoted(column)
-    groups = null_non_finite(frame).dropna(subset=list(keys)).groupBy(*keys)
+    groups = drop_missing(frame, keys).groupBy(*map(quoted, keys))
     moments = groups.agg(
         F.expr(f"count({value}) AS n_values"),
         F.expr(f"count_if({value} IS NULL) AS n_missing"),

@@ -35,7 +35,7 @@ SUMMARY_ROWS = Limit("spark.loanloom.summaryRows", 10_000)
 # A lookup of at most this many bytes is broadcast.
 BROADCAST_BYTES = Limit("spark.loanloom.broadcastBytes", 64 * 1024 * 1024)
 # A sort is not cut into slices smaller than this.
-SLICE_ROWS = Limit("spark.loanloom.sliceRows", 20_000)
+SLICE_ROWS = Limit("spark.loanloom.sliceRows", 1_000)
 # The values of a group of at most this many rows may meet in one task.
 GROUP_ROWS = Limit("spark.loanloom.groupRows", 100_000)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets.trips import daily_totals
-from loanloom.loans.feed import distinct_deliveries, extend_codes, refresh_history, upsert_loans
+from loanloom.loans.feed import distinct_deliveries, extend_codes, upsert_loans
+from loanloom.loans.history_refresh import refresh_history
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.operators.encoding import fold_flags
 from loanloom.plans.workspace import fresh_folder

@@ -34,6 +34,9 @@ class CatalogWarehouse:
     location: str | None = None
 
     def read(self, name: str) -> DataFrame:
+        # Without a metastore the catalog ends with the session, but the files are still there.
+        if self.location and not self.spark.catalog.tableExists(name):
+            return self.spark.read.parquet(f"{self.location}/{name}")
         return self.spark.table(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -162,3 +162,15 @@ def test_list_items_are_trimmed_only_on_request(frame):
     rows = frame("x string", ["A, B", "B", None])
     assert values_of(columns.explode_list(rows, "x"), "x") == ["A", "B", "B"]
     assert values_of(columns.explode_list(rows, "x", trim=False), "x") == ["A", " B", "B"]
+
+
+def test_a_whole_preparation_on_column_names_that_need_quoting(frame):
+    key, price = "Sales. Region", "Unit `Price`"
+    rows = [("n", 1.0), ("n", 3.0), ("n", None), ("s", 2.0), ("s", 90.0)]
+    table = frame("k string, x double", rows).toDF(key, price)
+    filled = imputation.fill_group_median(table, [key], price)
+    repaired = outliers.repair_outliers(filled, outliers.fit_repairs(filled, [price]))
+    scaled = scaling.standardize(repaired, scaling.fit_scales(repaired, [price]))
+    encoded = Codebook.fit(scaled, [key]).encode(scaled, {key: key})
+    step = math.sqrt(2.5)
+    assert_same_rows(encoded.collect(), [(0, -step), (0, step), (0, 0), (1, 0), (1, 0)])

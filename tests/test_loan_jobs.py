@@ -2,10 +2,12 @@
 
 import csv
 import datetime
+import random
 
 import pytest
 
 from loanloom.loans import etl, feed, history, history_reports
+from loanloom.loans.history_refresh import refresh_history
 from loanloom.loans.ingest import accepted_loans
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.loans.validation import validate_loans
@@ -231,9 +233,35 @@ def test_a_back_dated_loan_changes_only_its_successor(spark, tmp_path):
     old = table_of(spark, "loans", [loan(1, 1), loan(2, 9), loan(3, 20)])
     new = table_of(spark, "loan_feed", [{**loan(4, 5), "delivery_id": 1, "changed_at": NOON}] * 2)
     shown = ("loan_id", "outcome", "prev_loan_amount_grade")
-    written = feed.refresh_history(old, new, str(tmp_path))
+    written = refresh_history(old, new, str(tmp_path))
     assert rows_of(written, *shown) == [(2, "updated", 5), (4, "inserted", 1)]
 
-    assert feed.refresh_history(old, new, str(tmp_path)).count() == 0
+    assert refresh_history(old, new, str(tmp_path)).count() == 0
     stored = rows_of(KeyedTable(spark, str(tmp_path), ["loan_id"]).read(), *shown)
     assert stored == [(1, "kept", None), (2, "updated", 5), (3, "kept", 9), (4, "inserted", 1)]
+
+
+def test_refreshing_in_steps_equals_linking_everything_at_once(spark, tmp_path, either_way):
+    chance = random.Random(0)
+    rows = [
+        {
+            "loan_id": loan_id,
+            "delivery_id": loan_id,
+            "changed_at": NOON,
+            "state": chance.choice(["CA"] * 9 + ["NY", f"rare {loan_id % 7}"]),
+            "grade": chance.choice([1, 1, 1, 7]),
+            "issue_date": chance.choice(["soon", *["1 May 2018"] * 5, f"{loan_id % 9} May 2019"]),
+            "loan_amount": float(loan_id),
+        }
+        for loan_id in chance.sample(range(500), 500)
+    ]
+    old = table_of(spark, "loans", rows[:440])
+    for delivered in (rows[440:450], rows[445:]):
+        refresh_history(old, table_of(spark, "loan_feed", delivered), str(tmp_path))
+
+    links = ("loan_id", *history.PREDECESSOR_COLUMNS)
+    at_once = history.link_predecessors(
+        history.with_history_grade(history.apply_fills(table_of(spark, "loans", rows), {}))
+    )
+    stored = KeyedTable(spark, str(tmp_path), ["loan_id"]).read()
+    assert rows_of(stored, *links) == rows_of(at_once, *links)

@@ -9,7 +9,7 @@ from loanloom.sources.schemas import TABLES
 from loanloom.streaming import ingest, monitors
 from loanloom.streaming.runner import read_stream
 from tests.odd_tables import odd_rows, write_table
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, settings
 
 
 @pytest.fixture
@@ -36,7 +36,8 @@ def replay(spark, tmp_path):
             record.unlink()
         return deliver(1)
 
-    return run
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield run
 
 
 def test_loan_records_land_exactly_once(spark, replay, odd_dir, tmp_path):
