@@ -200,7 +200,7 @@ def profile_table(spark: SparkSession, source: str, output: str) -> DataFrame:
         reports["numeric"] = lambda: summaries.describe_numeric(table, numeric)
     if categorical := categorical_columns(table):
         reports["categorical"] = lambda: frequencies.describe_categorical(table, categorical)
-    return parquet.save_all(spark, reports, output)["columns"]
+    return parquet.save_reports(spark, reports, output)["columns"]
 
 
 def fill_missing(

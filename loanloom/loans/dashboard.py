@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.columns import stack_labelled
 from loanloom.operators.frequencies import count_rows, ranked_counts, shares_within
-from loanloom.sources.parquet import save_all
+from loanloom.sources.parquet import save_reports
 
 # Each panel's grouping column, if it has one, and the category it counts.
 PANELS = {
@@ -41,7 +41,7 @@ def panel(features: DataFrame, name: str, grade: str | None = None) -> DataFrame
 def save_dashboard(features: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write every panel as a table of its own."""
     tables = {name: partial(panel, features, name) for name in PANELS}
-    return save_all(features.sparkSession, tables, folder)
+    return save_reports(features.sparkSession, tables, folder)
 
 
 def overview(panels: Mapping[str, DataFrame]) -> DataFrame:

@@ -20,7 +20,7 @@ from loanloom.operators.missing import missing_by_subset
 from loanloom.operators.ordering import top_k
 from loanloom.operators.quantiles import Quartiles, quartiles
 from loanloom.operators.summaries import describe_numeric
-from loanloom.sources.parquet import save_all
+from loanloom.sources.parquet import save_reports
 
 LEADING_STATES = 5
 
@@ -119,7 +119,7 @@ def explore_loans(loans: DataFrame, folder: str) -> DataFrame:
         "loans_per_purpose": partial(panel, tidied, "purpose"),
         "loan_mix": partial(loan_mix, loans),
     }
-    saved = save_all(loans.sparkSession, tables, folder)
+    saved = save_reports(loans.sparkSession, tables, folder)
     return _headlines(
         loans, saved["loans_per_state"], saved["loans_per_purpose"], summaries.get("loan_amount")
     )

@@ -96,7 +96,7 @@ class ModelReadyRules:
 
     def save(self, folder: str) -> None:
         """Store the rules: the codes as a table, the few other values as JSON."""
-        codes = save_parquet(self.encoding.codebook.table, f"{folder}/codes")
+        codes = save_parquet(self.encoding.codebook.table.hint("rebalance"), f"{folder}/codes")
         values = {
             "summaries": asdict(self.cleaning)["summaries"],
             "common_purposes": self.encoding.common_purposes,

@@ -23,7 +23,7 @@ def duplicate_rows(frame: DataFrame, key: str, ignore: Sequence[str] = ()) -> Da
     rows = null_non_finite(frame).selectExpr(
         quoted(key), f"struct({compared}) AS _row", f"xxhash64({compared}) AS _hash"
     )
-    repeated = rows.groupBy("_hash").count().where("count > 1").drop("count")
+    repeated = checkpoint(rows.groupBy("_hash").count().where("count > 1").drop("count"))
     suspects = checkpoint(join_lookup(rows, repeated, ["_hash"], keep_unmatched=False))
 
     groups = suspects.groupBy("_row").agg(

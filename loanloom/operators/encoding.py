@@ -46,7 +46,7 @@ class Codebook:
             running={"place": F.lit(1)},
             overall={"n_values": F.lit(1)},
         )
-        ranked = sums.over_summary(value_counts(frame, columns))
+        ranked = sums.over_summary(checkpoint(value_counts(frame, columns)))
         if not ranked.isLocal():
             ranked = checkpoint(ranked)
         return cls(

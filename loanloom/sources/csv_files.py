@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import rewrite
 from loanloom.sources.csv_values import cast_text, declared_types, infer_types, unless_null_word
-from loanloom.sources.storage import read_json, refuse_own_input, total_bytes, write_json
+from loanloom.sources.storage import check_replaceable, read_json, total_bytes, write_json
 
 MANIFEST = "_manifest.json"
 
@@ -51,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def save_csv(frame: DataFrame, path: str, build_id: str | None = None) -> None:
     """Write a table, replacing an earlier one. Tables that belong together share a ``build_id``."""
     spark = frame.sparkSession
-    refuse_own_input(frame, path)
+    check_replaceable(frame, path)
     frame.write.options(**_SAVED_DIALECT).csv(path, mode="overwrite")
     manifest = {
         "build_id": build_id or uuid.uuid4().hex,

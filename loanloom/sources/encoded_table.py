@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.plans.concurrency import run_together
 from loanloom.sources.csv_files import read_saved_csv, save_csv, saved_build_id
 from loanloom.sources.parquet import read_all, save_all
-from loanloom.sources.storage import refuse_own_input
+from loanloom.sources.storage import check_replaceable
 
 
 @dataclass(frozen=True)
@@ -22,13 +22,13 @@ class EncodedTable:
 
     def save_parquet(self, folder: str) -> EncodedTable:
         """Replace both outputs and return the saved copies."""
-        self._refuse_own_input(folder)
+        self._check_both_targets(folder)
         parts = {"rows": lambda: self.rows, "lookup": lambda: self.lookup}
         return EncodedTable(**save_all(self.rows.sparkSession, parts, folder))
 
     def save_csv(self, folder: str) -> None:
         """Replace both outputs, marked as belonging to the same build."""
-        self._refuse_own_input(folder)
+        self._check_both_targets(folder)
         build_id = uuid.uuid4().hex
         run_together(
             self.rows.sparkSession,
@@ -52,7 +52,7 @@ class EncodedTable:
         build_id = saved_build_id(spark, f"{folder}/rows")
         return build_id is not None and build_id == saved_build_id(spark, f"{folder}/lookup")
 
-    def _refuse_own_input(self, folder: str) -> None:
+    def _check_both_targets(self, folder: str) -> None:
         """Check both targets before either write starts, as the writes run side by side."""
-        refuse_own_input(self.rows, f"{folder}/rows")
-        refuse_own_input(self.lookup, f"{folder}/lookup")
+        check_replaceable(self.rows, f"{folder}/rows")
+        check_replaceable(self.lookup, f"{folder}/lookup")

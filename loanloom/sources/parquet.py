@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.plans.concurrency import run_together
 from loanloom.sources.schemas import TABLES
-from loanloom.sources.storage import refuse_own_input
+from loanloom.sources.storage import check_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,7 +41,7 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def save_parquet(frame: DataFrame, path: str, replace: bool = True) -> DataFrame:
     """Write a table and return the saved copy. Without ``replace`` an existing one is an error."""
-    refuse_own_input(frame, path)
+    check_replaceable(frame, path)
     frame.write.parquet(path, mode="overwrite" if replace else "error")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -58,6 +58,17 @@ def save_all(
     return dict(zip(tables, saved, strict=True))
 
 
+def save_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """``save_all`` for aggregates, each in as few files as its size allows."""
+
+    def in_few_files(build: Callable[[], DataFrame]) -> DataFrame:
+        return build().hint("rebalance")
+
+    return save_all(spark, {name: partial(in_few_files, b) for name, b in reports.items()}, folder)
+
+
 def read_all(spark: SparkSession, names: Collection[str], folder: str) -> dict[str, DataFrame]:
     """Read what ``save_all`` wrote."""
     tables = run_together(spark, *(partial(spark.read.parquet, f"{folder}/{n}") for n in names))
@@ -70,7 +81,7 @@ def rebalance(frame: DataFrame, path: str, n_files: int | None = None) -> DataFr
     Rows are dealt out in turn, so skew in their values has no effect.
     """
     spark = frame.sparkSession
-    refuse_own_input(frame, path)
+    check_replaceable(frame, path)
     dealt = frame.repartition(n_files or spark.sparkContext.defaultParallelism)
     dealt.write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
 

@@ -7,14 +7,26 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The names of what Spark writes into an output folder: data, markers and checksums.
+_OUTPUT_FILES = "{part-*,_*,.*.crc}"
+
+
+def _hadoop(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path in its fully qualified form."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _hadoop(spark, "fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, resolved the way Spark's readers and writers resolve it."""
+    return _locate(spark, path)[1].toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder or nothing."""
     file_system, location = _locate(spark, path)
@@ -57,19 +69,23 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def refuse_own_input(frame: DataFrame, target: str) -> None:
-    """Raise if writing to ``target`` would replace files that the frame has yet to read."""
+def check_replaceable(frame: DataFrame, target: str) -> None:
+    """Raise unless ``target`` is unused, or holds only an earlier output that is not being read."""
     spark = frame.sparkSession
     file_system, location = _locate(spark, target)
     if not file_system.exists(location):
         return
-    folder = _plain_uri(location.toUri().toString())
+
     # ``frame.inputFiles()`` would fetch the names from the JVM one call at a time.
-    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
-    files = strings.join("\n", frame._jdf.inputFiles()).splitlines()
-    if any(_plain_uri(file).startswith(folder) for file in files):
+    sources = _hadoop(spark, "util.StringUtils").join("\n", frame._jdf.inputFiles()).splitlines()
+    folder = _plain_uri(location.toUri().toString())
+    if any(_plain_uri(source).startswith(folder) for source in sources):
         raise ValueError(f"the target {target} holds the source that is to be written to it")
 
+    outputs = file_system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(_OUTPUT_FILES))
+    if len(outputs) < len(file_system.listStatus(location)):
+        raise ValueError(f"the target {target} holds something other than an earlier output")
+
 
 def _plain_uri(uri: str) -> str:
     """One spelling for ``file:/a`` and ``file:///a``, with a closing slash for prefix tests."""

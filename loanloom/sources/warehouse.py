@@ -8,6 +8,8 @@ from typing import Protocol
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.sources.storage import absolute, check_replaceable
+
 
 class Warehouse(Protocol):
     """Where a job loads its finished tables."""
@@ -36,17 +38,24 @@ class CatalogWarehouse:
     def read(self, name: str) -> DataFrame:
         # Without a metastore the catalog ends with the session, but the files are still there.
         if self.location and not self.spark.catalog.tableExists(name):
-            return self.spark.read.parquet(f"{self.location}/{name}")
+            return self.spark.read.parquet(self._path(name))
         return self.spark.table(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        options = {"path": f"{self.location}/{name}"} if self.location else {}
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", **options)
+        writer = rows.write
+        if self.location:
+            check_replaceable(rows, self._path(name))
+            writer = writer.option("path", self._path(name))
+        writer.saveAsTable(name, format="parquet", mode="overwrite")
 
     def load_if_absent(self, name: str, rows: DataFrame) -> None:
         if not self.spark.catalog.tableExists(name):
             self.replace(name, rows)
 
+    def _path(self, name: str) -> str:
+        # The catalog would take a relative path to lie inside its own folder.
+        return absolute(self.spark, f"{self.location}/{name}")
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -98,6 +99,20 @@ def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sq
     assert_same_rows(frame.collect(), expected.fetchall())
 
 
+@contextmanager
+def started_ahead(request, test: Callable, work: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for every selected case of a parametrized test, keyed by the case's name.
+
+    One small Spark job leaves most cores idle, so cases run four at a time.
+    """
+    cases = [item for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {case.name: pool.submit(work, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]):
     """Change session settings for the length of a block."""

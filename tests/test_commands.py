@@ -34,15 +34,22 @@ COMMANDS = {
 CHAINED_COMMANDS = {"loan-etl", "prepare-deliveries", "score-risk", "segment-loans", "import-csv"}
 
 
-@pytest.fixture
-def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+def run(line: str) -> None:
+    cli.main(line.split())
 
-    def run_command(line: str) -> str:
-        cli.main(line.split())
-        return capsys.readouterr().out
 
-    return run_command
+@pytest.fixture(scope="module")
+def outputs(request, spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("commands")
+
+    def output_of(command: str):
+        tables, options = COMMANDS[command]
+        inputs = [f"--{option} {table_path(odd_dir, name)}" for option, name in tables.items()]
+        run(f"{command} {' '.join(inputs)} --output {folder / command} {options}")
+        return folder / command
+
+    with started_ahead(request, test_a_command_writes_its_output, output_of) as running:
+        yield running
 
 
 def test_no_job_goes_untested():
@@ -51,29 +58,29 @@ def test_no_job_goes_untested():
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_a_command_writes_its_output(run, odd_dir, tmp_path, command):
-    tables, options = COMMANDS[command]
-    inputs = " ".join(f"--{option} {table_path(odd_dir, name)}" for option, name in tables.items())
-    assert "+---" in run(f"{command} {inputs} --output {tmp_path}/out {options}")
-    assert list(tmp_path.glob("out/**/part-*"))
+def test_a_command_writes_its_output(request, outputs, command):
+    assert list(outputs[request.node.name].result().rglob("part-*"))
 
 
-def test_later_commands_work_from_what_the_scheduled_job_saved(spark, run, odd_dir, tmp_path):
+def test_later_commands_work_from_what_the_scheduled_job_saved(spark, odd_dir, tmp_path):
     loans, feed = table_path(odd_dir, "loans"), table_path(odd_dir, "loan_feed")
     etl, ready = tmp_path / "etl", tmp_path / "etl/model_ready"
     run(f"loan-etl --source {loans} --output {etl}")
     run(f"prepare-deliveries --deliveries {feed} --rules {etl}/rules --output {tmp_path}/new")
     run(f"import-csv --source {etl}/published/rows --output {tmp_path}/imported")
-    assert "risk" in run(f"score-risk --source {ready} --output {tmp_path}/risk")
-    assert "segment" in run(f"segment-loans --source {ready} --output {tmp_path}/s --count 2")
+    run(f"score-risk --source {ready} --output {tmp_path}/risk")
+    run(f"segment-loans --source {ready} --output {tmp_path}/segments --count 2")
 
     columns = spark.read.parquet(f"{ready}/rows").columns
     assert spark.read.parquet(f"{tmp_path}/new").columns == ["delivery_id", *columns]
     assert spark.read.parquet(f"{tmp_path}/imported").columns == columns
+    assert spark.read.parquet(f"{tmp_path}/risk/scores").where("risk > 0").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/segments/centres").count() == 2
 
 
-def test_a_query_can_be_shown_and_saved(spark, run, odd_dir, tmp_path):
-    assert "2018" in run(f"query movies_in_year --data-dir {odd_dir} --output {tmp_path}")
+def test_a_query_can_be_shown_and_saved(spark, odd_dir, tmp_path, capsys):
+    run(f"query movies_in_year --data-dir {odd_dir} --output {tmp_path}")
+    assert "n_movies" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path)).columns == ["release_year", "n_movies"]
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from loanloom.cli import QUERY_MODULES, public_functions
 from loanloom.queries.sql import stated_queries, statement
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, started_ahead
 
 QUERIES = public_functions(*QUERY_MODULES)
 
@@ -32,29 +30,22 @@ FITTING_QUERIES = [
     "stream_status_by_grade",
     "trips_clean",
 ]
-CASES = [(tables, name) for tables in ("sample_dir", "odd_dir") for name in stated_queries()]
-CASES += [(tables, name) for tables in ("all_null_dir", "empty_dir") for name in FITTING_QUERIES]
+CASES = [(tables, name) for tables in ("sample", "odd") for name in stated_queries()]
+CASES += [(tables, name) for tables in ("all_null", "empty") for name in FITTING_QUERIES]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """Starts the selected cases four at a time, since one small query leaves most cores idle."""
+def comparisons(request, spark, sample_dir, odd_dir, all_null_dir, empty_dir):
+    folders = {"sample": sample_dir, "odd": odd_dir, "all_null": all_null_dir, "empty": empty_dir}
 
-    def compare(data_dir: str, name: str) -> None:
-        result = QUERIES[name](spark.newSession(), data_dir)
-        assert_matches_sql(result, connect(data_dir), statement(name))
+    def compare(tables: str, name: str) -> None:
+        result = QUERIES[name](spark.newSession(), folders[tables])
+        assert_matches_sql(result, connect(folders[tables]), statement(name))
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["tables"], case["name"]): pool.submit(
-            compare, request.getfixturevalue(case["tables"]), case["name"]
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with started_ahead(request, test_query_matches_its_statement, compare) as running:
+        yield running
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query_matches_its_statement(comparisons, tables, name):
-    comparisons[tables, name].result()
+def test_query_matches_its_statement(request, comparisons, tables, name):
+    comparisons[request.node.name].result()

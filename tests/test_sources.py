@@ -126,6 +126,14 @@ def test_a_table_is_never_written_over_its_own_source(frame, tmp_path, save, tar
     assert rows_of(source) == [(1,)]
 
 
+@pytest.mark.parametrize("target", ["", "/notes.txt"])
+def test_saving_replaces_nothing_but_an_earlier_output(frame, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="other than an earlier output"):
+        parquet.save_parquet(frame("n int", [1]), f"{tmp_path}{target}")
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_saving_can_refuse_an_existing_output(frame, tmp_path):
     parquet.save_parquet(frame("n int", [1]), f"{tmp_path}/t")
     with pytest.raises(AnalysisException, match="already exists"):
