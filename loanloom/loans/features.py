@@ -15,7 +15,9 @@ from loanloom.functions.lending import (
     remaining_balance,
 )
 from loanloom.functions.text import first_integer
+from loanloom.loans.cleaning import CleaningRules
 from loanloom.operators.columns import insert_after
+from loanloom.plans.concurrency import run_together, spread
 
 TERMS_OFFERED = (36, 60)
 
@@ -48,6 +50,14 @@ def add_features(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def fit_features(loans: DataFrame) -> tuple[CleaningRules, DataFrame]:
+    """Fit the cleaning on raw loans, and return it with the feature table that it leads to."""
+    cleaning, rows = run_together(
+        loans.sparkSession, lambda: CleaningRules.fit(loans), lambda: spread(loans)
+    )
+    return cleaning, add_features(cleaning.apply(rows))
+
+
 def amortization(features: DataFrame, terms: Sequence[int] = TERMS_OFFERED) -> DataFrame:
     """Opening balance, interest and principal of each payment, totalled by letter grade and term.
 

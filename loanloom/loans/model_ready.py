@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.text import first_integer
 from loanloom.loans.cleaning import FILL_NOTES, NOT_SPECIFIED, CleaningRules, unify_spellings
-from loanloom.loans.features import add_features, with_letter_grade
+from loanloom.loans.features import add_features, fit_features, with_letter_grade
 from loanloom.operators.columns import booleans_to_integers, null_non_finite
 from loanloom.operators.encoding import Codebook, merge_rare, one_hot
 from loanloom.operators.lookup import fill_entries, merge_entries
@@ -141,8 +141,7 @@ def prepare_loans(loans: DataFrame) -> PreparedLoans:
     """Fit all rules. Numbers and categories are in different columns and are fitted at once."""
 
     def fit_numbers() -> tuple[CleaningRules, DataFrame, dict[str, Scale]]:
-        cleaning = CleaningRules.fit(loans)
-        features = add_features(cleaning.apply(loans))
+        cleaning, features = fit_features(loans)
         return cleaning, features, fit_scales(features, SCALED_COLUMNS)
 
     (cleaning, features, scales), encoding = run_together(

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.columns import rewrite
@@ -113,10 +112,8 @@ def one_hot(frame: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
     added where names would collide. Each keeps its column and exact value as column metadata,
     which is saved with the table; ``flag`` and ``fold_flags`` go by that, not by the name.
     """
-    fields = [field for field in frame.schema if field.name not in values]
-    expressions = [quoted(field.name) for field in fields]
-    taken = {field.name.lower() for field in fields}
-    vectors = {}
+    taken = {name.lower() for name in frame.columns}
+    vectors, flags = {}, []
     for column, listed in values.items():
         # ``transform`` ends the generated method here. Fused with the steps before, dozens of flags
         # make it longer than the JVM will compile, and the whole stage several times slower.
@@ -125,10 +122,9 @@ def one_hot(frame: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
         for place, value in enumerate(listed):
             name = _unused_name(f"{column} {value}", taken)
             taken.add(name)
-            expressions.append(f"get({quoted(column)}, {place}) AS {quoted(name)}")
             meaning = {_FLAG_COLUMN: column, _FLAG_VALUE: value}
-            fields.append(T.StructField(name, T.IntegerType(), metadata=meaning))
-    return rewrite(frame, vectors).selectExpr(*expressions).to(T.StructType(fields))
+            flags.append(F.expr(f"get({quoted(column)}, {place})").alias(name, metadata=meaning))
+    return rewrite(frame, vectors).select("*", *flags).drop(*values)
 
 
 def _unused_name(text: str, taken: set[str]) -> str:
@@ -151,8 +147,10 @@ def flag_columns(frame: DataFrame) -> dict[str, tuple[str, str]]:
 
 def flag(frame: DataFrame, column: str, *values: str) -> Column:
     """1 if the encoded column had one of these values, else 0; a value without a flag is 0."""
-    wanted = {(column, value) for value in values}
-    names = [quoted(name) for name, meaning in flag_columns(frame).items() if meaning in wanted]
+    flags, wanted = flag_columns(frame), {(column, value) for value in values}
+    if not flags and any(name.startswith(f"{column}_") for name in frame.columns):
+        raise ValueError(f"the flags of {column} have lost the metadata that says what they mean")
+    names = [quoted(name) for name, meaning in flags.items() if meaning in wanted]
     return F.expr(" + ".join(names) or "0")
 
 

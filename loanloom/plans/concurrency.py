@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side."""
+"""Keeping the cluster's cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+FEWEST_TASK_ROWS = 10_000
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -20,3 +22,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a stored table whose few pieces would leave most cores idle during costly row work.
+
+    A large table has more pieces than there are cores, and is never shuffled here.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    worthwhile = 2 * max(1, table.rdd.getNumPartitions())
+    if cores < worthwhile:
+        return table
+    n_tasks = min(cores, table.count() // FEWEST_TASK_ROWS)
+    return table.repartition(n_tasks) if n_tasks >= worthwhile else table

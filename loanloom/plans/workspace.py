@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without the setting."""
@@ -35,5 +38,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, in a way that survives lost executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if frame not in _checkpoints:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _checkpoints.add(frame)
+    return frame

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.loans import history
 from loanloom.loans.cleaning import CleaningRules, clean_loans
 from loanloom.loans.etl import LoanEtl, build_if_missing
-from loanloom.loans.features import add_features
+from loanloom.loans.features import fit_features
 from loanloom.loans.ingest import ingest_loans
 from loanloom.loans.model_ready import EncodingRules, lookup_table, prepare_loans
 from loanloom.loans.model_ready_reports import data_dictionary
@@ -16,6 +16,7 @@ from loanloom.operators.encoding import fold_flags
 from loanloom.plans.concurrency import run_together
 from loanloom.plans.workspace import fresh_folder, fresh_name
 from loanloom.sources.csv_files import read_saved_csv, save_csv
+from loanloom.sources.encoded_table import EncodedTable
 from loanloom.sources.parquet import read_table, rebalance, save_parquet, table_path
 from loanloom.sources.warehouse import CatalogWarehouse
 
@@ -48,18 +49,18 @@ def loans_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loans_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned loans with date parts, letter grade, installment and affordability, saved as CSV."""
-    loans = read_table(spark, data_dir, "loans")
-    features = add_features(CleaningRules.fit(loans).apply(loans))
-    save_csv(features, fresh_folder(spark, "features"))
-    return features
+    """Cleaned loans with date parts, letter grade, installment and cover, as saved to CSV."""
+    _, features = fit_features(read_table(spark, data_dir, "loans"))
+    path = fresh_folder(spark, "features")
+    save_csv(features, path)
+    return read_saved_csv(spark, path)
 
 
 def loans_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-numeric loan table, saved as CSV with its lookup and shown with folded flags."""
-    tables = prepare_loans(read_table(spark, data_dir, "loans")).tables()
-    tables.save_csv(fresh_folder(spark, "model_ready"))
-    return fold_flags(tables.rows)
+    """The all-numeric loan table as saved to CSV beside its lookup, with folded flags."""
+    folder = fresh_folder(spark, "model_ready")
+    prepare_loans(read_table(spark, data_dir, "loans")).tables().save_csv(folder)
+    return fold_flags(EncodedTable.read_csv(spark, folder).rows)
 
 
 def model_ready_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

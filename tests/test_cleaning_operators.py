@@ -113,6 +113,16 @@ def test_flags_get_distinct_names_and_remember_their_values(frame):
     assert folded == ["x=Own", "x=OWN", "x=own 2", ""]
 
 
+def test_flags_keep_their_meaning_in_parquet_and_are_not_guessed_without_it(spark, frame, tmp_path):
+    flagged = encoding.one_hot(frame("x string", ["a", "A"]), {"x": ["A", "a"]})
+    flagged.write.parquet(f"{tmp_path}/parquet")
+    flagged.write.json(f"{tmp_path}/json")
+    meanings = encoding.flag_columns(spark.read.parquet(f"{tmp_path}/parquet"))
+    assert meanings == {"x_a": ("x", "A"), "x_a_2": ("x", "a")}
+    with pytest.raises(ValueError, match="lost the metadata"):
+        encoding.flag(spark.read.json(f"{tmp_path}/json"), "x", "a")
+
+
 def test_too_many_values_for_flags_is_an_error_not_a_cut(frame, monkeypatch):
     monkeypatch.setattr(encoding, "MOST_FLAGS", 2)
     with pytest.raises(ValueError, match="x has 3 values"):

@@ -5,6 +5,7 @@ import pytest
 from loanloom import cli, jobs
 from loanloom.datasets import movies
 from loanloom.sources.parquet import table_path
+from tests.support import started_ahead
 
 # The tables that each command reads, by option, and any further options.
 COMMANDS = {

@@ -11,7 +11,7 @@ from loanloom.loans.history_refresh import refresh_history
 from loanloom.loans.ingest import accepted_loans
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.loans.validation import validate_loans
-from loanloom.operators.encoding import flag_columns
+from loanloom.operators.encoding import flag_columns, fold_flags
 from loanloom.plans.stages import run_stages
 from loanloom.plans.workspace import fresh_name
 from loanloom.queries import analytics, preparation, updates
@@ -155,7 +155,8 @@ def test_the_scheduled_job_refuses_to_publish_over_its_source_and_resumes(spark,
 
     assert files_under(tmp_path / "model_ready") == transformed
     published = EncodedTable.read_csv(spark, f"{tmp_path}/published")
-    assert rows_of(published.rows) == rows_of(warehouse.read(names[0]))
+    for rows in (published.rows, warehouse.read(names[0])):
+        assert_matches_sql(fold_flags(rows), connect(odd_dir), statement("loans_model_ready"))
 
 
 def test_failing_loans_are_quarantined_whole(spark, tmp_path):
@@ -190,6 +191,13 @@ def test_a_history_report_equals_its_sql_form(spark, loans, history_stages, name
     assert_same_rows(by_function.collect(), by_sql.collect())
 
 
+def test_the_saved_history_explains_itself(spark, odd_dir, history_stages, tmp_path):
+    history_stages.tables().save_parquet(str(tmp_path))
+    saved, database = EncodedTable.read_parquet(spark, str(tmp_path)), connect(odd_dir)
+    assert_matches_sql(fold_flags(saved.rows, "letter_grade"), database, statement("loans_history"))
+    assert_matches_sql(saved.lookup, database, statement("loans_history_lookup"))
+
+
 def test_loans_of_one_day_precede_each_other_by_id(spark):
     rows = [{"loan_id": n, "loan_amount": n * 10.0, "issue_date": "1 May 2018"} for n in (2, 1, 3)]
     linked = history.build_history(table_of(spark, "loans", rows)).history

@@ -12,7 +12,7 @@ from loanloom.operators import frequencies, missing, sketches
 from loanloom.operators.columns import categorical_columns, numeric_columns
 from loanloom.operators.encoding import fold_flags
 from loanloom.plans import sizing, workspace
-from loanloom.plans.concurrency import run_together
+from loanloom.plans.concurrency import run_together, spread
 from loanloom.queries import other_datasets
 from loanloom.sources.parquet import read_table
 from tests.support import plan_of, settings
@@ -90,3 +90,13 @@ def test_side_by_side_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_only_a_sizeable_table_in_few_pieces_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    well_split, tiny, lump = (
+        spark.range(0, n_rows, numPartitions=pieces)
+        for n_rows, pieces in [(10**6, cores), (100, 1), (10**6, 1)]
+    )
+    assert spread(well_split) is well_split and spread(tiny) is tiny
+    assert spread(lump).rdd.getNumPartitions() == min(cores, 100)
