@@ -23,20 +23,17 @@ _KEY = "_sort_key"
 _SAMPLES_PER_SLICE = 200
 _MOST_SAMPLES = 1_000_000
 
-# Slices beyond the session's shuffle width, for tables that would otherwise overfill each one.
-_FULL_SLICE_ROWS = 20_000_000
-_MOST_EXTRA_SLICES = 20_000
+# Slices are added to keep each this small, until their boundaries would weigh on every task.
+_FULL_SLICE_ROWS = 2_000_000
+_MANY_SLICES = 20_000
 
 
 def count_slices(frame: DataFrame, n_rows: int) -> int:
-    """How many slices a frame of that many rows is worth; 1 if a single task can sort it."""
+    """One slice per core; fewer for a small frame, and more for one that would overfill them."""
     spark = frame.sparkSession
-    width = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        min(n_rows // _FULL_SLICE_ROWS, _MOST_EXTRA_SLICES),
-    )
-    return max(1, min(width, math.ceil(n_rows / SLICE_ROWS.of(frame))))
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / SLICE_ROWS.of(frame)))
+    most = max(_MANY_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, for_cores, min(math.ceil(n_rows / _FULL_SLICE_ROWS), most))
 
 
 def with_slices(
