@@ -1,7 +1,7 @@
 """The jobs to schedule, from paths to paths. Each is also a command of the command line.
 
-Sources are Parquet tables, checked against their declared schemas. Every job returns its main
-result or its report.
+Sources are Parquet tables, checked against their declared schemas; raw loans may also be CSV
+files. Every job returns its main result or its report.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from loanloom.loans import (
     segments,
     validation,
 )
+from loanloom.loans.ingest import read_loans
 from loanloom.loans.model_ready import ModelReadyRules
 from loanloom.operators import frequencies, imputation, missing, missingness, outliers, summaries
 from loanloom.operators.columns import ReportedTable, categorical_columns, numeric_columns
@@ -49,7 +50,7 @@ def validate_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def explore_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the profile, distribution and mix tables of raw loans."""
-    return exploration.explore_loans(_loans(spark, source), output)
+    return exploration.explore_loans(read_loans(spark, source), output)
 
 
 def build_loans(
@@ -60,7 +61,7 @@ def build_loans(
     lookup_table: str = "loans_lookup",
     jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Go from loan CSV records to loaded tables, doing only what has not been done yet."""
+    """Go from loan CSV files or records to loaded tables, doing only what has not been done yet."""
     warehouse = _warehouse(spark, output, jdbc_url)
     etl.build_if_missing(spark, source, output, warehouse, loans_table, lookup_table)
     return warehouse.read(loans_table)
@@ -83,24 +84,25 @@ def loan_etl(
 
 def loan_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Save the history table of raw loans with its lookup table."""
-    return history.build_history(_loans(spark, source)).tables().save_parquet(output).rows
+    return history.build_history(read_loans(spark, source)).tables().save_parquet(output).rows
 
 
 def upsert_loans(
     spark: SparkSession, source: str, deliveries: str, output: str, batches: int = 2
 ) -> DataFrame:
     """Merge deliveries into the stored loan table, which starts as a copy of the source."""
-    return feed.upsert_loans(_loans(spark, source), _feed(spark, deliveries), output, batches)
+    return feed.upsert_loans(read_loans(spark, source), _feed(spark, deliveries), output, batches)
 
 
 def extend_codes(spark: SparkSession, source: str, deliveries: str, output: str) -> DataFrame:
     """Give states and employment lengths first seen in deliveries the next free codes."""
-    return feed.extend_codes(_loans(spark, source), _feed(spark, deliveries), output)
+    return feed.extend_codes(read_loans(spark, source), _feed(spark, deliveries), output)
 
 
 def refresh_history(spark: SparkSession, source: str, deliveries: str, output: str) -> DataFrame:
     """Add newly delivered loans to the stored predecessor table."""
-    return history_refresh.refresh_history(_loans(spark, source), _feed(spark, deliveries), output)
+    loans = read_loans(spark, source)
+    return history_refresh.refresh_history(loans, _feed(spark, deliveries), output)
 
 
 def prepare_deliveries(spark: SparkSession, deliveries: str, rules: str, output: str) -> DataFrame:
@@ -135,7 +137,7 @@ def watch_statuses(
 ) -> DataFrame:
     """Keep the status shares per letter grade current while deliveries arrive."""
     arriving = read_stream(spark, deliveries, schemas.LOAN_FEED)
-    return monitors.watch_status_by_grade(_loans(spark, source), arriving, output, every)
+    return monitors.watch_status_by_grade(read_loans(spark, source), arriving, output, every)
 
 
 def watch_missing(
@@ -235,10 +237,6 @@ def rebalance(spark: SparkSession, source: str, output: str, files: int = 0) ->
     return parquet.rebalance(spark.read.parquet(source), output, files)
 
 
-def _loans(spark: SparkSession, path: str) -> DataFrame:
-    return read_checked(spark, path, schemas.LOANS)
-
-
 def _feed(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schemas.LOAN_FEED)
 

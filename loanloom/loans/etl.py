@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.loans.dashboard import PANELS, overview, save_dashboard
-from loanloom.loans.ingest import ingest_loans
+from loanloom.loans.ingest import ingest_loans, is_csv, read_loans
 from loanloom.loans.model_ready import prepare_loans
 from loanloom.operators.columns import stack_labelled
 from loanloom.plans.concurrency import run_together
@@ -29,15 +29,15 @@ def build_if_missing(
     loans_table: str,
     lookup_table: str,
 ) -> bool:
-    """Load the model-ready and lookup tables from raw CSV records, doing only what is still to do.
+    """Load the model-ready and lookup tables from raw CSV, doing only what is still to do.
 
-    Both CSV outputs are rebuilt unless both are complete and from one build; each is then loaded
-    unless its table exists. Returns whether the outputs were rebuilt.
+    The source is CSV files or a table of CSV records. Both outputs are rebuilt unless both are
+    complete and from one build; each is then loaded unless its table exists. Returns whether the
+    outputs were rebuilt.
     """
     rebuild = not EncodedTable.csv_is_complete(spark, folder)
     if rebuild:
-        ingested = ingest_loans(read_checked(spark, source, CSV_RECORDS), f"{folder}/ingest")
-        prepare_loans(ingested.accepted.drop("record_id")).tables().save_csv(folder)
+        prepare_loans(_typed_copy(spark, source, f"{folder}/ingest")).tables().save_csv(folder)
     else:
         log.info("reusing the saved outputs in %s", folder)
 
@@ -50,6 +50,13 @@ def build_if_missing(
     return rebuild
 
 
+def _typed_copy(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Parse the CSV once, so that each scan of the fit reads only the columns it needs."""
+    if is_csv(source):
+        return save_parquet(read_loans(spark, source), f"{folder}/accepted")
+    return ingest_loans(read_checked(spark, source, CSV_RECORDS), folder).accepted.drop("record_id")
+
+
 @dataclass(frozen=True)
 class LoanEtl:
     """The scheduled job. Each stage reads only what earlier ones saved under ``folder``."""
@@ -77,7 +84,7 @@ class LoanEtl:
 
     def extract(self) -> None:
         """Copy the raw loans to staging, so that all later scans see the same rows."""
-        raw = read_checked(self.spark, self.source, LOANS)
+        raw = read_loans(self.spark, self.source)
         staged = save_parquet(raw, f"{self.folder}/staging")
         n_raw, n_staged = run_together(self.spark, raw.count, staged.count)
         if n_raw != n_staged:

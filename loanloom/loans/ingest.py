@@ -1,17 +1,18 @@
-"""Loading loan CSV deliveries into a typed table, with bad records set aside for the sender."""
+"""Reading raw loans, and loading CSV deliveries with bad records set aside for the sender."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from loanloom.operators.columns import key_first
+from loanloom.operators.columns import key_first, tidy_names
 from loanloom.plans.concurrency import run_together
+from loanloom.sources.csv_files import read_csv
 from loanloom.sources.csv_records import accepted_records, file_report, rejected_records
-from loanloom.sources.parquet import save_all
+from loanloom.sources.parquet import declared_columns, save_all
 from loanloom.sources.schemas import LOANS
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,22 @@ CSV_HEADER = tuple(
 )
 
 
+def is_csv(path: str) -> bool:
+    """Whether a file, folder or pattern is named as CSV. Anything else is taken for Parquet."""
+    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+
+
+def read_loans(spark: SparkSession, path: str) -> DataFrame:
+    """Raw loans from headed CSV files, or from Parquet with the header's or the table's names."""
+    if is_csv(path):
+        headed = [StructField(name, field.dataType) for name, field in zip(CSV_HEADER, CSV_SCHEMA)]
+        raw = read_csv(spark, path, StructType(headed))
+    else:
+        raw = spark.read.parquet(path)
+    tidied = raw.toDF(*tidy_names(raw.columns)).withColumnRenamed("type", "loan_type")
+    return declared_columns(tidied, LOANS, path)
+
+
 def accepted_loans(records: DataFrame) -> DataFrame:
     """The id, file and typed loan of each record that can be loaded; works on streams too."""
     return key_first(accepted_records(records, CSV_SCHEMA, "loan_id"), "record_id", "loan_id")

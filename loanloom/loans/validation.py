@@ -10,9 +10,9 @@ from loanloom.functions.numbers import finite
 from loanloom.functions.text import first_integer
 from loanloom.loans.cleaning import merged_loan_type
 from loanloom.loans.features import TERMS_OFFERED, issued_on
+from loanloom.loans.ingest import read_loans
 from loanloom.operators.consistency import failing_rows
-from loanloom.sources.parquet import read_checked, save_parquet
-from loanloom.sources.schemas import LOANS
+from loanloom.sources.parquet import save_parquet
 
 
 def loan_rules() -> dict[str, Column]:
@@ -33,6 +33,6 @@ def loan_rules() -> dict[str, Column]:
 
 def validate_loans(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Check the schema, set failing loans aside unchanged, and list each loan's broken rules."""
-    failing = failing_rows(read_checked(spark, source, LOANS), loan_rules())
+    failing = failing_rows(read_loans(spark, source), loan_rules())
     saved = save_parquet(failing, quarantine)
     return saved.selectExpr("loan_id", "explode(broken_rules) AS rule_name")

@@ -20,6 +20,7 @@ from loanloom.operators.sketches import approximate_distinct_counts
 from loanloom.plans.concurrency import run_together
 from loanloom.plans.sizing import local_frame
 
+# A column with more values than this is a factor by magnitude or presence, not by value.
 MOST_LEVELS = 200
 LEVELS_PER_MAGNITUDE = 4
 
@@ -69,14 +70,14 @@ def _level_totals(
 ) -> DataFrame:
     """Per factor, level and incomplete column: rows, known values, and sums of their scores.
 
-    A number's score is its ``asinh``, which tames long tails. Any other value gets a fixed random
-    score, so that whatever predicts the value predicts the score.
+    A number's score is its signed logarithm, which tames long tails. Any other value gets a fixed
+    random score, so that whatever predicts the value predicts the score.
     """
     numeric = numeric_columns(frame)
 
     def score(name: str) -> str:
         if name in numeric:
-            return f"asinh({quoted(name)})"
+            return f"signum({quoted(name)}) * log1p(abs(double({quoted(name)})))"
         return f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) / 1e19 END"
 
     def level(name: str) -> str:

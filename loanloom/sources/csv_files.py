@@ -36,11 +36,11 @@ _SAVED_DIALECT = {
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read someone else's headed CSV files, with null words as nulls.
 
-    A schema applies by position, and values that do not fit it become null. Without one, names
-    are tidied and types inferred from all values. Since fields may hold line breaks, each file is
-    read by one task.
+    Every header must have the schema's names, and values that do not fit it become null. Without
+    a schema, names are tidied and types inferred from all values. Since fields may hold line
+    breaks, each file is read by one task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     if schema is not None:
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
     text = reader.csv(path)

@@ -25,8 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a table from elsewhere; raises if one is absent or mistyped."""
-    frame = spark.read.parquet(path)
+    """A table from elsewhere, whose files are checked against the schema."""
+    return declared_columns(spark.read.parquet(path), schema, path)
+
+
+def declared_columns(frame: DataFrame, schema: StructType, origin: str) -> DataFrame:
+    """The schema's columns of a frame, in its order; raises if one is absent or mistyped."""
     found = dict(frame.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()}"
@@ -35,7 +39,7 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
-        raise ValueError(f"{path} does not have the declared schema: {'; '.join(problems)}")
+        raise ValueError(f"{origin} does not have the declared schema: {'; '.join(problems)}")
     return frame if frame.columns == schema.names else frame.select(*schema.names)
 
 

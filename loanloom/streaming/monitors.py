@@ -10,7 +10,6 @@ from loanloom.loans.model_ready import categories_of
 from loanloom.operators.frequencies import shares_within
 from loanloom.operators.missing import missing_profile
 from loanloom.sources.keyed_table import KeyedTable
-from loanloom.sources.parquet import save_parquet
 from loanloom.streaming.runner import start, wait_for
 from loanloom.streaming.totals import keep_totals
 
@@ -43,24 +42,27 @@ def watch_status_by_grade(
     The state, each loan's current group, is a keyed table that starts from ``loans``: they are far
     too many to replay through the stream. A batch writes only the loans it changed.
     """
-    spark, dashboard = loans.sparkSession, f"{folder}/status_by_grade"
+    spark = loans.sparkSession
     state = KeyedTable(spark, f"{folder}/loans", ["loan_id"])
+    dashboard = KeyedTable(spark, f"{folder}/status_by_grade", ["letter_grade", "loan_status"])
     if not state.exists():
         groups = categories_of(loans).selectExpr("loan_id", *NO_VERSION, _IN_GROUP)
-        state.create(groups.selectExpr("*", "if(false, in_group, NULL) AS left_group"))
+        nowhere = F.lit(None).cast(groups.schema["in_group"].dataType)
+        state.create(groups.withColumn("left_group", nowhere))
+    if not dashboard.exists():
+        dashboard.create(_status_shares(state))
 
     def apply_batch(deliveries: DataFrame, _batch_id: int) -> None:
         moves = newer_versions(deliveries, state).withColumn("left_group", F.col("stored.in_group"))
         state.upsert(moves.drop("stored"))
+        dashboard.upsert(_status_shares(state))
+        # Only now, as compacting forgets the groups that became empty.
         state.compact()
-        save_parquet(_status_shares(state), dashboard)
+        dashboard.compact()
 
     deliveries = categories_of(feed).selectExpr("loan_id", *VERSION, _IN_GROUP)
-    query = start(deliveries.writeStream.foreachBatch(apply_batch), f"{folder}/_offsets", every)
-    wait_for(query)
-    if not any(progress.numInputRows for progress in query.recentProgress):
-        save_parquet(_status_shares(state), dashboard)
-    return spark.read.parquet(dashboard)
+    wait_for(start(deliveries.writeStream.foreachBatch(apply_batch), f"{folder}/_offsets", every))
+    return dashboard.read().where("n_loans > 0")
 
 
 def _status_shares(state: KeyedTable) -> DataFrame:
@@ -71,5 +73,5 @@ def _status_shares(state: KeyedTable) -> DataFrame:
         steps = steps.union(changes.selectExpr("in_group.*", "1"))
         steps = steps.union(changes.selectExpr("left_group.*", "-1"))
     counts = steps.groupBy("letter_grade", "loan_status").agg(F.sum("step").alias("n_rows"))
-    shares = shares_within(counts.where("n_rows > 0"), "letter_grade", "loan_status")
+    shares = shares_within(counts, "letter_grade", "loan_status").hint("rebalance")
     return shares.selectExpr("letter_grade", "loan_status", "n_rows AS n_loans", "share_pct")

@@ -8,7 +8,7 @@ import pytest
 
 from loanloom.loans import etl, feed, history, history_reports
 from loanloom.loans.history_refresh import refresh_history
-from loanloom.loans.ingest import accepted_loans
+from loanloom.loans.ingest import CSV_HEADER, CSV_SCHEMA, accepted_loans, read_loans
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.loans.validation import validate_loans
 from loanloom.operators.encoding import flag_columns, fold_flags
@@ -118,6 +118,23 @@ def test_the_build_does_only_what_is_missing(spark, odd_dir, frame, tmp_path):
     assert rows_of(warehouse.read(names[1])) == [(1,)]
 
 
+def test_loans_can_come_as_csv_files_or_as_parquet_with_the_headers_names(spark, tmp_path):
+    rows = [
+        {"loan_id": 1, "term": " 36 months", "loan_type": "JOINT", "description": 'a,\n"b"'},
+        {"loan_id": 2, "int_rate": 0.125, "pymnt_plan": True, "state": "ca"},
+    ]
+    expected, source = table_of(spark, "loans", rows), tmp_path / "loans.csv"
+    with source.open("w", newline="") as file:
+        csv.writer(file).writerows([CSV_HEADER, *(map(row.get, CSV_SCHEMA.names) for row in rows)])
+    expected.select(*CSV_SCHEMA.names).toDF(*CSV_HEADER).write.parquet(f"{tmp_path}/titled")
+    for path in (source, tmp_path / "titled"):
+        assert rows_of(read_loans(spark, str(path))) == rows_of(expected)
+
+    warehouse, names = CatalogWarehouse(spark), (fresh_name("loans"), fresh_name("lookup"))
+    etl.build_if_missing(spark, str(source), f"{tmp_path}/out", warehouse, *names)
+    assert rows_of(warehouse.read(names[0]), "term", "int_rate") == [(None, 0.125), (36, 0.125)]
+
+
 def test_stages_are_retried_once_and_resumed(spark, tmp_path):
     calls, failures = [], {"b": 3}
 

@@ -66,9 +66,11 @@ def test_foreign_csv_files_are_read_with_or_without_a_schema(spark, tmp_path):
     assert inferred.columns == ["row_id", "no.", "note", "ok"]
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "string", "boolean"]
     assert rows_of(inferred) == [(1, 2.0, ' a,\n"b"', True), (2, 2.5, None, None)]
-    declared = StructType.fromDDL("id string, n bigint, note string, ok boolean")
+    declared = StructType.fromDDL("`Row Id` string, `No.` bigint, Note string, Ok boolean")
     typed = csv_files.read_csv(spark, str(path), declared)
-    assert rows_of(typed, "id", "n") == [("1", 2), ("2", None)]
+    assert rows_of(typed, "Row Id", "`No.`") == [("1", 2), ("2", None)]
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_csv(spark, str(path), StructType(declared.fields[::-1])).collect()
 
 
 def test_each_record_is_accepted_or_rejected_for_its_first_fault(spark):

@@ -8,8 +8,8 @@ from loanloom.sources.parquet import read_table
 from loanloom.sources.schemas import TABLES
 from loanloom.streaming import ingest, monitors
 from loanloom.streaming.runner import read_stream
-from tests.odd_tables import odd_rows, write_table
-from tests.support import assert_matches_sql, connect, settings
+from tests.odd_tables import START, odd_rows, write_table
+from tests.support import assert_matches_sql, connect, rows_of, settings, table_of
 
 
 @pytest.fixture
@@ -65,3 +65,11 @@ def test_a_changed_loan_leaves_its_old_group(spark, replay, odd_dir):
     loans = read_table(spark, odd_dir, "loans")
     shares = replay("loan_feed", lambda feed, to: monitors.watch_status_by_grade(loans, feed, to))
     assert_matches_sql(shares, connect(odd_dir), statement("stream_status_by_grade"))
+
+
+def test_a_group_that_loses_its_last_loan_leaves_the_dashboard(spark, tmp_path):
+    loan = {"loan_id": 1, "grade": 1, "loan_status": "Current"}
+    change = {**loan, "grade": 6, "delivery_id": 1, "changed_at": START}
+    feed = read_stream(spark, write_table(tmp_path, "loan_feed", [change]), TABLES["loan_feed"])
+    shares = monitors.watch_status_by_grade(table_of(spark, "loans", [loan]), feed, f"{tmp_path}/o")
+    assert rows_of(shares) == [("B", "Current", 1, 100)]
