@@ -10,7 +10,7 @@ from loanloom.functions.text import strip
 from loanloom.operators.columns import explode_list, insert_after, null_non_finite
 from loanloom.operators.ordering import top_k
 from loanloom.operators.scaling import min_max_scale
-from loanloom.plans.sizing import settle
+from loanloom.plans.workspace import checkpoint
 
 BEST_SCORE = 5
 
@@ -36,7 +36,8 @@ def country_scores(titles: DataFrame, trim: bool, n: int = 10) -> DataFrame:
     Without ``trim``, a name with a space before it counts as a country of its own.
     """
     countries = explode_list(_movies(titles), "country", trim).groupBy("country")
-    totals = settle(countries.agg(F.expr("round(sum(coalesce(rating, 0)), 6) AS total_rating")))
+    total = F.expr("round(sum(coalesce(rating, 0)), 6) AS total_rating")
+    totals = checkpoint(countries.agg(total))
     scores = min_max_scale(totals, "total_rating", "score", top=BEST_SCORE)
     return top_k(scores, [F.desc("total_rating"), "country"], n)
 

@@ -20,7 +20,6 @@ from loanloom.operators.lookup import fill_entries, merge_entries
 from loanloom.operators.quantiles import Quartiles
 from loanloom.operators.scaling import Scale, fit_scales, standardize
 from loanloom.plans.concurrency import run_together
-from loanloom.plans.sizing import settle
 from loanloom.sources.encoded_table import EncodedTable
 from loanloom.sources.parquet import save_parquet
 from loanloom.sources.storage import read_json, write_json
@@ -111,7 +110,7 @@ class ModelReadyRules:
         values = read_json(spark, f"{folder}/rules.json")
         if values is None:
             raise FileNotFoundError(f"there are no saved rules at {folder}")
-        codebook = Codebook(settle(spark.read.parquet(f"{folder}/codes")))
+        codebook = Codebook(spark.read.parquet(f"{folder}/codes"))
         return cls(
             CleaningRules({name: Quartiles(**each) for name, each in values["summaries"].items()}),
             EncodingRules(codebook, values["common_purposes"], values["flags"]),

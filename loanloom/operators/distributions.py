@@ -13,7 +13,8 @@ from loanloom.functions.sql_text import double, literal, quoted
 from loanloom.operators.columns import column_stats, null_non_finite, stack_labelled
 from loanloom.operators.outliers import Repair, repair_outliers, repairs_from
 from loanloom.operators.quantiles import Quartiles, quartiles
-from loanloom.plans.sizing import local_frame, settle
+from loanloom.plans.sizing import local_frame
+from loanloom.plans.workspace import checkpoint
 from loanloom.sources.parquet import save_parquet
 
 # Bin numbers have to fit a bigint.
@@ -161,7 +162,7 @@ def density_curves(frame: DataFrame, columns: Sequence[str], n_points: int = 200
         }
 
     # One row per column, which is what makes it safe to broadcast.
-    grids = settle(column_stats(finite, columns, grid).where("span > 0 AND bandwidth > 0"))
+    grids = checkpoint(column_stats(finite, columns, grid).where("span > 0 AND bandwidth > 0"))
     last = n_points - 1
     x = f"minimum + point_no * span / {last}"
 

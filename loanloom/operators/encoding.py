@@ -6,8 +6,9 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import literal, quoted
@@ -45,14 +46,10 @@ class Codebook:
             running={"place": F.lit(1)},
             overall={"n_values": F.lit(1)},
         )
-        ranked = sums.over_summary(checkpoint(value_counts(frame, columns)))
-        if not ranked.isLocal():
-            ranked = checkpoint(ranked)
-        return cls(
-            ranked.selectExpr(
-                "column_name", "value AS original", "place - 1 AS code", "n_rows", "n_values"
-            )
+        table = sums.over_summary(value_counts(frame, columns)).selectExpr(
+            "column_name", "value AS original", "place - 1 AS code", "n_rows", "n_values"
         )
+        return cls(checkpoint(table))
 
     def entries(self, *columns: str) -> DataFrame:
         """The part of the table that belongs to these columns."""
@@ -60,7 +57,7 @@ class Codebook:
 
     def sizes(self) -> dict[str, int]:
         """The number of values of each column that has any."""
-        return {row.column_name: row.n_values for row in self.table.where("code = 0").collect()}
+        return {row.column_name: row.n_values for row in self._outline}
 
     def flag_values(self, columns: Sequence[str]) -> dict[str, list[str]]:
         """Each column's sorted values, for ``one_hot``; raises if they are too many for flags."""
@@ -82,8 +79,9 @@ class Codebook:
     def encode(self, frame: DataFrame, targets: Mapping[str, str], kind: str = "int") -> DataFrame:
         """Write each source column's code to its target column; null for null or unseen values."""
         inline = defaultdict(list)
-        for row in self.entries(*targets).where(f"n_values <= {INLINE_VALUES}").collect():
-            inline[row.column_name].append(f"{literal(row.original)}, {row.code}")
+        for row in self._outline:
+            if row.column_name in targets and row.n_values <= INLINE_VALUES:
+                inline[row.column_name].append(f"{literal(row.original)}, {row.code}")
         joined = [name for name in self.sizes() if name in targets and name not in inline]
 
         codes = dict.fromkeys(targets, "NULL")
@@ -98,6 +96,11 @@ class Codebook:
         typed = {targets[name]: f"CAST({code} AS {kind})" for name, code in codes.items()}
         return rewrite(frame, typed).drop(*(codes[name] for name in joined))
 
+    @cached_property
+    def _outline(self) -> list[Row]:
+        """All entries of the columns with few values, and the first entry of every other."""
+        return self.table.where(f"n_values <= {INLINE_VALUES} OR code = 0").collect()
+
 
 def merge_rare(frame: DataFrame, column: str, common: Sequence[str], other: str) -> DataFrame:
     """Replace every non-null value that is not among the ``common`` ones with ``other``."""

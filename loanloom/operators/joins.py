@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import keep_columns
-from loanloom.plans.sizing import fits_broadcast, settle
+from loanloom.plans.sizing import fits_broadcast
+from loanloom.plans.workspace import checkpoint
 
 # No key outside the most frequent 10,000 can hold more than 0.01% of the rows.
 HOT_KEYS = 10_000
@@ -20,10 +21,10 @@ def join_lookup(
 ) -> DataFrame:
     """Append the lookup's other columns to the rows. A null key matches nothing.
 
-    The lookup is computed and measured first. A small one is broadcast; a large one is joined by
+    The lookup is stored and measured first. A small one is broadcast; a large one is joined by
     a shuffle that the most frequent keys cannot unbalance.
     """
-    lookup = settle(lookup)
+    lookup = checkpoint(lookup)
     added = [name for name in lookup.columns if name not in keys]
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(keys), "left" if keep_unmatched else "inner")
@@ -47,7 +48,7 @@ def _join_around_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str
     complete = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
     keyed = rows.selectExpr("*", f"CASE WHEN {complete} THEN struct({key_list}) END AS _key")
 
-    hot_keys = settle(keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(HOT_KEYS))
+    hot_keys = checkpoint(keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(HOT_KEYS))
     hot_entries = entries.join(F.broadcast(hot_keys), "_key", "left_semi")
     hot = hot_keys.join(hot_entries, "_key", "left").selectExpr("_key", "struct(_entry) AS _hot")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import double, quoted
 from loanloom.operators.columns import rewrite
 from loanloom.operators.joins import join_lookup
-from loanloom.plans.sizing import settle
+from loanloom.plans.workspace import checkpoint
 
 # After the first factor, a category with this many known values gets half its observed effect.
 SHRINKAGE = 20
@@ -47,7 +47,7 @@ class MedianModel:
             trust = f"count(*) / (count(*) + {SHRINKAGE if effects else 0})"
             effect = F.expr(f"{_MEDIAN.format(f'{value} - _estimate')} * ({trust}) AS _effect")
             categories = estimated.groupBy(F.struct(quoted(factor)).alias("_category"))
-            effects[factor] = settle(categories.agg(effect))
+            effects[factor] = checkpoint(categories.agg(effect))
             estimated = _add_effect(estimated, factor, effects[factor])
         return cls(centre, least, greatest, effects)
 

@@ -16,7 +16,7 @@ from loanloom.operators.columns import (
     null_non_finite,
     stack_labelled,
 )
-from loanloom.plans.sizing import settle
+from loanloom.plans.workspace import checkpoint
 
 
 def missing_profile(
@@ -86,7 +86,7 @@ def require_no_nulls(frame: DataFrame, columns: Sequence[str]) -> None:
 def drop_sparse_columns(frame: DataFrame, threshold_pct: float) -> ReportedTable:
     """Drop the columns in which at least ``threshold_pct`` percent of the values are missing."""
     is_sparse = F.col("missing_pct") >= threshold_pct
-    report = settle(missing_profile(frame).drop("n_rows").withColumn("dropped", is_sparse))
+    report = checkpoint(missing_profile(frame).drop("n_rows").withColumn("dropped", is_sparse))
     dropped = {row.column_name for row in report.where("dropped").collect()}
     kept = [name for name in frame.columns if name not in dropped]
     return ReportedTable(keep_columns(frame, kept), report)

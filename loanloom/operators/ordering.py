@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import stack_labelled
-from loanloom.plans.sizing import by_size
 from loanloom.plans.slicing import SLICE, count_slices, with_slices
 from loanloom.plans.workspace import checkpoint
 
@@ -51,8 +50,8 @@ class WindowSums:
     overall: Mapping[str, Column | str] = field(default_factory=dict)
 
     def over_summary(self, summary: DataFrame) -> DataFrame:
-        """Add the sums to an aggregate that is usually, but not necessarily, small."""
-        return by_size(summary, lambda small: self._within(small, self.partition), self.over_table)
+        """Add the sums to an aggregate, which is stored first so that it is computed only once."""
+        return self.over_table(checkpoint(summary))
 
     def over_table(self, frame: DataFrame, n_rows: int | None = None) -> DataFrame:
         """Add the sums with one shuffle of the rows, which come out in order.
@@ -61,7 +60,7 @@ class WindowSums:
         """
         sliced, n_slices = with_slices(frame, [*self.partition, *self.order], n_rows)
         if n_slices == 1:
-            return self._within(frame, self.partition)
+            return self._within(frame.coalesce(1), self.partition)
 
         part = [SLICE, *self.partition]
         inside = self._within(sliced.repartitionById(n_slices, SLICE), part)

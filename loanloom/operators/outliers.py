@@ -13,7 +13,7 @@ from loanloom.operators.columns import ReportedTable, column_stats, null_non_fin
 from loanloom.operators.frequencies import count_rows
 from loanloom.operators.quantiles import Quartiles, interpolate, quartiles
 from loanloom.operators.sketches import describe_approximately
-from loanloom.plans.sizing import settle
+from loanloom.plans.workspace import checkpoint
 
 FENCE_FACTOR = 1.5
 
@@ -139,7 +139,7 @@ def repair_until_stable(
     """
     finite = null_non_finite(frame)
     values = finite.selectExpr(f"double({quoted(column)}) AS after_0").dropna()
-    counts = settle(count_rows(values, "after_0"))
+    counts = checkpoint(count_rows(values, "after_0"))
 
     repairs: dict[str, Repair] = {}
     for pass_no in range(1, most_passes + 1):

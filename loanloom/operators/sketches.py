@@ -21,6 +21,8 @@ REGISTER_BITS = 15
 
 MERGE_LANES = 512
 
+_PER_COLUMN = "OVER (PARTITION BY column_name)"
+
 
 def describe_approximately(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact count, mean, sample deviation and extremes, with approximate quartiles.
@@ -35,21 +37,23 @@ def describe_approximately(frame: DataFrame, columns: Sequence[str]) -> DataFram
         "high": "max(double({}))",
         "sketch": f"kll_sketch_agg_double(double({{}}), {QUANTILE_SKETCH_SIZE})",
     }
-    between_lanes = "greatest(sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), 0)"
-    squares = f"sum(n * variance) + if(min(mean) = max(mean), 0, {between_lanes})"
+    lanes = _lane_stats(frame, columns, partial).selectExpr(
+        "*", f"try_divide(sum(n * mean) {_PER_COLUMN}, sum(n) {_PER_COLUMN}) AS overall_mean"
+    )
+    squares = "sum(n * (variance + pow(mean - overall_mean, 2)))"
     sketch = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
     quantile = f"if(sum(n) > 0, kll_sketch_get_quantile_double({sketch}, {{}}), NULL)"
     merged = {
         "n_values": "coalesce(sum(n), 0)",
-        "mean_value": "try_divide(sum(n * mean), sum(n))",
-        "stddev_value": f"if(sum(n) > 1, sqrt(({squares}) / (sum(n) - 1)), NULL)",
+        "mean_value": "max(overall_mean)",
+        "stddev_value": f"if(sum(n) > 1, sqrt({squares} / (sum(n) - 1)), NULL)",
         "min_value": "min(low)",
         "q1": quantile.format(0.25),
         "median_value": quantile.format(0.5),
         "q3": quantile.format(0.75),
         "max_value": "max(high)",
     }
-    return _merge_in_lanes(frame, columns, partial, merged)
+    return lanes.groupBy("column_name").agg(*(F.expr(f"{v} AS {k}") for k, v in merged.items()))
 
 
 def approximate_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,11 +61,11 @@ def approximate_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> Dat
     # The sketch skips empty text, so it is given hashes.
     hashed = "CASE WHEN {0} IS NOT NULL THEN xxhash64({0}) END"
     partial = {"n": "count({})", "sketch": f"hll_sketch_agg({hashed}, {REGISTER_BITS})"}
-    merged = {
-        "n_values": "coalesce(sum(n), 0)",
-        "approx_distinct": "hll_sketch_estimate(hll_union_agg(sketch, true))",
-    }
-    return _merge_in_lanes(frame, columns, partial, merged)
+    by_column = _lane_stats(frame, columns, partial).groupBy("column_name")
+    return by_column.agg(
+        F.expr("coalesce(sum(n), 0) AS n_values"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS approx_distinct"),
+    )
 
 
 def frequent_values(frame: DataFrame, column: str, min_pct: float) -> DataFrame:
@@ -79,10 +83,8 @@ def frequent_values(frame: DataFrame, column: str, min_pct: float) -> DataFrame:
     return totalled.where(is_frequent).drop("n_all")
 
 
-def _merge_in_lanes(
-    frame: DataFrame, columns: Sequence[str], partial: Mapping[str, str], merged: Mapping[str, str]
-) -> DataFrame:
-    """Aggregate each column by the ``partial`` SQL templates, and those results by ``merged``.
+def _lane_stats(frame: DataFrame, columns: Sequence[str], partial: Mapping[str, str]) -> DataFrame:
+    """Each column's ``partial`` SQL aggregates per lane, and a null row that keeps it listed.
 
     A plain aggregate would send the sketches of all input tasks, which can add up to terabytes,
     to a single task. Here a fixed number of lanes each merge their share first.
@@ -94,5 +96,4 @@ def _merge_in_lanes(
     rows = null_non_finite(frame).withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
     lanes = column_stats(rows, columns, partial_stats, by=["_lane"])
     names = local_frame(frame.sparkSession, [(name,) for name in columns], "column_name string")
-    by_column = lanes.unionByName(names, allowMissingColumns=True).groupBy("column_name")
-    return by_column.agg(*(F.expr(f"{value} AS {key}") for key, value in merged.items()))
+    return lanes.unionByName(names, allowMissingColumns=True)

@@ -1,20 +1,15 @@
-"""The size checks that stand before every collect, broadcast and single-task step."""
+"""The size limits that stand before every broadcast and single-task step."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanloom.plans.workspace import checkpoint
-
-Transform = Callable[[DataFrame], DataFrame]
-
 _BYTES_PER_FIELD = 16
 
 
@@ -30,11 +25,9 @@ class Limit:
         return int(frame.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# An aggregate of at most this many rows is finished in one task and kept as a local relation.
-SUMMARY_ROWS = Limit("spark.loanloom.summaryRows", 10_000)
 # A lookup of at most this many bytes is broadcast.
 BROADCAST_BYTES = Limit("spark.loanloom.broadcastBytes", 64 * 1024 * 1024)
-# A sort is not cut into slices smaller than this.
+# A sort of more than this many rows is cut into slices.
 SLICE_ROWS = Limit("spark.loanloom.sliceRows", 1_000)
 # The values of a group of at most this many rows may meet in one task.
 GROUP_ROWS = Limit("spark.loanloom.groupRows", 100_000)
@@ -49,35 +42,8 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), schema)
 
 
-def by_size(summary: DataFrame, if_small: Transform, if_large: Transform) -> DataFrame:
-    """Finish an aggregate that usually has few rows, without relying on that.
-
-    ``if_small`` never sees more than one row over the limit, so it may work in a single task; it
-    must keep the number of rows. If that extra row turns up, the attempt is discarded and
-    ``if_large`` gets the whole aggregate from a checkpoint.
-    """
-    limit = SUMMARY_ROWS.of(summary)
-    attempt = if_small(summary.limit(limit + 1))
-    rows = attempt.collect()
-    if len(rows) <= limit:
-        return local_frame(summary.sparkSession, rows, attempt.schema)
-    return if_large(checkpoint(summary))
-
-
-def settle(summary: DataFrame) -> DataFrame:
-    """Compute an aggregate for repeated use: a local relation if small, else a checkpoint."""
-    if summary.isLocal():
-        return summary
-    return by_size(summary, lambda small: small, lambda large: large)
-
-
-def fits_broadcast(settled: DataFrame) -> bool:
-    """Whether a settled frame is small enough to send to every executor.
-
-    A local relation is, because Spark only makes one from less than 48 MB. Others are measured.
-    """
-    if settled.isLocal():
-        return True
-    overhead = _BYTES_PER_FIELD * len(settled.columns)
-    size = settled.agg(F.expr(f"sum(octet_length(string(struct(*))) + {overhead})")).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(settled)
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure whether a stored frame is small enough to send to every executor."""
+    overhead = _BYTES_PER_FIELD * len(stored.columns)
+    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").collect()[0][0]
+    return (size or 0) <= BROADCAST_BYTES.of(stored)

@@ -33,14 +33,16 @@ _SAVED_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read someone else's headed CSV files, with null words as nulls.
 
     Every header must have the schema's names, and values that do not fit it become null. Without
-    a schema, names are tidied and types inferred from all values. Since fields may hold line
-    breaks, each file is read by one task.
+    a schema, names are tidied and types inferred from all values. A file can be split among tasks
+    only if ``line_breaks`` inside fields are ruled out.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
     if schema is not None:
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
     text = reader.csv(path)

@@ -18,7 +18,6 @@ from loanloom.session import build_session
 from loanloom.sources.schemas import TABLES
 
 LARGE_TABLE_WAYS = {
-    sizing.SUMMARY_ROWS.setting: 1,
     sizing.BROADCAST_BYTES.setting: 1,
     sizing.SLICE_ROWS.setting: 2,
     sizing.GROUP_ROWS.setting: 1,

@@ -63,13 +63,10 @@ def test_filters_reach_the_scan(spark, sample_dir):
         assert pushed in plan_of(query(spark, sample_dir), "formatted")
 
 
-def test_a_summary_is_collected_or_broadcast_only_within_its_limit(spark):
-    limits = {sizing.SUMMARY_ROWS.setting: 10, sizing.BROADCAST_BYTES.setting: 1000}
-    with settings(spark, limits):
-        small, middling, large = (sizing.settle(spark.range(n)) for n in (10, 11, 100))
-        assert [each.isLocal() for each in (small, middling, large)] == [True, False, False]
-        assert [sizing.fits_broadcast(each) for each in (middling, large)] == [True, False]
-        assert [each.count() for each in (small, middling, large)] == [10, 11, 100]
+def test_a_lookup_is_broadcast_only_within_the_limit_on_its_bytes(spark):
+    few, many, wide = spark.range(10), spark.range(100), spark.sql("SELECT repeat('x', 1000)")
+    with settings(spark, {sizing.BROADCAST_BYTES.setting: 1000}):
+        assert [sizing.fits_broadcast(each) for each in (few, many, wide)] == [True, False, False]
 
 
 def test_scratch_space_lies_in_the_clusters_checkpoint_folder():
