@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ QUERY_MODULES = (preparation, analytics, profiling, other_datasets, updates, mod
 SHOWN_ROWS = 20
 
 
-def public_functions(*modules) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     """The functions that the modules define for their users, by name."""
     return {
         name: function

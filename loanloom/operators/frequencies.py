@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import percent
@@ -47,7 +47,7 @@ def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _counts_by_column(frame, columns).agg(F.expr("count(value) AS n_distinct"))
 
 
-def _counts_by_column(frame: DataFrame, columns: Sequence[str]):
+def _counts_by_column(frame: DataFrame, columns: Sequence[str]) -> GroupedData:
     """Value counts grouped by column, with a zero count so that empty columns stay listed."""
     zeros = local_frame(
         frame.sparkSession,

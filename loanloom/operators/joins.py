@@ -12,7 +12,7 @@ from loanloom.operators.columns import keep_columns
 from loanloom.plans.sizing import fits_broadcast
 from loanloom.plans.workspace import checkpoint
 
-# No key outside the most frequent 10,000 can hold more than 0.01% of the rows.
+# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
 HOT_KEYS = 10_000
 
 
@@ -48,7 +48,8 @@ def _join_around_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str
     complete = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
     keyed = rows.selectExpr("*", f"CASE WHEN {complete} THEN struct({key_list}) END AS _key")
 
-    hot_keys = checkpoint(keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(HOT_KEYS))
+    is_hot = F.col("count") > rows.count() / HOT_KEYS
+    hot_keys = checkpoint(keyed.groupBy("_key").count().where(is_hot))
     hot_entries = entries.join(F.broadcast(hot_keys), "_key", "left_semi")
     hot = hot_keys.join(hot_entries, "_key", "left").selectExpr("_key", "struct(_entry) AS _hot")
 

@@ -40,6 +40,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, in a way that survives lost executors."""
     if frame not in _checkpoints:
         shared_folder(frame.sparkSession)
-        frame = frame.checkpoint()
+        # Renaming gives the columns new identities, so the result can be joined to its source.
+        frame = frame.toDF(*frame.columns).checkpoint()
         _checkpoints.add(frame)
     return frame

@@ -13,7 +13,13 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import rewrite
-from loanloom.sources.csv_values import cast_text, declared_types, infer_types, unless_null_word
+from loanloom.sources.csv_values import (
+    FILE_FORMS,
+    cast_text,
+    declared_types,
+    infer_types,
+    unless_null_word,
+)
 from loanloom.sources.storage import check_replaceable, read_json, total_bytes, write_json
 
 MANIFEST = "_manifest.json"
@@ -47,7 +53,9 @@ def read_csv(
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
     text = reader.csv(path)
     fields = rewrite(text, {name: unless_null_word(quoted(name)) for name in text.columns})
-    return infer_types(fields).rows if schema is None else cast_text(fields, declared_types(schema))
+    if schema is None:
+        return infer_types(fields, FILE_FORMS).rows
+    return cast_text(fields, declared_types(schema), FILE_FORMS)
 
 
 def save_csv(frame: DataFrame, path: str, build_id: str | None = None) -> None:

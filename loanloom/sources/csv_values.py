@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -9,16 +11,24 @@ from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.columns import ReportedTable, column_stats, rewrite, tidy_names
 from loanloom.plans.sizing import local_frame
 
+Forms = Mapping[str, str]
+
 # Whole fields that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-# The accepted spellings of each type, from the narrowest type to the widest.
+# The spellings of each type that a delivery may use, from the narrowest type to the widest.
 VALUE_FORMS = {
     "bigint": r"-?[0-9]{1,18}",
     "double": r"-?[0-9]++(?:\.[0-9]++)?",
     "boolean": r"(?i:true|false)",
 }
 
+# Files written by other programs also have exponents and infinities.
+FILE_FORMS = {
+    **VALUE_FORMS,
+    "double": r"[-+]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?|inf|Infinity)",
+}
+
 _COLUMN_REPORT = (
     "place int, raw_name string, column_name string, data_type string,"
     " n_records bigint, n_null bigint"
@@ -31,9 +41,9 @@ def unless_null_word(text: str) -> str:
     return f"if(array_contains(array({words}), {text}), NULL, {text})"
 
 
-def fits_type(text: str, data_type: str) -> str:
+def fits_type(text: str, data_type: str, forms: Forms = VALUE_FORMS) -> str:
     """SQL for whether a text is a value of the type; null for null."""
-    whole_text = rf"^{VALUE_FORMS[data_type]}\z"
+    whole_text = rf"^{forms[data_type]}\z"
     return f"({text} RLIKE {literal(whole_text)})"
 
 
@@ -46,30 +56,31 @@ def declared_types(schema: StructType) -> dict[str, str]:
     return {name: data_type for name, data_type in types.items() if data_type != "string"}
 
 
-def cast_text(fields: DataFrame, types: dict[str, str]) -> DataFrame:
+def cast_text(fields: DataFrame, types: Mapping[str, str], forms: Forms = VALUE_FORMS) -> DataFrame:
     """Give text columns their types; a value that does not fit becomes null."""
-    casts = {
-        name: f"CASE WHEN {fits_type(quoted(name), kind)} THEN CAST({quoted(name)} AS {kind}) END"
-        for name, kind in types.items()
-    }
-    return rewrite(fields, casts)
+
+    def cast(text: str, data_type: str) -> str:
+        return f"CASE WHEN {fits_type(text, data_type, forms)} THEN CAST({text} AS {data_type}) END"
+
+    return rewrite(fields, {name: cast(quoted(name), kind) for name, kind in types.items()})
 
 
-def infer_types(fields: DataFrame) -> ReportedTable:
+def infer_types(fields: DataFrame, forms: Forms = VALUE_FORMS) -> ReportedTable:
     """Give each text column a tidied name and the narrowest type that fits all of its values."""
     spark = fields.sparkSession
     names = tidy_names(fields.columns)
     tidied = fields.toDF(*names)
 
     def checks(name: str) -> dict[str, str]:
-        fits = {kind: f"bool_and({fits_type(quoted(name), kind)})" for kind in VALUE_FORMS}
+        fits = {kind: f"bool_and({fits_type(quoted(name), kind, forms)})" for kind in forms}
         return {"n_records": "count(*)", "n_null": f"count_if({quoted(name)} IS NULL)", **fits}
 
     found = column_stats(tidied, names, checks).collect() if names else []
     types, report = {}, []
     for place, (raw_name, name, row) in enumerate(zip(fields.columns, names, found), start=1):
-        data_type = next((kind for kind in VALUE_FORMS if row[kind]), "string")
+        data_type = next((kind for kind in forms if row[kind]), "string")
         report.append((place, raw_name, name, data_type, row.n_records, row.n_null))
         if data_type != "string":
             types[name] = data_type
-    return ReportedTable(cast_text(tidied, types), local_frame(spark, report, _COLUMN_REPORT))
+    typed = cast_text(tidied, types, forms)
+    return ReportedTable(typed, local_frame(spark, report, _COLUMN_REPORT))

@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom.operators import columns, encoding, imputation, lookup, missing, outliers, scaling
 from loanloom.operators.encoding import Codebook
 from loanloom.operators.frequencies import modes
+from loanloom.queries.other_datasets import fares_repair_until_stable
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -80,6 +82,12 @@ def test_repeated_repair_equals_the_plain_loop(frame, size, most_passes):
     assert values_of(result.rows, "x") == pytest.approx([*final, None])
 
 
+def test_fares_are_repaired_until_stable(spark, sample_dir):
+    fares = pd.read_parquet(f"{sample_dir}/fares.parquet").fare_amount
+    _, passes = repeat_repair(fares[np.isfinite(fares)], most_passes=20)
+    assert_same_rows(fares_repair_until_stable(spark, sample_dir).collect(), passes)
+
+
 def test_repeated_repair_without_values_has_no_passes(frame):
     assert outliers.repair_until_stable(frame("x double", [None]), "x").report.count() == 0
 

@@ -60,6 +60,21 @@ def test_the_saved_model_ready_table_is_wide_numeric_and_replaceable(spark, prep
         assert next(csv.reader(file)) == saved.rows.columns
 
 
+def test_the_dictionary_describes_every_model_ready_column(spark, odd_dir, loans, prepared):
+    table = prepared.model_ready().drop("loan_id").toPandas()
+    dictionary = preparation.model_ready_dictionary(spark, odd_dir)
+    figures = dictionary.drop("source_column", "flag_value").collect()
+    assert_same_rows(figures, table.agg(["count", "mean", "min", "max"]).T.itertuples())
+    own = dictionary.where("source_column = 'home_ownership' AND flag_value = 'Own'").first()
+    assert table[own.column_name].sum() == loans.where("home_ownership = 'Own'").count()
+
+
+def test_loans_are_rebalanced_into_eight_even_files(spark, odd_dir, loans):
+    files = dict(preparation.loans_rebalance(spark, odd_dir).collect())
+    assert sorted(files) == list(range(8)) and sum(files.values()) == loans.count()
+    assert max(files.values()) - min(files.values()) <= 1
+
+
 def test_saved_rules_give_the_same_table(spark, loans, prepared, tmp_path):
     prepared.rules.save(str(tmp_path))
     again, first = ModelReadyRules.load(spark, str(tmp_path)).apply(loans), prepared.model_ready()

@@ -94,7 +94,8 @@ def test_a_short_table_is_on_both_sides_of_its_preview(frame):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_join_equals_a_plain_join(skewed, frame, either_way, how, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    # At one row in ten, the keys of the group "hot" are hot and all others cold.
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
     entries = [("hot", 1, "first"), ("a", 2, None), ("once", 1, "cold"), (None, 1, "never")]
     lookup = frame("a string, b int, found string", entries).distinct()
     joined = joins.join_lookup(skewed, lookup, ["a", "b"], keep_unmatched=how == "left")

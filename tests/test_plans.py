@@ -69,6 +69,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit_on_its_bytes(spark):
         assert [sizing.fits_broadcast(each) for each in (few, many, wide)] == [True, False, False]
 
 
+def test_a_stored_aggregate_can_be_joined_to_its_source_without_adaptive_execution(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = spark.range(6).selectExpr("id % 2 AS k")
+        assert rows.join(workspace.checkpoint(rows.groupBy("k").count()), "k").count() == 6
+
+
 def test_scratch_space_lies_in_the_clusters_checkpoint_folder():
     def session(master, conf):
         context = SimpleNamespace(

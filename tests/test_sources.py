@@ -73,6 +73,12 @@ def test_foreign_csv_files_are_read_with_or_without_a_schema(spark, tmp_path):
         csv_files.read_csv(spark, str(path), StructType(declared.fields[::-1])).collect()
 
 
+def test_files_may_write_numbers_with_exponents(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("x\n1.0E7\n-2e-3\n.5\ninf\n")
+    table = csv_files.read_csv(spark, str(tmp_path), line_breaks=False)
+    assert rows_of(table) == [(-0.002,), (0.5,), (1e7,), (math.inf,)]
+
+
 def test_each_record_is_accepted_or_rejected_for_its_first_fault(spark):
     schema = StructType.fromDDL("note string, id bigint, x double")
     long_text = 'a""b,' * 20_000
