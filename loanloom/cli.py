@@ -42,22 +42,34 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description="Prepare and analyse tables.")
     parser.add_argument("--master", help="a Spark master, unless spark-submit supplies one")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in {**public_functions(jobs), "query": query}.items():
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(
-            name.replace("_", "-"), help=summary.splitlines()[0], description=summary
-        )
-        command.set_defaults(job=job)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            if job is query and parameter.name == "name":
-                names = sorted(public_functions(*QUERY_MODULES))
-                command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-            else:
-                _add_option(command, parameter)
+    for job in public_functions(jobs).values():
+        _add_command(commands, job)
+
+    queries = public_functions(*QUERY_MODULES)
+    command = _add_command(commands, query, positional="name")
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command.epilog = "\n".join(f"{name}\n    {_summary(each)}" for name, each in queries.items())
     return parser
 
 
+def _add_command(commands, job: Callable, positional: str | None = None) -> argparse.ArgumentParser:
+    command = commands.add_parser(
+        job.__name__.replace("_", "-"),
+        help=_summary(job),
+        description=inspect.getdoc(job),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.set_defaults(job=job)
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.name not in ("spark", positional):
+            _add_option(command, parameter)
+    return command
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is inspect.Parameter.empty:

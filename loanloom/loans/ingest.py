@@ -20,9 +20,12 @@ log = logging.getLogger(__name__)
 # A delivery has the columns of the loan table in their order, except that the key is twelfth.
 _KEY, *_OTHERS = LOANS.fields
 CSV_SCHEMA = StructType([*_OTHERS[:11], _KEY, *_OTHERS[11:]])
-CSV_HEADER = tuple(
-    "Type" if name == "loan_type" else name.replace("_", " ").title() for name in CSV_SCHEMA.names
-)
+CSV_HEADER = (
+    "Customer Id,Emp Title,Emp Length,Home Ownership,Annual Inc,Annual Inc Joint,"
+    "Verification Status,Zip Code,Addr State,Avg Cur Bal,Tot Cur Bal,Loan Id,Loan Status,"
+    "Loan Amount,State,Funded Amount,Term,Int Rate,Grade,Issue Date,Pymnt Plan,Type,Purpose,"
+    "Description"
+).split(",")
 
 
 def is_csv(path: str) -> bool:
