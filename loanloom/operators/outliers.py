@@ -53,6 +53,16 @@ class Repair:
             second_median = interpolate(summary.median, summary.upper_middle, 0.5)
         return cls(summary.q1, summary.q3, lower, upper, summary.median, second_median)
 
+    def encloses(self, summary: Quartiles) -> bool:
+        """Whether the summarised column has no outlier."""
+        return self.lower_fence <= summary.minimum and summary.maximum <= self.upper_fence
+
+    def applied_to(self, value: float) -> float:
+        """What a single value becomes."""
+        if value < self.lower_fence:
+            return self.low_replacement
+        return self.high_replacement if value > self.upper_fence else value
+
     def is_low(self, name: str) -> str:
         """SQL for whether the column is below the lower fence."""
         return f"{quoted(name)} < {double(self.lower_fence)}"
@@ -138,35 +148,50 @@ def repair_until_stable(
     has one row per pass.
     """
     finite = null_non_finite(frame)
-    values = finite.selectExpr(f"double({quoted(column)}) AS after_0").dropna()
-    counts = checkpoint(count_rows(values, "after_0"))
-
-    repairs: dict[str, Repair] = {}
-    for pass_no in range(1, most_passes + 1):
-        current = f"after_{pass_no - 1}"
-        summary = quartiles(counts, [current], weight="n_rows").get(current)
-        if summary is None:
-            repairs[current] = Repair()
+    values = finite.selectExpr(f"double({quoted(column)}) AS value").dropna()
+    counts = checkpoint(count_rows(values, "value"))
+
+    passes: list[Repair] = []
+    while len(passes) < most_passes:
+        current = rewrite(counts, {"value": _after_passes("value", passes)})
+        summary = quartiles(current, ["value"], weight="n_rows").get("value")
+        passes.append(Repair.from_quartiles(summary, decimals) if summary else Repair())
+        if summary is None or passes[-1].encloses(summary):
             break
-        repair = repairs[current] = Repair.from_quartiles(summary, decimals)
-        if repair.lower_fence <= summary.minimum and summary.maximum <= repair.upper_fence:
-            break
-        counts = rewrite(counts, {f"after_{pass_no}": repair.repaired(current)})
-        finite = rewrite(finite, {column: repair.repaired(column)})
-    return ReportedTable(finite, _pass_report(counts, repairs))
+    repaired = rewrite(finite, {column: _after_passes(column, passes)})
+    return ReportedTable(repaired, _pass_report(counts, passes))
+
 
+def _after_passes(name: str, passes: Sequence[Repair]) -> str:
+    """SQL for a column after several repairs, as one flat expression.
+
+    The first pass that finds a value outside decides what becomes of it. Nesting the passes instead
+    would triple the size of any filter on the result with each of them.
+    """
+    branches = []
+    for place, repair in enumerate(passes):
+        low, high = repair.low_replacement, repair.high_replacement
+        for later in passes[place + 1 :]:
+            low, high = later.applied_to(low), later.applied_to(high)
+        branches.append(f"WHEN {repair.is_low(name)} THEN {double(low)}")
+        branches.append(f"WHEN {repair.is_high(name)} THEN {double(high)}")
+    return f"CASE {' '.join(branches)} ELSE {quoted(name)} END" if branches else quoted(name)
 
-def _pass_report(counts: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:
-    """The figures of every pass, from value counts with one column for each pass's input."""
+
+def _pass_report(counts: DataFrame, passes: Sequence[Repair]) -> DataFrame:
+    """The figures of every pass, from the counts of the original values."""
+    places = {f"input_{place}": place for place in range(len(passes))}
+    inputs = {name: _after_passes("value", passes[:place]) for name, place in places.items()}
 
     def figures(name: str) -> dict[str, str]:
-        repair = repairs[name]
+        repair = passes[places[name]]
         return {
-            "pass_no": literal(list(repairs).index(name) + 1),
+            "pass_no": literal(places[name] + 1),
             **{key: double(value) for key, value in asdict(repair).items()},
             "n_low": f"sum(if({repair.is_low(name)}, n_rows, 0))",
             "n_high": f"sum(if({repair.is_high(name)}, n_rows, 0))",
             "mean_after": f"sum({repair.repaired(name)} * n_rows) / sum(n_rows)",
         }
 
-    return column_stats(counts, repairs, figures).where("q1 IS NOT NULL").drop("column_name")
+    report = column_stats(rewrite(counts, inputs), places, figures)
+    return report.where("q1 IS NOT NULL").drop("column_name")

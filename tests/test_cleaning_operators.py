@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.operators import columns, encoding, imputation, lookup, missing, outliers, scaling
 from loanloom.operators.encoding import Codebook
 from loanloom.operators.frequencies import modes
+from loanloom.plans.workspace import checkpoint
 from loanloom.queries.other_datasets import fares_repair_until_stable
 from tests.support import assert_same_rows, rows_of, values_of
 
@@ -82,6 +83,15 @@ def test_repeated_repair_equals_the_plain_loop(frame, size, most_passes):
     assert values_of(result.rows, "x") == pytest.approx([*final, None])
 
 
+def test_the_result_of_many_passes_can_be_filtered(frame):
+    values = np.random.default_rng(1).laplace(0, 1, 3000).round(3).tolist()
+    final, passes = repeat_repair(values, most_passes=20)
+    result = outliers.repair_until_stable(checkpoint(frame("x double", values)), "x")
+    assert_same_rows(result.report.drop("low_replacement", "high_replacement").collect(), passes)
+    assert len(passes) == 20
+    assert values_of(result.rows.where("x > -1"), "x") == pytest.approx(final[final > -1])
+
+
 def test_fares_are_repaired_until_stable(spark, sample_dir):
     fares = pd.read_parquet(f"{sample_dir}/fares.parquet").fare_amount
     _, passes = repeat_repair(fares[np.isfinite(fares)], most_passes=20)

@@ -44,6 +44,13 @@ def test_slices_follow_the_order_and_are_even_despite_a_hot_value(skewed, large_
     assert fullest_share(sliced, SLICE) < 0.2
 
 
+def test_a_clusters_worth_of_slices_is_still_cheap_to_assign(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.plans.slicing.count_slices", lambda *_: 20_000)
+    sliced, n_slices = with_slices(spark.range(60_000), ["id"])
+    misplaced = sliced.selectExpr(f"count_if({SLICE} <> id DIV 3)").first()[0]
+    assert (n_slices, misplaced) == (20_000, 0)
+
+
 def test_predecessors_equal_plain_lags(skewed, either_way):
     groupings = {"by_a": ["a"], "by_both": ["a", "b"], "by_b": ["b"], "by_none": []}
     wanted = [Predecessor(keys, {n: "x", f"{n}_id": "id"}) for n, keys in groupings.items()]
