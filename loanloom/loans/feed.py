@@ -77,6 +77,7 @@ def upsert_loans(loans: DataFrame, feed: DataFrame, path: str, n_batches: int =
     table = open_loan_table(loans, path)
     for batch in batches_by_arrival(feed, n_batches):
         merge_deliveries(table, batch)
+    table.compact()
     return table.read().drop("changed_at")
 
 
@@ -98,4 +99,5 @@ def extend_codes(loans: DataFrame, feed: DataFrame, path: str) -> DataFrame:
         .agg(F.min("received_at").alias("first_received_at"))
     )
     table.upsert(next_codes(table.read(), seen, "first_received_at"))
+    table.compact()
     return table.read()

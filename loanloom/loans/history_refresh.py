@@ -42,6 +42,7 @@ def refresh_history(loans: DataFrame, feed: DataFrame, path: str) -> DataFrame:
         fills = fills_by_type(loans.select(*_SOURCE_COLUMNS))
         write_json(spark, fills_file, fills)
         table.create(link_predecessors(_filled(loans, fills, "kept")))
+    table.compact()
 
     latest = latest_versions(feed)
     unknown = latest.join(table.read(keys=latest), "loan_id", "left_anti")

@@ -1,13 +1,17 @@
 """Streams give the batch answer whatever the batches, and after being stopped in the middle."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loanloom.datasets.trips import daily_totals
 from loanloom.queries.sql import statement
 from loanloom.sources.parquet import read_table
 from loanloom.sources.schemas import TABLES
 from loanloom.streaming import ingest, monitors
-from loanloom.streaming.runner import read_stream
+from loanloom.streaming.runner import append_to_parquet, read_stream, wait_for
 from tests.odd_tables import START, odd_rows, write_table
 from tests.support import assert_matches_sql, connect, rows_of, settings, table_of
 
@@ -73,3 +77,35 @@ def test_a_group_that_loses_its_last_loan_leaves_the_dashboard(spark, tmp_path):
     feed = read_stream(spark, write_table(tmp_path, "loan_feed", [change]), TABLES["loan_feed"])
     shares = monitors.watch_status_by_grade(table_of(spark, "loans", [loan]), feed, f"{tmp_path}/o")
     assert rows_of(shares) == [("B", "Current", 1, 100)]
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    def deliver(number):
+        row = {"delivery_id": number, "changed_at": START}
+        write_table(tmp_path, "loan_feed", [row], f"{number}.parquet")
+        (tmp_path / f"{number}.parquet").rename(tmp_path / f"input/{number}.parquet")
+
+    (tmp_path / "input").mkdir()
+    feed = read_stream(spark, f"{tmp_path}/input", TABLES["loan_feed"])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(monitors.watch_missing_values, feed, f"{tmp_path}/out", every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in range(2):
+                deliver(number)
+                while sum(progress.numInputRows for progress in query.recentProgress) <= number:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert set(rows_of(job.result(), "n_deliveries", "missing_pct")) == {(2, 100)}
+
+
+def test_a_failing_query_stops_its_companions(spark, odd_dir, tmp_path):
+    trips = read_stream(spark, f"{odd_dir}/taxi_trips.parquet", TABLES["taxi_trips"])
+    broken = trips.where("isnull(raise_error(string(vendor_code)))")
+    endless = append_to_parquet(trips, str(tmp_path), "good", every="1 second")
+    with pytest.raises(StreamingQueryException):
+        wait_for(endless, append_to_parquet(broken, str(tmp_path), "bad", every=None))
+    assert not endless.isActive
