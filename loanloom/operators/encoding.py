@@ -61,15 +61,16 @@ class Codebook:
 
     def flag_values(self, columns: Sequence[str]) -> dict[str, list[str]]:
         """Each column's sorted values, for ``one_hot``; raises if they are too many for flags."""
-        values: dict[str, list[str]] = {name: [] for name in columns}
-        for row in self.entries(*columns).where(f"code < {MOST_FLAGS}").collect():
-            if row.n_values > MOST_FLAGS:
+        sizes = {name: size for name, size in self.sizes().items() if name in columns}
+        for name, size in sizes.items():
+            if size > MOST_FLAGS:
                 raise ValueError(
-                    f"{row.column_name} has {row.n_values} values, too many for one flag each;"
+                    f"{name} has {size} values, too many for one flag each;"
                     " give it codes or merge its rare values"
                 )
-            values[row.column_name].append(row.original)
-        return {name: sorted(found) for name, found in values.items()}
+        are_few = all(size <= INLINE_VALUES for size in sizes.values())
+        rows = self._outline if are_few else self.entries(*columns).collect()
+        return {name: sorted(r.original for r in rows if r.column_name == name) for name in columns}
 
     def common_values(self, column: str, n_rows: int, min_pct: float) -> list[str]:
         """The values on at least ``min_pct`` percent of ``n_rows``: ``100 / min_pct`` at most."""
