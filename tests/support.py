@@ -35,6 +35,7 @@ def start_session(scratch: Path) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
