@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from weakref import WeakSet
 
@@ -14,13 +13,13 @@ _checkpoints: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without the setting."""
+    """The cluster's checkpoint folder or, where none is set, a folder in its warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="loanloom-")
+    folder = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or context.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/loanloom-scratch"
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,3 +43,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
         frame = frame.toDF(*frame.columns).checkpoint()
         _checkpoints.add(frame)
     return frame
+
+
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """``checkpoint`` for large results: compressed, read by column, and of a size Spark knows."""
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

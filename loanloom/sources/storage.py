@@ -45,16 +45,21 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a small document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read a small document; ``None`` if it is absent or its writer was cut off."""
     file_system, location = _locate(spark, path)
