@@ -47,3 +47,8 @@ def fits_broadcast(stored: DataFrame) -> bool:
     overhead = _BYTES_PER_FIELD * len(stored.columns)
     size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").collect()[0][0]
     return (size or 0) <= BROADCAST_BYTES.of(stored)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored frame as the side of a join: broadcast if it fits, and otherwise shuffled."""
+    return stored.hint("broadcast") if fits_broadcast(stored) else stored

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -37,16 +37,20 @@ def count_slices(frame: DataFrame, n_rows: int) -> int:
 
 
 def with_slices(
-    frame: DataFrame, order: Sequence[Column | str], n_rows: int | None = None
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    n_rows: int | None = None,
+    n_slices: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Add a slice number that never falls along the ascending ``order``; also return their count.
 
     The boundaries come from a sample. It decides only how even the slices are, never a result.
+    Pass ``n_slices`` where rows are so wide that their number says little about their size.
     """
     if n_rows is None:
         n_rows = frame.count()
-    n_slices = count_slices(frame, n_rows)
-    if n_slices == 1:
+    n_slices = n_slices or count_slices(frame, n_rows)
+    if n_slices == 1 or n_rows == 0:
         return frame.withColumn(SLICE, F.lit(0)), 1
 
     sliced = frame.withColumns({_KEY: F.struct(*order), SLICE: F.lit(0)})
@@ -64,9 +68,9 @@ def with_slices(
 
 
 def _boundary_keys(keyed: DataFrame, n_rows: int, n_slices: int) -> list[str]:
-    """Evenly spaced keys of a bounded sample, as JSON."""
+    """Evenly spaced keys of a bounded sample, as JSON. Only these keys are collected."""
     wanted = min(_SAMPLES_PER_SLICE * n_slices, _MOST_SAMPLES)
-    sample = keyed.select(_KEY).sample(min(1.0, wanted / n_rows), seed=0)
-    ordered = sample.repartition(1).sortWithinPartitions(_KEY).select(F.to_json(_KEY)).collect()
-    step = max(1, math.ceil(len(ordered) / n_slices))
-    return [row[0] for row in ordered[step::step]]
+    sample = keyed.select(_KEY).sample(min(1.0, wanted / n_rows), seed=0).repartition(1)
+    tiled = sample.withColumn(SLICE, F.ntile(n_slices).over(Window.orderBy(_KEY)))
+    firsts = tiled.where(F.col(SLICE) > 1).groupBy(SLICE).agg(F.to_json(F.min(_KEY)))
+    return [row[1] for row in firsts.collect()]
