@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,35 @@ from pyspark.sql import functions as F
 from loanloom.llm.mixing import mix_sources
 from loanloom.llm.near_duplicates import Likeness, near_duplicates
 from loanloom.llm.packing import pack_documents
+from loanloom.llm.ppm import PpmModel
 from loanloom.llm.quality import NeighbourVote
+from loanloom.llm.scoring import score_documents
+from loanloom.llm.similar_vectors import near_duplicate_vectors
+from loanloom.llm.token_counts import count_tokens, load_unigram_scores
+from loanloom.llm.warc_reader import header_field, read_warc
+from loanloom.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_warc
+from loanloom.llm.word_model import WordModel
+from loanloom.plans.workspace import fresh_folder
 from loanloom.sources.parquet import table_path
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
+# What ``archived_pages`` returns, in DuckDB SQL.
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+               sha256(coalesce(html, '')) AS payload_digest
+        FROM pages),
+    origins AS (
+        SELECT *, CASE WHEN payload_bytes >= 100
+                       THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+                  END AS refers_to
+        FROM payloads)
+    SELECT page_id, payload_bytes, payload_digest,
+           if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM origins
+"""
 
 
 def read_corpus(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -31,6 +57,25 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log-probability under PPM and under a word baseline.
+
+    Both models learn from nine documents in ten. ``bits_per_byte`` is the code length under PPM.
+    """
+    docs, held_out = read_corpus(spark, sf_dir), in_fold(0, 10)
+    words, ppm = WordModel.fit(docs.where(~held_out)), PpmModel.fit(docs.where(~held_out))
+    return score_documents(docs, {"words": words, "ppm": ppm}).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.n_keys").alias("n_tokens"),
+        F.col("words.n_known").alias("n_known"),
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_prob").alias("base_score"),
+        F.col("ppm.log10_prob").alias("score"),
+        (-math.log2(10) * F.col("ppm.log10_prob") / F.col("ppm.n_keys")).alias("bits_per_byte"),
+    )
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> NeighbourVote:
     """The classifier learnt from a folder's labelled documents, with one in four held out."""
     labels = read_corpus(spark, sf_dir, "labels").where(~in_fold(2, 4))
@@ -53,13 +98,38 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, sf_dir), Likeness(width=3, percent=85))
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the pages' WARC records say when they are read back.
+
+    A response's payload is measured and hashed anew. A revisit has none, and states both.
+    """
+    folder = fresh_folder(spark, "warc")
+    write_warc(read_corpus(spark, sf_dir, "pages"), folder)
+    is_response = F.col("record_type") == "response"
+    stated_size = header_field("http_header", "Content-Length").cast("long")
+    stated_digest = F.substring_index(header_field("warc_header", "WARC-Payload-Digest"), ":", -1)
+    return read_warc(spark, folder).select(
+        header_field("warc_header", PAGE_ID).cast("long").alias("page_id"),
+        F.when(is_response, F.octet_length("payload")).otherwise(stated_size).alias("payload_bytes"),
+        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        "record_type",
+        header_field("warc_header", REFERS_TO_PAGE_ID).cast("long").alias("refers_to"),
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 ids, with its checksum."""
-    return piece_checksums(pack_documents(read_corpus(spark, sf_dir), tokenizer_file(BYTE_PAIR_FILE)))
+    pieces = pack_documents(read_corpus(spark, sf_dir), tokenizer_file(BYTE_PAIR_FILE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a CRC-32 in the place of their ids."""
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words and tokens under a unigram model of 32,000 pieces."""
+    return count_tokens(read_corpus(spark, sf_dir), load_unigram_scores(tokenizer_file(PIECE_FILE)))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read_corpus(spark, sf_dir, "embeddings"), cosine=0.93)

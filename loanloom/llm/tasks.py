@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -22,7 +22,7 @@ from loanloom.llm.arrays import offsets_of, runs
 from loanloom.plans.workspace import fresh_folder
 from loanloom.sources.storage import absolute, write_bytes
 
-Batches = Iterator[pa.RecordBatch]
+Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 # NumPy's temporary arrays are many times the size of the text, and fastest while they fit a cache.

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loanloom.llm.arrays import bytes_of, eight_bytes_from, offsets_of, owners_of, ranges, scramble
+from loanloom.llm.arrays import bytes_of, eight_bytes_from, offsets_of, ranges, scramble
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _ODD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
