@@ -24,7 +24,7 @@ from loanloom.llm.spanning import Match, spanning_links
 from loanloom.llm.tasks import Columns, map_batches
 from loanloom.llm.words import Words, texts_of
 from loanloom.operators.ordering import first_per_group
-from loanloom.plans.sizing import Limit
+from loanloom.plans.sizing import Limit, broadcast_if_small
 from loanloom.plans.workspace import store
 
 # Larger buckets and neighbourhoods are worked on in blocks of this size.
@@ -99,15 +99,12 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     sketched = store(map_batches(digested, likeness.sketch, _SKETCHED), "sketches")
     usable = sketched.where("id IS NOT NULL AND n_shingles > 0")
+    copies = _exact_copies(usable)
+    originals = usable.join(broadcast_if_small(copies), ["id", "digest"], "left_anti")
 
-    repeated = usable.groupBy("digest").agg(F.min("id").alias("a"), F.max("id").alias("last"))
-    copies = usable.join(store(repeated.where("a < last"), "originals"), "digest").where("id != a")
-    copies = store(copies.select("a", "id", "digest"), "copies")
-    originals = usable.join(copies, ["id", "digest"], "left_anti").select("id", "bands", "sketch")
-
-    neighbourhoods = _neighbourhoods(store(originals.distinct(), "sketches"), likeness)
-    links = _confirmed_links(texts, neighbourhoods, likeness).union(copies.select("a", "id"))
-    return sketched.join(connected_components(links), "id", "left").selectExpr(
+    neighbourhoods = _neighbourhoods(originals, likeness)
+    links = _confirmed_links(texts, neighbourhoods, likeness).union(copies.select("original", "id"))
+    return sketched.join(broadcast_if_small(connected_components(links)), "id", "left").selectExpr(
         "id AS doc_id",
         "n_shingles",
         "nvl(component, id) AS component_id",
@@ -117,26 +114,38 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns and one row for each id."""
-    dropped = near_duplicates(docs, likeness).where("NOT kept").select("doc_id")
-    rows = docs.selectExpr("doc_id", "struct(*) AS doc").where("doc_id IS NOT NULL")
-    single = first_per_group(rows, ["doc_id"], ["doc.text"])
-    kept = single.join(store(dropped, "dropped"), "doc_id", "left_anti").select("doc.*")
-    return kept.union(docs.where("doc_id IS NULL"))
+    verdicts = near_duplicates(docs, likeness).dropna().groupBy("doc_id", "kept").count()
+    thinned = store(verdicts.where("count > 1 OR NOT kept"), "thinned")
+    rows = docs.selectExpr("doc_id", "struct(*) AS doc")
+    kept = rows.join(broadcast_if_small(thinned.select("doc_id")), "doc_id", "left_anti")
+    if not thinned.where("kept").isEmpty():
+        repeated = rows.join(broadcast_if_small(thinned.where("kept")), "doc_id", "left_semi")
+        kept = kept.union(first_per_group(repeated, ["doc_id"], ["doc.text"]))
+    return kept.select("doc.*")
+
+
+def _exact_copies(sketched: DataFrame) -> DataFrame:
+    """The rows whose text also has a smaller id, which is their ``original``."""
+    spans = sketched.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
+    repeated = store(spans.where("original < last").drop("last"), "originals")
+    copies = sketched.join(broadcast_if_small(repeated), "digest").where("id != original")
+    return store(copies.select("original", "id", "digest"), "copies")
 
 
-def _neighbourhoods(sketched: DataFrame, likeness: Likeness) -> DataFrame:
+def _neighbourhoods(originals: DataFrame, likeness: Likeness) -> DataFrame:
     """The components under the sketch test. Only members of shared buckets carry a sketch."""
+    sketched = store(originals.select("id", "bands", "sketch").distinct(), "sketches")
     seats = sketched.select("id", F.explode("bands").alias("group"))
     shared = store(seats.groupBy("group").count().where("count > 1").select("group"), "buckets")
     payloads = sketched.selectExpr("id", "1 AS weight", "sketch AS payload")
-    members = store(seats.join(shared, "group").join(payloads, "id"), "members")
+    members = store(seats.join(broadcast_if_small(shared), "group").join(payloads, "id"), "members")
     links = spanning_links(members, likeness.match_sketches, BLOCK_SKETCHES.of(sketched))
     return connected_components(links)
 
 
 def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, likeness: Likeness) -> DataFrame:
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).toDF("id", "payload")
-    members = worded.join(neighbourhoods.toDF("id", "group"), "id").distinct()
+    members = worded.join(broadcast_if_small(neighbourhoods.toDF("id", "group")), "id").distinct()
     weighed = members.withColumn("weight", F.octet_length("payload") + _TEXT_OVERHEAD)
     block_bytes = BLOCK_TEXT_BYTES.of(texts)
     return spanning_links(store(weighed, "members"), likeness.match_texts, block_bytes)

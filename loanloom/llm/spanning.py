@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import owners_of, runs
 from loanloom.llm.components import connected_components
 from loanloom.llm.tasks import Batches, Columns, map_tasks, whole_groups
+from loanloom.plans.sizing import broadcast_if_small
 from loanloom.plans.workspace import store
 
 # Says for pairs of row numbers whether they match. All pairs of a tile have the same left row.
@@ -38,7 +39,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     members = members.withColumn("weight", F.least("weight", F.lit(max(1, block_weight // 2))))
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
     heavy = store(members.groupBy("group").agg(n_blocks).where("n_blocks > 1"), "heavy_groups")
-    members = members.join(heavy, "group", "left")
+    members = members.join(broadcast_if_small(heavy), "group", "left")
 
     dealt = members.withColumn("deal", F.expr("explode(sequence(0, int(n_blocks IS NOT NULL)))"))
     tile = F.xxhash64("group", "deal", _block("n_blocks", "deal"))
@@ -47,7 +48,8 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     if heavy.isEmpty():
         return links
 
-    labelled = members.where("n_blocks > 1").join(connected_components(links), "id", "left")
+    components = broadcast_if_small(connected_components(links))
+    labelled = members.where("n_blocks > 1").join(components, "id", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "id")), "members")
     return links.union(_link_tiles(_remaining_seats(labelled, block_weight), matcher))
 
@@ -64,7 +66,8 @@ def _remaining_seats(members: DataFrame, block_weight: int) -> DataFrame:
         F.ceil(F.max("weight") / block_weight).alias("n_main"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_rest"),
     )
-    placed = members.join(store(layouts.where("n_rest > 0"), "layouts"), "group")
+    layouts = store(layouts.where("n_rest > 0"), "layouts")
+    placed = members.join(broadcast_if_small(layouts), "group")
 
     in_main = F.col("component") == F.col("main")
     block = F.when(in_main, F.col("n_rest") + _block("n_main")).otherwise(_block("n_rest"))
