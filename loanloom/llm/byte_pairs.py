@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from loanloom.llm.arrays import binaries, bytes_of, offsets_of
+from loanloom.llm.arrays import binaries, bytes_of
 
 # How a byte-level pre-tokenizer splits text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = move.join(labels.withColumnRenamed("id", "target"), "target", "left")
         labels = store(followed.selectExpr("id", "nvl(component, target) AS component"), "labels")
     names = store(labels.groupBy("component").agg(F.min("id").alias("smallest")), "names")
-    return store(labels.join(names, "component").selectExpr("id", "smallest AS component"), "labels")
+    renamed = labels.join(names, "component").selectExpr("id", "smallest AS component")
+    return store(renamed, "labels")
 
 
 def smallest_reachable(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,6 +13,8 @@ import numpy as np
 
 from loanloom.llm.arrays import offsets_of, ranges
 
+RowPairs = tuple[np.ndarray, np.ndarray]
+
 # More than the rounding error of a distance, so that no bound ever prunes a true pair.
 SLACK = 1e-6
 
@@ -36,7 +38,7 @@ class CoverTree:
     """Nodes in breadth-first order: each one's point, covering radius and range of children.
 
     A node's first child has the node's own point. Its children cover its points with half its
-    radius at most and lie further than that apart, until so few points are left that each is a leaf.
+    radius at most and lie further than that apart, until so few are left that each is a leaf.
     """
 
     vectors: np.ndarray
@@ -59,7 +61,7 @@ class CoverTree:
         first_children = 1 + offsets_of(n_children)[:-1]
         return cls(vectors, centres, np.array(radii), first_children, np.array(n_children))
 
-    def pairs_with(self, other: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs_with(self, other: CoverTree, cosine: float) -> Iterator[RowPairs]:
         """In blocks, each pair of a row here and a row of ``other`` with at least this cosine.
 
         Two nodes are opened only if their distance, less both radii, is within the threshold.

@@ -32,7 +32,7 @@ class Fingerprinter:
 
     def __post_init__(self) -> None:
         if self.n_bits not in (1, 2, 4, 8, 16, 32) or self.n_bins * self.n_bits % 64:
-            raise ValueError("n_bits must be a power of two below 64, and the bins fill whole words")
+            raise ValueError("n_bits must be a power of two below 64, and bins fill whole words")
 
     def add(self, docs: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
         """Add fingerprints as arrays of 64-bit words, by default of ``text`` as ``fingerprint``.

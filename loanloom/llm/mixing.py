@@ -54,7 +54,7 @@ class Mixture:
 
 
 def repetition_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Per ``source``: its ``size``, target ``share`` and the mean ``rate`` of copies to reach it."""
+    """Per ``source``: its ``size``, target ``share`` and the mean ``rate`` of copies for that."""
     size = F.greatest(docs[mixture.size].cast("double"), F.lit(0.0)) + 1
     sized = docs.select(F.col("source").cast("string").alias("source"), size.alias("size"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"))
@@ -90,7 +90,8 @@ def mix_sources(
     The rows are shuffled once, by that key, so a dominant source overloads no task.
     """
     rates = repetition_rates(docs, mixture)
-    tables = rates.withColumn("lowest", F.expr(f"greatest(0, floor(rate - ({_REACH})))")).selectExpr(
+    lowest = F.expr(f"greatest(0, floor(rate - ({_REACH})))")
+    tables = rates.withColumn("lowest", lowest).selectExpr(
         "array(source) AS key", "lowest", f"{_RUNNING_CHANCES} AS chances"
     )
     rows = docs.select(

@@ -77,7 +77,8 @@ class Likeness:
             left, right = left[alike], right[alike]
             marked = shingles_of(np.unique(left))
             in_left[marked] = True
-            shared = np.add.reduceat(in_left[shingles_of(right)], offsets_of(sets.sizes[right])[:-1])
+            firsts = offsets_of(sets.sizes[right])[:-1]
+            shared = np.add.reduceat(in_left[shingles_of(right)], firsts)
             in_left[marked] = False
             union = sets.sizes[left] + sets.sizes[right] - shared
             alike[np.flatnonzero(alike)] = 100 * shared >= self.percent * union

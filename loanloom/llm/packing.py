@@ -1,4 +1,4 @@
-"""Packing tokenized documents into training sequences by best-fit decreasing (Ding et al., 2024)."""
+"""Packing documents into training sequences by best-fit decreasing (Ding et al., 2024)."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from functools import partial
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -54,7 +54,8 @@ class PpmModel:
         if order not in _ORDERS:
             raise ValueError(f"order must be from {_ORDERS[0]} to {_ORDERS[-1]}")
         counts = count_keys(docs, partial(_tally_grams, order=order), "long")
-        tops = counts.select(F.shiftright("key", 8 * (order - _BRANCH_ORDER)).alias("key")).distinct()
+        top = F.shiftright("key", 8 * (order - _BRANCH_ORDER))
+        tops = counts.select(top.alias("key")).distinct()
         leaves = tops.groupBy(F.shiftright("key", 8).alias("key")).count().toArrow()
         trunk = _levels(leaves["key"].to_numpy(), leaves["count"].to_numpy(), _BRANCH_ORDER - 1, [])
         return cls(order, counts, docs.sparkSession.sparkContext.broadcast(trunk), n_broadcast)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql_text import quoted
 from loanloom.llm.arrays import binaries, bytes_of, owners_of, scramble
 from loanloom.llm.tasks import Columns, map_batches, ship_library, small_batches
 from loanloom.llm.words import Words, texts_of
@@ -41,6 +42,7 @@ _PHRASE_WORDS = 3
 # Products of coordinates on this grid add up without rounding, so the order of a sum is immaterial.
 _GRID = 2.0**-24
 _BLOCK_ROWS = 128
+_EXAMPLE = "id long, label double, terms binary"
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,14 +71,12 @@ class NeighbourVote:
         is one example, with the mean of its labels and the least of its texts.
         """
         texts = texts_of(docs)
-        marks = labels.selectExpr("bigint(doc_id) AS doc_id", f"double(`{label}`) AS label").dropna()
-        marks = marks.groupBy("doc_id").agg(F.avg("label").alias("label"))
+        marks = labels.selectExpr("bigint(doc_id) AS doc_id", f"double({quoted(label)}) AS label")
+        marks = marks.dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
         present = marks.join(texts, "doc_id", "left_semi")
         chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
         examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
-        counted = map_batches(
-            examples.agg(F.min("text").alias("text")), _example, "id long, label double, terms binary"
-        )
+        counted = map_batches(examples.agg(F.min("text").alias("text")), _example, _EXAMPLE)
         sample = counted.toArrow().sort_by("id")
         if not sample.num_rows:
             return cls(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), n_neighbours)

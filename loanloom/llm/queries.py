@@ -106,12 +106,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "warc")
     write_warc(read_corpus(spark, sf_dir, "pages"), folder)
     is_response = F.col("record_type") == "response"
-    stated_size = header_field("http_header", "Content-Length").cast("long")
-    stated_digest = F.substring_index(header_field("warc_header", "WARC-Payload-Digest"), ":", -1)
+    size = header_field("http_header", "Content-Length").cast("long")
+    digest = F.substring_index(header_field("warc_header", "WARC-Payload-Digest"), ":", -1)
     return read_warc(spark, folder).select(
         header_field("warc_header", PAGE_ID).cast("long").alias("page_id"),
-        F.when(is_response, F.octet_length("payload")).otherwise(stated_size).alias("payload_bytes"),
-        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        F.when(is_response, F.length("payload")).otherwise(size).alias("payload_bytes"),
+        F.when(is_response, F.sha2("payload", 256)).otherwise(digest).alias("payload_digest"),
         "record_type",
         header_field("warc_header", REFERS_TO_PAGE_ID).cast("long").alias("refers_to"),
     )

@@ -66,15 +66,16 @@ class CountModel(Protocol):
 
 
 def count_keys(docs: DataFrame, tally: Tallier, key_type: str) -> DataFrame:
-    """The stored count ``n`` of every ``key`` in all texts, summed in each task before the shuffle."""
+    """The stored count ``n`` of every ``key`` in all texts. Tasks sum before the shuffle."""
     partial_counts = map_tasks(
         texts_of(docs).select("text"), partial(_count_task, tally=tally), f"key {key_type}, n long"
     )
-    return store(partial_counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    totals = partial_counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    return store(totals, "counts")
 
 
 def score_documents(docs: DataFrame, models: Mapping[str, CountModel]) -> DataFrame:
-    """For every row, ``doc_id`` and a struct for each model: ``n_keys``, ``n_known``, ``log10_prob``.
+    """Per row, ``doc_id`` and for each model a struct of ``n_keys``, ``n_known``, ``log10_prob``.
 
     The texts are read once, whole, and never shuffled. A null text is an empty one. Rows with
     null or repeated ids are scored each on its own. Other columns are ignored, and no rows give
@@ -121,7 +122,7 @@ class _CommonKeys:
     @classmethod
     def of(cls, model: CountModel) -> _CommonKeys:
         """The short keys above the lowest count that leaves at most ``n_broadcast`` of them."""
-        short = model.counts.where(F.octet_length(F.col("key").cast("string")) <= _LONGEST_COMMON_KEY)
+        short = model.counts.where(f"octet_length(string(key)) <= {_LONGEST_COMMON_KEY}")
         level = F.floor(4 * F.log2("n"))
         histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
         reached = np.cumsum([n_keys for _, n_keys in histogram])
@@ -149,7 +150,8 @@ class _CommonKeys:
             entries.drop_columns("text").to_struct_array().combine_chunks(),
         )
         return pa.StructArray.from_arrays(
-            [*sums[:2].astype(np.int64), sums[2], lists], ["n_keys", "n_known", "log10_prob", "rare"]
+            [*sums[:2].astype(np.int64), sums[2], lists],
+            ["n_keys", "n_known", "log10_prob", "rare"],
         )
 
     @cached_property

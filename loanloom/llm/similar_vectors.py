@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import runs, scramble
 from loanloom.llm.components import connected_components, smallest_reachable
-from loanloom.llm.cover_tree import SLACK, CoverTree, distance_at, unit_vectors
+from loanloom.llm.cover_tree import SLACK, CoverTree, RowPairs, distance_at, unit_vectors
 from loanloom.llm.tasks import Batches, Columns, map_tasks, whole_groups
 from loanloom.plans.sizing import Limit
 from loanloom.plans.workspace import store
@@ -84,12 +84,13 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The comparable rows, and one stored point for each set of copies, in its label's root cell."""
+    """The comparable rows, and one stored point for each set of copies, in its root cell."""
     rows = _vectors(embeddings).where(_COMPARABLE)
     copies = rows.groupBy("label", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("n_copies")
     )
-    numbers = {"cell": F.xxhash64("label", F.size("vector")), "point": F.monotonically_increasing_id()}
+    root = F.xxhash64("label", F.size("vector"))
+    numbers = {"cell": root, "point": F.monotonically_increasing_id()}
     return rows, store(copies.withColumns(numbers), "points")
 
 
@@ -116,11 +117,12 @@ def _full_cells(points: DataFrame, limit: int) -> DataFrame:
 
 
 def _split(points: DataFrame, full: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Move the points of full cells to the nearest of some random centres; also give the children."""
+    """Move the points of full cells to the nearest of some random centres; also give these."""
     n_blocks, luck = F.ceil(F.col("size") / limit), F.xxhash64("point", "cell")
     points = points.join(full, "cell")
     child = F.xxhash64("cell", F.pmod(luck, F.least(3 * n_blocks, F.lit(_MOST_CHILDREN))))
-    drawn = points.groupBy("cell", child.alias("child")).agg(F.min_by("vector", luck).alias("vector"))
+    luckiest = F.min_by("vector", luck).alias("vector")
+    drawn = points.groupBy("cell", child.alias("child")).agg(luckiest)
     schema = "cell long, child long, centre array<double>"
     centres = store(map_tasks(drawn, _unit_centres, schema), "centres")
 
@@ -129,10 +131,11 @@ def _split(points: DataFrame, full: DataFrame, limit: int) -> tuple[DataFrame, D
     copies = centres.join(full.toDF("cell", "size"), "cell").withColumn(
         "block", F.explode(F.sequence(F.lit(0), n_blocks - 1))
     )
+    point_fields = ", ".join(" ".join(field) for field in points.select(*_POINT).dtypes)
     moved = (
         blocks.groupBy("cell", "block")
         .cogroup(copies.groupBy("cell", "block"))
-        .applyInArrow(_move_to_nearest, points.select(*_POINT, F.rand().alias("distance")).schema.toNullable())
+        .applyInArrow(_move_to_nearest, f"{point_fields}, distance double")
     )
     moved = store(moved, "points")
     radii = moved.groupBy(F.col("cell").alias("child")).agg(F.max("distance").alias("radius"))
@@ -164,10 +167,11 @@ class _Cell:
     n_copies: np.ndarray
     tree: CoverTree
 
-    def pairs_with(self, other: _Cell, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs_with(self, other: _Cell, cosine: float) -> Iterator[RowPairs]:
         """The linked rows of two cells, each pair once."""
         for rows, columns in self.tree.pairs_with(other.tree, cosine):
-            yield (rows[rows < columns], columns[rows < columns]) if other is self else (rows, columns)
+            once = rows < columns if other is self else slice(None)
+            yield rows[once], columns[once]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -212,7 +216,7 @@ def _count_links(batches: Batches, cosine: float) -> Iterator[Columns]:
     """For each linked point of a pair of cells: its links there, and one id that it reaches."""
     for left, right in _cell_pairs(batches):
         cells, shift = ([left], 0) if right is left else ([left, right], len(left.ids))
-        points, ids, n_copies = np.hstack([(cell.points, cell.ids, cell.n_copies) for cell in cells])
+        points, ids, n_copies = np.hstack([(one.points, one.ids, one.n_copies) for one in cells])
         n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for rows, columns in left.pairs_with(right, cosine):
             np.add.at(n_links, rows, n_copies[columns + shift])

@@ -74,7 +74,7 @@ class PrefixTrie:
 
     @classmethod
     def of(cls, strings: pa.Array) -> PrefixTrie:
-        """Insert distinct, non-empty strings. In sorted order, each adds what the last one lacks."""
+        """Insert distinct, non-empty strings. In sorted order, each adds what the last lacks."""
         order = pc.sort_indices(strings).to_numpy()
         data, offsets = bytes_of(strings.take(order))
         lengths = np.diff(offsets)

@@ -44,7 +44,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
     ``depth`` (how many calls must finish one after another before this one), ``content``,
     ``violations`` of the schema, and ``problems``:
 
-    * ``malformed_arguments`` (null too), else ``unknown_tool`` (null too), else ``invalid_arguments``
+    * ``malformed_arguments`` or else ``unknown_tool``, also for null, or else ``invalid_arguments``
     * ``missing_result`` and ``orphan_result``; a null id matches nothing
     * ``duplicate_call_id``: each such row, repeated or not, stays and gets the result
     * ``conflicting_results``: the least content is taken; a repeated result counts once
@@ -80,7 +80,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
         *("if(key IS NULL, 0, depth) AS depth", "content", "violations", problems),
     )
     orphans = answers.join(checked, "key", "left_anti").selectExpr(
-        "conv_id", "call_id", "content", "array() AS violations", "array('orphan_result') AS problems"
+        *("conv_id", "call_id", "content"),
+        *("array() AS violations", "array('orphan_result') AS problems"),
     )
     return made.unionByName(orphans, allowMissingColumns=True)
 
@@ -142,7 +143,8 @@ def _with_parts(entries: DataFrame, part_messages: int) -> DataFrame:
     numbering = WindowSums(["place", "tie"], ["chat"], running={"number": F.lit(1)})
     numbered = numbering.over_table(store(entries.join(overlong, "chat", "left_semi"), "entries"))
     short = entries.join(overlong, "chat", "left_anti").withColumn("number", F.lit(1))
-    return numbered.unionByName(short).withColumn("part", F.expr(f"(number - 1) div {part_messages}"))
+    part = F.expr(f"(number - 1) div {part_messages}")
+    return numbered.unionByName(short).withColumn("part", part)
 
 
 def _answers(results: DataFrame) -> DataFrame:
@@ -150,7 +152,8 @@ def _answers(results: DataFrame) -> DataFrame:
     typed = results.selectExpr(
         "bigint(conv_id) AS conv_id", "string(call_id) AS call_id", "string(content) AS content"
     )
-    answers = typed.groupBy("conv_id", "call_id", F.expr("if(call_id IS NULL, content, NULL) AS own"))
+    own = F.expr("if(call_id IS NULL, content, NULL) AS own")
+    answers = typed.groupBy("conv_id", "call_id", own)
     merged = answers.agg(
         F.min("content").alias("content"),
         F.expr("min(array(content)) != max(array(content)) AS is_conflicting"),
@@ -173,7 +176,8 @@ def _standing(calls: DataFrame) -> DataFrame:
     )
     wishes = store(wishes, "wishes")
     unmet = wishes.where("NOT is_met").selectExpr("node AS key", "true AS is_unmet").distinct()
-    depths = dependency_depths(wishes.where("is_met")).selectExpr("node AS key", "array(depth) AS at")
+    depths = dependency_depths(wishes.where("is_met"))
+    depths = depths.selectExpr("node AS key", "array(depth) AS at")
     joined = ids.join(unmet, "key", "left").join(depths, "key", "left")
     return joined.selectExpr("key", "n_calls", "is_unmet", "if(at IS NULL, 0, at[0]) AS depth")
 

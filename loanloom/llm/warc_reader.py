@@ -70,9 +70,9 @@ def header_field(header: Column | str, name: str) -> Column:
 
 
 def restore_payloads(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload of the response it refers to; null if that is not among them."""
+    """Give each revisit the payload of the response it refers to; null if that is absent."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("origin"))
+    responses = records.where("record_type = 'response'").groupBy(F.expr("record_id AS origin"))
     revisits = records.where(is_revisit).drop("payload")
     restored = revisits.withColumn("origin", header_field("warc_header", "WARC-Refers-To")).join(
         store(responses.agg(F.min("payload").alias("payload")), "payloads"), "origin", "left"
@@ -112,8 +112,9 @@ def _scan(batches: Batches) -> Iterator[Columns]:
         for _ in range(len(offsets).bit_length()):
             last = last[last]
         exits = pa.array(successors[last], mask=successors[last] < row["end"])
-        found = pa.StructArray.from_arrays([offsets, successors, exits], ["offset", "successor", "exit"])
-        yield [row["path"]], [row["start"]], [row["end"]], pa.ListArray.from_arrays([0, len(found)], found)
+        fields = {"offset": offsets, "successor": successors, "exit": exits}
+        found = pa.ListArray.from_arrays([0, len(exits)], pa.record_batch(fields).to_struct_array())
+        yield [row["path"]], [row["start"]], [row["end"]], found
 
 
 def _read_records(batches: Batches) -> Iterator[Columns]:

@@ -96,7 +96,8 @@ def _record(date: str) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, which a revisit can work out for its response without a lookup."""
     name = F.md5(F.concat_ws("/", F.coalesce(F.col(page_id).cast("string"), "url"), "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _write(batches: Batches, folder: str, level: int | None, file_bytes: int) -> Iterator[Columns]:

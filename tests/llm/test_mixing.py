@@ -29,7 +29,8 @@ def test_rates_lead_to_the_target_shares(spark):
         by_temperature.collect(),
         [(None, 50, 0.25, 1.5), ("small", 50, 0.25, 1.5), ("large", 200, 0.5, 0.75)],
     )
-    by_name = repetition_rates(corpus(spark, 60), Mixture({None: 3, "small": 1, "absent": 4}, epochs=2))
+    named = Mixture({None: 3, "small": 1, "absent": 4}, epochs=2)
+    by_name = repetition_rates(corpus(spark, 60), named)
     assert rows_of(by_name, "source", "rate") == [(None, 9.0), ("large", 0.0), ("small", 3.0)]
 
 

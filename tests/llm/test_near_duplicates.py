@@ -28,7 +28,7 @@ def by_all_pairs(rows, likeness):
     links = [
         (a, b)
         for (a, ours), (b, theirs) in combinations(linkable, 2)
-        if 100 * (shared := len(ours & theirs)) >= likeness.percent * (len(ours) + len(theirs) - shared)
+        if 100 * (both := len(ours & theirs)) >= likeness.percent * (len(ours) + len(theirs) - both)
     ]
     least = smallest_linked(links)
     return [(n, len(shingles), least.get(n, n), least.get(n, n) == n) for n, shingles in sets]
@@ -43,7 +43,9 @@ def families():
     return [*rows, *((400 + n, prose(400 + n, 30)) for n in range(20))]
 
 
-@pytest.mark.parametrize(("likeness", "limits"), [(Likeness(3, 85), {}), (Likeness(), SMALL_BLOCKS)])
+@pytest.mark.parametrize(
+    ("likeness", "limits"), [(Likeness(3, 85), {}), (Likeness(), SMALL_BLOCKS)]
+)
 def test_components_equal_those_of_all_pairs(spark, likeness, limits):
     rows = [*families(), *ODD_DOCUMENTS, (9, edited(ODD_DOCUMENTS[7][1], 0, 500))]
     with settings(spark, limits):
@@ -59,7 +61,8 @@ def test_the_threshold_is_exact_and_rows_with_one_id_are_one_document(spark, lar
     rows += [(3, counting("b", 102)), (4, counting("b", 86))]
     rows += [(5, "left"), (6, "right"), (7, "left"), (7, "RIGHT"), (7, None)]
     found = near_duplicates(documents(spark, rows), Likeness(3, 85))
-    assert dict(rows_of(found, "doc_id", "component_id")) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 5}
+    components = dict(rows_of(found, "doc_id", "component_id"))
+    assert components == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 5}
 
 
 def test_a_large_group_of_near_copies_yields_few_links(frame):
@@ -88,7 +91,8 @@ def test_odd_sketches_are_most_precise_for_high_similarities(n_edits, most_error
     sketcher, originals = OddSketcher(0.85), [prose(n, 500) for n in range(200)]
     copies = [edited(text, n, n_edits) for n, text in enumerate(originals)]
     left, right = (
-        sketcher.samples(Words.of(pa.array(texts)).shingle_hashes(3)) for texts in (originals, copies)
+        sketcher.samples(Words.of(pa.array(texts)).shingle_hashes(3))
+        for texts in (originals, copies)
     )
     sets = [(shingles_of(a, 3), shingles_of(b, 3)) for a, b in zip(originals, copies)]
     true = np.array([len(a & b) / len(a | b) for a, b in sets])

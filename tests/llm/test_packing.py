@@ -39,7 +39,8 @@ def ids_of(vocabulary_file):
 @given(st.lists(st.none() | TRICKY_TEXT, min_size=1, max_size=5))
 def test_chunked_encoding_equals_that_of_whole_texts(byte_pairs, ids_of, texts):
     ids, sizes = byte_pairs.encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == list(map(ids_of, texts))
+    by_text = np.split(ids, np.cumsum(sizes)[:-1])
+    assert [part.tolist() for part in by_text] == list(map(ids_of, texts))
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
+from corpus_pipeline import STAGES
 from loanloom.llm import queries
 from loanloom.plans.workspace import store
 from tests.llm.corpus import ODD_DOCUMENTS, documents
@@ -43,7 +43,7 @@ def test_packing_needs_little_padding(spark, sample_dir):
 
 
 def stage_outputs(spark, docs, folder):
-    return [docs := store(stage(spark, docs, folder), name) for name, stage in corpus_pipeline.STAGES]
+    return [docs := store(stage(spark, docs, folder), name) for name, stage in STAGES]
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir):
@@ -60,7 +60,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir):
 def test_every_stage_takes_odd_and_empty_tables(spark, rows):
     extra = {"source": F.lit(None).cast("string"), "n_chars": F.length("text")}
     docs, folder = documents(spark, rows).withColumns(extra), data_folder("sf0.001")
-    good, single, mixed, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    good, single, mixed, packed = (stage(spark, docs, folder) for _, stage in STAGES)
     assert good.dtypes == single.dtypes == mixed.dtypes == docs.dtypes
     ids = {doc_id for doc_id, _ in rows}
     assert set(values_of(good, "doc_id")) <= ids - {1, 2, 3}

@@ -64,7 +64,8 @@ def test_a_rule_that_would_be_overlooked_is_refused():
 
 def test_depth_is_the_longest_chain_and_null_behind_a_cycle(frame, either_way):
     edges = [(0, *pair) for pair in ("ba", "ca", "cb", "cb", "dc", "xy", "yx", "zx", "za")]
-    found = dependency_depths(frame("graph long, node string, needs string", [*edges, (1, "s", "s")]))
+    graphs = frame("graph long, node string, needs string", [*edges, (1, "s", "s")])
+    found = dependency_depths(graphs)
     assert dict(found.collect()) == {"b": 1, "c": 2, "d": 3, **dict.fromkeys("xyzs")}
 
 
@@ -90,15 +91,17 @@ def test_every_fault_is_named_and_nothing_is_dropped(frame):
     linked = link_tool_calls(calls, with_clashes(frame(RESULTS, results)), TOOLS)
 
     expected = [(call[0], call[2], content, problems) for call, content, problems in cases]
-    expected += [(1, *pair, ["orphan_result"]) for pair in [("stray", "ok"), (None, "a"), (None, "b")]]
+    orphans = [("stray", "ok"), (None, "a"), (None, "b")]
+    expected += [(1, *orphan, ["orphan_result"]) for orphan in orphans]
     assert_same_rows(linked.select("conv_id", "call_id", "content", "problems").collect(), expected)
     assert "ShuffledHashJoin" in plan_of(linked)
     chats = format_chats(frame(MESSAGES, []), linked)
-    assert rows_of(chats, "conv_id", "n_calls", "n_messages") == [(None, 1, 2), (1, 11, 24), (2, 1, 1)]
+    sizes = rows_of(chats, "conv_id", "n_calls", "n_messages")
+    assert sizes == [(None, 1, 2), (1, 11, 24), (2, 1, 1)]
 
 
 @pytest.mark.parametrize(("part_messages", "n_parts"), [(1000, 1), (4, 3)])
-def test_chats_are_canonical_and_in_dependency_order(frame, large_table_ways, part_messages, n_parts):
+def test_chats_are_canonical_and_ordered_by_need(frame, large_table_ways, part_messages, n_parts):
     long = prose(0, 100_000)
     messages = [(1, None, None, None), (1, 1, "assistant", long), *[(1, 0, "user", 'é"\x1f')] * 2]
     calls = [
@@ -106,7 +109,8 @@ def test_chats_are_canonical_and_in_dependency_order(frame, large_table_ways, pa
         (1, 1, "c", "any", "{", None),
         (1, 1, "b", "any", "[]", None),
     ]
-    linked = link_tool_calls(frame(CALLS, calls), frame(RESULTS, [(1, x, "") for x in "abc"]), TOOLS)
+    results = [(1, call_id, "") for call_id in "abc"]
+    linked = link_tool_calls(frame(CALLS, calls), frame(RESULTS, results), TOOLS)
     parts = rows_of(format_chats(with_clashes(frame(MESSAGES, messages)), linked, part_messages))
     assert [part[1] for part in parts] == list(range(n_parts))
     assert all(canonical(parse(part[-1])) == part[-1] for part in parts)
