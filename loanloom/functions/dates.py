@@ -1,7 +1,8 @@
-"""Strict parsing of dates written with an English month name."""
+"""Strict parsing of dates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -18,10 +19,29 @@ class DateStyle(NamedTuple):
 DAY_FIRST = DateStyle("d MMMM yyyy", r"[0-9]{1,2} [A-Za-z]+ (?!0000)[0-9]{4}")
 MONTH_FIRST = DateStyle("MMMM d, yyyy", r"[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}")
 
+DATE_FORMS = {
+    "iso": DateStyle("yyyy-M-d", r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"),
+    "day_month": DAY_FIRST,
+    "month_day": MONTH_FIRST,
+    "slashes": DateStyle("M/d/yyyy", r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"),
+}
 
-def parse_date(text: Column, style: DateStyle) -> Column:
-    """The date that ``text`` spells, in any letter case; null for padded or impossible ones."""
-    return F.when(text.rlike(rf"^{style.shape}\z"), F.try_to_date(text, style.pattern))
+
+def date_styles(forms: Sequence[str]) -> list[DateStyle]:
+    """The styles of some named forms; raises for an unknown name."""
+    if unknown := [form for form in forms if form not in DATE_FORMS]:
+        raise ValueError(f"unknown date forms {unknown}; there are {', '.join(DATE_FORMS)}")
+    return [DATE_FORMS[form] for form in forms]
+
+
+def parse_date(text: Column, *styles: DateStyle) -> Column:
+    """The date that ``text`` spells in the first style that fits, in any letter case.
+
+    Padded and impossible dates are null.
+    """
+    return F.coalesce(
+        *(F.when(text.rlike(rf"^{shape}\z"), F.try_to_date(text, form)) for form, shape in styles)
+    )
 
 
 def date_parts(date: Column | str, prefix: str) -> dict[str, Column]:

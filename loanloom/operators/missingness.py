@@ -1,27 +1,26 @@
 """Diagnosing why values are missing, and which other column could fill them.
 
-Every other column is tried as a factor: by its values if it has few, by magnitude if it is any
-other number, and otherwise only by being present or not. One scan totals each factor's levels, and
-the rest is an analysis of variance on those totals, adjusted for the number of levels.
+Every other column is tried as a factor in each way that suits its type: by its values, however
+many, by magnitude, and by month. One scan totals each factor's levels, and the rest is an analysis
+of variance on those totals, adjusted for the number of levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanloom.functions.dates import DATE_FORMS, parse_date
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.columns import columns_of_type, null_non_finite, numeric_columns
 from loanloom.operators.missing import count_missing
-from loanloom.operators.sketches import approximate_distinct_counts
-from loanloom.plans.concurrency import run_together
 from loanloom.plans.sizing import local_frame
 
-# A column with more values than this is a factor by magnitude or presence, not by value.
-MOST_LEVELS = 200
+# A value on fewer rows is evidence of nothing, like an identifier. Such values form one level.
+LEAST_LEVEL_ROWS = 5
 LEVELS_PER_MAGNITUDE = 4
 
 MOSTLY = 0.8
@@ -31,6 +30,8 @@ NEARLY_ALL = 0.95
 # above what chance would explain.
 LEAST_EXPLAINED = 0.01
 LEAST_DEVIATIONS = 6
+# Repeated rows raise what chance explains, up to this many times if every row occurs twice.
+CHANCE_MARGIN = 2
 
 _DIAGNOSIS = (
     "column_name string, n_missing bigint, missing_pct double, mechanism string,"
@@ -47,27 +48,37 @@ def diagnose_missing(frame: DataFrame) -> DataFrame:
     best predicts the gaps, and ``fill_by`` the one that best predicts the values while being known
     where they are missing. The shares say how much of the variance each explains.
     """
-    finite = null_non_finite(frame)
-    missing, categories = run_together(
-        frame.sparkSession,
-        lambda: count_missing(frame, frame.columns),
-        lambda: _columns_with_few_values(frame),
-    )
+    missing = count_missing(frame, frame.columns)
     incomplete = [name for name, n_missing in missing.items() if n_missing]
     if not incomplete:
         return local_frame(frame.sparkSession, [], _DIAGNOSIS)
-    return _verdicts(_factor_strengths(_level_totals(finite, incomplete, categories)))
+    return _verdicts(_factor_strengths(_level_totals(null_non_finite(frame), incomplete)))
+
+
+def _factors(frame: DataFrame) -> list[tuple[str, Column]]:
+    """Each column's name with each trait of it that could matter."""
+    discrete = columns_of_type(frame, T.StringType, T.BooleanType, T.IntegralType, T.DateType)
+    dated = columns_of_type(frame, T.DateType, T.TimestampType, T.TimestampNTZType)
+    traits = (
+        (discrete, lambda value: value),
+        (numeric_columns(frame), _magnitude),
+        (dated, lambda value: F.trunc(value, "month")),
+        (
+            columns_of_type(frame, T.StringType),
+            lambda value: F.trunc(parse_date(value, *DATE_FORMS.values()), "month"),
+        ),
+    )
+    factors = [(name, trait(F.col(quoted(name)))) for names, trait in traits for name in names]
+    others = [name for name in frame.columns if name not in dict(factors)]
+    return factors + [(name, F.when(F.isnotnull(quoted(name)), True)) for name in others]
 
 
-def _columns_with_few_values(frame: DataFrame) -> set[str]:
-    discrete = columns_of_type(frame, T.StringType, T.BooleanType, T.IntegralType)
-    counts = approximate_distinct_counts(frame, discrete).collect() if discrete else []
-    return {row.column_name for row in counts if row.approx_distinct <= MOST_LEVELS}
+def _magnitude(value: Column) -> Column:
+    step = F.floor(F.ln(F.abs(value.cast("double"))) * LEVELS_PER_MAGNITUDE)
+    return F.when(value.isNotNull(), F.xxhash64(F.signum(value), step))
 
 
-def _level_totals(
-    frame: DataFrame, incomplete: Sequence[str], categories: Collection[str]
-) -> DataFrame:
+def _level_totals(frame: DataFrame, incomplete: Sequence[str]) -> DataFrame:
     """Per factor, level and incomplete column: rows, known values, and sums of their scores.
 
     A number's score is its signed logarithm, which tames long tails. Any other value gets a fixed
@@ -80,30 +91,32 @@ def _level_totals(
             return f"signum({quoted(name)}) * log1p(abs(double({quoted(name)})))"
         return f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) / 1e19 END"
 
-    def level(name: str) -> str:
-        value = quoted(name)
-        if name in categories:
-            trait = value
-        elif name in numeric:
-            trait = f"signum({value}), floor(ln(abs(double({value}))) * {LEVELS_PER_MAGNITUDE})"
-        else:
-            trait = "true"
-        return f"CASE WHEN {value} IS NOT NULL THEN xxhash64({trait}) END"
-
-    levels = f"posexplode(array({', '.join(map(level, frame.columns))})) AS (_factor, _level)"
-    factor = f"array({', '.join(map(literal, frame.columns))})[_factor] AS factor"
-    scores = [f"{score(name)} AS _score_{at}" for at, name in enumerate(incomplete)]
+    names, traits = zip(*_factors(frame))
+    levels = F.array(*(F.nullif(F.xxhash64(trait), F.xxhash64(F.lit(None))) for trait in traits))
+    scores = [F.expr(score(name)).alias(f"score_{at}") for at, name in enumerate(incomplete)]
+    cells = frame.select(*scores, levels.alias("levels")).selectExpr(
+        "* EXCEPT (levels)", "posexplode(levels) AS (factor_no, level)"
+    )
+    sums = {"n_rows": "count(*)"}
+    for at in range(len(incomplete)):
+        sums[f"n_known_{at}"] = f"count(score_{at})"
+        sums[f"total_{at}"] = f"sum(score_{at})"
+        sums[f"squares_{at}"] = f"sum(score_{at} * score_{at})"
     totals = ", ".join(
-        f"""struct({literal(name)} AS column_name, count(_score_{at}) AS n_known,
-            sum(_score_{at}) AS total, sum(_score_{at} * _score_{at}) AS squares)"""
+        f"""struct({literal(name)} AS column_name, n_known_{at} AS n_known,
+            total_{at} AS total, squares_{at} AS squares)"""
         for at, name in enumerate(incomplete)
     )
+    pooled = f"if(n_rows < {LEAST_LEVEL_ROWS} AND level IS NOT NULL, 0, level) AS level"
     return (
-        frame.selectExpr("*", *scores)
-        .selectExpr("*", levels)
-        .groupBy("_factor", "_level")
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({totals}) AS totals"))
-        .selectExpr(factor, "_level AS level", "n_rows", "inline(totals)")
+        cells.groupBy("factor_no", "level")
+        .agg(*(F.expr(value).alias(name) for name, value in sums.items()))
+        .groupBy("factor_no", F.expr(pooled))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .selectExpr(
+            f"array({', '.join(map(literal, names))})[factor_no] AS factor",
+            *("factor_no", "level", "n_rows", f"inline(array({totals}))"),
+        )
     )
 
 
@@ -121,7 +134,7 @@ def _factor_strengths(levels: DataFrame) -> DataFrame:
         "of_gaps": _variance_between_levels("n_rows", n_gaps, n_gaps),
         "of_values": _variance_between_levels("n_known", "total", "squares"),
     }
-    strengths = levels.groupBy("column_name", "factor").agg(
+    strengths = levels.groupBy("column_name", "factor", "factor_no").agg(
         *(F.expr(f"{value} AS {name}") for name, value in sums.items())
     )
     of_gaps = _beyond_chance("of_gaps", "n_all", "n_levels")
@@ -146,7 +159,7 @@ def _beyond_chance(share: str, n_rows: str, n_levels: str) -> str:
     chance = f"try_divide({n_levels} - 1, {n_rows} - 1)"
     noise = f"try_divide(sqrt(2 * ({n_levels} - 1)), {n_rows} - 1)"
     adjusted = f"try_divide({share} - {chance}, 1 - {chance})"
-    is_significant = f"{share} > {chance} + {LEAST_DEVIATIONS} * {noise}"
+    is_significant = f"{share} > {CHANCE_MARGIN} * {chance} + {LEAST_DEVIATIONS} * {noise}"
     return f"CASE WHEN factor <> column_name AND {is_significant} THEN {adjusted} END"
 
 

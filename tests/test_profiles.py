@@ -204,6 +204,26 @@ def test_diagnosis_finds_planted_mechanisms(frame):
     ]
 
 
+def test_diagnosis_finds_patterns_among_many_values_and_by_month_but_blames_no_id(frame):
+    chance = random.Random(0)
+
+    def row(number):
+        area, month = chance.randrange(1000), chance.randint(1, 12)
+        gap_chances = (0.6 if area % 10 == 0 else 0.02, 0.5 if month == 3 else 0.02, 0.1)
+        values = (None if chance.random() < gap else chance.random() for gap in gap_chances)
+        issued = f"{chance.randint(1990, 2019)}-{month}-{chance.randint(1, 28)}"
+        return f"id {number}", f"{area}xx", issued, *values
+
+    rows = [row(number) for number in range(12_000)]
+    schema = "id string, zip string, issued string, by_area double, by_month double, by_luck double"
+    diagnosis = diagnose_missing(frame(schema, rows + rows[:3000]))
+    assert rows_of(diagnosis, "column_name", "mechanism", "explained_by") == [
+        ("by_area", "pattern", "zip"),
+        ("by_luck", "random", None),
+        ("by_month", "pattern", "issued"),
+    ]
+
+
 def test_diagnosis_of_loans_and_permits(spark, sample_dir):
     rows = profiling.missingness_diagnosis(spark, sample_dir).collect()
     found = {(row.table_name, row.column_name): row for row in rows}
