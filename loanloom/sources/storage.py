@@ -33,6 +33,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return is_file(spark, f"{folder}/_SUCCESS")
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of entries directly in a folder; 0 if it does not exist."""
     file_system, location = _locate(spark, folder)

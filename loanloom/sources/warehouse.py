@@ -8,12 +8,15 @@ from typing import Protocol
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources.storage import absolute, check_replaceable
+from loanloom.sources.storage import absolute, check_replaceable, is_complete
 
 
 class Warehouse(Protocol):
     """Where a job loads its finished tables."""
 
+    def exists(self, name: str) -> bool:
+        """Whether a table has been loaded completely."""
+
     def read(self, name: str) -> DataFrame:
         """The rows of a loaded table."""
 
@@ -29,27 +32,35 @@ class CatalogWarehouse:
     """Parquet tables in the session's catalog, stored under ``location`` if one is given.
 
     A table enters the catalog only when its files are complete, so a stopped load leaves it
-    absent and the next one starts afresh.
+    absent and the next one starts afresh. Without a metastore the catalog ends with the session;
+    a later one finds complete files under ``location`` and enters them again.
     """
 
     spark: SparkSession
     location: str | None = None
 
+    def exists(self, name: str) -> bool:
+        if self.spark.catalog.tableExists(name):
+            return True
+        if self.location and is_complete(self.spark, self._path(name)):
+            self.spark.catalog.createTable(name, self._path(name), "parquet")
+            return True
+        return False
+
     def read(self, name: str) -> DataFrame:
-        # Without a metastore the catalog ends with the session, but the files are still there.
-        if self.location and not self.spark.catalog.tableExists(name):
-            return self.spark.read.parquet(self._path(name))
+        if not self.exists(name):
+            raise FileNotFoundError(f"there is no complete table {name}")
         return self.spark.table(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if self.location:
             check_replaceable(rows, self._path(name))
             writer = writer.option("path", self._path(name))
         writer.saveAsTable(name, format="parquet", mode="overwrite")
 
     def load_if_absent(self, name: str, rows: DataFrame) -> None:
-        if not self.spark.catalog.tableExists(name):
+        if not self.exists(name):
             self.replace(name, rows)
 
     def _path(self, name: str) -> str:
@@ -71,6 +82,9 @@ class JdbcWarehouse:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
+    def exists(self, name: str) -> bool:
+        return not self._is_unfinished(name) and self._find(name) is not None
+
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """The rows of a table, read in parallel ranges of the integer column ``split_by``."""
         table = self.spark.read.jdbc(self.url, name, properties=self.properties)
@@ -88,12 +102,15 @@ class JdbcWarehouse:
         self._load(name, rows, "overwrite")
 
     def load_if_absent(self, name: str, rows: DataFrame) -> None:
-        record = self._find(f"{name}_load")
-        if record is not None and record.where("finished = 1").isEmpty():
+        if self._is_unfinished(name):
             self._load(name, rows, "overwrite")
         elif self._find(name) is None:
             self._load(name, rows, "ignore")
 
+    def _is_unfinished(self, name: str) -> bool:
+        record = self._find(f"{name}_load")
+        return record is not None and record.where("finished = 1").isEmpty()
+
     def _find(self, name: str) -> DataFrame | None:
         """The table if it can be read. Any other trouble shows in the write that follows."""
         try:
