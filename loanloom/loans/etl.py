@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.loans.dashboard import PANELS, overview, save_dashboard
-from loanloom.loans.ingest import ingest_loans, is_csv, read_loans
+from loanloom.loans.ingest import Dialect, ingest_loans, is_csv, read_loans
 from loanloom.loans.model_ready import prepare_loans
 from loanloom.operators.columns import stack_labelled
 from loanloom.plans.concurrency import run_together
@@ -28,6 +28,7 @@ def build_if_missing(
     warehouse: Warehouse,
     loans_table: str,
     lookup_table: str,
+    dialect: Dialect = Dialect(),
 ) -> bool:
     """Load the model-ready and lookup tables from raw CSV, doing only what is still to do.
 
@@ -37,7 +38,8 @@ def build_if_missing(
     """
     rebuild = not EncodedTable.csv_is_complete(spark, folder)
     if rebuild:
-        prepare_loans(_typed_copy(spark, source, f"{folder}/ingest")).tables().save_csv(folder)
+        loans = _accepted_loans(spark, source, f"{folder}/ingest", dialect)
+        prepare_loans(loans).tables().save_csv(folder)
     else:
         log.info("reusing the saved outputs in %s", folder)
 
@@ -50,11 +52,12 @@ def build_if_missing(
     return rebuild
 
 
-def _typed_copy(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Parse the CSV once, so that each scan of the fit reads only the columns it needs."""
+def _accepted_loans(spark: SparkSession, source: str, folder: str, dialect: Dialect) -> DataFrame:
+    """Check and parse the CSV once, so that each scan of the fit reads only what it needs."""
     if is_csv(source):
-        return save_parquet(read_loans(spark, source), f"{folder}/accepted")
-    return ingest_loans(read_checked(spark, source, CSV_RECORDS), folder).accepted.drop("record_id")
+        return read_loans(spark, source, dialect, folder)
+    records = read_checked(spark, source, CSV_RECORDS)
+    return ingest_loans(records, folder, dialect).accepted.drop("record_id")
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,7 @@ class LoanEtl:
     loans_table: str
     lookup_table: str
     publish_to: str | None = None
+    dialect: Dialect = Dialect()
 
     def run(self) -> DataFrame:
         """Run the stages, or the unfinished ones of a stopped run, and return the ``summary``."""
@@ -83,8 +87,11 @@ class LoanEtl:
         return self.summary()
 
     def extract(self) -> None:
-        """Copy the raw loans to staging, so that all later scans see the same rows."""
-        raw = read_loans(self.spark, self.source)
+        """Copy the raw loans to staging, so that all later scans see the same rows.
+
+        Bad records of a CSV file are set aside under ``ingest``.
+        """
+        raw = read_loans(self.spark, self.source, self.dialect, f"{self.folder}/ingest")
         staged = save_parquet(raw, f"{self.folder}/staging")
         n_raw, n_staged = run_together(self.spark, raw.count, staged.count)
         if n_raw != n_staged:

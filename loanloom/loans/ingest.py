@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loanloom.functions.dates import date_styles, parse_date
+from loanloom.functions.text import strip
 from loanloom.operators.columns import key_first, tidy_names
+from loanloom.operators.joins import join_lookup
 from loanloom.plans.concurrency import run_together
-from loanloom.sources.csv_files import read_csv
+from loanloom.plans.workspace import checkpoint, fresh_folder
+from loanloom.sources.csv_lines import read_records
 from loanloom.sources.csv_records import accepted_records, file_report, rejected_records
+from loanloom.sources.csv_values import NULL_WORDS
 from loanloom.sources.parquet import declared_columns, save_all
 from loanloom.sources.schemas import LOANS
+from loanloom.sources.storage import write_json
 
 log = logging.getLogger(__name__)
 
@@ -28,58 +36,106 @@ CSV_HEADER = (
 ).split(",")
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a sender writes loans: date forms beside ``7 March 2015``, and its CSV null words."""
+
+    date_forms: Sequence[str] = ()
+    null_words: Collection[str] = NULL_WORDS
+
+    def restate_dates(self, loans: DataFrame) -> DataFrame:
+        """Write issue dates of the sender's forms in the usual one; other text stays as it is."""
+        if not self.date_forms:
+            return loans
+        date = parse_date(strip("issue_date"), *date_styles(self.date_forms))
+        usual = F.coalesce(F.date_format(date, "dd MMMM yyyy"), "issue_date")
+        return loans.withColumn("issue_date", usual)
+
+
 def is_csv(path: str) -> bool:
     """Whether a file, folder or pattern is named as CSV. Anything else is taken for Parquet."""
-    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
 
+def read_loans(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), ingest_to: str | None = None
+) -> DataFrame:
+    """Raw loans from Parquet with the header's or the table's names, or from headed CSV files.
 
-def read_loans(spark: SparkSession, path: str) -> DataFrame:
-    """Raw loans from headed CSV files, or from Parquet with the header's or the table's names."""
+    Files go through ``ingest_loan_files``, whose outputs lie in ``ingest_to`` or else in the
+    shared folder. If no file has the expected header, that is an error rather than no loans.
+    """
     if is_csv(path):
-        headed = [StructField(name, field.dataType) for name, field in zip(CSV_HEADER, CSV_SCHEMA)]
-        raw = read_csv(spark, path, StructType(headed))
-    else:
-        raw = spark.read.parquet(path)
+        folder = ingest_to or fresh_folder(spark, "ingest")
+        ingested = ingest_loan_files(spark, path, folder, dialect)
+        if ingested.files.where("header_matches").isEmpty():
+            raise ValueError(f"{path} does not have the expected header")
+        return ingested.accepted.drop("record_id")
+    raw = spark.read.parquet(path)
     tidied = raw.toDF(*tidy_names(raw.columns)).withColumnRenamed("type", "loan_type")
-    return declared_columns(tidied, LOANS, path)
+    return dialect.restate_dates(declared_columns(tidied, LOANS, path))
 
 
-def accepted_loans(records: DataFrame) -> DataFrame:
+def accepted_loans(records: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """The id, file and typed loan of each record that can be loaded; works on streams too."""
-    return key_first(accepted_records(records, CSV_SCHEMA, "loan_id"), "record_id", "loan_id")
+    accepted = accepted_records(records, CSV_SCHEMA, "loan_id", dialect.null_words)
+    return key_first(dialect.restate_dates(accepted), "record_id", "loan_id")
 
 
-def rejected_loans(records: DataFrame) -> DataFrame:
+def rejected_loans(records: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Every other data record with its place and the reason; works on streams too."""
-    return rejected_records(records, CSV_SCHEMA, "loan_id")
+    return rejected_records(records, CSV_SCHEMA, "loan_id", dialect.null_words)
 
 
 @dataclass(frozen=True)
 class IngestedLoans:
-    """The saved outputs: typed rows, the quarantine, and a row on each delivered file."""
+    """The saved outputs: typed rows, the quarantine, a row on each file, and the record counts."""
 
     accepted: DataFrame
     rejected: DataFrame
     files: DataFrame
+    counts: dict[str, int]
+
+
+def ingest_loans(records: DataFrame, folder: str, dialect: Dialect = Dialect()) -> IngestedLoans:
+    """Replace the outputs, warn of unexpected headers and check that no record was lost."""
+    files = file_report(records, CSV_HEADER)
+    return _save(accepted_loans(records, dialect), rejected_loans(records, dialect), files, folder)
+
+
+def ingest_loan_files(
+    spark: SparkSession, path: str, folder: str, dialect: Dialect = Dialect()
+) -> IngestedLoans:
+    """``ingest_loans`` for real files. A wrong header sets all of a file aside, as ``header``."""
+    records = read_records(spark, path)
+    files = checkpoint(file_report(records, CSV_HEADER))
+    checked = join_lookup(records, files, ["file_name"])
+    headed = checked.where("header_matches")
+    misheaded = checked.where("line_no > 0 AND NOT header_matches").selectExpr(
+        "record_id", "file_name", "line_no", "'header'", "NULL", "record_text"
+    )
+    rejected = rejected_loans(headed, dialect).union(misheaded)
+    return _save(accepted_loans(headed, dialect), rejected, files, folder)
 
 
-def ingest_loans(records: DataFrame, folder: str) -> IngestedLoans:
-    """Replace the three outputs, warn of unexpected headers and check that no record was lost."""
-    spark = records.sparkSession
+def _save(accepted: DataFrame, rejected: DataFrame, files: DataFrame, folder: str) -> IngestedLoans:
+    spark = files.sparkSession
     outputs = {
-        "accepted": lambda: accepted_loans(records).drop("file_name"),
-        "rejected": lambda: rejected_loans(records),
-        "files": lambda: file_report(records, CSV_HEADER),
+        "accepted": lambda: accepted.drop("file_name"),
+        "rejected": lambda: rejected,
+        "files": lambda: files,
     }
-    saved = IngestedLoans(**save_all(spark, outputs, folder))
+    saved = save_all(spark, outputs, folder)
 
-    totals = saved.files.selectExpr("coalesce(sum(n_records), 0)", "count_if(NOT header_matches)")
+    totals = saved["files"].selectExpr("nvl(sum(n_records), 0)", "count_if(NOT header_matches)")
     n_accepted, n_rejected, (n_read, n_odd_files) = run_together(
-        spark, saved.accepted.count, saved.rejected.count, totals.first
+        spark, saved["accepted"].count, saved["rejected"].count, totals.first
     )
-    log.info("read %d records: %d accepted, %d rejected", n_read, n_accepted, n_rejected)
     if n_odd_files:
         log.warning("%d files lack the expected header; see %s/files", n_odd_files, folder)
     if n_accepted + n_rejected != n_read:
         raise RuntimeError(f"{n_read} records were read, but {n_accepted + n_rejected} were saved")
-    return saved
+    log.info("%d of %d records were set aside in %s/rejected", n_rejected, n_read, folder)
+    counts = {"n_read": n_read, "n_loaded": n_accepted, "n_quarantined": n_rejected}
+    write_json(spark, f"{folder}/counts.json", counts)
+    return IngestedLoans(**saved, counts=counts)

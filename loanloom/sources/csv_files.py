@@ -1,20 +1,25 @@
 """CSV files with a header.
 
 A saved table gets a manifest, written last. It holds the schema, which CSV cannot, and the size
-of the files, which tells a complete output from one that was cut off or has lost a part.
+of the files, which tells a complete output from one that was cut off or has lost a part. It also
+says whether any text holds a line break; if none does, many tasks can read each file.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loanloom.functions.sql_text import quoted
-from loanloom.operators.columns import rewrite
+from loanloom.operators.columns import columns_of_type, rewrite
 from loanloom.sources.csv_values import (
     FILE_FORMS,
+    NULL_WORDS,
+    by_position,
     cast_text,
     declared_types,
     infer_types,
@@ -28,6 +33,7 @@ MANIFEST = "_manifest.json"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,7 +46,11 @@ _SAVED_DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_breaks: bool = True,
+    null_words: Collection[str] = NULL_WORDS,
 ) -> DataFrame:
     """Read someone else's headed CSV files, with null words as nulls.
 
@@ -50,22 +60,31 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
     if schema is not None:
-        reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
+        reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
     text = reader.csv(path)
-    fields = rewrite(text, {name: unless_null_word(quoted(name)) for name in text.columns})
+    places = by_position(len(text.columns))
+    fields = rewrite(text.toDF(*places), {at: unless_null_word(at, null_words) for at in places})
     if schema is None:
-        return infer_types(fields, FILE_FORMS).rows
-    return cast_text(fields, declared_types(schema), FILE_FORMS)
+        return infer_types(fields, text.columns, FILE_FORMS).rows
+    place_of = dict(zip(schema.names, places, strict=True))
+    types = {place_of[name]: kind for name, kind in declared_types(schema).items()}
+    return cast_text(fields, types, FILE_FORMS).toDF(*schema.names)
 
 
 def save_csv(frame: DataFrame, path: str, build_id: str | None = None) -> None:
     """Write a table, replacing an earlier one. Tables that belong together share a ``build_id``."""
     spark = frame.sparkSession
     check_replaceable(frame, path)
-    frame.write.options(**_SAVED_DIALECT).csv(path, mode="overwrite")
+    texts = [F.col(quoted(name)) for name in columns_of_type(frame, StringType)]
+    header = F.lit("".join(frame.columns))
+    breaks = [text.contains(end) for text in (header, *texts) for end in "\r\n"]
+    written = Observation()
+    observed = frame.observe(written, F.count_if(F.greatest(*breaks)).alias("n_broken"))
+    observed.write.options(**_SAVED_DIALECT).csv(path, mode="overwrite")
     manifest = {
         "build_id": build_id or uuid.uuid4().hex,
         "bytes": total_bytes(spark, path),
+        "line_breaks": written.get["n_broken"] > 0,
         "schema": frame.schema.jsonValue(),
     }
     write_json(spark, f"{path}/{MANIFEST}", manifest)
@@ -85,9 +104,8 @@ def read_saved_csv(spark: SparkSession, path: str, empty_as_null: bool = False)
     # A bare empty field is always null. A quoted one stays text if the null word is another.
     null_word = "" if empty_as_null else uuid.uuid4().hex
     reader = spark.read.schema(StructType.fromJson(manifest["schema"]))
-    return reader.options(**_SAVED_DIALECT, multiLine=True, nullValue=null_word).csv(
-        path, mode="FAILFAST"
-    )
+    reader = reader.options(**_SAVED_DIALECT, multiLine=manifest.get("line_breaks", True))
+    return reader.csv(path, nullValue=null_word, mode="FAILFAST")
 
 
 def _complete_manifest(spark: SparkSession, path: str) -> dict | None:

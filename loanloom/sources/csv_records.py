@@ -8,7 +8,7 @@ have to be checked strictly, so records are matched against patterns instead.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,13 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.columns import ReportedTable
+from loanloom.operators.ordering import number_rows
+from loanloom.plans.workspace import store
 from loanloom.sources.csv_values import (
     NULL_WORDS,
     VALUE_FORMS,
+    Forms,
+    by_position,
     cast_text,
     declared_types,
     fits_type,
@@ -46,38 +50,49 @@ _FIELDS = f"""
     END"""
 
 
-def text_fields(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def text_fields(
+    records: DataFrame,
+    names: Sequence[str],
+    keep: Sequence[str] = (),
+    null_words: Collection[str] = NULL_WORDS,
+) -> DataFrame:
     """The ``keep`` columns of each data record, then its leading fields as named text columns.
 
     Absent fields and null words are null, and so is every field of a badly quoted record.
     ``keep`` may include ``n_fields``, which is null for such a record.
     """
-    fields = f"transform({_FIELDS}, text -> {unless_null_word('text')}) AS fields"
+    fields = f"transform({_FIELDS}, text -> {unless_null_word('text', null_words)}) AS fields"
     split = records.where(_IS_DATA).selectExpr("*", fields)
     values = [f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(names)]
     return split.selectExpr("*", "array_size(fields) AS n_fields").selectExpr(*keep, *values)
 
 
-def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+def typed_records(
+    records: DataFrame, schema: StructType, null_words: Collection[str] = NULL_WORDS
+) -> DataFrame:
     """Each data record's ``record_id``, ``file_name`` and fields; what does not fit is null."""
-    fields = text_fields(records, schema.names, ["record_id", "file_name"])
+    fields = text_fields(records, schema.names, ["record_id", "file_name"], null_words)
     return cast_text(fields, declared_types(schema))
 
 
-def accepted_records(records: DataFrame, schema: StructType, key: str) -> DataFrame:
+def accepted_records(
+    records: DataFrame, schema: StructType, key: str, null_words: Collection[str] = NULL_WORDS
+) -> DataFrame:
     """The typed rows of the records that have the schema's fields, a key and fitting values."""
-    return typed_records(records.where(is_acceptable(schema, key)), schema)
+    return typed_records(records.where(is_acceptable(schema, key, null_words)), schema, null_words)
 
 
-def rejected_records(records: DataFrame, schema: StructType, key: str) -> DataFrame:
+def rejected_records(
+    records: DataFrame, schema: StructType, key: str, null_words: Collection[str] = NULL_WORDS
+) -> DataFrame:
     """The other data records, unchanged, each with the first reason that applies.
 
     The reasons are ``shape``, ``missing_key`` and ``bad_value``; for the last, ``bad_column``
     names the leftmost field that does not fit its type.
     """
     place = ["record_id", "file_name", "line_no"]
-    refused = records.where(~is_acceptable(schema, key))
-    fields = text_fields(refused, schema.names, [*place, "record_text", "n_fields"])
+    refused = records.where(~is_acceptable(schema, key, null_words))
+    fields = text_fields(refused, schema.names, [*place, "record_text", "n_fields"], null_words)
     reason = f"""
         CASE WHEN NOT n_fields <=> {len(schema)} THEN 'shape'
              WHEN {quoted(key)} IS NULL THEN 'missing_key'
@@ -92,10 +107,10 @@ def rejected_records(records: DataFrame, schema: StructType, key: str) -> DataFr
     )
 
 
-def is_acceptable(schema: StructType, key: str) -> Column:
+def is_acceptable(schema: StructType, key: str, null_words: Collection[str] = NULL_WORDS) -> Column:
     """Whether a record fits the schema, decided by one pattern without splitting the record."""
     types = declared_types(schema)
-    null_word = "|".join(map(re.escape, NULL_WORDS))
+    null_word = "|".join(map(re.escape, dict.fromkeys(["", *null_words])))
 
     def bare_or_quoted(forms: str) -> str:
         return f'(?:{forms}|"(?:{forms})")'
@@ -109,6 +124,11 @@ def is_acceptable(schema: StructType, key: str) -> Column:
     return F.expr(_TEXT).rlike(rf"^{','.join(map(pattern, schema.names))}\z")
 
 
+def header_fields(records: DataFrame) -> DataFrame:
+    """Each header's ``record_id`` and ``fields``, which are null if its quoting is broken."""
+    return records.where(_IS_HEADER).selectExpr("record_id", f"{_FIELDS} AS fields")
+
+
 def file_report(records: DataFrame, header: Sequence[str]) -> DataFrame:
     """Per file, its number of data records and whether it has the expected header and no other."""
     matches = f"{_FIELDS} <=> array({', '.join(map(literal, header))})"
@@ -121,10 +141,21 @@ def file_report(records: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_table(records: DataFrame) -> ReportedTable:
-    """Read records of unknown schema, taking the column names from the earliest header."""
-    headers = records.where(_IS_HEADER).orderBy("record_id").limit(1)
-    header = headers.selectExpr(_FIELDS).first()
-    if header is not None and header[0] is None:
+def infer_table(
+    records: DataFrame,
+    index: str | None = None,
+    forms: Forms = VALUE_FORMS,
+    null_words: Collection[str] = NULL_WORDS,
+) -> ReportedTable:
+    """Read records of unknown schema, taking the column names from the earliest header.
+
+    With ``index``, a first column of that name numbers the rows from 0 in order of arrival.
+    """
+    _, header = header_fields(records).orderBy("record_id").first() or (None, [])
+    if header is None:
         raise ValueError("the header's quoting is broken")
-    return infer_types(text_fields(records, header[0] if header else []))
+    if index:
+        data = records.where(_IS_DATA)
+        records = store(number_rows(data, ["record_id"], index, start=0, unique=True), "records")
+    fields = text_fields(records, by_position(len(header)), [index] if index else [], null_words)
+    return infer_types(fields, header, forms)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -35,9 +35,14 @@ _COLUMN_REPORT = (
 )
 
 
-def unless_null_word(text: str) -> str:
-    """SQL for a field's text, or null if it is a null word."""
-    words = ", ".join(map(literal, NULL_WORDS))
+def by_position(n_fields: int) -> list[str]:
+    """Working names for fields. A header is data: in SQL text Spark would expand its ``${...}``."""
+    return [f"field_{place}" for place in range(n_fields)]
+
+
+def unless_null_word(text: str, null_words: Collection[str] = NULL_WORDS) -> str:
+    """SQL for a field's text, or null if it is empty or a null word."""
+    words = ", ".join(map(literal, dict.fromkeys(["", *null_words])))
     return f"if(array_contains(array({words}), {text}), NULL, {text})"
 
 
@@ -65,22 +70,27 @@ def cast_text(fields: DataFrame, types: Mapping[str, str], forms: Forms = VALUE_
     return rewrite(fields, {name: cast(quoted(name), kind) for name, kind in types.items()})
 
 
-def infer_types(fields: DataFrame, forms: Forms = VALUE_FORMS) -> ReportedTable:
-    """Give each text column a tidied name and the narrowest type that fits all of its values."""
-    spark = fields.sparkSession
-    names = tidy_names(fields.columns)
-    tidied = fields.toDF(*names)
+def infer_types(
+    fields: DataFrame, header: Sequence[str], forms: Forms = VALUE_FORMS
+) -> ReportedTable:
+    """Give the text columns named ``by_position`` their tidied names and narrowest types.
+
+    They are the frame's last columns, one for each name of the header.
+    """
+    places = by_position(len(header))
+    leading = fields.columns[: len(fields.columns) - len(places)]
+    names = tidy_names([*leading, *header])
 
     def checks(name: str) -> dict[str, str]:
         fits = {kind: f"bool_and({fits_type(quoted(name), kind, forms)})" for kind in forms}
         return {"n_records": "count(*)", "n_null": f"count_if({quoted(name)} IS NULL)", **fits}
 
-    found = column_stats(tidied, names, checks).collect() if names else []
+    found = column_stats(fields, places, checks).collect() if places else []
     types, report = {}, []
-    for place, (raw_name, name, row) in enumerate(zip(fields.columns, names, found), start=1):
+    for place, (raw_name, name, row) in enumerate(zip(header, names[len(leading) :], found), 1):
         data_type = next((kind for kind in forms if row[kind]), "string")
         report.append((place, raw_name, name, data_type, row.n_records, row.n_null))
         if data_type != "string":
-            types[name] = data_type
-    typed = cast_text(tidied, types, forms)
-    return ReportedTable(typed, local_frame(spark, report, _COLUMN_REPORT))
+            types[row.column_name] = data_type
+    typed = cast_text(fields, types, forms).toDF(*names)
+    return ReportedTable(typed, local_frame(fields.sparkSession, report, _COLUMN_REPORT))
