@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import literal
+from loanloom.loans.cleaning import unify_spellings
 from loanloom.loans.model_ready import categories_of
 from loanloom.operators.columns import text_values
+from loanloom.operators.drift import drift_report
 from loanloom.operators.encoding import Codebook
 from loanloom.operators.lookup import next_codes
 from loanloom.operators.ordering import first_per_group
@@ -24,10 +26,23 @@ NO_VERSION = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS deli
 
 GROWING_CODES = ("state", "emp_length")
 
+# The columns that the preparation learns from, and that are therefore watched for drift.
+FITTED_NUMBERS = (
+    *("annual_inc", "annual_inc_joint", "avg_cur_bal", "tot_cur_bal"),
+    *("loan_amount", "int_rate", "grade"),
+)
+FITTED_CATEGORIES = (
+    *("emp_length", "home_ownership", "verification_status", "loan_status"),
+    *("state", "term", "loan_type", "purpose"),
+)
+
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``delivery_id`` once, with its loan. Repeats are equal in every column."""
-    return feed.drop("changed_at", "received_at").distinct()
+    """Each ``delivery_id`` once, with its loan. Repeats are copies, so only ids are compared.
+
+    Columns that no later step uses are then neither read nor shuffled.
+    """
+    return feed.drop("changed_at", "received_at").dropDuplicates(["delivery_id"])
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
@@ -38,11 +53,18 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
 def newer_versions(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
     """The latest deliveries that beat the stored version, which they carry as struct ``stored``."""
     latest = latest_versions(deliveries)
-    stored = table.read(keys=latest).selectExpr("loan_id", "struct(*) AS stored")
+    stored = table.read(keys=deliveries).selectExpr("loan_id", "struct(*) AS stored")
     is_newer = F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION))
     return latest.join(stored, "loan_id", "left").where(is_newer)
 
 
+def new_loan_drift(loans: DataFrame, feed: DataFrame) -> DataFrame:
+    """How far the latest versions of loans that ``loans`` lacks differ from it, per column."""
+    new = latest_versions(feed).join(loans, "loan_id", "left_anti")
+    sides = unify_spellings(loans), unify_spellings(new)
+    return drift_report(*sides, FITTED_NUMBERS, FITTED_CATEGORIES)
+
+
 def batches_by_arrival(feed: DataFrame, n_batches: int) -> list[DataFrame]:
     """Cut a feed into equally long periods of ``received_at``."""
     first, last = feed.selectExpr("min(received_at)", "max(received_at)").first()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import Scalar
@@ -21,7 +21,7 @@ from loanloom.operators.columns import rewrite
 from loanloom.operators.imputation import fills_by_type
 from loanloom.operators.joins import join_lookup
 from loanloom.operators.ordering import Predecessor, with_predecessors
-from loanloom.plans.workspace import checkpoint
+from loanloom.plans.workspace import checkpoint, store
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import read_json, write_json
 
@@ -35,19 +35,44 @@ def refresh_history(loans: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     Those are the new loans, as ``inserted``, and as ``updated`` the stored loans whose predecessor
     is now a back-dated one. The table starts from ``loans``, whose fills it keeps for all later
     loans. Deliveries of a loan that is already stored are ignored, so a second run writes nothing.
+
+    The table is clustered by day, and keeps an index of its ids and each day's first and last
+    loans. A refresh reads these ends, the ranges of ids and days that it touches, and the changes
+    since the last compaction.
     """
     spark, fills_file = loans.sparkSession, f"{path}/_fills.json"
-    table = KeyedTable(spark, path, ["loan_id"])
+    table = KeyedTable(spark, path, ["loan_id"], cluster_by="issue_date")
     if not table.exists():
         fills = fills_by_type(loans.select(*_SOURCE_COLUMNS))
         write_json(spark, fills_file, fills)
-        table.create(link_predecessors(_filled(loans, fills, "kept")))
+        table.create(store(link_predecessors(_filled(loans, fills, "kept")), "history"))
     table.compact()
 
-    latest = latest_versions(feed)
-    unknown = latest.join(table.read(keys=latest), "loan_id", "left_anti")
+    known = table.derived("ids", table.key, lambda rows: rows.select("loan_id")).snapshot(near=feed)
+    if (changes := table.changes()) is not None:
+        known = known.union(changes.select("loan_id"))
+    unknown = latest_versions(feed).join(known, "loan_id", "left_anti")
     new = checkpoint(_filled(unknown, read_json(spark, fills_file), "inserted"))
-    return table.upsert(_changed_rows(_possible_neighbours(table.read(), new), new))
+
+    day_ends = table.derived("day_ends", table.key, _day_ends).snapshot()
+    nearby = table.with_changes(table.snapshot(near=new).unionByName(day_ends))
+    return table.upsert(_changed_rows(_possible_neighbours(nearby, new), new))
+
+
+def _day_ends(stored: DataFrame) -> DataFrame:
+    """The first and last loan of each state, grade and day."""
+    return checkpoint(_ends(stored.groupBy("state", "letter_grade", "issue_date")))
+
+
+def _ends(stretches: GroupedData) -> DataFrame:
+    def end(pick: str) -> str:
+        names = ("loan_id", "loan_amount", *PREDECESSOR_COLUMNS)
+        return f"struct({', '.join(f'{pick}({name}, loan_id) AS {name}' for name in names)})"
+
+    ends = stretches.agg(F.expr(f"array_distinct(array({end('min_by')}, {end('max_by')})) AS ends"))
+    return ends.selectExpr(
+        "'updated' AS outcome", "state", "letter_grade", "issue_date", "inline(ends)"
+    )
 
 
 def _filled(loans: DataFrame, fills: Mapping[str, Scalar], outcome: str) -> DataFrame:
@@ -64,17 +89,8 @@ def _possible_neighbours(stored: DataFrame, new: DataFrame) -> DataFrame:
     day = F.struct("letter_grade", "issue_date").alias("day")
     new_ids = new.groupBy(day).agg(F.min("loan_id").alias("low"), F.max("loan_id").alias("high"))
     stretch = F.expr("CASE WHEN loan_id > low THEN least(loan_id, high) END")
-
-    def end(pick: str) -> str:
-        names = ("loan_id", "loan_amount", *PREDECESSOR_COLUMNS)
-        return f"struct({', '.join(f'{pick}({name}, loan_id) AS {name}' for name in names)})"
-
-    return (
-        join_lookup(stored.withColumn("day", day), new_ids, ["day"])
-        .groupBy("state", "letter_grade", "issue_date", stretch)
-        .agg(F.expr(f"array_distinct(array({end('min_by')}, {end('max_by')})) AS ends"))
-        .selectExpr("'updated' AS outcome", "state", "letter_grade", "issue_date", "inline(ends)")
-    )
+    placed = join_lookup(stored.withColumn("day", day), new_ids, ["day"])
+    return _ends(placed.groupBy("state", "letter_grade", "issue_date", stretch))
 
 
 def _changed_rows(neighbours: DataFrame, new: DataFrame) -> DataFrame:

@@ -47,14 +47,36 @@ def with_slices(
     The boundaries come from a sample. It decides only how even the slices are, never a result.
     Pass ``n_slices`` where rows are so wide that their number says little about their size.
     """
+    keys = slice_boundaries(frame, order, n_rows, n_slices)
+    return assign_slices(frame, order, keys), len(keys) + 1
+
+
+def slice_boundaries(
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    n_rows: int | None = None,
+    n_slices: int | None = None,
+) -> list[str]:
+    """Evenly spaced sort keys of a bounded sample, as JSON. Only these keys are collected."""
     if n_rows is None:
         n_rows = frame.count()
     n_slices = n_slices or count_slices(frame, n_rows)
     if n_slices == 1 or n_rows == 0:
-        return frame.withColumn(SLICE, F.lit(0)), 1
+        return []
+    share = min(_SAMPLES_PER_SLICE * n_slices, _MOST_SAMPLES, n_rows) / n_rows
+    sample = frame.select(F.struct(*order).alias(_KEY)).sample(share, seed=0).repartition(1)
+    tiled = sample.withColumn(SLICE, F.ntile(n_slices).over(Window.orderBy(_KEY)))
+    firsts = tiled.where(F.col(SLICE) > 1).groupBy(SLICE).agg(F.to_json(F.min(_KEY)))
+    return [row[1] for row in firsts.collect()]
+
 
+def assign_slices(
+    frame: DataFrame, order: Sequence[Column | str], keys: Sequence[str]
+) -> DataFrame:
+    """Add each row's slice number: how many of the boundary ``keys`` it has reached."""
+    if not keys:
+        return frame.withColumn(SLICE, F.lit(0))
     sliced = frame.withColumns({_KEY: F.struct(*order), SLICE: F.lit(0)})
-    keys = _boundary_keys(sliced, n_rows, n_slices)
     key_list = ArrayType(sliced.schema[_KEY].dataType)
     boundaries = F.sort_array(F.from_json(F.lit(f"[{','.join(keys)}]"), key_list))
 
@@ -64,13 +86,4 @@ def with_slices(
         further = number + (1 << bit)
         reached = F.get(boundaries, further - 1) <= key
         sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(number))
-    return sliced.drop(_KEY), len(keys) + 1
-
-
-def _boundary_keys(keyed: DataFrame, n_rows: int, n_slices: int) -> list[str]:
-    """Evenly spaced keys of a bounded sample, as JSON. Only these keys are collected."""
-    wanted = min(_SAMPLES_PER_SLICE * n_slices, _MOST_SAMPLES)
-    sample = keyed.select(_KEY).sample(min(1.0, wanted / n_rows), seed=0).repartition(1)
-    tiled = sample.withColumn(SLICE, F.ntile(n_slices).over(Window.orderBy(_KEY)))
-    firsts = tiled.where(F.col(SLICE) > 1).groupBy(SLICE).agg(F.to_json(F.min(_KEY)))
-    return [row[1] for row in firsts.collect()]
+    return sliced.drop(_KEY)

@@ -3,11 +3,14 @@
 It is a snapshot plus the batches of changes written since. A snapshot or batch counts only once
 its marker file exists, so readers never see half of one, and the folder of a stopped write is
 reused by the next attempt. There must be one writer at a time.
+
+A snapshot has a folder for each range of its cluster column, sorted within, so that looking up a
+few keys reads a few files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.operators.ordering import first_per_group
+from loanloom.plans.slicing import SLICE, assign_slices, slice_boundaries
 from loanloom.sources.storage import count_files, read_json, write_json
 
 # Beyond this many batches, folding them into a snapshot is cheaper than reading them again.
@@ -23,11 +27,15 @@ MOST_BATCHES = 100
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per value of ``key``, whose columns are never null."""
+    """One row per value of ``key``, whose columns are never null.
+
+    A new table is clustered by the first of them, unless ``cluster_by`` names another column.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
+    cluster_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the first snapshot is complete."""
@@ -38,7 +46,7 @@ class KeyedTable:
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.path}")
         write_json(self.spark, f"{self.path}/_schema.json", rows.schema.jsonValue())
-        self._start_generation(rows)
+        self._start_generation(rows, self.cluster_by or self.key[0])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
@@ -54,28 +62,51 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
-        snapshot, changes = self.parts()
-        columns, key = snapshot.columns, list(self.key)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys.select(*key), key, "left_semi")
-
-        current = wanted(snapshot)
-        if changes is not None:
-            changes = wanted(changes)
-            latest = first_per_group(changes, key, [F.desc("batch_no")]).drop("batch_no")
-            current = current.join(changes, key, "left_anti").unionByName(latest)
-        return current if current.columns == columns else current.select(*columns)
-
-    def parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """The latest snapshot, and every row written since with its ``batch_no``, if any was."""
+        if keys is None:
+            return self.with_changes(self.snapshot())
+        key = list(self.key)
+        nearby = self.with_changes(self.snapshot(near=keys.select(key)))
+        return nearby.join(keys.select(key), key, "left_semi").select(nearby.columns)
+
+    def snapshot(self, near: DataFrame | None = None) -> DataFrame:
+        """The latest snapshot, or just its ranges that hold a cluster value of ``near``."""
+        folder = f"{self._generation()}/snapshot"
+        layout = self._layout()
+        column = layout["cluster_by"]
+        if near is None or column not in near.columns or not layout["boundaries"]:
+            return self._reader().parquet(folder).drop(SLICE)
+
+        touched = assign_slices(near, [column], layout["boundaries"])
+        slices, low, high = touched.agg(F.collect_set(SLICE), F.min(column), F.max(column)).first()
+        paths = [f"{folder}/{SLICE}={number}" for number in slices]
+        rows = self._reader().parquet(*(path for path in paths if count_files(self.spark, path)))
+        return rows.where(F.col(column).between(low, high) | F.isnull(column))
+
+    def changes(self) -> DataFrame | None:
+        """Every row written since the latest snapshot with its ``batch_no``, if any was."""
         generation = self._generation()
-        snapshot = self._reader().parquet(f"{generation}/snapshot")
         numbers = range(1, self._n_committed(generation) + 1)
         if not numbers:
-            return snapshot, None
+            return None
         reader = self._reader().option("basePath", f"{generation}/changes")
-        return snapshot, reader.parquet(*(f"{generation}/changes/batch_no={n}" for n in numbers))
+        return reader.parquet(*(f"{generation}/changes/batch_no={n}" for n in numbers))
+
+    def with_changes(self, snapshot: DataFrame) -> DataFrame:
+        """Some rows of the snapshot in their current form, and all rows written since."""
+        changes, key = self.changes(), list(self.key)
+        if changes is None:
+            return snapshot
+        latest = first_per_group(changes, key, [F.desc("batch_no")]).drop("batch_no")
+        return latest.unionByName(snapshot.join(changes, key, "left_anti"))
+
+    def derived(
+        self, name: str, key: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        """A summary or index of the latest snapshot, which is computed once and kept with it."""
+        table = KeyedTable(self.spark, f"{self._generation()}/{name}", key)
+        if not table.exists():
+            table.create(derive(self.snapshot()))
+        return table
 
     def compact(self, from_batches: int = MOST_BATCHES) -> None:
         """Fold the batches into a new snapshot once there are that many.
@@ -83,13 +114,26 @@ class KeyedTable:
         Earlier generations stay in place, for readers that are still at work.
         """
         if self._n_committed(self._generation()) >= from_batches:
-            self._start_generation(self.read())
+            self._start_generation(self.read(), self._layout()["cluster_by"])
 
-    def _start_generation(self, rows: DataFrame) -> None:
+    def _start_generation(self, rows: DataFrame, cluster_by: str) -> None:
         number = self._n_committed(self.path) + 1
-        rows.write.parquet(f"{self.path}/generation_{number}/snapshot", mode="overwrite")
+        folder = f"{self.path}/generation_{number}"
+        boundaries = slice_boundaries(rows, [cluster_by])
+        ranges = assign_slices(rows, [cluster_by], boundaries)
+        ordered = ranges.repartitionById(len(boundaries) + 1, SLICE).sortWithinPartitions(
+            SLICE, cluster_by
+        )
+        writer = ordered.write.partitionBy(SLICE).option("partitionOverwriteMode", "static")
+        writer.parquet(f"{folder}/snapshot", mode="overwrite")
+        layout = {"cluster_by": cluster_by, "boundaries": boundaries}
+        write_json(self.spark, f"{folder}/_layout.json", layout)
         self._commit(self.path, number)
 
+    def _layout(self) -> dict:
+        unclustered = {"cluster_by": self.cluster_by or self.key[0], "boundaries": []}
+        return read_json(self.spark, f"{self._generation()}/_layout.json") or unclustered
+
     def _generation(self) -> str:
         number = self._n_committed(self.path)
         if not number:

@@ -9,6 +9,7 @@ from loanloom.loans.feed import NO_VERSION, VERSION, newer_versions
 from loanloom.loans.model_ready import categories_of
 from loanloom.operators.frequencies import shares_within
 from loanloom.operators.missing import missing_profile
+from loanloom.plans.workspace import checkpoint
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.streaming.runner import start, wait_for
 from loanloom.streaming.totals import keep_totals
@@ -40,7 +41,8 @@ def watch_status_by_grade(
     """Keep the dashboard's status shares per letter grade current, and return that table.
 
     The state, each loan's current group, is a keyed table that starts from ``loans``: they are far
-    too many to replay through the stream. A batch writes only the loans it changed.
+    too many to replay through the stream. A batch reads only the key ranges that it touches, and
+    writes only the loans that it changed.
     """
     spark = loans.sparkSession
     state = KeyedTable(spark, f"{folder}/loans", ["loan_id"])
@@ -66,12 +68,17 @@ def watch_status_by_grade(
 
 
 def _status_shares(state: KeyedTable) -> DataFrame:
-    """Count without a join: each stored change moves a loan from one group to another."""
-    snapshot, changes = state.parts()
-    steps = snapshot.selectExpr("in_group.*", "1 AS step")
+    """The snapshot's stored totals, and each change since, which moves a loan between groups."""
+    totals = state.derived("totals", ["letter_grade", "loan_status"], _group_sizes)
+    steps, changes = totals.snapshot(), state.changes()
     if changes is not None:
         steps = steps.union(changes.selectExpr("in_group.*", "1"))
         steps = steps.union(changes.selectExpr("left_group.*", "-1"))
     counts = steps.groupBy("letter_grade", "loan_status").agg(F.sum("step").alias("n_rows"))
     shares = shares_within(counts, "letter_grade", "loan_status").hint("rebalance")
     return shares.selectExpr("letter_grade", "loan_status", "n_rows AS n_loans", "share_pct")
+
+
+def _group_sizes(loans: DataFrame) -> DataFrame:
+    groups = loans.groupBy("in_group.letter_grade", "in_group.loan_status")
+    return checkpoint(groups.agg(F.count("*").alias("step")))

@@ -47,6 +47,8 @@ def start_session(scratch: Path) -> SparkSession:
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -62,6 +64,14 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def spoil_later_ranges(table: Path) -> int:
+    """Make all ranges of a keyed table but the first unreadable, and count their files."""
+    files = list(table.glob("generation_1/snapshot/_slice=[1-9]*/part-*"))
+    for file in files:
+        file.write_bytes(b"deliberately spoilt by a test")
+    return len(files)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     database = duckdb.connect(config={"threads": 2})

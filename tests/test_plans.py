@@ -84,8 +84,8 @@ def test_scratch_space_lies_in_the_clusters_checkpoint_folder():
 
     shared = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.fresh_folder(shared, "x").startswith("hdfs:///shared/x_")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session("yarn", {}))
+    unset = session("yarn", {"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert workspace.shared_folder(unset).startswith("hdfs:///warehouse/")
 
 
 def test_side_by_side_actions_all_end_before_an_error_is_raised(spark):

@@ -15,11 +15,12 @@ from loanloom.plans.workspace import fresh_name
 from loanloom.sources import csv_files, csv_records, parquet
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.warehouse import CatalogWarehouse, JdbcWarehouse
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings, table_of
 
 AWKWARD_TEXTS = [
     *[None, "", " ", " padded\t", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#note", "n/a"],
     *["two\nlines", "two\r\nlines", "lone\rreturn", "end\r", "\n", "é😀", "x" * 50_000],
+    *['a\0"', "\0"],
 ]
 
 
@@ -50,6 +51,25 @@ def test_other_programs_can_read_a_saved_csv(frame, tmp_path):
         assert [row["text"] for row in csv.DictReader(file)] == [t or "" for t in AWKWARD_TEXTS]
 
 
+def test_a_saved_csv_without_line_breaks_is_read_by_many_tasks(spark, frame, tmp_path):
+    texts = [text for text in AWKWARD_TEXTS if not {"\r", "\n"} & set(text or "")]
+    rows = list(enumerate(texts)) + [(None, None)]
+    csv_files.save_csv(frame("n int, text string", rows).coalesce(1), str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        saved = csv_files.read_saved_csv(spark, str(tmp_path))
+        assert saved.rdd.getNumPartitions() > 4
+        assert_same_rows(saved.collect(), rows)
+
+
+def test_a_header_is_data_and_never_expanded(spark, tmp_path):
+    name = "${system:java.specification.version}"
+    (tmp_path / "in.csv").write_text(f"{name},a`b\n1,x\n")
+    inferred = csv_records.infer_table(records(spark, f"{name},a`b", "1,x"))
+    assert rows_of(inferred.report, "raw_name", "column_name")[0] == (name, name)
+    for table in (inferred.rows, csv_files.read_csv(spark, str(tmp_path))):
+        assert table.first().asDict() == {name: 1, "a`b": "x"}
+
+
 def test_a_csv_that_lost_a_part_is_incomplete(spark, frame, tmp_path):
     csv_files.save_csv(frame("n int", range(20)).repartition(2), str(tmp_path), "build")
     assert csv_files.saved_build_id(spark, str(tmp_path)) == "build"
@@ -194,6 +214,18 @@ def test_a_load_that_failed_half_way_does_not_count_as_loaded(request, spark, ki
     assert rows_of(warehouse.read(name)) == rows_of(rows)
 
 
+def test_a_loaded_table_is_kept_although_the_catalog_has_forgotten_it(spark, frame, catalog):
+    name = fresh_name("t")
+    catalog.load_if_absent(name, frame("a int", [1]))
+    spark.sql(f"INSERT INTO {name} VALUES (2)")
+    files = sorted(catalog.read(name).inputFiles())
+    spark.sql(f"DROP TABLE {name}")
+
+    catalog.load_if_absent(name, frame("a int", [3]))
+    assert rows_of(spark.table(name)) == [(1,), (2,)]
+    assert sorted(catalog.read(name).inputFiles()) == files
+
+
 def test_a_database_table_is_read_in_parallel(frame, in_process_database):
     table = frame("id int", [None, *range(30)])
     in_process_database.replace("numbers", table)
@@ -211,12 +243,22 @@ def test_a_keyed_table_shows_the_last_write_of_each_key(spark, frame, tmp_path):
     assert rows_of(table.read(keys=frame("id int", [1, 3, 9]))) == [(None, 3), ("old", 1)]
 
     table.compact(from_batches=2)
-    assert table.parts()[1] is None
+    assert table.changes() is None
     table.upsert(frame(schema, [("newer", 1)]))
     assert rows_of(table.read()) == [(None, 3), ("new", 2), ("newer", 1)]
     assert rows_of(before) == [("old", 1), ("old", 2)]
 
 
+def test_a_few_keys_are_read_from_a_few_files(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(20_000).selectExpr("id * 7919 % 20000 AS id", "'old' AS x"))
+    assert len(table.read().inputFiles()) == 8
+    found = table.read(keys=frame("id long", [19_999, 25_000]))
+    assert len(found.inputFiles()) == 1 and rows_of(found) == [(19_999, "old")]
+    assert "GreaterThanOrEqual(id,19999)" in plan_of(found, "formatted")
+    assert table.read(keys=frame("id long", [])).isEmpty()
+
+
 def test_a_batch_is_invisible_until_it_is_committed(spark, frame, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.create(frame("id int", [1]))

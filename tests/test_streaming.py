@@ -13,7 +13,14 @@ from loanloom.sources.schemas import TABLES
 from loanloom.streaming import ingest, monitors
 from loanloom.streaming.runner import append_to_parquet, read_stream, wait_for
 from tests.odd_tables import START, odd_rows, write_table
-from tests.support import assert_matches_sql, connect, rows_of, settings, table_of
+from tests.support import (
+    assert_matches_sql,
+    connect,
+    rows_of,
+    settings,
+    spoil_later_ranges,
+    table_of,
+)
 
 
 @pytest.fixture
@@ -79,6 +86,22 @@ def test_a_group_that_loses_its_last_loan_leaves_the_dashboard(spark, tmp_path):
     assert rows_of(shares) == [("B", "Current", 1, 100)]
 
 
+def test_a_batch_of_one_loan_reads_one_range_of_the_state(spark, tmp_path, large_table_ways):
+    rows = [{"loan_id": n, "grade": 1, "loan_status": "Current"} for n in range(80)]
+    loans = table_of(spark, "loans", rows)
+    (tmp_path / "input").mkdir()
+
+    def watch():
+        feed = read_stream(spark, f"{tmp_path}/input", TABLES["loan_feed"])
+        return rows_of(monitors.watch_status_by_grade(loans, feed, f"{tmp_path}/out"))
+
+    assert watch() == [("A", "Current", 80, 100)]
+    assert spoil_later_ranges(tmp_path / "out/loans") > 4
+    change = {"loan_id": 0, "grade": 1, "loan_status": "Default", "delivery_id": 1}
+    write_table(tmp_path / "input", "loan_feed", [{**change, "changed_at": START}])
+    assert watch() == [("A", "Current", 79, 98.75), ("A", "Default", 1, 1.25)]
+
+
 def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
     def deliver(number):
         row = {"delivery_id": number, "changed_at": START}
