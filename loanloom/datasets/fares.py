@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
+from loanloom.operators.columns import ReportedTable
 from loanloom.operators.outliers import fit_repairs, outlier_report, repair_outliers
 
-log = logging.getLogger(__name__)
-
 FARE = "fare_amount"
 
 
-def repair_fares(rides: DataFrame) -> DataFrame:
+def repair_fares(rides: DataFrame) -> ReportedTable:
     """Replace outlying fares, adding each ride's ``raw_fare`` and its side as ``outlier``."""
     repairs = fit_repairs(rides, [FARE])
-    log.info(
-        "%(n_low)d fares are below %(lower_fence)s and %(n_high)d above %(upper_fence)s",
-        outlier_report(rides, repairs).first().asDict(),
-    )
     repaired = repair_outliers(rides.selectExpr("*", f"{FARE} AS raw_fare"), repairs)
-    return repaired.withColumn("outlier", repairs[FARE].side("raw_fare"))
+    sided = repaired.withColumn("outlier", repairs[FARE].side("raw_fare"))
+    return ReportedTable(sided, outlier_report(rides, repairs))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loanloom.operators.encoding import Codebook, one_hot
@@ -10,10 +12,13 @@ from loanloom.operators.encoding import Codebook, one_hot
 CODED_COLUMNS = ("tailnum", "dest", "carrier")
 
 
-def encode_flights(flights: DataFrame) -> DataFrame:
-    """Give every origin a flag and the other categories sorted codes, with null as the last."""
-    codebook = Codebook.fit(flights, [*CODED_COLUMNS, "origin"])
+def encode_flights(flights: DataFrame, origins: Sequence[str] | None = None) -> DataFrame:
+    """Flag every origin, or the given ones, and give the other categories sorted codes.
+
+    Null gets the last code.
+    """
+    codebook = Codebook.fit(flights, CODED_COLUMNS if origins else [*CODED_COLUMNS, "origin"])
     coded = codebook.encode(flights, {name: name for name in CODED_COLUMNS}, kind="bigint")
     sizes = codebook.sizes()
     complete = coded.fillna({name: sizes.get(name, 0) for name in CODED_COLUMNS})
-    return one_hot(complete, codebook.flag_values(["origin"]))
+    return one_hot(complete, {"origin": origins} if origins else codebook.flag_values(["origin"]))

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
+from loanloom.operators.columns import ReportedTable
 from loanloom.operators.ordering import number_rows
 from loanloom.sources.csv_records import typed_records
 from loanloom.sources.schemas import PASSENGERS
 from loanloom.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
-def load_passengers(records: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """Replace the table with every data record, numbered from 0 in order of arrival."""
+def load_passengers(records: DataFrame, warehouse: Warehouse, table: str) -> ReportedTable:
+    """Replace the table with all data records, numbered from 0 as they arrived, and count them."""
     typed = typed_records(records, PASSENGERS)
     numbered = number_rows(typed, ["record_id"], "row_index", start=0, unique=True)
     warehouse.replace(table, numbered.select("row_index", *PASSENGERS.names))
     loaded = warehouse.read(table)
-    log.info("loaded %d rows into %s", loaded.count(), table)
-    return loaded
+    return ReportedTable(loaded, loaded.selectExpr("count(*) AS n_loaded"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.columns import null_non_finite
+from loanloom.operators.columns import ReportedTable, null_non_finite
 from loanloom.operators.distributions import Bins, histograms
 from loanloom.operators.frequencies import shares_within, value_counts
 from loanloom.operators.imputation import fill_group_median
@@ -18,8 +17,7 @@ from loanloom.operators.quantiles import quartiles
 from loanloom.operators.summaries import group_stats
 from loanloom.plans.concurrency import run_together
 from loanloom.sources.csv_files import read_saved_csv, save_csv
-
-log = logging.getLogger(__name__)
+from loanloom.sources.parquet import save_report
 
 PERMIT_TYPE = "permit_type_definition"
 CONSTRUCTION_TYPE = "existing_construction_type"
@@ -60,16 +58,15 @@ class PermitStages:
         return missing_by_stage({"raw": self.raw, "kept": self.kept, "final": self.final})
 
 
-def clean_permits(permits: DataFrame, path: str) -> DataFrame:
-    """Save the cleaned permits as CSV, log what is still missing, and return the saved rows."""
+def clean_permits(permits: DataFrame, path: str) -> ReportedTable:
+    """Save the cleaned permits as CSV, and beside them what was missing at each stage."""
     spark, stages = permits.sparkSession, PermitStages.of(permits)
-    _, shares = run_together(
-        spark, lambda: save_csv(stages.final, path), lambda: stages.missing_shares().collect()
+    _, report = run_together(
+        spark,
+        lambda: save_csv(stages.final, path),
+        lambda: save_report(stages.missing_shares(), beside=path),
     )
-    for row in sorted(shares, key=lambda row: row.place):
-        after = "dropped" if row.final_pct is None else f"{row.final_pct}%"
-        log.info("%s: %s%% missing before cleaning, %s after", row.column_name, row.raw_pct, after)
-    return read_saved_csv(spark, path, empty_as_null=True)
+    return ReportedTable(read_saved_csv(spark, path, empty_as_null=True), report)
 
 
 def fill_key_counts(permits: DataFrame) -> DataFrame:

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.columns import ReportedTable, stack_labelled
 from loanloom.operators.frequencies import modes
 from loanloom.operators.imputation import fill_constants
-from loanloom.operators.missing import count_missing
-from loanloom.plans.concurrency import run_together
-from loanloom.sources.parquet import save_parquet
-
-log = logging.getLogger(__name__)
+from loanloom.operators.missing import missing_profile
+from loanloom.sources.parquet import save_parquet, save_report
 
 KM_PER_MILE = 1.61
 FEES = ("ehail_fee", "congestion_surcharge")
@@ -31,16 +27,16 @@ def tidy_trips(trips: DataFrame, payment_type: int | None) -> DataFrame:
     return filled.withColumn("distance_km", F.col("trip_distance") * KM_PER_MILE)
 
 
-def clean_trips(trips: DataFrame, path: str) -> DataFrame:
-    """Save the cleaned trips as Parquet and return them; an existing output is an error."""
-    payment_type, before = run_together(
-        trips.sparkSession,
-        lambda: usual_payment_type(trips),
-        lambda: count_missing(trips, FILLED_COLUMNS),
-    )
-    saved = save_parquet(tidy_trips(trips, payment_type), path, replace=False)
-    log.info("missing before: %s; after: %s", before, count_missing(saved, FILLED_COLUMNS))
-    return saved
+def clean_trips(trips: DataFrame, path: str) -> ReportedTable:
+    """Save the cleaned trips as Parquet, and beside them the nulls ``before`` and ``after``.
+
+    An existing output is an error.
+    """
+    saved = save_parquet(tidy_trips(trips, usual_payment_type(trips)), path, replace=False)
+    stages = {"before": trips, "after": saved}
+    profiles = {stage: missing_profile(rows, FILLED_COLUMNS) for stage, rows in stages.items()}
+    report = stack_labelled(profiles, "stage").select("stage", "column_name", "n_missing")
+    return ReportedTable(saved, save_report(report, beside=path))
 
 
 def payment_fill_candidates(trips: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """The jobs to schedule, from paths to paths. Each is also a command of the command line.
 
 Sources are Parquet tables, checked against their declared schemas; raw loans may also be CSV
-files. Every job returns its main result or its report.
+files, whose bad records are set aside. Every job returns its main result or its report.
+
+``date_forms`` and ``null_words`` are comma-separated lists. The forms are ``iso``, ``day_month``,
+``month_day`` and ``slashes``.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets import fares, flights, passengers, permits, trips
+from loanloom.functions.dates import DATE_FORMS
 from loanloom.loans import (
     etl,
     exploration,
@@ -16,31 +20,68 @@ from loanloom.loans import (
     history,
     history_refresh,
     ingest,
+    model_ready_reports,
     risk,
     segments,
     validation,
 )
-from loanloom.loans.ingest import read_loans
+from loanloom.loans.ingest import Dialect, is_csv, read_loans
 from loanloom.loans.model_ready import ModelReadyRules
 from loanloom.operators import frequencies, imputation, missing, missingness, outliers, summaries
 from loanloom.operators.columns import ReportedTable, categorical_columns, numeric_columns
-from loanloom.sources import csv_files, parquet, schemas
+from loanloom.operators.consistency import column_dependencies
+from loanloom.operators.date_text import normalize_dates
+from loanloom.plans.sizing import local_frame
+from loanloom.sources import parquet, schemas
+from loanloom.sources.csv_lines import read_records
+from loanloom.sources.csv_records import infer_table
+from loanloom.sources.csv_tables import load_csv_table, read_uniform_records
+from loanloom.sources.csv_values import FILE_FORMS, NULL_WORDS
 from loanloom.sources.encoded_table import EncodedTable
-from loanloom.sources.parquet import read_checked, save_parquet
+from loanloom.sources.parquet import read_checked, save_parquet, save_report
 from loanloom.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from loanloom.streaming import ingest as stream_ingest
 from loanloom.streaming import monitors
 from loanloom.streaming.runner import read_stream
 
 
-def import_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+def import_csv(
+    spark: SparkSession, source: str, output: str, null_words: str | None = None
+) -> DataFrame:
     """Turn any headed CSV files into Parquet, with tidied names and inferred types."""
-    return save_parquet(csv_files.read_csv(spark, source), output)
+    records = read_uniform_records(spark, source)
+    table = infer_table(records, forms=FILE_FORMS, null_words=_listed(null_words, NULL_WORDS))
+    return save_parquet(table.rows, output)
 
 
-def ingest_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load loan CSV records into a typed table and a quarantine."""
-    return ingest.ingest_loans(read_checked(spark, source, schemas.CSV_RECORDS), output).files
+def load_csv(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    table: str,
+    mode: str = "if-absent",
+    jdbc_url: str | None = None,
+) -> DataFrame:
+    """Load any headed CSV file into a named table, in the mode if-absent or replace."""
+    if mode not in ("if-absent", "replace"):
+        raise ValueError(f"the mode must be if-absent or replace, not {mode}")
+    warehouse = _warehouse(spark, output, jdbc_url)
+    load = load_csv_table(spark, source, warehouse, table, replace=mode == "replace")
+    return local_frame(spark, [load], "action string, n_loaded bigint")
+
+
+def ingest_loans(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    date_forms: str | None = None,
+    null_words: str | None = None,
+) -> DataFrame:
+    """Load loan CSV files or records into a typed table and a quarantine, and count both."""
+    dialect = _dialect(date_forms, null_words)
+    if is_csv(source):
+        return ingest.ingest_loan_files(spark, source, output, dialect).files
+    return ingest.ingest_loans(_records(spark, source), output, dialect).files
 
 
 def validate_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -48,9 +89,16 @@ def validate_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
     return validation.validate_loans(spark, source, output).groupBy("rule_name").count()
 
 
-def explore_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
+def explore_loans(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    date_forms: str | None = None,
+    null_words: str | None = None,
+) -> DataFrame:
     """Write the profile, distribution and mix tables of raw loans."""
-    return exploration.explore_loans(read_loans(spark, source), output)
+    loans = read_loans(spark, source, _dialect(date_forms, null_words), f"{output}/ingest")
+    return exploration.explore_loans(loans, output)
 
 
 def build_loans(
@@ -60,10 +108,12 @@ def build_loans(
     loans_table: str = "loans_model_ready",
     lookup_table: str = "loans_lookup",
     jdbc_url: str | None = None,
+    date_forms: str | None = None,
+    null_words: str | None = None,
 ) -> DataFrame:
     """Go from loan CSV files or records to loaded tables, doing only what has not been done yet."""
-    warehouse = _warehouse(spark, output, jdbc_url)
-    etl.build_if_missing(spark, source, output, warehouse, loans_table, lookup_table)
+    warehouse, dialect = _warehouse(spark, output, jdbc_url), _dialect(date_forms, null_words)
+    etl.build_if_missing(spark, source, output, warehouse, loans_table, lookup_table, dialect)
     return warehouse.read(loans_table)
 
 
@@ -75,16 +125,50 @@ def loan_etl(
     lookup_table: str = "loans_lookup",
     publish_to: str | None = None,
     jdbc_url: str | None = None,
+    date_forms: str | None = None,
+    null_words: str | None = None,
 ) -> DataFrame:
     """Extract, transform, publish and load raw loans, and build the dashboard's tables."""
-    warehouse = _warehouse(spark, output, jdbc_url)
-    job = etl.LoanEtl(spark, source, output, warehouse, loans_table, lookup_table, publish_to)
-    return job.run()
+    warehouse, dialect = _warehouse(spark, output, jdbc_url), _dialect(date_forms, null_words)
+    tables = loans_table, lookup_table
+    return etl.LoanEtl(spark, source, output, warehouse, *tables, publish_to, dialect).run()
 
 
-def loan_history(spark: SparkSession, source: str, output: str) -> DataFrame:
+def report_loans(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    loans_table: str | None = None,
+    lookup_table: str = "loans_lookup",
+) -> DataFrame:
+    """Answer the seven standing questions and decode the loans, without the raw table.
+
+    The source is loan-etl's folder model_ready or published, or with a table name its warehouse.
+    """
+    if loans_table:
+        warehouse = CatalogWarehouse(spark, source)
+        tables = EncodedTable.read_loaded(warehouse, loans_table, lookup_table)
+    else:
+        tables = EncodedTable.read_saved(spark, source)
+    return model_ready_reports.answer_standing_questions(tables, output)
+
+
+def ask_loans(spark: SparkSession, source: str, sql: str, output: str | None = None) -> DataFrame:
+    """Run Spark SQL on a saved folder's tables, named model_ready and model_ready_lookup."""
+    model_ready_reports.create_views(EncodedTable.read_saved(spark, source))
+    return save_parquet(spark.sql(sql), output) if output else spark.sql(sql)
+
+
+def loan_history(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    date_forms: str | None = None,
+    null_words: str | None = None,
+) -> DataFrame:
     """Save the history table of raw loans with its lookup table."""
-    return history.build_history(read_loans(spark, source)).tables().save_parquet(output).rows
+    loans = read_loans(spark, source, _dialect(date_forms, null_words), f"{output}/ingest")
+    return history.build_history(loans).tables().save_parquet(output).rows
 
 
 def upsert_loans(
@@ -105,6 +189,12 @@ def refresh_history(spark: SparkSession, source: str, deliveries: str, output: s
     return history_refresh.refresh_history(loans, _feed(spark, deliveries), output)
 
 
+def measure_drift(spark: SparkSession, source: str, deliveries: str, output: str) -> DataFrame:
+    """Compare newly delivered loans with the source, to tell when to fit the preparation again."""
+    drift = feed.new_loan_drift(read_loans(spark, source), _feed(spark, deliveries))
+    return save_parquet(drift, output)
+
+
 def prepare_deliveries(spark: SparkSession, deliveries: str, rules: str, output: str) -> DataFrame:
     """Make deliveries model-ready with the rules that loan-etl saved in its folder rules."""
     loans = feed.distinct_deliveries(_feed(spark, deliveries))
@@ -115,7 +205,7 @@ def score_risk(spark: SparkSession, source: str, output: str, from_year: int = 2
     """Score recent loans for going unpaid; the source is loan-etl's folder model_ready."""
     rows = EncodedTable.read_parquet(spark, source).rows
     scored = risk.score_recent_loans(rows, f"{output}/model.json", from_year)
-    return save_parquet(scored, f"{output}/scores")
+    return _save_rows(scored, f"{output}/scores")
 
 
 def segment_loans(spark: SparkSession, source: str, output: str, count: int = 5) -> DataFrame:
@@ -150,7 +240,7 @@ def watch_missing(
 
 def clean_permits(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean building permits and save them as CSV."""
-    return permits.clean_permits(read_checked(spark, source, schemas.PERMITS), output)
+    return permits.clean_permits(read_checked(spark, source, schemas.PERMITS), output).report
 
 
 def repair_fares(spark: SparkSession, source: str, output: str, passes: int = 1) -> DataFrame:
@@ -167,7 +257,7 @@ def encode_flights(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean taxi trips into an output that must not exist yet."""
-    return trips.clean_trips(read_checked(spark, source, schemas.TAXI_TRIPS), output)
+    return trips.clean_trips(read_checked(spark, source, schemas.TAXI_TRIPS), output).report
 
 
 def stream_trips(
@@ -186,9 +276,9 @@ def load_passengers(
     table: str = "passengers",
     jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Replace a table with the passengers in CSV records."""
-    records = read_checked(spark, source, schemas.CSV_RECORDS)
-    return passengers.load_passengers(records, _warehouse(spark, output, jdbc_url), table)
+    """Replace a table with the passengers in CSV files or records."""
+    warehouse = _warehouse(spark, output, jdbc_url)
+    return passengers.load_passengers(_records(spark, source), warehouse, table).report
 
 
 def profile_table(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -205,6 +295,24 @@ def profile_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     return parquet.save_reports(spark, reports, output)["columns"]
 
 
+def find_dependencies(spark: SparkSession, source: str, output: str, columns: str) -> DataFrame:
+    """Measure how far each of any table's comma-separated columns determines each other."""
+    return save_parquet(column_dependencies(spark.read.parquet(source), columns.split(",")), output)
+
+
+def parse_dates(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    column: str,
+    date_forms: str | None = None,
+    null_words: str | None = None,
+) -> DataFrame:
+    """Copy any table with a column of date text as real dates, and count the forms found."""
+    forms, words = _listed(date_forms, tuple(DATE_FORMS)), _listed(null_words, NULL_WORDS)
+    return _save_rows(normalize_dates(spark.read.parquet(source), column, forms, words), output)
+
+
 def fill_missing(
     spark: SparkSession,
     source: str,
@@ -237,6 +345,20 @@ def rebalance(spark: SparkSession, source: str, output: str, files: int = 0) ->
     return parquet.rebalance(spark.read.parquet(source), output, files)
 
 
+def _listed(items: str | None, default: tuple[str, ...]) -> tuple[str, ...]:
+    return default if items is None else tuple(items.split(","))
+
+
+def _dialect(date_forms: str | None, null_words: str | None) -> Dialect:
+    return Dialect(_listed(date_forms, ()), _listed(null_words, NULL_WORDS))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    if is_csv(path):
+        return read_records(spark, path)
+    return read_checked(spark, path, schemas.CSV_RECORDS)
+
+
 def _feed(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schemas.LOAN_FEED)
 
@@ -249,4 +371,4 @@ def _warehouse(spark: SparkSession, output: str, jdbc_url: str | None) -> Wareho
 
 def _save_rows(result: ReportedTable, output: str) -> DataFrame:
     save_parquet(result.rows, output)
-    return result.report
+    return save_report(result.report, beside=output)

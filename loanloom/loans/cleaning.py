@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import replace_values, strip
-from loanloom.operators.columns import null_non_finite
+from loanloom.operators.columns import ReportedTable, null_non_finite
 from loanloom.operators.imputation import fill_from
 from loanloom.operators.missing import require_no_nulls
 from loanloom.operators.outliers import Repair, outlier_report, repair_outliers, repairs_from
 from loanloom.operators.quantiles import Quartiles, quartiles
-from loanloom.plans.concurrency import run_together
-
-log = logging.getLogger(__name__)
 
 NOT_SPECIFIED = "Not Specified"
 JOINT_INCOME = "individual_joint_annual_inc"
@@ -107,19 +103,10 @@ class CleaningRules:
         return outlier_report(self.fill(loans), self.repairs)
 
 
-def clean_loans(loans: DataFrame) -> DataFrame:
-    """Fit and apply the cleaning, check that the fills left no gap, and log the outliers."""
+def clean_loans(loans: DataFrame) -> ReportedTable:
+    """Fit and apply the cleaning, check that the fills left no gap, and report the outliers."""
     rules = CleaningRules.fit(loans)
     cleaned = rules.apply(loans)
     filled = ["emp_title", "emp_length"] + (["int_rate"] if rules.rate_median is not None else [])
-    _, outliers = run_together(
-        loans.sparkSession,
-        lambda: require_no_nulls(cleaned, filled),
-        lambda: rules.report(loans).collect(),
-    )
-    for row in outliers:
-        log.info(
-            "%(column_name)s: %(n_low)d below %(lower_fence)s, %(n_high)d above %(upper_fence)s",
-            row.asDict(),
-        )
-    return cleaned
+    require_no_nulls(cleaned, filled)
+    return ReportedTable(cleaned, rules.report(loans))

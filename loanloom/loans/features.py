@@ -17,7 +17,7 @@ from loanloom.functions.lending import (
 from loanloom.functions.text import first_integer
 from loanloom.loans.cleaning import CleaningRules
 from loanloom.operators.columns import insert_after
-from loanloom.plans.concurrency import run_together, spread
+from loanloom.plans.concurrency import spread
 
 TERMS_OFFERED = (36, 60)
 
@@ -52,10 +52,9 @@ def add_features(cleaned: DataFrame) -> DataFrame:
 
 def fit_features(loans: DataFrame) -> tuple[CleaningRules, DataFrame]:
     """Fit the cleaning on raw loans, and return it with the feature table that it leads to."""
-    cleaning, rows = run_together(
-        loans.sparkSession, lambda: CleaningRules.fit(loans), lambda: spread(loans)
-    )
-    return cleaning, add_features(cleaning.apply(rows))
+    cleaning = CleaningRules.fit(loans)
+    n_counted = max((summary.n_values for summary in cleaning.summaries.values()), default=0)
+    return cleaning, add_features(cleaning.apply(spread(loans, n_counted)))
 
 
 def amortization(features: DataFrame, terms: Sequence[int] = TERMS_OFFERED) -> DataFrame:

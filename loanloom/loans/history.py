@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,17 +12,15 @@ from loanloom.functions.lending import employment_years, history_letter_grade
 from loanloom.functions.sql_text import Scalar
 from loanloom.functions.text import replace_values
 from loanloom.loans.features import issued_on
-from loanloom.operators.columns import insert_after, keep_columns
+from loanloom.operators.columns import ReportedTable, insert_after, keep_columns
 from loanloom.operators.encoding import Codebook, one_hot
 from loanloom.operators.imputation import fill_constants, fills_by_type
-from loanloom.operators.lookup import pair_entries
 from loanloom.operators.missing import missing_profile, require_no_nulls
 from loanloom.operators.ordering import Predecessor, with_predecessors
 from loanloom.plans.concurrency import run_together
+from loanloom.plans.sizing import local_frame
 from loanloom.sources.encoded_table import EncodedTable
 
-log = logging.getLogger(__name__)
-
 LOWER_CASED_COLUMNS = ("zip_code", "emp_title", "loan_type", "description")
 FLAGGED_COLUMNS = ("verification_status", "home_ownership", "loan_type")
 FREQUENCY_CODES = {"state": "state_encoded", "purpose": "purpose_encoded"}
@@ -72,18 +69,17 @@ def fill_columns(loans: DataFrame, *columns: str) -> DataFrame:
     return apply_fills(chosen, fills_by_type(chosen))
 
 
-def fill_loans(loans: DataFrame) -> DataFrame:
+def fill_loans(loans: DataFrame) -> ReportedTable:
     """Fill numbers with 0 and categories with their mode, with a report before and a check after.
 
     Only columns with gaps get a mode, which spares counting a complete identifier column.
     """
-    profile = missing_profile(loans).collect()
-    for row in profile:
-        log.info("%s: %.2f%% missing before filling", row.column_name, row.missing_pct)
-    fills = fills_by_type(loans.select(*(row.column_name for row in profile if row.n_missing)))
+    profile = missing_profile(loans)
+    gaps = profile.collect()
+    fills = fills_by_type(loans.select(*(row.column_name for row in gaps if row.n_missing)))
     filled = apply_fills(loans, fills)
     require_no_nulls(filled, [name for name in fills if name != "issue_date"])
-    return filled
+    return ReportedTable(filled, local_frame(loans.sparkSession, gaps, profile.schema))
 
 
 def with_history_grade(filled: DataFrame) -> DataFrame:
@@ -91,20 +87,26 @@ def with_history_grade(filled: DataFrame) -> DataFrame:
     return filled.withColumn("letter_grade", history_letter_grade(F.col("grade")))
 
 
-def link_predecessors(graded: DataFrame) -> DataFrame:
+def link_predecessors(graded: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Add date and amount of the previous loan in the same grade, and in state and grade."""
-    return with_predecessors(graded, LOAN_ORDER, PREDECESSORS)
+    return with_predecessors(graded, LOAN_ORDER, PREDECESSORS, n_rows)
 
 
 def fit_codebook(filled: DataFrame) -> Codebook:
-    """The frequency codes and flag values of filled loans."""
-    return Codebook.fit(filled, [*FREQUENCY_CODES, *FLAGGED_COLUMNS], by_frequency=True)
+    """The values of every encoded or flagged column that filled loans have, commonest first."""
+    columns = [name for name in (*ENCODED_AS, *FLAGGED_COLUMNS) if name in filled.columns]
+    return Codebook.fit(filled, columns, by_frequency=True)
 
 
-def encode_loans(graded: DataFrame, codebook: Codebook) -> DataFrame:
-    """Add employment years and frequency codes, and replace three columns with their flags."""
+def with_codes(graded: DataFrame, codebook: Codebook) -> DataFrame:
+    """Add employment years and frequency codes."""
     years = employment_years(F.col("emp_length"))
-    coded = codebook.encode(graded.withColumn("emp_length_encoded", years), FREQUENCY_CODES)
+    return codebook.encode(graded.withColumn("emp_length_encoded", years), FREQUENCY_CODES)
+
+
+def encode_loans(graded: DataFrame, codebook: Codebook) -> DataFrame:
+    """``with_codes``, and three columns replaced with their flags."""
+    coded = with_codes(graded, codebook)
     ordered = insert_after(coded, "purpose_encoded", {"letter_grade": F.col("letter_grade")})
     return one_hot(ordered, codebook.flag_values(FLAGGED_COLUMNS))
 
@@ -116,6 +118,7 @@ class HistoryStages:
     filled: DataFrame
     encoded: DataFrame
     history: DataFrame
+    codebook: Codebook
 
     def create_views(self) -> None:
         """Offer the stages to SQL as ``loans_filled``, ``loans_encoded`` and ``loans_history``."""
@@ -125,12 +128,25 @@ class HistoryStages:
 
     def tables(self) -> EncodedTable:
         """The history without its encoded source columns, and the lookup that restores them."""
-        return EncodedTable(self.history.drop(*ENCODED_AS), history_lookup(self.encoded))
+        return EncodedTable(self.history.drop(*ENCODED_AS), history_lookup(self.codebook))
+
 
+def history_lookup(codebook: Codebook) -> DataFrame:
+    """Every pair of an original and its encoded value, without reading the loans again.
 
-def history_lookup(encoded: DataFrame) -> DataFrame:
-    """Every pair of an original and its encoded value."""
-    return pair_entries(encoded, ENCODED_AS)
+    A filled column is null only if it has no value at all, while the grade always has one.
+    """
+    name, original = F.col("column_name"), F.col("original")
+    encoded = (
+        F.when(name == "grade", history_letter_grade(original.try_cast("bigint")))
+        .when(name == "emp_length", employment_years(original).cast("string"))
+        .otherwise(F.col("code").cast("string"))
+    )
+    pairs = codebook.entries(*ENCODED_AS).select(name, original, encoded.alias("encoded"))
+    filled = codebook.sizes()
+    unfilled = [(column, None, None) for column in ENCODED_AS if filled and column not in filled]
+    schema = "column_name string, original string, encoded string"
+    return pairs.union(local_frame(pairs.sparkSession, unfilled, schema))
 
 
 def build_history(loans: DataFrame) -> HistoryStages:
@@ -138,11 +154,11 @@ def build_history(loans: DataFrame) -> HistoryStages:
 
     Loans are linked before they are encoded, so that the one shuffle moves no flag columns.
     """
-    filled = fill_loans(loans)
-    graded = with_history_grade(filled)
+    filled, gaps = fill_loans(loans)
+    graded, n_rows = with_history_grade(filled), gaps.first().n_rows
     codebook, linked = run_together(
-        loans.sparkSession, lambda: fit_codebook(filled), lambda: link_predecessors(graded)
+        loans.sparkSession, lambda: fit_codebook(filled), lambda: link_predecessors(graded, n_rows)
     )
     encoded = encode_loans(graded, codebook)
     history = keep_columns(encode_loans(linked, codebook), [*encoded.columns, *PREDECESSOR_COLUMNS])
-    return HistoryStages(filled, encoded, history)
+    return HistoryStages(filled, encoded, history, codebook)

@@ -7,6 +7,7 @@ that can be repeated later, from saved rules, on loans the rules have never seen
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,26 @@ def categories_of(loans: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EncodingRules:
-    """The codes, the purposes common enough to keep, and the values that get a flag."""
+    """The codes of all categories, and the purposes common enough to keep."""
 
     codebook: Codebook
     common_purposes: list[str]
-    flags: dict[str, list[str]]
 
     @classmethod
     def fit(cls, loans: DataFrame) -> EncodingRules:
         """Learn all vocabularies from one scan of raw loans."""
         codebook = Codebook.fit(categories_of(loans), [*CODED_COLUMNS, *FLAGGED_COLUMNS, "term"])
-        common = codebook.common_values("purpose", loans.count(), RARE_PURPOSE_PCT)
-        has_rare = codebook.sizes().get("purpose", 0) > len(common)
-        flags = codebook.flag_values([name for name in FLAGGED_COLUMNS if name != "purpose"])
-        flags["purpose"] = sorted({*common, OTHER_PURPOSE}) if has_rare else common
-        return cls(codebook, common, flags)
+        # The employment length is filled in every row, so its count spares counting the loans.
+        n_loans = codebook.n_filled("emp_length")
+        return cls(codebook, codebook.common_values("purpose", n_loans, RARE_PURPOSE_PCT))
+
+    @cached_property
+    def flags(self) -> dict[str, list[str]]:
+        """The values that get a flag, collected only when the wide table is really built."""
+        flags = self.codebook.flag_values([name for name in FLAGGED_COLUMNS if name != "purpose"])
+        common = self.common_purposes
+        has_rare = self.codebook.sizes().get("purpose", 0) > len(common)
+        return {**flags, "purpose": sorted({*common, OTHER_PURPOSE}) if has_rare else common}
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Replace every categorical feature with numbers."""
@@ -99,7 +105,6 @@ class ModelReadyRules:
         values = {
             "summaries": asdict(self.cleaning)["summaries"],
             "common_purposes": self.encoding.common_purposes,
-            "flags": self.encoding.flags,
             "scales": {name: asdict(scale) for name, scale in self.scales.items()},
         }
         write_json(codes.sparkSession, f"{folder}/rules.json", values)
@@ -113,7 +118,7 @@ class ModelReadyRules:
         codebook = Codebook(spark.read.parquet(f"{folder}/codes"))
         return cls(
             CleaningRules({name: Quartiles(**each) for name, each in values["summaries"].items()}),
-            EncodingRules(codebook, values["common_purposes"], values["flags"]),
+            EncodingRules(codebook, values["common_purposes"]),
             {name: Scale(**each) for name, each in values["scales"].items()},
         )
 
@@ -136,15 +141,16 @@ class PreparedLoans:
         return EncodedTable(self.model_ready(), lookup)
 
 
-def prepare_loans(loans: DataFrame) -> PreparedLoans:
-    """Fit all rules. Numbers and categories are in different columns and are fitted at once."""
+def fit_numbers(loans: DataFrame) -> tuple[CleaningRules, DataFrame, dict[str, Scale]]:
+    """The cleaning of raw loans, the features that it leads to, and their scales."""
+    cleaning, features = fit_features(loans)
+    return cleaning, features, fit_scales(features, SCALED_COLUMNS)
 
-    def fit_numbers() -> tuple[CleaningRules, DataFrame, dict[str, Scale]]:
-        cleaning, features = fit_features(loans)
-        return cleaning, features, fit_scales(features, SCALED_COLUMNS)
 
+def prepare_loans(loans: DataFrame) -> PreparedLoans:
+    """Fit all rules. Numbers and categories are in different columns and are fitted at once."""
     (cleaning, features, scales), encoding = run_together(
-        loans.sparkSession, fit_numbers, lambda: EncodingRules.fit(loans)
+        loans.sparkSession, lambda: fit_numbers(loans), lambda: EncodingRules.fit(loans)
     )
     return PreparedLoans(loans, features, ModelReadyRules(cleaning, encoding, scales))
 

@@ -5,19 +5,35 @@ Each aggregates by state code first and turns only the resulting rows back into
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.loans.model_ready import CODED_COLUMNS, UNPAID_STATUSES
-from loanloom.operators.columns import column_stats
+from loanloom.operators.columns import column_stats, stack_labelled
 from loanloom.operators.encoding import flag, flag_columns
 from loanloom.operators.lookup import decode
 from loanloom.operators.ordering import first_per_group, top_k
 from loanloom.sources.encoded_table import EncodedTable
+from loanloom.sources.parquet import save_all
 
 _HAS_STATE = "state IS NOT NULL"
 
+# Spark SQL that joins the views of both loan jobs: cleaned rates beside the history's intervals.
+RATE_AND_PACE_BY_GRADE_SQL = """
+    WITH by_code AS (
+        SELECT string(ready.letter_grade) AS encoded, count(*) AS n_loans,
+            avg(ready.int_rate) AS avg_rate,
+            avg(datediff(issue_date, prev_loan_issue_date_state_grade)) AS avg_gap_days
+        FROM model_ready ready JOIN loans_history USING (loan_id)
+        GROUP BY ready.letter_grade)
+    SELECT original AS letter_grade, n_loans, avg_rate, avg_gap_days
+    FROM by_code JOIN model_ready_lookup USING (encoded)
+    WHERE column_name = 'letter_grade'
+"""
+
 
 def data_dictionary(rows: DataFrame) -> DataFrame:
     """One row per column but the key, with the source column and value if it is a flag."""
@@ -87,6 +103,57 @@ def decoded_loans(tables: EncodedTable) -> DataFrame:
     return loans.select("loan_id", *(n for name in CODED_COLUMNS for n in (f"{name}_code", name)))
 
 
+def create_views(tables: EncodedTable) -> None:
+    """Offer the two tables to SQL as ``model_ready`` and ``model_ready_lookup``."""
+    tables.rows.createOrReplaceTempView("model_ready")
+    tables.lookup.createOrReplaceTempView("model_ready_lookup")
+
+
+def answer_standing_questions(
+    tables: EncodedTable, folder: str, years: tuple[int, int] = (2015, 2018)
+) -> DataFrame:
+    """Save the seven answers and the decoded loans under their names, and create the views.
+
+    Nothing is fitted and the raw loans are not needed. Returns each answer's main ``figure`` by
+    ``question`` and ``subject``.
+    """
+    create_views(tables)
+    questions = {
+        "largest_loans": lambda: largest_loans(tables.rows),
+        "avg_income_by_state": lambda: avg_income_by_state(tables),
+        "highest_rate_state": lambda: extreme_rate_state(tables, highest=True),
+        "lowest_rate_state": lambda: extreme_rate_state(tables, highest=False),
+        "top_grade_by_state": lambda: top_grade_by_state(tables),
+        "most_unpaid_state": lambda: most_unpaid_state(tables),
+        "avg_amount_in_years": lambda: avg_amount_in_years(tables.rows, *years),
+        "decoded_loans": lambda: decoded_loans(tables),
+    }
+    return _headlines(save_all(tables.rows.sparkSession, questions, folder), tables.lookup)
+
+
+def _headlines(answers: Mapping[str, DataFrame], lookup: DataFrame) -> DataFrame:
+    grades = answers["top_grade_by_state"].withColumnRenamed("grade_code", "letter_grade")
+    answers = {**answers, "top_grade_by_state": decode(grades, lookup, "letter_grade")}
+    columns = {
+        "largest_loans": ("loan_id", "NULL", "loan_amount"),
+        "avg_income_by_state": ("state", "NULL", "avg_income"),
+        "highest_rate_state": ("state", "NULL", "int_rate"),
+        "lowest_rate_state": ("state", "NULL", "int_rate"),
+        "top_grade_by_state": ("state", "letter_grade", "n_loans"),
+        "most_unpaid_state": ("state", "NULL", "n_unpaid"),
+        "avg_amount_in_years": ("'all'", "NULL", "avg_loan_amount"),
+    }
+    lines = {
+        question: answers[question].selectExpr(
+            f"string({subject}) AS subject",
+            f"string({grade}) AS letter_grade",
+            f"double({figure}) AS figure",
+        )
+        for question, (subject, grade, figure) in columns.items()
+    }
+    return stack_labelled(lines, "question")
+
+
 def _name_states(by_code: DataFrame, tables: EncodedTable) -> DataFrame:
     figures = [name for name in by_code.columns if name != "state"]
     return decode(by_code, tables.lookup, "state").select("state_code", "state", *figures)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -15,13 +14,13 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import double, quoted
 from loanloom.loans.cleaning import JOINT_INCOME
 from loanloom.loans.model_ready import SCALED_COLUMNS, UNPAID_STATUSES
+from loanloom.operators.columns import ReportedTable
 from loanloom.operators.encoding import flag, flag_columns
 from loanloom.operators.ordering import WindowSums
+from loanloom.plans.sizing import local_frame
 from loanloom.plans.workspace import checkpoint
 from loanloom.sources.storage import read_json, write_json
 
-log = logging.getLogger(__name__)
-
 # The codes of state and employment length are alphabetical, so their size means nothing.
 ORDERED_INPUTS = ("letter_grade", "int_rate", "term", JOINT_INCOME, "pymnt_plan", *SCALED_COLUMNS)
 
@@ -80,21 +79,21 @@ def _filled(name: str, means: dict[str, float]) -> str:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that an unpaid loan has a higher ``risk`` than a paid one, ties counting half.
-
-    Risks are compared to three decimals, so there are at most 1,001 to put in order.
-    """
-    levels = scored.groupBy(F.expr("rint(risk * 1000) AS level")).agg(
+    """The chance that an unpaid loan has a higher ``risk`` than a paid one, ties counting half."""
+    levels = scored.groupBy("risk").agg(
         F.expr("double(count_if(unpaid = 1)) AS n_unpaid"),
         F.expr("double(count_if(unpaid = 0)) AS n_paid"),
     )
-    ranked = WindowSums(["level"], running={"paid_through": "n_paid"}).over_summary(levels)
+    ranked = WindowSums(["risk"], running={"paid_through": "n_paid"}).over_summary(levels)
     wins = "sum(n_unpaid * (paid_through - n_paid / 2))"
     return ranked.selectExpr(f"try_divide({wins}, sum(n_unpaid) * sum(n_paid))").first()[0]
 
 
-def score_recent_loans(model_ready: DataFrame, model_path: str, from_year: int) -> DataFrame:
-    """Learn from loans issued before ``from_year``, save the model and score the later loans."""
+def score_recent_loans(model_ready: DataFrame, model_path: str, from_year: int) -> ReportedTable:
+    """Learn from loans issued before ``from_year``, save the model and score the later loans.
+
+    The report has the area under the ROC curve on those.
+    """
     spark, flags = model_ready.sparkSession, flag_columns(model_ready)
     statuses = [value for column, value in flags.values() if column == "loan_status"]
     inputs = [*ORDERED_INPUTS, *(n for n, (column, _) in flags.items() if column != "loan_status")]
@@ -112,5 +111,5 @@ def score_recent_loans(model_ready: DataFrame, model_path: str, from_year: int)
 
     risk = RiskModel.load(spark, model_path).risk()
     scored = examples.where(is_recent).select("loan_id", "unpaid", risk.alias("risk"))
-    log.info("area under the ROC curve on the scored loans: %s", area_under_roc(scored))
-    return scored
+    report = local_frame(spark, [(area_under_roc(scored),)], "area_under_roc double")
+    return ReportedTable(scored, report)

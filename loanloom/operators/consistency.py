@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.columns import column_stats, null_non_finite
 from loanloom.operators.joins import join_lookup
+from loanloom.plans.sizing import local_frame
 from loanloom.plans.workspace import checkpoint
 
 
@@ -52,6 +54,57 @@ def compare_columns(frame: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     return compared.withColumnRenamed("column_name", "left_column")
 
 
+def column_dependencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each ordered pair of columns: how far ``from_column`` determines ``to_column``.
+
+    A pair is measured on the ``n_rows`` that have both values, with text in lower case. Of its
+    ``n_values``, ``n_ambiguous`` occur with several others, and leaving out ``n_exceptions`` rows
+    would end that. One scan counts all pairs of values, and long texts travel as digests.
+    """
+    if len(set(columns)) < max(2, len(columns)):
+        raise ValueError("name at least two columns, each of them once")
+    types = dict(frame.dtypes)
+
+    def plain(name: str) -> str:
+        value = quoted(name)
+        if types[name] == "string":
+            lower = f"lower({value})"
+            return f"if(octet_length({lower}) < 64, {lower}, sha2({lower}, 256))"
+        # Adding zero turns -0.0 into 0.0.
+        return f"string({value} + 0)" if types[name] in ("float", "double") else f"string({value})"
+
+    places = range(len(columns))
+    cells = [f"{a}, {b}, value_{a}, value_{b}" for a, b in combinations(places, 2)]
+    pairs = (
+        null_non_finite(frame)
+        .selectExpr(*(f"{plain(name)} AS value_{place}" for place, name in enumerate(columns)))
+        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (a, b, x, y)")
+        .dropna()
+    )
+    values = (
+        pairs.groupBy("a", "b", "x", "y")
+        .count()
+        .selectExpr("stack(2, a, b, x, b, a, y) AS (source, target, value)", "count")
+        .groupBy("source", "target", "value")
+        .agg(F.expr("sum(count) AS n"), F.expr("sum(count) - max(count) AS n_others"))
+    )
+    # A row of zeros for each pair keeps those without any values in the report.
+    zeros = [(a, b, None, 0, 0) for a, b in permutations(places, 2)]
+    schema = "source int, target int, value string, n bigint, n_others bigint"
+    names = f"array({', '.join(map(literal, columns))})"
+    return (
+        values.union(local_frame(frame.sparkSession, zeros, schema))
+        .groupBy(F.expr(f"{names}[source] AS from_column"), F.expr(f"{names}[target] AS to_column"))
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("count(value) AS n_values"),
+            F.expr("count_if(n_others > 0) AS n_ambiguous"),
+            F.expr("sum(n_others) AS n_exceptions"),
+            F.expr("try_divide(100D * sum(n - n_others), sum(n)) AS determined_pct"),
+        )
+    )
+
+
 def failing_rows(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The rows that break a rule, with the names of all they break as ``broken_rules``.
 

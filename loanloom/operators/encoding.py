@@ -21,9 +21,6 @@ from loanloom.plans.workspace import checkpoint
 # Up to this many values are looked up in a constant map; more are joined.
 INLINE_VALUES = 128
 
-# Every flag is a column of the table, so their number cannot grow with the data.
-MOST_FLAGS = 2_000
-
 _FLAG_COLUMN, _FLAG_VALUE = "flag_column", "flag_value"
 
 
@@ -32,7 +29,7 @@ class Codebook:
     """Gap-free codes from 0 for the non-null values of some columns, however many there are.
 
     ``table`` has ``column_name``, ``original``, ``code``, the value's ``n_rows`` and the column's
-    number of values, ``n_values``.
+    numbers of different values and of rows with a value, ``n_values`` and ``n_filled``.
     """
 
     table: DataFrame
@@ -44,10 +41,11 @@ class Codebook:
             order=[-F.col("n_rows"), "value"] if by_frequency else ["value"],
             partition=["column_name"],
             running={"place": F.lit(1)},
-            overall={"n_values": F.lit(1)},
+            overall={"n_values": F.lit(1), "n_filled": "n_rows"},
         )
         table = sums.over_summary(value_counts(frame, columns)).selectExpr(
-            "column_name", "value AS original", "place - 1 AS code", "n_rows", "n_values"
+            *("column_name", "value AS original", "place - 1 AS code"),
+            *("n_rows", "n_values", "n_filled"),
         )
         return cls(checkpoint(table))
 
@@ -59,23 +57,22 @@ class Codebook:
         """The number of values of each column that has any."""
         return {row.column_name: row.n_values for row in self._outline}
 
+    def n_filled(self, column: str) -> int:
+        """The number of rows in which the column has a value."""
+        return next((row.n_filled for row in self._outline if row.column_name == column), 0)
+
     def flag_values(self, columns: Sequence[str]) -> dict[str, list[str]]:
-        """Each column's sorted values, for ``one_hot``; raises if they are too many for flags."""
-        sizes = {name: size for name, size in self.sizes().items() if name in columns}
-        for name, size in sizes.items():
-            if size > MOST_FLAGS:
-                raise ValueError(
-                    f"{name} has {size} values, too many for one flag each;"
-                    " give it codes or merge its rare values"
-                )
-        are_few = all(size <= INLINE_VALUES for size in sizes.values())
+        """All of each column's values, sorted, for a table that is to have a column for each."""
+        are_few = all(self.sizes().get(name, 0) <= INLINE_VALUES for name in columns)
         rows = self._outline if are_few else self.entries(*columns).collect()
         return {name: sorted(r.original for r in rows if r.column_name == name) for name in columns}
 
     def common_values(self, column: str, n_rows: int, min_pct: float) -> list[str]:
         """The values on at least ``min_pct`` percent of ``n_rows``: ``100 / min_pct`` at most."""
-        common = self.entries(column).where(F.col("n_rows") * 100 >= n_rows * min_pct)
-        return sorted(row.original for row in common.collect())
+        rows = [row for row in self._outline if row.column_name == column]
+        if self.sizes().get(column, 0) > INLINE_VALUES:
+            rows = self.entries(column).where(F.col("n_rows") * 100 >= n_rows * min_pct).collect()
+        return sorted(row.original for row in rows if row.n_rows * 100 >= n_rows * min_pct)
 
     def encode(self, frame: DataFrame, targets: Mapping[str, str], kind: str = "int") -> DataFrame:
         """Write each source column's code to its target column; null for null or unseen values."""
@@ -158,6 +155,11 @@ def flag(frame: DataFrame, column: str, *values: str) -> Column:
     return F.expr(" + ".join(names) or "0")
 
 
+def hot_flags(columns: Sequence[str]) -> Column:
+    """What ``fold_flags`` makes of these columns' flags, without building the flags."""
+    return F.concat_ws("|", *(F.concat(F.lit(f"{name}="), quoted(name)) for name in columns))
+
+
 def fold_flags(frame: DataFrame, after: str | None = None) -> DataFrame:
     """Replace all flags with ``hot_flags``, a text such as ``purpose=other|loan_type=joint``.
 

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import percent
-from loanloom.functions.sql_text import Scalar, literal
+from loanloom.functions.sql_text import Scalar, literal, quoted
 from loanloom.functions.text import share_label, strip
-from loanloom.operators.columns import null_non_finite, text_values
+from loanloom.operators.columns import null_non_finite, rewrite, text_values
 from loanloom.operators.ordering import WindowSums
 from loanloom.plans.sizing import local_frame
 
+# A SHA-256 in hexadecimal has this many characters.
+_DIGEST_LENGTH = 64
+
 
 def count_rows(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """The keys of each group and its size, ``n_rows``."""
@@ -60,8 +63,19 @@ def _counts_by_column(frame: DataFrame, columns: Sequence[str]) -> GroupedData:
 def modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scalar]:
     """The commonest non-null value of each column that has one, in the column's own type.
 
-    Values are counted across the cluster; ``F.mode`` would keep all counts in one task.
+    Values are counted across the cluster; ``F.mode`` would keep all counts in one task. Long
+    texts are counted by their digests, and only shuffled whole if one of them is in the lead.
     """
+    texts = [name for name, kind in frame.dtypes if name in columns and kind == "string"]
+    # A digest sorts before every short text, so it also wins a tie that only the texts can settle.
+    template = f"if(octet_length({{0}}) > {_DIGEST_LENGTH}, '#' || sha2({{0}}, 256), '=' || {{0}})"
+    found = _commonest(rewrite(frame, {n: template.format(quoted(n)) for n in texts}), columns)
+    marked = {name: found[name] for name in texts if name in found}
+    long = [name for name, value in marked.items() if value.startswith("#")]
+    return found | {name: value[1:] for name, value in marked.items()} | _commonest(frame, long)
+
+
+def _commonest(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scalar]:
     if not columns:
         return {}
     types = dict(frame.dtypes)

@@ -74,7 +74,8 @@ def count_missing(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
 
 
 def require_no_nulls(frame: DataFrame, columns: Sequence[str]) -> None:
-    """Raise if any of the columns holds a null."""
+    """Raise if any of the columns holds a null. Those that the plan proves filled are not read."""
+    columns = [name for name in columns if frame.schema[name].nullable]
     if not columns:
         return
     counts = frame.selectExpr(*(f"count_if({quoted(name)} IS NULL)" for name in columns)).first()

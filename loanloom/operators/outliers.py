@@ -47,7 +47,8 @@ class Repair:
         """
         lower, upper = fences(summary.q1, summary.q3)
         if decimals is not None:
-            lower, upper = round(lower, decimals), round(upper, decimals)
+            lower = min(round(lower, decimals), summary.q1)
+            upper = max(round(upper, decimals), summary.q3)
         second_median = summary.median
         if summary.minimum < lower <= summary.upper_middle:
             second_median = interpolate(summary.median, summary.upper_middle, 0.5)
@@ -144,8 +145,8 @@ def repair_until_stable(
     """Repeat the repair, which narrows the fences each time, until a pass finds no outlier.
 
     The passes work on the counts of the distinct values, so the table itself is read once. Fences
-    are rounded to ``decimals`` so that floating point noise cannot make an outlier. The report
-    has one row per pass.
+    are rounded to ``decimals`` so that floating point noise cannot make an outlier, but never
+    past the quartiles. The report has one row per pass.
     """
     finite = null_non_finite(frame)
     values = finite.selectExpr(f"double({quoted(column)}) AS value").dropna()

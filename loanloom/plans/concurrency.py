@@ -24,7 +24,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Deal out a stored table whose few pieces would leave most cores idle during costly row work.
 
     A large table has more pieces than there are cores, and is never shuffled here.
@@ -33,5 +33,5 @@ def spread(table: DataFrame) -> DataFrame:
     worthwhile = 2 * max(1, table.rdd.getNumPartitions())
     if cores < worthwhile:
         return table
-    n_tasks = min(cores, table.count() // FEWEST_TASK_ROWS)
+    n_tasks = min(cores, (table.count() if n_rows is None else n_rows) // FEWEST_TASK_ROWS)
     return table.repartition(n_tasks) if n_tasks >= worthwhile else table

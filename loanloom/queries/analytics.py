@@ -1,4 +1,8 @@
-"""Business questions about loans."""
+"""Business questions about loans.
+
+Those on the model-ready table build it from the raw loans, unless ``saved`` names a folder that
+already holds it with its lookup table.
+"""
 
 from __future__ import annotations
 
@@ -12,52 +16,59 @@ from loanloom.loans.features import add_features, amortization
 from loanloom.loans.history import build_history
 from loanloom.loans.model_ready import categories_of, prepare_loans
 from loanloom.operators.encoding import fold_flags
+from loanloom.plans.concurrency import run_together
 from loanloom.plans.workspace import fresh_folder
 from loanloom.sources.encoded_table import EncodedTable
 from loanloom.sources.parquet import read_table, save_parquet
 
 
-def largest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_loans(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The twenty largest loans of the model-ready table."""
-    return fold_flags(model_ready_reports.largest_loans(_saved_rows(spark, data_dir)))
+    return fold_flags(model_ready_reports.largest_loans(_saved_rows(spark, data_dir, saved)))
 
 
 def avg_amount_in_years(
-    spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2018
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = 2015,
+    last_year: int = 2018,
+    saved: str | None = None,
 ) -> DataFrame:
     """The mean standardised amount of the loans issued in a span of years."""
-    rows = _saved_rows(spark, data_dir)
+    rows = _saved_rows(spark, data_dir, saved)
     return model_ready_reports.avg_amount_in_years(rows, first_year, last_year)
 
 
-def avg_income_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_income_by_state(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """States by mean standardised income, named through the lookup table."""
-    return model_ready_reports.avg_income_by_state(_saved_tables(spark, data_dir))
+    return model_ready_reports.avg_income_by_state(_saved_tables(spark, data_dir, saved))
 
 
-def highest_rate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_rate_state(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The state that holds the single highest interest rate after cleaning."""
-    return model_ready_reports.extreme_rate_state(_saved_tables(spark, data_dir), highest=True)
+    tables = _saved_tables(spark, data_dir, saved)
+    return model_ready_reports.extreme_rate_state(tables, highest=True)
 
 
-def lowest_rate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_rate_state(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The state that holds the single lowest interest rate after cleaning."""
-    return model_ready_reports.extreme_rate_state(_saved_tables(spark, data_dir), highest=False)
+    tables = _saved_tables(spark, data_dir, saved)
+    return model_ready_reports.extreme_rate_state(tables, highest=False)
 
 
-def top_grade_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_grade_by_state(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The most frequent letter grade in each state."""
-    return model_ready_reports.top_grade_by_state(_saved_tables(spark, data_dir))
+    return model_ready_reports.top_grade_by_state(_saved_tables(spark, data_dir, saved))
 
 
-def most_unpaid_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_unpaid_state(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The state with the most loans that are charged off, in default or late."""
-    return model_ready_reports.most_unpaid_state(_saved_tables(spark, data_dir))
+    return model_ready_reports.most_unpaid_state(_saved_tables(spark, data_dir, saved))
 
 
-def loans_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def loans_decode(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The codes of the saved model-ready table, turned back into values by the saved lookup."""
-    return model_ready_reports.decoded_loans(_saved_tables(spark, data_dir))
+    return model_ready_reports.decoded_loans(_saved_tables(spark, data_dir, saved))
 
 
 def defaults_by_tenure_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +97,19 @@ def amount_change_by_state_grade(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sql_over_views(
-    spark: SparkSession, data_dir: str, sql: str = history_reports.AMOUNT_CHANGE_BY_STATE_GRADE_SQL
+    spark: SparkSession, data_dir: str, sql: str = model_ready_reports.RATE_AND_PACE_BY_GRADE_SQL
 ) -> DataFrame:
-    """Any Spark SQL over the views ``loans_filled``, ``loans_encoded`` and ``loans_history``."""
-    build_history(read_table(spark, data_dir, "loans")).create_views()
+    """Any Spark SQL over the stages of both loan jobs; by default rate and pace by grade.
+
+    The views are ``loans_filled``, ``loans_encoded``, ``loans_history``, ``model_ready`` and
+    ``model_ready_lookup``.
+    """
+    loans = read_table(spark, data_dir, "loans")
+    run_together(
+        spark,
+        lambda: build_history(loans).create_views(),
+        lambda: model_ready_reports.create_views(prepare_loans(loans).tables()),
+    )
     return spark.sql(sql)
 
 
@@ -151,12 +171,16 @@ def loan_amortization(spark: SparkSession, data_dir: str) -> DataFrame:
     return amortization(add_features(CleaningRules.fit(loans).apply(loans)))
 
 
-def _saved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _saved_rows(spark: SparkSession, data_dir: str, saved: str | None) -> DataFrame:
+    if saved:
+        return EncodedTable.read_saved(spark, saved).rows
     prepared = prepare_loans(read_table(spark, data_dir, "loans"))
     return save_parquet(prepared.model_ready(), fresh_folder(spark, "model_ready"))
 
 
-def _saved_tables(spark: SparkSession, data_dir: str) -> EncodedTable:
+def _saved_tables(spark: SparkSession, data_dir: str, saved: str | None) -> EncodedTable:
+    if saved:
+        return EncodedTable.read_saved(spark, saved)
     prepared = prepare_loans(read_table(spark, data_dir, "loans"))
     return prepared.tables().save_parquet(fresh_folder(spark, "model_ready"))
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets.permits import fill_costs_by_model
 from loanloom.loans import rates
-from loanloom.loans.model_ready import prepare_loans
+from loanloom.loans.model_ready import fit_numbers, prepare_loans
 from loanloom.loans.risk import score_recent_loans
 from loanloom.loans.segments import segment_loans
+from loanloom.operators.scaling import standardize
 from loanloom.plans.workspace import fresh_folder
-from loanloom.sources.parquet import read_table
+from loanloom.sources.parquet import read_table, rows_after_reporting
 
 
 def rate_fill_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +32,11 @@ def permit_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaid_risk_model(spark: SparkSession, data_dir: str, from_year: int = 2019) -> DataFrame:
     """The risk that each recent loan goes unpaid, learnt from the earlier ones."""
     model_ready = prepare_loans(read_table(spark, data_dir, "loans")).model_ready()
-    return score_recent_loans(model_ready, f"{fresh_folder(spark, 'risk')}/model.json", from_year)
+    scored = score_recent_loans(model_ready, f"{fresh_folder(spark, 'risk')}/model.json", from_year)
+    return rows_after_reporting(scored, "risk")
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
     """Each loan's segment of similar income, balances, amount and installment."""
-    model_ready = prepare_loans(read_table(spark, data_dir, "loans")).model_ready()
-    return segment_loans(model_ready, fresh_folder(spark, "segments"), n_segments)
+    _, features, scales = fit_numbers(read_table(spark, data_dir, "loans"))
+    return segment_loans(standardize(features, scales), fresh_folder(spark, "segments"), n_segments)

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.datasets import fares, flights, movies, passengers, permits, titles, trips
 from loanloom.operators import distributions, missing, outliers, sketches, summaries
 from loanloom.operators.columns import numeric_columns
-from loanloom.operators.encoding import flag, flag_columns
 from loanloom.operators.ordering import head_and_tail
 from loanloom.operators.quantiles import quartiles
 from loanloom.plans.workspace import fresh_folder, fresh_name
 from loanloom.sources.csv_records import infer_table
-from loanloom.sources.parquet import read_table
+from loanloom.sources.parquet import read_table, rows_after_reporting
 from loanloom.sources.warehouse import CatalogWarehouse
 
 
 def permits_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed permits with filled costs and without nearly empty columns, as saved to CSV."""
     raw = read_table(spark, data_dir, "permits")
-    return permits.clean_permits(raw, fresh_folder(spark, "permits"))
+    return permits.clean_permits(raw, fresh_folder(spark, "permits")).rows
 
 
 def missing_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,8 @@ def fare_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fares_repair_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's fare before and after outliers are replaced by the median."""
-    repaired = fares.repair_fares(read_table(spark, data_dir, "fares"))
+    rides = read_table(spark, data_dir, "fares")
+    repaired = rows_after_reporting(fares.repair_fares(rides), "outliers")
     return repaired.select("ride_id", "raw_fare", fares.FARE, "outlier")
 
 
@@ -87,19 +87,13 @@ def fares_repair_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-numeric flights, showing the flags of the two home airports whichever origins occur."""
-    encoded = flights.encode_flights(read_table(spark, data_dir, "flights"))
-    flags = flag_columns(encoded)
-    return encoded.select(
-        *(name for name in encoded.columns if name not in flags),
-        flag(encoded, "origin", "PDX").alias("origin_pdx"),
-        flag(encoded, "origin", "SEA").alias("origin_sea"),
-    )
+    return flights.encode_flights(read_table(spark, data_dir, "flights"), origins=("PDX", "SEA"))
 
 
 def trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi trips with filled fees and payment type and with kilometres, as saved to Parquet."""
     raw = read_table(spark, data_dir, "taxi_trips")
-    return trips.clean_trips(raw, fresh_folder(spark, "trips"))
+    return trips.clean_trips(raw, fresh_folder(spark, "trips")).rows
 
 
 def payment_type_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +113,7 @@ def passengers_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = CatalogWarehouse(spark, fresh_folder(spark, "warehouse"))
     table = fresh_name("passengers")
     passengers.load_passengers(records, warehouse, table)
-    return passengers.load_passengers(records, warehouse, table)
+    return rows_after_reporting(passengers.load_passengers(records, warehouse, table), "load")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

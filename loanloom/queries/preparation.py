@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.dates import DATE_FORMS
 from loanloom.loans import history
 from loanloom.loans.cleaning import CleaningRules, clean_loans
 from loanloom.loans.etl import LoanEtl, build_if_missing
@@ -12,14 +16,29 @@ from loanloom.loans.ingest import ingest_loans
 from loanloom.loans.model_ready import EncodingRules, lookup_table, prepare_loans
 from loanloom.loans.model_ready_reports import data_dictionary
 from loanloom.loans.validation import validate_loans
-from loanloom.operators.encoding import fold_flags
+from loanloom.operators.columns import ReportedTable, stack_labelled
+from loanloom.operators.date_text import normalize_dates
+from loanloom.operators.encoding import fold_flags, hot_flags
+from loanloom.operators.frequencies import count_rows
+from loanloom.operators.lookup import pair_entries
 from loanloom.plans.concurrency import run_together
 from loanloom.plans.workspace import fresh_folder, fresh_name
 from loanloom.sources.csv_files import read_saved_csv, save_csv
+from loanloom.sources.csv_values import NULL_WORDS
 from loanloom.sources.encoded_table import EncodedTable
-from loanloom.sources.parquet import read_table, rebalance, save_parquet, table_path
+from loanloom.sources.parquet import (
+    read_table,
+    rebalance,
+    rows_after_reporting,
+    save_all,
+    save_parquet,
+    table_path,
+)
 from loanloom.sources.warehouse import CatalogWarehouse
 
+# The column in which each table has dates as text.
+DATE_COLUMNS = {"loans": "issue_date", "titles": "date_added", "permits": "filed_date"}
+
 
 def loan_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed loans of all CSV records that can be loaded; the others are set aside."""
@@ -33,6 +52,30 @@ def loan_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_loans(records, fresh_folder(spark, "ingest")).rejected
 
 
+def dates_normalize(
+    spark: SparkSession,
+    data_dir: str,
+    forms: Sequence[str] = tuple(DATE_FORMS),
+    null_words: Collection[str] = (*NULL_WORDS, "pending", "coming soon"),
+) -> DataFrame:
+    """Each date text of loans, titles and permits with its form and date, from the typed tables."""
+
+    def typed(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        return normalize_dates(table, DATE_COLUMNS[name], forms, null_words).rows
+
+    def dates_of(table: DataFrame, column: str) -> DataFrame:
+        dates = table.select(table.columns[0], f"{column}_text", f"{column}_outcome", column)
+        return dates.toDF("row_id", "raw_text", "outcome", "parsed_date")
+
+    tables = {name: partial(typed, name) for name in DATE_COLUMNS}
+    saved = save_all(spark, tables, fresh_folder(spark, "dates"))
+    parts = {name: dates_of(saved[name], column) for name, column in DATE_COLUMNS.items()}
+    dates = stack_labelled(parts, "table_name")
+    counts = count_rows(dates, "table_name", "outcome")
+    return rows_after_reporting(ReportedTable(dates, counts), "dates")
+
+
 def loans_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule of the data dictionary that a loan breaks."""
     return validate_loans(spark, table_path(data_dir, "loans"), fresh_folder(spark, "quarantine"))
@@ -45,7 +88,7 @@ def loans_rebalance(spark: SparkSession, data_dir: str, n_files: int = 8) -> Dat
 
 def loans_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with unified spellings, filled gaps and repaired outliers."""
-    return clean_loans(read_table(spark, data_dir, "loans"))
+    return rows_after_reporting(clean_loans(read_table(spark, data_dir, "loans")), "outliers")
 
 
 def loans_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +139,15 @@ def loans_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with zeros for missing numbers, modes for missing categories and a parsed date."""
-    return history.fill_loans(read_table(spark, data_dir, "loans"))
+    return rows_after_reporting(history.fill_loans(read_table(spark, data_dir, "loans")), "gaps")
 
 
 def loans_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filled loan's categories beside their codes, with folded flags."""
-    return fold_flags(_encoded_categories(spark, data_dir)).selectExpr(
+    loans = read_table(spark, data_dir, "loans")
+    filled = history.fill_columns(loans, "loan_id", *history.ENCODED_AS, *history.FLAGGED_COLUMNS)
+    codebook = history.fit_codebook(filled.select(*history.FREQUENCY_CODES))
+    return history.with_codes(history.with_history_grade(filled), codebook).select(
         "loan_id",
         "emp_length",
         "emp_length_encoded",
@@ -111,7 +157,7 @@ def loans_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
         "purpose_encoded",
         "grade",
         "letter_grade",
-        "hot_flags",
+        hot_flags(history.FLAGGED_COLUMNS).alias("hot_flags"),
     )
 
 
@@ -125,12 +171,8 @@ def loans_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved pairs of original and encoded values of the history table."""
-    lookup = history.history_lookup(_encoded_categories(spark, data_dir))
+    filled = history.fill_columns(read_table(spark, data_dir, "loans"), *history.ENCODED_AS)
+    codebook = history.fit_codebook(filled.select(*history.FREQUENCY_CODES))
+    coded = history.with_codes(history.with_history_grade(filled), codebook)
+    lookup = pair_entries(coded, history.ENCODED_AS)
     return save_parquet(lookup, fresh_folder(spark, "history_lookup"))
-
-
-def _encoded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded stage without the columns that take no part in encoding."""
-    loans = read_table(spark, data_dir, "loans")
-    filled = history.fill_columns(loans, "loan_id", *history.ENCODED_AS, *history.FLAGGED_COLUMNS)
-    return history.encode_loans(history.with_history_grade(filled), history.fit_codebook(filled))

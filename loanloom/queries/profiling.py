@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,15 @@ from pyspark.sql.types import StringType
 
 from loanloom.loans import exploration
 from loanloom.loans.cleaning import JOINT_INCOME, REPAIRED_COLUMNS, CleaningRules
-from loanloom.operators import distributions, frequencies, missing, outliers, sketches, summaries
+from loanloom.operators import (
+    consistency,
+    distributions,
+    frequencies,
+    missing,
+    outliers,
+    sketches,
+    summaries,
+)
 from loanloom.operators.columns import categorical_columns, columns_of_type, stack_labelled
 from loanloom.operators.missingness import diagnose_missing
 from loanloom.operators.quantiles import quartiles
@@ -19,6 +28,10 @@ from loanloom.sources.parquet import read_table, table_path
 
 SOURCE_TABLES = ("loans", "titles", "permits", "fares", "flights", "taxi_trips")
 MAIN_CATEGORIES = ("home_ownership", "loan_status", "term", "loan_type", "purpose")
+RELATED_COLUMNS = (
+    *("zip_code", "addr_state", "state"),
+    *("description", "purpose", "funded_amount", "loan_amount"),
+)
 
 
 def loans_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +132,13 @@ def columns_identical(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.redundant_columns(read_table(spark, data_dir, "loans"))
 
 
+def column_dependencies(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = RELATED_COLUMNS
+) -> DataFrame:
+    """How far each of some loan columns determines each other, which shows the redundant ones."""
+    return consistency.column_dependencies(read_table(spark, data_dir, "loans"), columns)
+
+
 def loan_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty equal-width bins of every numeric loan column."""
     loans = read_table(spark, data_dir, "loans")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.datasets.trips import daily_totals
-from loanloom.loans.feed import distinct_deliveries, extend_codes, upsert_loans
+from loanloom.loans.feed import distinct_deliveries, extend_codes, new_loan_drift, upsert_loans
 from loanloom.loans.history_refresh import refresh_history
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.operators.encoding import fold_flags
@@ -39,6 +39,11 @@ def feed_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_flags(ModelReadyRules.load(spark, folder).apply(distinct_deliveries(feed)))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's new loans differ from those that the preparation was fitted on."""
+    return new_loan_drift(*_loans_and_feed(spark, data_dir))
+
+
 def stream_loan_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected records per file after loading the CSV records as a stream."""
     return ingest_loan_stream(_stream(spark, data_dir, "loan_csv"), fresh_folder(spark, "ingest"))

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans.concurrency import run_together
-from loanloom.sources.csv_files import read_saved_csv, save_csv, saved_build_id
+from loanloom.sources.csv_files import MANIFEST, read_saved_csv, save_csv, saved_build_id
 from loanloom.sources.parquet import read_all, save_all
-from loanloom.sources.storage import check_replaceable
+from loanloom.sources.storage import check_replaceable, is_complete, is_file
+from loanloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,9 @@ class EncodedTable:
     @classmethod
     def read_parquet(cls, spark: SparkSession, folder: str) -> EncodedTable:
         """Read what ``save_parquet`` wrote."""
+        for part in ("rows", "lookup"):
+            if not is_complete(spark, f"{folder}/{part}"):
+                raise FileNotFoundError(f"there is no complete saved table at {folder}/{part}")
         return cls(**read_all(spark, ("rows", "lookup"), folder))
 
     @classmethod
@@ -46,6 +50,24 @@ class EncodedTable:
         """Read what ``save_csv`` wrote."""
         return cls(*(read_saved_csv(spark, f"{folder}/{part}") for part in ("rows", "lookup")))
 
+    @classmethod
+    def read_saved(cls, spark: SparkSession, folder: str) -> EncodedTable:
+        """Read a folder in either format; raises if one of its tables is missing or incomplete."""
+        if any(is_file(spark, f"{folder}/{part}/{MANIFEST}") for part in ("rows", "lookup")):
+            saved = cls.read_csv(spark, folder)
+            if not cls.csv_is_complete(spark, folder):
+                raise ValueError(f"the tables in {folder} come from different builds")
+            return saved
+        return cls.read_parquet(spark, folder)
+
+    @classmethod
+    def read_loaded(cls, warehouse: Warehouse, rows_table: str, lookup_table: str) -> EncodedTable:
+        """Read two loaded tables; raises if one is missing or incomplete."""
+        for name in (rows_table, lookup_table):
+            if not warehouse.exists(name):
+                raise FileNotFoundError(f"there is no complete table {name}")
+        return cls(warehouse.read(rows_table), warehouse.read(lookup_table))
+
     @staticmethod
     def csv_is_complete(spark: SparkSession, folder: str) -> bool:
         """Whether both CSV outputs are whole and come from the same build."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
@@ -9,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.operators.columns import ReportedTable
 from loanloom.plans.concurrency import run_together
+from loanloom.plans.workspace import fresh_folder
 from loanloom.sources.schemas import TABLES
 from loanloom.sources.storage import check_replaceable
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies in a data folder; it may be one file or a folder of files."""
@@ -50,6 +55,19 @@ def save_parquet(frame: DataFrame, path: str, replace: bool = True) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def save_report(report: DataFrame, beside: str) -> DataFrame:
+    """Write the report on an output next to it, as ``<output>_report``."""
+    return save_parquet(report, f"{beside.rstrip('/')}_report")
+
+
+def rows_after_reporting(result: ReportedTable, label: str) -> DataFrame:
+    """Save a result's report in the shared folder, log where, and return its rows."""
+    folder = fresh_folder(result.rows.sparkSession, label)
+    save_report(result.report, beside=folder)
+    log.info("the report is in %s_report", folder)
+    return result.rows
+
+
 def save_all(
     spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:

@@ -7,12 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.datasets.flights import encode_flights
 from loanloom.operators import columns, encoding, imputation, lookup, missing, outliers, scaling
 from loanloom.operators.encoding import Codebook
 from loanloom.operators.frequencies import modes
+from loanloom.operators.frequencies import modes
 from loanloom.plans.workspace import checkpoint
 from loanloom.queries.other_datasets import fares_repair_until_stable
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import assert_same_rows, rows_of, table_of, values_of
 
 
 def test_modes_ignore_missing_values_and_break_ties_by_type(frame):
@@ -64,6 +66,7 @@ def repeat_repair(values, most_passes):
     for pass_no in range(1, most_passes + 1):
         q1, q3 = np.quantile(values, [0.25, 0.75])
         lower, upper = round(q1 - 1.5 * (q3 - q1), 6), round(q3 + 1.5 * (q3 - q1), 6)
+        lower, upper = min(lower, q1), max(upper, q3)
         low, high = values < lower, values > upper
         values[low] = np.median(values)
         values[high] = np.median(values)
@@ -141,10 +144,24 @@ def test_flags_keep_their_meaning_in_parquet_and_are_not_guessed_without_it(spar
         encoding.flag(spark.read.json(f"{tmp_path}/json"), "x", "a")
 
 
-def test_too_many_values_for_flags_is_an_error_not_a_cut(frame, monkeypatch):
-    monkeypatch.setattr(encoding, "MOST_FLAGS", 2)
-    with pytest.raises(ValueError, match="x has 3 values"):
-        Codebook.fit(frame("x string", list("abc")), ["x"]).flag_values(["x"])
+def test_every_origin_gets_a_flag_however_many_there_are(spark):
+    rows = [{"flight_no": n, "origin": f"o{n:04}"} for n in range(2500)]
+    encoded = encode_flights(checkpoint(table_of(spark, "flights", rows)))
+    flags, last = encoding.flag_columns(encoded), encoded.where("flight_no = 2499").first().asDict()
+    assert [last[name] for name in flags] == [0] * 2499 + [1]
+
+
+def test_a_long_text_can_be_the_mode_and_ties_go_by_the_whole_text(frame):
+    long_a, long_z = "a" * 100, "z" * 100
+    rows = [(long_z, long_z, long_a, "#"), (long_z, "m", "m", "#"), ("m", None, long_z, long_a)]
+    table = frame("leads string, loses string, wins string, behind string", rows)
+    assert modes(table, table.columns) == dict(zip(table.columns, [long_z, "m", long_a, "#"]))
+
+
+def test_rounded_fences_never_exclude_the_quartiles(frame):
+    rows = frame("x double", [1.23456789] * 9 + [50.0])
+    passes = rows_of(outliers.repair_until_stable(rows, "x").report, "pass_no", "n_low", "n_high")
+    assert passes == [(1, 0, 1), (2, 0, 0)]
 
 
 def test_a_value_at_exactly_the_threshold_is_not_rare(frame):

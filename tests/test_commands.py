@@ -17,6 +17,7 @@ COMMANDS = {
     "upsert-loans": ({"source": "loans", "deliveries": "loan_feed"}, "--batches 1"),
     "extend-codes": ({"source": "loans", "deliveries": "loan_feed"}, ""),
     "refresh-history": ({"source": "loans", "deliveries": "loan_feed"}, ""),
+    "measure-drift": ({"source": "loans", "deliveries": "loan_feed"}, ""),
     "stream-loans": ({"source": "loan_csv"}, ""),
     "watch-statuses": ({"source": "loans", "deliveries": "loan_feed"}, ""),
     "watch-missing": ({"deliveries": "loan_feed"}, ""),
@@ -27,12 +28,17 @@ COMMANDS = {
     "stream-trips": ({"source": "taxi_trips"}, ""),
     "load-passengers": ({"source": "passenger_csv"}, ""),
     "profile-table": ({"source": "fares"}, ""),
+    "find-dependencies": ({"source": "flights"}, "--columns tailnum,carrier"),
+    "parse-dates": ({"source": "permits"}, "--column filed_date --date-forms slashes,iso"),
     "fill-missing": ({"source": "flights"}, "--median dep_delay,arr_delay --mode origin"),
     "drop-sparse": ({"source": "permits"}, "--percent 9.5"),
     "repair-approx": ({"source": "loans"}, "--columns annual_inc,grade"),
     "rebalance": ({"source": "movies"}, ""),
 }
-CHAINED_COMMANDS = {"loan-etl", "prepare-deliveries", "score-risk", "segment-loans", "import-csv"}
+CHAINED_COMMANDS = {
+    *("loan-etl", "prepare-deliveries", "score-risk", "segment-loans"),
+    *("import-csv", "load-csv", "report-loans", "ask-loans"),
+}
 
 
 def run(line: str) -> None:
@@ -71,7 +77,15 @@ def test_later_commands_work_from_what_the_scheduled_job_saved(spark, odd_dir, t
     run(f"import-csv --source {etl}/published/rows --output {tmp_path}/imported")
     run(f"score-risk --source {ready} --output {tmp_path}/risk")
     run(f"segment-loans --source {ready} --output {tmp_path}/segments --count 2")
-
+    lookup = f"{etl}/published/lookup"
+    run(f"load-csv --source {lookup} --output {tmp_path} --table again --mode replace")
+    run(f"report-loans --source {etl}/published --output {tmp_path}/answers")
+    joined = "SELECT original FROM model_ready JOIN model_ready_lookup ON string(state) = encoded"
+    cli.main(["ask-loans", "--source", str(ready), "--sql", joined, "--output", f"{tmp_path}/own"])
+
+    assert spark.table("again").count() == spark.read.parquet(f"{ready}/lookup").count()
+    assert spark.read.parquet(f"{tmp_path}/answers/largest_loans").count() == 20
+    assert not spark.read.parquet(f"{tmp_path}/own").where("original = 'CA'").isEmpty()
     columns = spark.read.parquet(f"{ready}/rows").columns
     assert spark.read.parquet(f"{tmp_path}/new").columns == ["delivery_id", *columns]
     assert spark.read.parquet(f"{tmp_path}/imported").columns == columns

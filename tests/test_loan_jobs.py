@@ -11,10 +11,10 @@ from loanloom.loans.history_refresh import refresh_history
 from loanloom.loans.ingest import CSV_HEADER, CSV_SCHEMA, accepted_loans, read_loans
 from loanloom.loans.model_ready import ModelReadyRules, prepare_loans
 from loanloom.loans.validation import validate_loans
-from loanloom.operators.encoding import flag_columns, fold_flags
+from loanloom.operators.encoding import Codebook, flag_columns, fold_flags
 from loanloom.plans.stages import run_stages
 from loanloom.plans.workspace import fresh_name
-from loanloom.queries import analytics, preparation, updates
+from loanloom.queries import analytics, models, preparation, updates
 from loanloom.queries.sql import statement
 from loanloom.sources.csv_files import save_csv
 from loanloom.sources.encoded_table import EncodedTable
@@ -22,7 +22,15 @@ from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.parquet import read_table, table_path
 from loanloom.sources.warehouse import CatalogWarehouse
 from tests.odd_tables import odd_rows, write_table
-from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, table_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    plan_of,
+    rows_of,
+    spoil_later_ranges,
+    table_of,
+)
 
 NOON = datetime.datetime(2020, 1, 1, 12)
 
@@ -98,6 +106,11 @@ def test_deliveries_are_prepared_with_the_rules_of_the_loans(spark, tmp_path):
     assert abs(new.loan_amount) < 1 and new.int_rate is not None
 
 
+def test_preparing_deliveries_neither_reads_nor_shuffles_descriptions(deliveries, prepared):
+    plan = plan_of(prepared.rules.apply(feed.distinct_deliveries(deliveries)), "formatted")
+    assert "Exchange" in plan and "description" not in plan
+
+
 def test_the_build_loads_the_model_ready_form_of_the_accepted_records(spark, odd_dir):
     database = connect(odd_dir)
     accepted = f"SELECT * REPLACE (record_id AS loan_id) FROM ({statement('loan_csv_ingest')})"
@@ -230,6 +243,21 @@ def test_the_saved_history_explains_itself(spark, odd_dir, history_stages, tmp_p
     assert_matches_sql(saved.lookup, database, statement("loans_history_lookup"))
 
 
+@pytest.mark.parametrize("tables", ["all_null_dir", "empty_dir"])
+def test_the_history_lookup_of_columns_without_values(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    lookup = history.build_history(read_table(spark, folder, "loans")).tables().lookup
+    assert_matches_sql(lookup, connect(folder), statement("loans_history_lookup"))
+
+
+@pytest.mark.parametrize(
+    "query", [preparation.loans_lookup, preparation.loans_history_lookup, models.borrower_segments]
+)
+def test_queries_without_flags_collect_no_vocabulary(spark, odd_dir, monkeypatch, query):
+    monkeypatch.delattr(Codebook, "flag_values")
+    assert not query(spark, odd_dir).isEmpty()
+
+
 def test_loans_of_one_day_precede_each_other_by_id(spark):
     rows = [{"loan_id": n, "loan_amount": n * 10.0, "issue_date": "1 May 2018"} for n in (2, 1, 3)]
     linked = history.build_history(table_of(spark, "loans", rows)).history
@@ -281,6 +309,20 @@ def test_a_back_dated_loan_changes_only_its_successor(spark, tmp_path):
     assert stored == [(1, "kept", None), (2, "updated", 5), (3, "kept", 9), (4, "inserted", 1)]
 
 
+def test_a_refresh_reads_only_the_days_and_ids_that_it_touches(spark, tmp_path, large_table_ways):
+    def loan(loan_id, day):
+        stamps = {"delivery_id": loan_id, "changed_at": NOON, "loan_amount": float(loan_id)}
+        return {"loan_id": loan_id, "issue_date": f"{day} May 2018", **stamps}
+
+    old = table_of(spark, "loans", [loan(10 * n, 1 + n // 8) for n in range(160)])
+    refresh_history(old, table_of(spark, "loan_feed", []), str(tmp_path))
+    assert spoil_later_ranges(tmp_path) > 4
+    assert spoil_later_ranges(tmp_path / "generation_1/ids") > 4
+
+    written = refresh_history(old, table_of(spark, "loan_feed", [loan(35, 1)]), str(tmp_path))
+    assert rows_of(written, "loan_id", "prev_loan_amount_grade") == [(35, 30), (40, 35)]
+
+
 def test_refreshing_in_steps_equals_linking_everything_at_once(spark, tmp_path, either_way):
     chance = random.Random(0)
     rows = [

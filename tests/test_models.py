@@ -61,7 +61,7 @@ def test_predicted_costs_match_type_medians_on_held_out_permits(spark, sample_di
 
 
 def test_risk_ranks_recent_loans_better_than_their_grade(spark, loans, model_ready, tmp_path):
-    scored = risk.score_recent_loans(model_ready, f"{tmp_path}/model.json", 2019)
+    scored, report = risk.score_recent_loans(model_ready, f"{tmp_path}/model.json", 2019)
     grades = model_ready.where("issue_year >= 2019").select("loan_id", "letter_grade")
     recent = grades.join(loans.dropna(subset="loan_status"), "loan_id").toPandas()
     table = scored.toPandas().merge(recent, on="loan_id", how="outer", validate="1:1")
@@ -70,11 +70,16 @@ def test_risk_ranks_recent_loans_better_than_their_grade(spark, loans, model_rea
     assert (table.unpaid == table.loan_status.str.strip().isin(UNPAID_STATUSES)).all()
     auc = ranked_auc(table.risk, table.unpaid)
     assert auc > ranked_auc(table.letter_grade, table.unpaid)
-    assert risk.area_under_roc(scored) == pytest.approx(auc, abs=1e-3)
+    assert report.first().area_under_roc == pytest.approx(auc, abs=1e-9)
     inputs = risk.RiskModel.load(spark, f"{tmp_path}/model.json").means
     assert not [name for name in inputs if name.startswith("loan_status") or name == "loan_id"]
 
 
+def test_a_perfect_ranking_of_tiny_risks_has_the_full_area(frame):
+    scored = frame("unpaid int, risk double", [(int(n >= 30), n * 1e-9) for n in range(40)])
+    assert risk.area_under_roc(scored) == 1
+
+
 def test_the_statuses_of_scored_loans_do_not_affect_their_risk(model_ready, tmp_path):
     flags = {"loan_status_current": "loan_status_charged_off"}
     flags |= {after: before for before, after in flags.items()}
@@ -82,7 +87,7 @@ def test_the_statuses_of_scored_loans_do_not_affect_their_risk(model_ready, tmp_
         {name: F.expr(f"if(issue_year >= 2019, {other}, {name})") for name, other in flags.items()}
     ).to(model_ready.schema)
     first, second = (
-        risk.score_recent_loans(rows, f"{tmp_path}/model.json", 2019).orderBy("loan_id").toPandas()
+        risk.score_recent_loans(rows, f"{tmp_path}/model", 2019).rows.orderBy("loan_id").toPandas()
         for rows in (model_ready, swapped)
     )
     assert not first.unpaid.equals(second.unpaid)

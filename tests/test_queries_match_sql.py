@@ -13,11 +13,13 @@ QUERIES = public_functions(*QUERY_MODULES)
 # The queries that fit something first, and so have to cope with there being nothing to fit.
 FITTING_QUERIES = [
     "avg_income_by_state",
+    "column_dependencies",
     "country_rating_score",
     "csv_infer_schema",
     "describe_numeric",
     "distribution_before_after",
     "fares_repair_outliers",
+    "feed_drift_report",
     "flights_encode",
     "history_refresh",
     "loans_clean",
