@@ -76,6 +76,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, required=True)
     elif default is None:
         command.add_argument(option)
+    elif isinstance(default, bool):
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     else:
         command.add_argument(option, type=type(default), default=default, help=f"({default})")
 

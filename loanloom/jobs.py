@@ -33,10 +33,10 @@ from loanloom.operators.consistency import column_dependencies
 from loanloom.operators.date_text import normalize_dates
 from loanloom.plans.sizing import local_frame
 from loanloom.sources import parquet, schemas
+from loanloom.sources.csv_files import read_csv
 from loanloom.sources.csv_lines import read_records
-from loanloom.sources.csv_records import infer_table
-from loanloom.sources.csv_tables import load_csv_table, read_uniform_records
-from loanloom.sources.csv_values import FILE_FORMS, NULL_WORDS
+from loanloom.sources.csv_tables import load_csv_table
+from loanloom.sources.csv_values import NULL_WORDS
 from loanloom.sources.encoded_table import EncodedTable
 from loanloom.sources.parquet import read_checked, save_parquet, save_report
 from loanloom.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
@@ -46,12 +46,15 @@ from loanloom.streaming.runner import read_stream
 
 
 def import_csv(
-    spark: SparkSession, source: str, output: str, null_words: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    null_words: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Turn any headed CSV files into Parquet, with tidied names and inferred types."""
-    records = read_uniform_records(spark, source)
-    table = infer_table(records, forms=FILE_FORMS, null_words=_listed(null_words, NULL_WORDS))
-    return save_parquet(table.rows, output)
+    table = read_csv(spark, source, None, line_breaks, _listed(null_words, NULL_WORDS))
+    return save_parquet(table, output)
 
 
 def load_csv(

@@ -38,18 +38,23 @@ CSV_HEADER = (
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a sender writes loans: date forms beside ``7 March 2015``, and its CSV null words."""
+    """How a sender writes loans: date forms beside ``7 March 2015``, and its null words."""
 
     date_forms: Sequence[str] = ()
     null_words: Collection[str] = NULL_WORDS
 
     def restate_dates(self, loans: DataFrame) -> DataFrame:
-        """Write issue dates of the sender's forms in the usual one; other text stays as it is."""
-        if not self.date_forms:
-            return loans
-        date = parse_date(strip("issue_date"), *date_styles(self.date_forms))
-        usual = F.coalesce(F.date_format(date, "dd MMMM yyyy"), "issue_date")
-        return loans.withColumn("issue_date", usual)
+        """Write issue dates of the sender's forms in the usual one, and its own null words as null.
+
+        Other text stays as it is.
+        """
+        text, restated = strip("issue_date"), F.col("issue_date")
+        if self.date_forms:
+            date = parse_date(text, *date_styles(self.date_forms))
+            restated = F.coalesce(F.date_format(date, "dd MMMM yyyy"), restated)
+        if own_words := sorted(set(self.null_words) - set(NULL_WORDS)):
+            restated = F.when(~text.isin(own_words), restated)
+        return loans.withColumn("issue_date", restated)
 
 
 def is_csv(path: str) -> bool:

@@ -144,7 +144,8 @@ class PreparedLoans:
 def fit_numbers(loans: DataFrame) -> tuple[CleaningRules, DataFrame, dict[str, Scale]]:
     """The cleaning of raw loans, the features that it leads to, and their scales."""
     cleaning, features = fit_features(loans)
-    return cleaning, features, fit_scales(features, SCALED_COLUMNS)
+    # The scaled columns are cheap to compute, and not worth the shuffle that spreads the features.
+    return cleaning, features, fit_scales(add_features(cleaning.apply(loans)), SCALED_COLUMNS)
 
 
 def prepare_loans(loans: DataFrame) -> PreparedLoans:

@@ -12,10 +12,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import columns_of_type, rewrite
+from loanloom.sources.csv_lines import read_records
+from loanloom.sources.csv_records import data_texts, shared_header
 from loanloom.sources.csv_values import (
     FILE_FORMS,
     NULL_WORDS,
@@ -55,22 +57,35 @@ def read_csv(
     """Read someone else's headed CSV files, with null words as nulls.
 
     Every header must have the schema's names, and values that do not fit it become null. Without
-    a schema, names are tidied and types inferred from all values. A file can be split among tasks
-    only if ``line_breaks`` inside fields are ruled out.
+    a schema, names are tidied and types inferred from all values. Many tasks read each file.
+    Ruling out ``line_breaks`` inside fields spares the search for its records, and a copy of them.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
-    text = reader.csv(path)
-    places = by_position(len(text.columns))
+    header, text = _parse_records(spark, path) if line_breaks else _parse_lines(spark, path)
+    places = by_position(len(header))
     fields = rewrite(text.toDF(*places), {at: unless_null_word(at, null_words) for at in places})
     if schema is None:
-        return infer_types(fields, text.columns, FILE_FORMS).rows
+        return infer_types(fields, header, FILE_FORMS).rows
+    if header != schema.names:
+        raise ValueError(f"the header does not conform to the schema: {', '.join(header)}")
     place_of = dict(zip(schema.names, places, strict=True))
     types = {place_of[name]: kind for name, kind in declared_types(schema).items()}
     return cast_text(fields, types, FILE_FORMS).toDF(*schema.names)
 
 
+def _parse_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    text = spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
+    return text.columns, text
+
+
+def _parse_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """As Spark's own reader does, skip blank lines and name an unnamed column by its place."""
+    records = read_records(spark, path)
+    header = [name or f"_c{place}" for place, name in enumerate(shared_header(records))]
+    schema = ", ".join(f"{place} string" for place in by_position(len(header)))
+    fields = F.from_csv("text", schema, _DIALECT).alias("fields")
+    return header, data_texts(records).where("text <> ''").select(fields).select("fields.*")
+
+
 def save_csv(frame: DataFrame, path: str, build_id: str | None = None) -> None:
     """Write a table, replacing an earlier one. Tables that belong together share a ``build_id``."""
     spark = frame.sparkSession

@@ -21,7 +21,6 @@ from loanloom.plans.workspace import store
 from loanloom.sources.csv_values import (
     NULL_WORDS,
     VALUE_FORMS,
-    Forms,
     by_position,
     cast_text,
     declared_types,
@@ -124,9 +123,17 @@ def is_acceptable(schema: StructType, key: str, null_words: Collection[str] = NU
     return F.expr(_TEXT).rlike(rf"^{','.join(map(pattern, schema.names))}\z")
 
 
-def header_fields(records: DataFrame) -> DataFrame:
-    """Each header's ``record_id`` and ``fields``, which are null if its quoting is broken."""
-    return records.where(_IS_HEADER).selectExpr("record_id", f"{_FIELDS} AS fields")
+def shared_header(records: DataFrame) -> list[str]:
+    """The names in the header of all files; raises unless they have one and the same."""
+    headers = records.where(_IS_HEADER).selectExpr(_FIELDS).distinct().take(2)
+    if len(headers) != 1 or headers[0][0] is None:
+        raise ValueError("the files have different headers, a broken one or none")
+    return headers[0][0]
+
+
+def data_texts(records: DataFrame) -> DataFrame:
+    """The ``text`` of each data record, without a final carriage return."""
+    return records.where(_IS_DATA).selectExpr(f"{_TEXT} AS text")
 
 
 def file_report(records: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -142,20 +149,19 @@ def file_report(records: DataFrame, header: Sequence[str]) -> DataFrame:
 
 
 def infer_table(
-    records: DataFrame,
-    index: str | None = None,
-    forms: Forms = VALUE_FORMS,
-    null_words: Collection[str] = NULL_WORDS,
+    records: DataFrame, header: Sequence[str] | None = None, index: str | None = None
 ) -> ReportedTable:
-    """Read records of unknown schema, taking the column names from the earliest header.
+    """Read records of unknown schema, with the names of ``header`` or else of the earliest one.
 
     With ``index``, a first column of that name numbers the rows from 0 in order of arrival.
     """
-    _, header = header_fields(records).orderBy("record_id").first() or (None, [])
+    if header is None:
+        headers = records.where(_IS_HEADER).orderBy("record_id").limit(1)
+        (header,) = headers.selectExpr(_FIELDS).first() or ([],)
     if header is None:
         raise ValueError("the header's quoting is broken")
     if index:
         data = records.where(_IS_DATA)
         records = store(number_rows(data, ["record_id"], index, start=0, unique=True), "records")
-    fields = text_fields(records, by_position(len(header)), [index] if index else [], null_words)
-    return infer_types(fields, header, forms)
+    fields = text_fields(records, by_position(len(header)), [index] if index else [])
+    return infer_types(fields, header)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from loanloom.sources.csv_lines import read_records
-from loanloom.sources.csv_records import header_fields, infer_table
+from loanloom.sources.csv_records import infer_table, shared_header
 from loanloom.sources.warehouse import Warehouse
 
 
@@ -18,14 +18,6 @@ class Load(NamedTuple):
     n_loaded: int
 
 
-def read_uniform_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one or more files; raises unless they all have the same header."""
-    records = read_records(spark, path)
-    if header_fields(records).select("fields").distinct().count() != 1:
-        raise ValueError(f"{path} has no header, or files with different ones")
-    return records
-
-
 def load_csv_table(
     spark: SparkSession, path: str, warehouse: Warehouse, table: str, replace: bool = False
 ) -> Load:
@@ -38,9 +30,10 @@ def load_csv_table(
     if existed and not replace:
         return Load("kept", 0)
 
-    records = read_uniform_records(spark, path)
+    records = read_records(spark, path)
+    header = shared_header(records)
     if replace:
-        warehouse.replace(table, infer_table(records, index="row_index").rows)
+        warehouse.replace(table, infer_table(records, header, index="row_index").rows)
     else:
-        warehouse.load_if_absent(table, infer_table(records).rows)
+        warehouse.load_if_absent(table, infer_table(records, header).rows)
     return Load("replaced" if existed else "created", warehouse.read(table).count())

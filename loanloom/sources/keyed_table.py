@@ -78,8 +78,9 @@ class KeyedTable:
 
         touched = assign_slices(near, [column], layout["boundaries"])
         slices, low, high = touched.agg(F.collect_set(SLICE), F.min(column), F.max(column)).first()
-        paths = [f"{folder}/{SLICE}={number}" for number in slices]
-        rows = self._reader().parquet(*(path for path in paths if count_files(self.spark, path)))
+        # Every later range holds the row that begins it, so only the first may have no folder.
+        first = 0 if count_files(self.spark, f"{folder}/{SLICE}=0") else 1
+        rows = self._reader().parquet(*(f"{folder}/{SLICE}={n}" for n in slices if n >= first))
         return rows.where(F.col(column).between(low, high) | F.isnull(column))
 
     def changes(self) -> DataFrame | None:

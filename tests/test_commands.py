@@ -74,7 +74,7 @@ def test_later_commands_work_from_what_the_scheduled_job_saved(spark, odd_dir, t
     etl, ready = tmp_path / "etl", tmp_path / "etl/model_ready"
     run(f"loan-etl --source {loans} --output {etl}")
     run(f"prepare-deliveries --deliveries {feed} --rules {etl}/rules --output {tmp_path}/new")
-    run(f"import-csv --source {etl}/published/rows --output {tmp_path}/imported")
+    run(f"import-csv --source {etl}/published/rows --output {tmp_path}/imported --no-line-breaks")
     run(f"score-risk --source {ready} --output {tmp_path}/risk")
     run(f"segment-loans --source {ready} --output {tmp_path}/segments --count 2")
     lookup = f"{etl}/published/lookup"

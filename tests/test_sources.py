@@ -93,6 +93,12 @@ def test_foreign_csv_files_are_read_with_or_without_a_schema(spark, tmp_path):
         csv_files.read_csv(spark, str(path), StructType(declared.fields[::-1])).collect()
 
 
+def test_a_foreign_file_is_read_leniently(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(',Note\n0,5" tall\n\n1\n2,-,surplus\n')
+    table = csv_files.read_csv(spark, str(tmp_path), null_words=["-"])
+    assert rows_of(table, "_c0", "note") == [(0, '5" tall'), (1, None), (2, None)]
+
+
 def test_files_may_write_numbers_with_exponents(spark, tmp_path):
     (tmp_path / "in.csv").write_text("x\n1.0E7\n-2e-3\n.5\ninf\n")
     table = csv_files.read_csv(spark, str(tmp_path), line_breaks=False)
