@@ -174,6 +174,7 @@ def _count_task(batches: Batches, tally: Tallier) -> Iterator[Columns]:
 
 
 def _merged(counts: list[pa.Table]) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     summed = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("n", "sum")])
     return pa.table({"key": summed["key"], "n": summed["n_sum"]})
 

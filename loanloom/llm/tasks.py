@@ -56,6 +56,8 @@ def map_tasks(
     def run(batches: Batches) -> Batches:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
+        # A worker lives on after its task, and would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
