@@ -21,7 +21,7 @@ from loanloom.llm.arrays import runs, scramble
 from loanloom.llm.components import connected_components, smallest_reachable
 from loanloom.llm.cover_tree import SLACK, CoverTree, RowPairs, distance_at, unit_vectors
 from loanloom.llm.tasks import Batches, Columns, map_tasks, whole_groups
-from loanloom.plans.sizing import Limit
+from loanloom.plans.sizing import Limit, broadcast_if_small
 from loanloom.plans.workspace import store
 
 # A cell with more distinct vectors than this is split.
@@ -42,8 +42,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataF
     at least this cosine, in double precision. A component is named by the smallest id that links
     reach, and that row is kept. A null id or label, and a vector that is null, empty, zero or has
     a null or non-finite component, is linked with nothing and kept. A repeated row is one more
-    vector, and rows that share an id share their component. Other columns are ignored, and no
-    rows give no rows.
+    vector, and comparable rows that share an id share their component. Other columns are ignored,
+    and no rows give no rows.
 
     Links are counted in the tasks, which pass on one row for each vector and never the pairs.
     """
@@ -52,13 +52,17 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataF
     schema = "point long, n_links long, a long, b long"
     counted = store(map_tasks(_tree_pairs(points, cosine), count, schema), "link_counts")
 
-    members = rows.join(points.drop("cell"), ["label", "vector"])
-    members = store(members.select("vec_id", "point", "id", "n_copies"), "members")
+    totals = counted.groupBy("point").agg(F.sum("n_links").alias("n"))
+    totals = points.join(totals, "point", "left").selectExpr(
+        "label", "vector", "id", "nvl(n, 0) + n_copies - 1 AS n_links"
+    )
+    # Both sides are stored tables, so that Spark can split the copies of a very frequent vector.
+    members = rows.join(store(totals, "points"), ["label", "vector"])
+    members = store(members.select("vec_id", "id", "n_links"), "members")
     links = counted.select("a", "b").union(members.select("id", "vec_id")).distinct()
-    linked = (
-        members.join(counted.groupBy("point").agg(F.sum("n_links").alias("n")), "point", "left")
-        .join(connected_components(links).toDF("vec_id", "component"), "vec_id", "left")
-        .selectExpr("vec_id", "nvl(n, 0) + n_copies - 1", "nvl(component, vec_id)")
+    components = broadcast_if_small(connected_components(links).toDF("vec_id", "component"))
+    linked = members.join(components, "vec_id", "left").selectExpr(
+        "vec_id", "n_links", "nvl(component, vec_id)"
     )
     alone = _vectors(embeddings).where(f"({_COMPARABLE}) IS NOT TRUE")
     every = linked.union(alone.selectExpr("vec_id", "0L", "vec_id"))
