@@ -34,6 +34,7 @@ _ENTRIES = (
     " json string"
 )
 _CALL, _RESULT, _MESSAGE = range(3)
+_TURN = "struct(turn IS NULL, turn)"
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -41,7 +42,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
 
     ``tools`` has the JSON Schema of each tool's arguments. The columns are ``conv_id``, ``turn``,
     ``call_id``, ``tool``, ``arguments`` (canonical; a JSON string or null if unreadable),
-    ``depth`` (how many calls must finish one after another before this one), ``content``,
+    ``depth`` (how many calls of its turn must finish one after another before it), ``content``,
     ``violations`` of the schema, and ``problems``:
 
     * ``malformed_arguments`` or else ``unknown_tool``, also for null, or else ``invalid_arguments``
@@ -64,10 +65,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
     )
     checked = map_batches(typed, partial(_check_calls, schemas=schemas), _CALLS)
     checked = store(checked.withColumn("key", _key("call_id")), "calls")
-    answers = _answers(results)
+    answers, ids = _answers(results), _call_ids(checked)
 
+    # All that is known of an id meets its calls in one join, which Spark can split if it is hot.
     by_key = answers.select("key", "content", "is_conflicting").hint("shuffle_hash")
-    linked = checked.join(by_key, "key", "left").join(_standing(checked), "key", "left")
+    standing = store(_standing(checked, ids).join(by_key, "key", "left"), "standing")
+    linked = checked.join(standing.hint("shuffle_hash"), "key", "left")
     problems = """array_compact(array(
         fault,
         if(is_conflicting IS NULL, 'missing_result', NULL),
@@ -79,7 +82,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
         *("conv_id", "turn", "call_id", "tool", "arguments"),
         *("if(key IS NULL, 0, depth) AS depth", "content", "violations", problems),
     )
-    orphans = answers.join(checked, "key", "left_anti").selectExpr(
+    orphans = answers.join(ids, "key", "left_anti").selectExpr(
         *("conv_id", "call_id", "content"),
         *("array() AS violations", "array('orphan_result') AS problems"),
     )
@@ -161,24 +164,33 @@ def _answers(results: DataFrame) -> DataFrame:
     return store(merged.drop("own").withColumn("key", _key("call_id")), "answers")
 
 
-def _standing(calls: DataFrame) -> DataFrame:
-    """For each call id: how many rows have it, whether it waits in vain, and its depth."""
-    named = calls.where("key IS NOT NULL").withColumn("place", F.expr("struct(turn IS NULL, turn)"))
-    ids = named.groupBy("key").agg(F.count("*").alias("n_calls"), F.min("place").alias("made_at"))
-    wishes = named.withColumn("needed", F.explode("depends_on")).select(
-        F.xxhash64("conv_id").alias("graph"),
+def _call_ids(calls: DataFrame) -> DataFrame:
+    """One stored row for each call id: how many rows have it, and the earliest of their turns."""
+    by_id = calls.where("key IS NOT NULL").groupBy("key")
+    ids = by_id.agg(F.expr("count(*) AS n_calls"), F.expr(f"min({_TURN}) AS made_at"))
+    return store(ids, "call_ids")
+
+
+def _standing(calls: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each call id: how many rows have it, whether it waits in vain, and its depth.
+
+    Earlier turns come first anyway, so each turn is a graph of its own, however long the chat is.
+    """
+    wishes = calls.where("key IS NOT NULL").withColumn("needed", F.explode("depends_on"))
+    wishes = wishes.select(
+        F.xxhash64("conv_id", "turn").alias("graph"),
         F.col("key").alias("node"),
         _key("needed").alias("needs"),
-        "place",
+        F.expr(_TURN).alias("place"),
     )
     wishes = wishes.join(ids.withColumnRenamed("key", "needs"), "needs", "left").selectExpr(
-        "graph", "node", "needs", "nvl(made_at <= place, false) AS is_met"
+        "graph", "node", "needs", "made_at <= place AS is_met", "made_at = place AS is_in_turn"
     )
     wishes = store(wishes, "wishes")
-    unmet = wishes.where("NOT is_met").selectExpr("node AS key", "true AS is_unmet").distinct()
-    depths = dependency_depths(wishes.where("is_met"))
-    depths = depths.selectExpr("node AS key", "array(depth) AS at")
-    joined = ids.join(unmet, "key", "left").join(depths, "key", "left")
+    unmet = wishes.where("is_met IS NOT TRUE").selectExpr("node AS key", "true AS is_unmet")
+    deepest = F.expr("array(if(count(depth) = count(*), max(depth), NULL)) AS at")
+    depths = dependency_depths(wishes.where("is_in_turn")).groupBy(F.expr("node AS key"))
+    joined = ids.join(unmet.distinct(), "key", "left").join(depths.agg(deepest), "key", "left")
     return joined.selectExpr("key", "n_calls", "is_unmet", "if(at IS NULL, 0, at[0]) AS depth")
 
 
