@@ -33,7 +33,6 @@ def write_warc(
     folder: str,
     gzip_level: int | None = 1,
     revisit_bytes: int = 100,
-    file_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
 ) -> DataFrame:
     """Write a record for every row of ``page_id``, ``url`` and ``html`` into an unused folder.
@@ -44,15 +43,16 @@ def write_warc(
     as ``about:blank``, and line breaks in one are percent-encoded. Other columns are ignored.
     With ``gzip_level=None`` the files are not compressed.
 
-    Returns ``path`` and ``n_records`` of each file; no pages give no files. A file gets its name
-    only once it is complete, so a lost or repeated task leaves no partial or second copy.
+    Returns ``path`` and ``n_records`` of each file; no pages give no files. Each task writes one
+    file, which gets its name only once it is complete, so a lost or repeated task leaves no partial
+    or second copy.
     """
     spark = pages.sparkSession
     if count_files(spark, folder):
         raise ValueError(f"the folder {folder} is in use")
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _with_origins(pages, revisit_bytes).select(_record(date).alias("record"))
-    write = partial(_write, folder=absolute(spark, folder), level=gzip_level, file_bytes=file_bytes)
+    write = partial(_write, folder=absolute(spark, folder), level=gzip_level)
     files = store(map_tasks(records, write, "path string, n_records long"), "archives")
     write_bytes(spark, f"{folder}/_SUCCESS", b"")
     return files
@@ -100,19 +100,17 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _write(batches: Batches, folder: str, level: int | None, file_bytes: int) -> Iterator[Columns]:
-    task, (file_system, inner_folder) = TaskContext.get(), locate(folder)
+def _write(batches: Batches, folder: str, level: int | None) -> Iterator[Columns]:
     records = (record.as_buffer() for batch in batches for record in batch["record"])
-    for file_no, first in enumerate(records):
-        name = f"part-{task.partitionId():05}-{file_no:03}.warc{'' if level is None else '.gz'}"
-        unfinished = f"{inner_folder}/_{task.taskAttemptId()}-{name}"
-        file_system.create_dir(inner_folder)
-        with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
-            n_records = 0
-            for record in chain([first], records):
-                file.write(record if level is None else zlib.compress(record, level, GZIP_FORMAT))
-                n_records += 1
-                if file.tell() >= file_bytes:
-                    break
-        file_system.move(unfinished, f"{inner_folder}/{name}")
-        yield [f"{folder}/{name}"], [n_records]
+    if (first := next(records, None)) is None:
+        return
+    task, (file_system, inner_folder) = TaskContext.get(), locate(folder)
+    name = f"part-{task.partitionId():05}.warc{'' if level is None else '.gz'}"
+    unfinished, n_records = f"{inner_folder}/_{task.taskAttemptId()}-{name}", 0
+    file_system.create_dir(inner_folder)
+    with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
+        for record in chain([first], records):
+            file.write(record if level is None else zlib.compress(record, level, GZIP_FORMAT))
+            n_records += 1
+    file_system.move(unfinished, f"{inner_folder}/{name}")
+    yield [f"{folder}/{name}"], [n_records]

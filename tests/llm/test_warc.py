@@ -38,8 +38,8 @@ def test_pages_come_back_exactly(spark, frame, tmp_path, gzip_level):
         (11, "http://g.example/", prose(0, 200_000), "response", None),
     ]
     folder = str(tmp_path / "a folder")
-    pages = with_clashes(frame(PAGES, [row[:3] for row in rows])).coalesce(1)
-    files = write_warc(pages, folder, gzip_level, file_bytes=2000).collect()
+    pages = with_clashes(frame(PAGES, [row[:3] for row in rows])).coalesce(3)
+    files = write_warc(pages, folder, gzip_level).collect()
     assert len(files) > 1 and sum(file.n_records for file in files) == len(rows)
 
     records = restore_payloads(read_warc(spark, folder, split_bytes=400_000))
