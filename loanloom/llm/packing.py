@@ -87,7 +87,8 @@ def pack_documents(
 
     Pieces are dealt by hash into shards of about ``shard_documents`` remainders. A task streams
     one shard from the longest piece to the shortest, ties in hash order, and holds only the room
-    left in its windows.
+    left in its windows. With unique ids the result is always the same. With repeated ones the
+    pieces are, but their keys and places also depend on how the input is partitioned.
     """
     if window < 1 or shard_documents < 1:
         raise ValueError("window and shard_documents must be positive")
