@@ -20,7 +20,7 @@ from loanloom.llm.words import texts_of
 _PIECES = "doc_id long, row_key long, start long, length long, doc_tokens long, ids binary"
 
 # The more text is encoded together, the smaller the share of distinct words.
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 4 << 20
 
 
 class OpenWindows:
