@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +19,8 @@ _PIECES = "doc_id long, row_key long, start long, length long, doc_tokens long,
 
 # The more text is encoded together, the smaller the share of distinct words.
 _ENCODED_BYTES = 4 << 20
+# So many copies of a row go to different sequences. Keeping all apart would pad without limit.
+_COPIES_APART = 32
 
 
 class OpenWindows:
@@ -36,9 +36,17 @@ class OpenWindows:
         self._n_leaves = 1 << capacity.bit_length()
         self._occupied = [False] * (2 * self._n_leaves)
         self._with_room: list[list[int]] = [[] for _ in range(capacity)]
+        self._just_used: list[tuple[int, int]] = []
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the fullest window it fits, or a new one; give window and offset."""
+    def place(self, length: int, apart: bool = False) -> tuple[int, int]:
+        """Put a piece into the fullest window it fits, or a new one; give window and offset.
+
+        A piece and those that follow it with ``apart`` all get different windows.
+        """
+        while self._just_used and not apart:
+            window, room = self._just_used.pop()
+            self._with_room[room].append(window)
+            self._update(room)
         room = self._least_room(length)
         if room is None:
             window, room = self.n_opened, self.capacity
@@ -47,8 +55,7 @@ class OpenWindows:
             window = self._with_room[room].pop()
             self._update(room)
         if room > length:
-            self._with_room[room - length].append(window)
-            self._update(room - length)
+            self._just_used.append((window, room - length))
         return window, self.capacity - room
 
     def _least_room(self, length: int) -> int | None:
@@ -87,16 +94,18 @@ def pack_documents(
 
     Pieces are dealt by hash into shards of about ``shard_documents`` remainders. A task streams
     one shard from the longest piece to the shortest, ties in hash order, and holds only the room
-    left in its windows. With unique ids the result is always the same. With repeated ones the
-    pieces are, but their keys and places also depend on how the input is partitioned.
+    left in its windows. The copies of a row meet there, and up to 32 of them get a sequence each.
+
+    The result is the same on any cluster, unless an id has more rows than a shard. Copies are then
+    split by their input partition, so that keys and places, but not pieces, follow the partitions.
     """
     if window < 1 or shard_documents < 1:
         raise ValueError("window and shard_documents must be positive")
     texts = texts_of(docs)
-    n_rows, n_ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    # Copies of a document need keys of their own, or they would end up in the same sequence.
-    identity = ["doc_id"] if n_ids == n_rows else ["doc_id", "text", F.spark_partition_id()]
-    keyed = texts.withColumn("row_key", F.xxhash64(*identity))
+    by_id = texts.groupBy("doc_id").count()
+    n_rows, most_copies = by_id.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    salt = [F.spark_partition_id()] if most_copies > shard_documents else []
+    keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text", *salt))
 
     tokenizer = docs.sparkSession.sparkContext.broadcast(BytePairs.load(tokenizer_file))
     pieces = map_tasks(keyed, lambda rows: _cut(rows, tokenizer.value, window, end_id), _PIECES)
@@ -126,11 +135,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 
 def _cut(batches: Batches, tokenizer: BytePairs, window: int, end_id: int) -> Iterator[Columns]:
-    """Equal rows of a task get consecutive keys; which gets which does not matter in a retry."""
-    repeats: defaultdict[int, Iterator[int]] = defaultdict(count)
     for docs in small_batches(batches, _ENCODED_BYTES):
         keys = docs["row_key"].to_numpy()
-        keys = keys + np.array([next(repeats[key]) for key in keys.tolist()])
         ids, sizes = tokenizer.encode(docs["text"])
         ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
 
@@ -142,8 +148,14 @@ def _cut(batches: Batches, tokenizer: BytePairs, window: int, end_id: int) -> It
 
 
 def _fit_shard(batches: Batches, window: int, n_shards: int) -> Iterator[Columns]:
-    windows = OpenWindows(window)
+    """The copies of a piece arrive one after another, and get consecutive keys."""
+    windows, previous, copy = OpenWindows(window), None, 0
     for pieces in small_batches(batches):
-        numbers, offsets = np.array([windows.place(n) for n in pieces["length"].to_pylist()]).T
-        sequence_ids = numbers * n_shards + pieces["shard"].to_numpy()
-        yield *pieces.drop_columns("shard").columns, sequence_ids, offsets
+        doc_ids, keys, starts, lengths, doc_tokens, ids, shards = pieces.columns
+        places = []
+        for *piece, length in zip(keys.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
+            copy, previous = copy + 1 if piece == previous else 0, piece
+            places.append((copy, *windows.place(length, apart=copy % _COPIES_APART > 0)))
+        copies, numbers, offsets = np.array(places).T
+        keys, sequence_ids = keys.to_numpy() + copies, numbers * n_shards + shards.to_numpy()
+        yield doc_ids, keys, starts, lengths, doc_tokens, ids, sequence_ids, offsets

@@ -92,5 +92,27 @@ def test_ties_are_packed_alike_however_the_input_is_partitioned(spark, vocabular
     assert one == other
 
 
+def test_copies_get_different_sequences_however_the_input_is_partitioned(spark, vocabulary_file):
+    rows = [(n, prose(n, 1 + n)) for copy in range(6) for n in range(40) if copy <= n % 6]
+    docs = documents(spark, rows)
+    one, other = (
+        sorted(pack_documents(copies, vocabulary_file, 64, shard_documents=50).collect())
+        for copies in (docs, docs.repartition(2))
+    )
+    assert one == other
+    assert len({piece.row_key for piece in one}) == len(rows)
+    assert len({(piece.doc_id, piece.sequence_id) for piece in one}) == len(one)
+
+
+def test_a_mass_of_copies_is_split_over_shards_and_packed_tightly(spark, vocabulary_file):
+    n_rows, n_shards = 12_000, 4
+    docs = spark.range(n_rows, numPartitions=6).selectExpr("1 AS doc_id", "' a a a' AS text")
+    packed = pack_documents(docs, vocabulary_file, 16, shard_documents=n_rows // n_shards)
+    pieces = packed.toPandas()
+    assert pieces.row_key.nunique() == len(pieces) == n_rows
+    assert (pieces.sequence_id % n_shards).nunique() > 1
+    assert pieces.length.sum() > 0.95 * 16 * pieces.sequence_id.nunique()
+
+
 def test_no_rows(spark, vocabulary_file):
     assert pack_documents(documents(spark, []), vocabulary_file).isEmpty()
