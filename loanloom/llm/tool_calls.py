@@ -12,8 +12,10 @@ Nothing is dropped for being faulty; it is named in ``problems``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,20 +23,23 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.dependencies import dependency_depths
 from loanloom.llm.json_values import Schema, canonical, check_schema, parse, violations
-from loanloom.llm.tasks import Columns, map_batches
+from loanloom.llm.tasks import Batches, Columns, map_batches, map_tasks, whole_groups
 from loanloom.operators.ordering import WindowSums
+from loanloom.plans.sizing import broadcast_if_small
 from loanloom.plans.workspace import store
 
 _CALLS = (
     "conv_id long, turn long, call_id string, depends_on array<string>, tool string,"
     " arguments string, fault string, violations array<string>"
 )
-_ENTRIES = (
-    "conv_id long, turn long, depth int, kind int, call_id string, problems array<string>,"
-    " json string"
-)
+_CHATS = "conv_id long, part long, n_messages int, n_calls int, problems array<string>, chat string"
 _CALL, _RESULT, _MESSAGE = range(3)
 _TURN = "struct(turn IS NULL, turn)"
+_VERSION = "if(is_answer, xxhash64(content), NULL)"
+_PLACE = (
+    *("turn IS NULL", "turn", "depth IS NULL", "depth", "kind", "call_id"),
+    "xxhash64(role IS NULL, role, tool IS NULL, tool, arguments, content, problems)",
+)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -65,12 +70,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
     )
     checked = map_batches(typed, partial(_check_calls, schemas=schemas), _CALLS)
     checked = store(checked.withColumn("key", _key("call_id")), "calls")
-    answers, ids = _answers(results), _call_ids(checked)
 
     # All that is known of an id meets its calls in one join, which Spark can split if it is hot.
-    by_key = answers.select("key", "content", "is_conflicting").hint("shuffle_hash")
-    standing = store(_standing(checked, ids).join(by_key, "key", "left"), "standing")
-    linked = checked.join(standing.hint("shuffle_hash"), "key", "left")
+    standing = _standing(checked, results)
+    by_key = standing.where("n_calls > 0").drop("conv_id", "call_id")
+    linked = checked.join(by_key.hint("shuffle_hash"), "key", "left")
     problems = """array_compact(array(
         fault,
         if(is_conflicting IS NULL, 'missing_result', NULL),
@@ -82,7 +86,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Sc
         *("conv_id", "turn", "call_id", "tool", "arguments"),
         *("if(key IS NULL, 0, depth) AS depth", "content", "violations", problems),
     )
-    orphans = answers.join(ids, "key", "left_anti").selectExpr(
+    orphans = standing.where("n_calls IS NULL").selectExpr(
         *("conv_id", "call_id", "content"),
         *("array() AS violations", "array('orphan_result') AS problems"),
     )
@@ -98,7 +102,11 @@ def format_chats(messages: DataFrame, linked: DataFrame, part_messages: int = 10
     kept whole, a null role or text is JSON's null, and a repeated message appears again. A
     conversation continues in a new ``part`` after ``part_messages``, so none is ever too large
     for a task. No rows give no rows.
+
+    The texts are shuffled once, as they are, and become JSON in the task that orders them.
     """
+    if part_messages < 1:
+        raise ValueError("part_messages must be positive")
     linked = store(linked, "linked_calls").drop("violations")
     said = messages.selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -112,23 +120,11 @@ def format_chats(messages: DataFrame, linked: DataFrame, part_messages: int = 10
     for kind, rows in ((_CALL, asked), (_RESULT, answered)):
         said = said.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
 
-    entries = map_batches(said, _serialise, _ENTRIES).selectExpr(
-        "conv_id",
-        """struct(turn IS NULL AS lacks_turn, turn, depth IS NULL AS lacks_depth, depth, kind,
-                  call_id, xxhash64(json) AS luck) AS place""",
-        "json",
-        "nvl(problems, array()) AS problems",
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("place", "json", "problems"))).alias("entries")
-    chats = _with_parts(entries, part_messages).groupBy("conv_id", "part").agg(ordered)
-    return chats.selectExpr(
-        "conv_id",
-        "part",
-        "size(entries) AS n_messages",
-        f"size(filter(entries, entry -> entry.place.kind = {_CALL})) AS n_calls",
-        "sort_array(array_distinct(flatten(entries.problems))) AS problems",
-        """concat('{"messages":[', array_join(entries.json, ','), ']}') AS chat""",
+    entries = _with_parts(said, part_messages).repartition("conv_id", "part")
+    ordered = entries.withColumn("chat", F.xxhash64("conv_id", "part")).sortWithinPartitions(
+        "chat", "conv_id", "part", *map(F.expr, _PLACE)
     )
+    return map_tasks(ordered.drop("turn", "depth"), _serialise, _CHATS)
 
 
 def _key(call_id: str) -> Column:
@@ -137,31 +133,43 @@ def _key(call_id: str) -> Column:
 
 def _with_parts(entries: DataFrame, part_messages: int) -> DataFrame:
     """Only the entries of overlong conversations are numbered, in slices of any number of tasks."""
-    keys = {"chat": F.xxhash64("conv_id"), "tie": F.monotonically_increasing_id()}
-    entries = store(entries.withColumns(keys), "chat_entries")
-    sizes = entries.groupBy("chat").count()
-    overlong = store(sizes.where(F.col("count") > part_messages), "long_chats")
+    entries = entries.withColumn("conversation", F.array("conv_id"))
+    sizes = entries.groupBy("conversation").count()
+    overlong = store(sizes.where(F.col("count") > part_messages).drop("count"), "long_chats")
     if overlong.isEmpty():
-        return entries.withColumn("part", F.lit(0).cast("long"))
-    numbering = WindowSums(["place", "tie"], ["chat"], running={"number": F.lit(1)})
-    numbered = numbering.over_table(store(entries.join(overlong, "chat", "left_semi"), "entries"))
-    short = entries.join(overlong, "chat", "left_anti").withColumn("number", F.lit(1))
+        numbered = entries.withColumn("number", F.lit(1))
+    else:
+        overlong = broadcast_if_small(overlong)
+        order = {"place": F.struct(*map(F.expr, _PLACE)), "tie": F.monotonically_increasing_id()}
+        long = store(entries.join(overlong, "conversation", "left_semi").withColumns(order), "long")
+        short = entries.join(overlong, "conversation", "left_anti").withColumn("number", F.lit(1))
+        numbering = WindowSums([*order], ["conversation"], running={"number": F.lit(1)})
+        numbered = numbering.over_table(long).drop(*order).unionByName(short)
     part = F.expr(f"(number - 1) div {part_messages}")
-    return numbered.unionByName(short).withColumn("part", part)
+    return numbered.withColumn("part", part).drop("conversation", "number")
 
 
-def _answers(results: DataFrame) -> DataFrame:
-    """One stored row for each answered id, and each distinct result without an id."""
+def _standing(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One stored row for each id of a call or result, and each distinct result without an id.
+
+    The facts about an id are stacked and merged by one aggregate, which starts before the shuffle.
+    """
     typed = results.selectExpr(
         "bigint(conv_id) AS conv_id", "string(call_id) AS call_id", "string(content) AS content"
     )
-    own = F.expr("if(call_id IS NULL, content, NULL) AS own")
-    answers = typed.groupBy("conv_id", "call_id", own)
-    merged = answers.agg(
-        F.min("content").alias("content"),
-        F.expr("min(array(content)) != max(array(content)) AS is_conflicting"),
+    answers = typed.withColumns({"key": _key("call_id"), "is_answer": F.lit(True)})
+    ids = _call_ids(calls)
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    facts = reduce(stack, [answers, ids.drop("made_at"), *_waits(calls, ids)])
+
+    own = F.expr("if(key IS NULL, struct(conv_id, content), NULL) AS own")
+    merged = facts.groupBy("key", own).agg(
+        *(F.min(name).alias(name) for name in ("conv_id", "call_id", "content")),
+        *(F.max(name).alias(name) for name in ("n_calls", "is_unmet")),
+        F.expr(f"min({_VERSION}) != max({_VERSION}) AS is_conflicting"),
+        F.expr("if(any(is_cyclic), NULL, nvl(max(depth), 0)) AS depth"),
     )
-    return store(merged.drop("own").withColumn("key", _key("call_id")), "answers")
+    return store(merged.drop("own"), "standing")
 
 
 def _call_ids(calls: DataFrame) -> DataFrame:
@@ -171,8 +179,8 @@ def _call_ids(calls: DataFrame) -> DataFrame:
     return store(ids, "call_ids")
 
 
-def _standing(calls: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each call id: how many rows have it, whether it waits in vain, and its depth.
+def _waits(calls: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The call ids that wait in vain, and the depths of those that wait within their turn.
 
     Earlier turns come first anyway, so each turn is a graph of its own, however long the chat is.
     """
@@ -188,10 +196,8 @@ def _standing(calls: DataFrame, ids: DataFrame) -> DataFrame:
     )
     wishes = store(wishes, "wishes")
     unmet = wishes.where("is_met IS NOT TRUE").selectExpr("node AS key", "true AS is_unmet")
-    deepest = F.expr("array(if(count(depth) = count(*), max(depth), NULL)) AS at")
-    depths = dependency_depths(wishes.where("is_in_turn")).groupBy(F.expr("node AS key"))
-    joined = ids.join(unmet.distinct(), "key", "left").join(depths.agg(deepest), "key", "left")
-    return joined.selectExpr("key", "n_calls", "is_unmet", "if(at IS NULL, 0, at[0]) AS depth")
+    depths = dependency_depths(wishes.where("is_in_turn"))
+    return unmet, depths.selectExpr("node AS key", "depth", "depth IS NULL AS is_cyclic")
 
 
 def _check_calls(calls: pa.RecordBatch, schemas: Mapping[str, Schema]) -> Columns:
@@ -211,19 +217,25 @@ def _check_arguments(text: str | None, schema: Schema | None) -> tuple[str, str
     return canonical(arguments), "invalid_arguments" if broken else None, broken
 
 
-def _serialise(entries: pa.RecordBatch) -> Columns:
-    fields = entries.select(["kind", "role", "content", "call_id", "tool", "arguments"])
-    place = entries.select(["conv_id", "turn", "depth", "kind", "call_id", "problems"])
-    return *place.columns, [_entry_json(**entry) for entry in fields.to_pylist()]
+def _serialise(batches: Batches) -> Iterator[Columns]:
+    for entries in whole_groups(batches, "chat"):
+        parts = groupby(entries.to_pylist(), itemgetter("conv_id", "part"))
+        yield list(zip(*((*key, *_chat(list(part))) for key, part in parts)))
+
+
+def _chat(entries: list[dict]) -> tuple[int, int, list[str], str]:
+    n_calls = sum(entry["kind"] == _CALL for entry in entries)
+    problems = {problem for entry in entries for problem in entry["problems"] or ()}
+    messages = ",".join(map(_entry_json, entries))
+    return len(entries), n_calls, sorted(problems), f'{{"messages":[{messages}]}}'
 
 
-def _entry_json(
-    kind: int, role: str, content: str, call_id: str, tool: str, arguments: str
-) -> str:
-    if kind == _MESSAGE:
-        return canonical({"role": role, "content": content})
-    if kind == _RESULT:
+def _entry_json(entry: dict) -> str:
+    call_id, content = entry["call_id"], entry["content"]
+    if entry["kind"] == _MESSAGE:
+        return canonical({"role": entry["role"], "content": content})
+    if entry["kind"] == _RESULT:
         return canonical({"role": "tool_result", "id": call_id, "content": content})
     # The arguments are canonical already, and their key sorts first.
-    others = canonical({"role": "tool_call", "id": call_id, "name": tool})
-    return f'{{"arguments":{arguments},{others[1:]}'
+    others = canonical({"role": "tool_call", "id": call_id, "name": entry["tool"]})
+    return f'{{"arguments":{entry["arguments"]},{others[1:]}'
