@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import lists, owners_of, scramble
-from loanloom.llm.tasks import ship_library, small_batches
+from loanloom.llm.tasks import prepare_workers, small_batches
 from loanloom.llm.words import Bags, Words
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -42,7 +42,7 @@ class Fingerprinter:
         and repeated rows get equal ones. That of a null or wordless text is all zeros. A text
         with fewer words than a shingle is one shingle. Nothing is shuffled.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("array<long>")
         def fingerprint(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
 from loanloom.llm.arrays import binaries, bytes_of, owners_of, scramble
-from loanloom.llm.tasks import Columns, map_batches, ship_library, small_batches
+from loanloom.llm.tasks import Columns, map_batches, prepare_workers, small_batches
 from loanloom.llm.words import Words, texts_of
 
 PASS_MARK = 0.7
@@ -119,7 +119,7 @@ class NeighbourVote:
         return in_favour / np.maximum(np.bincount(rows, weights, len(texts)), _GRID**2)
 
     def _scores(self, spark: SparkSession) -> Column:
-        ship_library(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

@@ -28,12 +28,20 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # NumPy's temporary arrays are many times the size of the text, and fastest while they fit a cache.
 BATCH_BYTES = 1 << 20
 
+# A batch on its way to Python exists several times outside the heap; Spark's default is 64 MB.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _ROW_OVERHEAD = 64
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it need not be installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors once, so that it need not be installed on them.
+
+    Also bounds the batches that Spark hands to Python, unless the session has a bound of its own.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(loanloom.__file__).parent, io.BytesIO()
@@ -50,7 +58,7 @@ def map_tasks(
     frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give each task's batches to ``work``, which yields columns in the order of ``schema``."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
