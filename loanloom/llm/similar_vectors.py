@@ -54,10 +54,10 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataF
 
     totals = counted.groupBy("point").agg(F.sum("n_links").alias("n"))
     totals = points.join(totals, "point", "left").selectExpr(
-        "label", "vector", "id", "nvl(n, 0) + n_copies - 1 AS n_links"
+        "digest", "id", "nvl(n, 0) + n_copies - 1 AS n_links"
     )
     # Both sides are stored tables, so that Spark can split the copies of a very frequent vector.
-    members = rows.join(store(totals, "points"), ["label", "vector"])
+    members = rows.join(store(totals, "totals"), "digest")
     members = store(members.select("vec_id", "id", "n_links"), "members")
     links = counted.select("a", "b").union(members.select("id", "vec_id")).distinct()
     components = broadcast_if_small(connected_components(links).toDF("vec_id", "component"))
@@ -88,9 +88,13 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The comparable rows, and one stored point for each set of copies, in its root cell."""
-    rows = _vectors(embeddings).where(_COMPARABLE)
-    copies = rows.groupBy("label", "vector").agg(
+    """The comparable rows, and one stored point for each set of copies, in its root cell.
+
+    A row finds its point again by a 128-bit ``digest``, so that no vector has to move for that.
+    """
+    digest = F.expr("unhex(left(sha2(to_json(struct(string(label), vector)), 256), 32))")
+    rows = _vectors(embeddings).where(_COMPARABLE).withColumn("digest", digest)
+    copies = rows.groupBy("digest", "label", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("n_copies")
     )
     root = F.xxhash64("label", F.size("vector"))
