@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 
-from loanloom.llm.arrays import offsets_of, ranges
+from loanloom.llm.arrays import offsets_of, ranges, runs
 
 RowPairs = tuple[np.ndarray, np.ndarray]
 
@@ -33,6 +33,11 @@ def distance_at(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def cosine_at(distance: np.ndarray | float) -> np.ndarray | float:
+    """The cosine of unit vectors at this distance."""
+    return 1 - distance**2 / 2
+
+
 @dataclass(frozen=True)
 class CoverTree:
     """Nodes in breadth-first order: each one's point, covering radius and range of children.
@@ -73,20 +78,31 @@ class CoverTree:
             if len(ours) > _BLOCK_NODES:
                 waiting += [(ours[:_BLOCK_NODES], theirs), (ours[_BLOCK_NODES:], theirs)]
                 continue
-            cosines = self._points[self.centres[ours]] @ other._points[other.centres[theirs]].T
+            ours, theirs, cosines = self._within(reach, ours, other, theirs)
             our_leaves, their_leaves = self.n_children[ours] == 0, other.n_children[theirs] == 0
-            rows, columns = np.nonzero((cosines >= cosine) & our_leaves[:, None] & their_leaves)
-            if len(rows):
-                yield self.centres[ours[rows]], other.centres[theirs[columns]]
-
-            for row in np.flatnonzero(~our_leaves):
-                gaps = distance_at(cosines[row]) - self.radii[ours[row]] - other.radii[theirs]
-                if len(near := theirs[gaps <= reach]):
-                    waiting.append((self._opened(ours[[row]]), other._opened(near)))
-            inner = theirs[~their_leaves]
-            gaps = distance_at(cosines[np.ix_(our_leaves, ~their_leaves)]) - other.radii[inner]
-            if (near := gaps <= reach).any():
-                waiting.append((ours[our_leaves][near.any(1)], other._opened(inner[near.any(0)])))
+            if (linked := our_leaves & their_leaves & (cosines >= cosine)).any():
+                yield self.centres[ours[linked]], other.centres[theirs[linked]]
+
+            inner, partners = ours[~our_leaves], theirs[~our_leaves]
+            for start, size in zip(*runs(inner)):
+                near = partners[start : start + size]
+                waiting.append((self._opened(inner[[start]]), other._opened(near)))
+            if (uneven := our_leaves & ~their_leaves).any():
+                waiting.append((np.unique(ours[uneven]), other._opened(np.unique(theirs[uneven]))))
+
+    def _within(
+        self, reach: float, ours: np.ndarray, other: CoverTree, theirs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of nodes that their covering radii leave in reach, and their centres' cosines.
+
+        One comparison, with the widest of their radii, rules out most pairs first.
+        """
+        cosines = self._points[self.centres[ours]] @ other._points[other.centres[theirs]].T
+        widest = reach + self.radii[ours, None] + other.radii[theirs].max()
+        rows, columns = np.divmod(np.flatnonzero(cosines >= cosine_at(widest)), len(theirs))
+        ours, theirs, cosines = ours[rows], theirs[columns], cosines[rows, columns]
+        near = cosines >= cosine_at(reach + self.radii[ours] + other.radii[theirs])
+        return ours[near], theirs[near], cosines[near]
 
     def _opened(self, nodes: np.ndarray) -> np.ndarray:
         """The children of some nodes; a leaf stands for itself."""
@@ -104,10 +120,13 @@ def _cover(points: np.ndarray) -> tuple[float, list[np.ndarray]]:
     if len(points) <= _TWIG_POINTS or radius < SLACK:
         return radius, list(np.arange(len(points))[:, None])
     children, uncovered = [], np.ones(len(points), dtype=bool)
-    for centre in range(len(points)):
-        if uncovered[centre]:
-            within = points[centre + 1 :] @ points[centre] >= 1 - (radius / 2) ** 2 / 2
-            covered = centre + 1 + np.flatnonzero(within & uncovered[centre + 1 :])
-            uncovered[covered] = False
-            children.append(np.append(centre, covered))
+    while len(rest := np.flatnonzero(uncovered)):
+        centres = rest[:_BLOCK_NODES]
+        within = points[centres] @ points[rest].T >= cosine_at(radius / 2)
+        for centre, near in zip(centres, within):
+            if uncovered[centre]:
+                uncovered[centre] = False
+                covered = rest[near][uncovered[rest[near]]]
+                uncovered[covered] = False
+                children.append(np.append(centre, covered))
     return radius, children

@@ -3,11 +3,13 @@
 The upper levels of each label's tree are tables. Its vectors are split around centres until every
 cell fits a task, while pairs of cells are refined level by level and pruned by covering radii.
 Each remaining pair of cells is one dual traversal of their cover trees.
+
+Cells are dealt into blocks, and all pairs between two blocks form a tile, which one task works on.
+So a vector is shuffled once for each block that it may have links in, not once for each cell.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,6 +28,9 @@ from loanloom.plans.workspace import store
 
 # A cell with more distinct vectors than this is split.
 CELL_VECTORS = Limit("spark.loanloom.cellVectors", 4096)
+# The vectors of a block have about this many components together. Doubling it halves the shuffle
+# of a large label, and makes each task four times as long.
+BLOCK_COMPONENTS = Limit("spark.loanloom.blockComponents", 1 << 20)
 
 _MOST_CHILDREN = 64
 _POINT = ["cell", "point", "id", "n_copies", "vector"]
@@ -50,7 +55,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataF
     rows, points = _distinct_vectors(embeddings)
     count = partial(_count_links, cosine=cosine)
     schema = "point long, n_links long, a long, b long"
-    counted = store(map_tasks(_tree_pairs(points, cosine), count, schema), "link_counts")
+    counted = store(map_tasks(_tiles(points, cosine), count, schema), "link_counts")
 
     totals = counted.groupBy("point").agg(F.sum("n_links").alias("n"))
     totals = points.join(totals, "point", "left").selectExpr(
@@ -80,7 +85,7 @@ def similar_pairs(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
                 yield np.sort([left.ids[rows], right.ids[columns]], axis=0)
 
     points = _distinct_vectors(embeddings)[1]
-    return map_tasks(_tree_pairs(points, cosine), list_links, "a long, b long")
+    return map_tasks(_tiles(points, cosine), list_links, "a long, b long")
 
 
 def _vectors(embeddings: DataFrame) -> DataFrame:
@@ -102,22 +107,31 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, store(copies.withColumns(numbers), "points")
 
 
-def _tree_pairs(points: DataFrame, cosine: float) -> DataFrame:
-    """The trees of all pairs of cells that may hold a link; ``right`` is null within one cell."""
+def _tiles(points: DataFrame, cosine: float) -> DataFrame:
+    """Tile by tile: the points of its cells, and a row with a ``partner`` for each of its pairs."""
+    points, pairs = _cells(points, cosine)
+    blocks = [F.pmod(F.xxhash64(end), F.col("n_blocks")) for end in "ab"]
+    tile = F.xxhash64("root", F.least(*blocks), F.greatest(*blocks))
+    pairs = pairs.select(tile, "a", "b").toDF("tile", "cell", "partner")
+    seats = pairs.selectExpr("tile", "explode(array(cell, partner)) AS cell").distinct()
+    seated = points.join(broadcast_if_small(store(seats, "seats")), "cell")
+    tiles = seated.unionByName(pairs, allowMissingColumns=True).repartition("tile")
+    return tiles.sortWithinPartitions("tile", "cell", "id")
+
+
+def _cells(points: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """The points in cells of bounded size, and the pairs ``(a, b)`` of cells that may be linked."""
     limit, points = CELL_VECTORS.of(points), points.select(*_POINT)
-    pairs = points.selectExpr("cell AS a", "cell AS b").distinct()
+    n_blocks = F.ceil(F.sum(F.size("vector")) / BLOCK_COMPONENTS.of(points))
+    roots = points.groupBy("cell").agg(n_blocks.alias("n_blocks"))
+    pairs = roots.selectExpr("cell AS root", "n_blocks", "cell AS a", "cell AS b")
     settled, levels = [], []
     while not (full := store(_full_cells(points, limit), "cells")).isEmpty():
         settled.append(points.join(full, "cell", "left_anti"))
         points, children = _split(points, full, limit)
         levels.append(children)
         pairs = store(_refined(pairs, children, reduce(DataFrame.union, levels), cosine), "pairs")
-
-    cells = reduce(DataFrame.union, settled, points).repartition("cell")
-    trees = map_tasks(cells.sortWithinPartitions("cell", "id"), _build, "cell long, tree binary")
-    trees = store(trees, "trees")
-    joined = pairs.join(trees.toDF("a", "left"), "a").join(trees.toDF("b", "right"), "b")
-    return joined.selectExpr("left", "if(a = b, NULL, right) AS right")
+    return reduce(DataFrame.union, settled, points), pairs
 
 
 def _full_cells(points: DataFrame, limit: int) -> DataFrame:
@@ -163,7 +177,7 @@ def _refined(pairs: DataFrame, children: DataFrame, balls: DataFrame, cosine: fl
     """)
     in_reach = F.expr("new_a = new_b") | (gap <= float(distance_at(cosine)) + SLACK)
     once = pairs.where("a != b OR new_a <= new_b")
-    return once.where(in_reach).selectExpr("new_a AS a", "new_b AS b")
+    return once.where(in_reach).selectExpr("root", "n_blocks", "new_a AS a", "new_b AS b")
 
 
 @dataclass(frozen=True)
@@ -175,6 +189,12 @@ class _Cell:
     n_copies: np.ndarray
     tree: CoverTree
 
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Cell:
+        """Build the tree over a cell's points."""
+        numbers = (rows[name].to_numpy() for name in ("point", "id", "n_copies"))
+        return cls(*numbers, CoverTree.build(_matrix(rows["vector"])))
+
     def pairs_with(self, other: _Cell, cosine: float) -> Iterator[RowPairs]:
         """The linked rows of two cells, each pair once."""
         for rows, columns in self.tree.pairs_with(other.tree, cosine):
@@ -204,20 +224,18 @@ def _move_to_nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
     return points.set_column(0, "cell", cells).append_column("distance", pa.array(distances))
 
 
-def _build(batches: Batches) -> Iterator[Columns]:
-    for batch in whole_groups(batches, "cell"):
-        for start, size in zip(*runs(batch["cell"].to_numpy())):
-            rows = batch.slice(start, size)
-            numbers = (rows[name].to_numpy() for name in ("point", "id", "n_copies"))
-            cell = _Cell(*numbers, CoverTree.build(_matrix(rows["vector"])))
-            yield rows["cell"][:1], [pickle.dumps(cell)]
+def _grouped(rows: pa.RecordBatch, key: str) -> dict[int, pa.RecordBatch]:
+    keys = rows[key].to_numpy()
+    return {keys[start]: rows.slice(start, size) for start, size in zip(*runs(keys))}
 
 
 def _cell_pairs(batches: Batches) -> Iterator[tuple[_Cell, _Cell]]:
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            cell = pickle.loads(left.as_buffer())
-            yield cell, pickle.loads(right.as_buffer()) if right.is_valid else cell
+    for batch in whole_groups(batches, "tile"):
+        for tile in _grouped(batch, "tile").values():
+            points = tile.filter(tile["partner"].is_null())
+            cells = {cell: _Cell.of(rows) for cell, rows in _grouped(points, "cell").items()}
+            for pair in tile.select(["cell", "partner"]).drop_null().to_pylist():
+                yield cells[pair["cell"]], cells[pair["partner"]]
 
 
 def _count_links(batches: Batches, cosine: float) -> Iterator[Columns]:

@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from loanloom.llm.cover_tree import SLACK, CoverTree, unit_vectors
-from loanloom.llm.similar_vectors import CELL_VECTORS, near_duplicate_vectors, similar_pairs
+from loanloom.llm.similar_vectors import (
+    BLOCK_COMPONENTS,
+    CELL_VECTORS,
+    near_duplicate_vectors,
+    similar_pairs,
+)
 from tests.llm.corpus import smallest_linked, with_clashes
 from tests.support import rows_of, settings
 
@@ -49,8 +54,12 @@ def test_levels_are_nested_separated_and_halve_their_radii():
     assert n_levelled > 10
 
 
-@pytest.mark.parametrize("cell_vectors", [CELL_VECTORS.default, 40])
-def test_links_and_components_equal_those_of_all_pairs(spark, frame, cell_vectors):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {CELL_VECTORS.setting: 40}, {CELL_VECTORS.setting: 40, BLOCK_COMPONENTS.setting: 400}],
+    ids=["one_cell", "one_tile", "many_tiles"],
+)
+def test_links_and_components_equal_those_of_all_pairs(spark, frame, limits):
     vectors, labels = clustered(4, 400, 6), np.minimum(np.arange(400) % 5, 1)
     rows = frame(EMBEDDINGS, list(zip(range(400), vectors.tolist(), labels.tolist())))
     near = linked(vectors, vectors) & (labels[:, None] == labels) & ~np.eye(400, dtype=bool)
@@ -58,7 +67,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, frame, cell_vector
     least, firsts = smallest_linked(links), {}
     for n in range(400):
         firsts.setdefault((labels[n], *vectors[n]), n)
-    with settings(spark, {CELL_VECTORS.setting: cell_vectors}):
+    with settings(spark, limits):
         assert rows_of(similar_pairs(rows)) == list(filter(set(firsts.values()).issuperset, links))
         assert rows_of(near_duplicate_vectors(rows)) == [
             (n, near[n].sum(), least.get(n, n), least.get(n, n) == n) for n in range(400)
