@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites costs a dozen calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Stream state has a row for every delivery ever seen, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -31,7 +26,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
 
-    The library works in any session and never changes one; this is a convenience.
+    The library works in any session; this is a convenience.
     """
     builder = SparkSession.builder.appName("loanloom").config(map={**SETTINGS, **(settings or {})})
     if master:

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanloom.sources.storage import is_file
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# State may have a row for every delivery ever seen, and Spark's default store is on the heap.
+_STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_changing_settings = Lock()
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -29,6 +42,23 @@ def start(writer: DataStreamWriter, offsets_folder: str, every: str | None) -> S
     return writer.option("checkpointLocation", offsets_folder).trigger(**trigger).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, unless the session names its own store.
+
+    A query copies the settings when it starts, so the session is afterwards left as it was.
+    """
+    with _changing_settings:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def append_to_parquet(rows: DataFrame, folder: str, name: str, every: str | None) -> StreamingQuery:
     """Append a stream to the table ``name``. The sink's own log makes that exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.plans.sizing import local_frame
 from loanloom.sources.keyed_table import KeyedTable
-from loanloom.streaming.runner import start
+from loanloom.streaming.runner import start, state_on_disk
 
 
 def keep_totals(
@@ -29,4 +29,5 @@ def keep_totals(
         table.compact()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
-    return start(writer, f"{folder}/_offsets/{name}", every), table
+    with state_on_disk(spark):
+        return start(writer, f"{folder}/_offsets/{name}", every), table

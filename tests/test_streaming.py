@@ -11,7 +11,8 @@ from loanloom.queries.sql import statement
 from loanloom.sources.parquet import read_table
 from loanloom.sources.schemas import TABLES
 from loanloom.streaming import ingest, monitors
-from loanloom.streaming.runner import append_to_parquet, read_stream, wait_for
+from loanloom.streaming.runner import STATE_STORE_SETTING, append_to_parquet, read_stream, wait_for
+from loanloom.streaming.totals import keep_totals
 from tests.odd_tables import START, odd_rows, write_table
 from tests.support import (
     assert_matches_sql,
@@ -132,3 +133,23 @@ def test_a_failing_query_stops_its_companions(spark, odd_dir, tmp_path):
     with pytest.raises(StreamingQueryException):
         wait_for(endless, append_to_parquet(broken, str(tmp_path), "bad", every=None))
     assert not endless.isActive
+
+
+@pytest.mark.parametrize(
+    "own_store",
+    [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"],
+    ids=["unset", "on_heap"],
+)
+def test_state_is_on_disk_unless_the_session_names_a_store(spark, tmp_path, own_store):
+    session, source = spark.newSession(), str(tmp_path / "source")
+    if own_store:
+        session.conf.set(STATE_STORE_SETTING, own_store)
+    rows = session.range(5).selectExpr("id % 2 AS key")
+    rows.write.parquet(source)
+    counts = read_stream(session, source, rows.schema).groupBy("key").count()
+    query, table = keep_totals(counts, ["key"], str(tmp_path), "counts", None)
+    assert session.conf.get(STATE_STORE_SETTING, None) == own_store
+    wait_for(query)
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (own_store is None)
+    assert rows_of(table.read()) == [(0, 3), (1, 2)]
