@@ -8,7 +8,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
+
+from loanloom.functions.sql_text import quoted
 
 _BYTES_PER_FIELD = 16
 
@@ -29,6 +31,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.loanloom.broadcastBytes", 64 * 1024 * 1024)
 # A sort of more than this many rows is cut into slices.
 SLICE_ROWS = Limit("spark.loanloom.sliceRows", 1_000)
+# The rows of one slice take about this many bytes at most.
+SLICE_BYTES = Limit("spark.loanloom.sliceBytes", 128 * 1024 * 1024)
 # The values of a group of at most this many rows may meet in one task.
 GROUP_ROWS = Limit("spark.loanloom.groupRows", 100_000)
 
@@ -42,6 +46,17 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), schema)
 
 
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for about the memory that a row takes: a fixed amount a field, and any text beyond."""
+    lengths = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in frame.schema
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    ]
+    fixed = _BYTES_PER_FIELD * len(frame.columns)
+    return f"aggregate(array({', '.join(['0', *lengths])}), {fixed}L, (_sum, _n) -> _sum + _n)"
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure whether a stored frame is small enough to send to every executor."""
     overhead = _BYTES_PER_FIELD * len(stored.columns)

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loanloom.plans.sizing import SLICE_ROWS
+from loanloom.plans.sizing import SLICE_BYTES, SLICE_ROWS, row_bytes
 
 SLICE = "_slice"
 
 _KEY = "_sort_key"
 _SAMPLES_PER_SLICE = 200
+# Only the sample shows how many slices wide rows need, so it also grows with the rows.
+_ROWS_PER_SAMPLE = 250
 _MOST_SAMPLES = 1_000_000
 
 # Slices are added to keep each this small, until their boundaries would weigh on every task.
@@ -32,8 +34,11 @@ def count_slices(frame: DataFrame, n_rows: int) -> int:
     """One slice per core; fewer for a small frame, and more for one that would overfill them."""
     spark = frame.sparkSession
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / SLICE_ROWS.of(frame)))
-    most = max(_MANY_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, for_cores, min(math.ceil(n_rows / _FULL_SLICE_ROWS), most))
+    return max(1, for_cores, min(math.ceil(n_rows / _FULL_SLICE_ROWS), _most_slices(frame)))
+
+
+def _most_slices(frame: DataFrame) -> int:
+    return max(_MANY_SLICES, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_slices(
@@ -45,7 +50,8 @@ def with_slices(
     """Add a slice number that never falls along the ascending ``order``; also return their count.
 
     The boundaries come from a sample. It decides only how even the slices are, never a result.
-    Pass ``n_slices`` where rows are so wide that their number says little about their size.
+    Slices hold about equally many bytes, and there are enough of them to keep each within
+    ``SLICE_BYTES``. Pass ``n_slices`` to get that many with equally many rows instead.
     """
     keys = slice_boundaries(frame, order, n_rows, n_slices)
     return assign_slices(frame, order, keys), len(keys) + 1
@@ -60,16 +66,45 @@ def slice_boundaries(
     """Evenly spaced sort keys of a bounded sample, as JSON. Only these keys are collected."""
     if n_rows is None:
         n_rows = frame.count()
-    n_slices = n_slices or count_slices(frame, n_rows)
-    if n_slices == 1 or n_rows == 0:
+    if n_slices == 1 or n_rows <= (0 if n_slices else SLICE_ROWS.of(frame)):
         return []
-    share = min(_SAMPLES_PER_SLICE * n_slices, _MOST_SAMPLES, n_rows) / n_rows
-    sample = frame.select(F.struct(*order).alias(_KEY)).sample(share, seed=0).repartition(1)
-    tiled = sample.withColumn(SLICE, F.ntile(n_slices).over(Window.orderBy(_KEY)))
-    firsts = tiled.where(F.col(SLICE) > 1).groupBy(SLICE).agg(F.to_json(F.min(_KEY)))
+    key = F.struct(*order).alias(_KEY)
+    if n_slices:
+        tiled = _tiles_by_rows(frame, key, n_rows, n_slices)
+    else:
+        tiled = _tiles_by_bytes(frame, key, n_rows)
+    firsts = tiled.where(F.col(SLICE) > 0).groupBy(SLICE).agg(F.to_json(F.min(_KEY)))
     return [row[1] for row in firsts.collect()]
 
 
+def _tiles_by_rows(frame: DataFrame, key: Column, n_rows: int, n_slices: int) -> DataFrame:
+    """Sampled keys with their slice, when all slices hold equally many rows."""
+    sample = _sample(frame.select(key), n_rows, _SAMPLES_PER_SLICE * n_slices).repartition(1)
+    return sample.withColumn(SLICE, F.ntile(n_slices).over(Window.orderBy(_KEY)) - 1)
+
+
+def _tiles_by_bytes(frame: DataFrame, key: Column, n_rows: int) -> DataFrame:
+    """Sampled keys with their slice, when the sampled rows' sizes decide number and extent."""
+    fewest = count_slices(frame, n_rows)
+    sample = _sample(frame, n_rows, max(_SAMPLES_PER_SLICE * fewest, n_rows // _ROWS_PER_SAMPLE))
+    sized = sample.select(key, F.expr(row_bytes(frame)).alias("bytes")).repartition(1)
+
+    ordered = Window.orderBy(_KEY)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    needed = F.ceil(F.avg("bytes").over(whole) * n_rows / SLICE_BYTES.of(frame))
+    return sized.select(
+        _KEY,
+        (F.sum("bytes").over(so_far) - F.col("bytes")).alias("before"),
+        F.sum("bytes").over(whole).alias("total"),
+        F.greatest(F.lit(fewest), F.least(needed, F.lit(_most_slices(frame)))).alias("n_slices"),
+    ).selectExpr(_KEY, f"before * n_slices DIV total AS {SLICE}")
+
+
+def _sample(frame: DataFrame, n_rows: int, n_wanted: int) -> DataFrame:
+    return frame.sample(min(n_wanted, _MOST_SAMPLES, n_rows) / n_rows, seed=0)
+
+
 def assign_slices(
     frame: DataFrame, order: Sequence[Column | str], keys: Sequence[str]
 ) -> DataFrame:

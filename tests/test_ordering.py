@@ -63,6 +63,19 @@ def test_predecessors_equal_plain_lags(skewed, either_way):
     assert rows_of(found) == rows_of(skewed.withColumns(lags))
 
 
+@pytest.mark.parametrize("n_rows", [5_000, 20_000])
+def test_a_task_links_no_more_bytes_when_the_table_grows(spark, n_rows):
+    # The wide rows lie together at the start of the order.
+    text = f"repeat('x', if(id < {n_rows // 4}, 2000, 10)) AS text"
+    rows, limit = spark.range(n_rows).selectExpr("id", text), 500_000
+    with settings(spark, {"spark.loanloom.sliceBytes": limit}):
+        linked = with_predecessors(rows, ["id"], [Predecessor([], {"previous": "id"})])
+    tasks = linked.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = tasks.agg(F.sum(F.length("text")), F.expr("count_if(previous = id - 1)")).collect()
+    assert max(n_bytes for _, n_bytes, _ in sizes) < 2 * limit
+    assert sum(n_linked for _, _, n_linked in sizes) == n_rows - 1
+
+
 @pytest.mark.parametrize("partition", [[], ["a", "b"]])
 def test_window_sums_equal_plain_windows(skewed, either_way, partition):
     sums = WindowSums(["day", -F.col("id")], partition, {"so_far": "id"}, {"size": F.lit(1)})
