@@ -17,7 +17,7 @@ from loanloom.functions.dates import DATE_FORMS, parse_date
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.columns import columns_of_type, null_non_finite, numeric_columns
 from loanloom.operators.missing import count_missing
-from loanloom.plans.sizing import local_frame
+from loanloom.plans.sizing import BROADCAST_BYTES, Limit, local_frame
 
 # A value on fewer rows is evidence of nothing, like an identifier. Such values form one level.
 LEAST_LEVEL_ROWS = 5
@@ -33,6 +33,13 @@ LEAST_DEVIATIONS = 6
 # Repeated rows raise what chance explains, up to this many times if every row occurs twice.
 CHANCE_MARGIN = 2
 
+# A table of more rows than this is worth an earlier scan that finds its rare values.
+ONE_SCAN_ROWS = Limit("spark.loanloom.oneScanRows", 100_000)
+
+_POOLED_LEVEL = 0
+# What one 64-bit word of a bitmap takes in a broadcast, with its number and bookkeeping.
+_BYTES_PER_WORD = 64
+
 _DIAGNOSIS = (
     "column_name string, n_missing bigint, missing_pct double, mechanism string,"
     " explained_by string, explained_share double, fill_by string, fill_share double"
@@ -55,12 +62,15 @@ def diagnose_missing(frame: DataFrame) -> DataFrame:
     return _verdicts(_factor_strengths(_level_totals(null_non_finite(frame), incomplete)))
 
 
+def _discrete_columns(frame: DataFrame) -> list[str]:
+    return columns_of_type(frame, T.StringType, T.BooleanType, T.IntegralType, T.DateType)
+
+
 def _factors(frame: DataFrame) -> list[tuple[str, Column]]:
-    """Each column's name with each trait of it that could matter."""
-    discrete = columns_of_type(frame, T.StringType, T.BooleanType, T.IntegralType, T.DateType)
+    """Each column's name with each trait of it that could matter, the discrete values first."""
     dated = columns_of_type(frame, T.DateType, T.TimestampType, T.TimestampNTZType)
     traits = (
-        (discrete, lambda value: value),
+        (_discrete_columns(frame), lambda value: value),
         (numeric_columns(frame), _magnitude),
         (dated, lambda value: F.trunc(value, "month")),
         (
@@ -78,6 +88,38 @@ def _magnitude(value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(F.signum(value), step))
 
 
+def _cells(frame: DataFrame, traits: Sequence[Column], kept: Sequence[Column] = ()) -> DataFrame:
+    """One row per row and trait, with its ``factor_no`` and ``level`` after the kept columns."""
+    hashes, of_null = F.array(*map(F.xxhash64, traits)), F.xxhash64(F.lit(None))
+    # ``transform`` ends the generated method here, which keeps the next short enough to compile.
+    levels = F.transform(hashes, lambda level: F.when(level != of_null, level))
+    # The inner form makes Spark infer a filter for empty arrays, which computes every trait again.
+    cell = "posexplode_outer(levels) AS (factor_no, level)"
+    return frame.select(*kept, levels.alias("levels")).selectExpr("*", cell).drop("levels")
+
+
+def _pool_surely_rare(cells: DataFrame, frame: DataFrame) -> DataFrame:
+    """Pool rare values before totalling, as each would carry sums for every incomplete column.
+
+    Values are only counted here, and each that is not rare sets a bit in a bitmap of fixed size.
+    A rare value that shares such a bit keeps its level for now, and is pooled by its totals.
+    """
+    discrete = [F.col(quoted(name)) for name in _discrete_columns(frame)]
+    if not discrete or frame.count() <= ONE_SCAN_ROWS.of(frame):
+        return cells
+    n_words = max(1, BROADCAST_BYTES.of(frame) // _BYTES_PER_WORD)
+    is_value = f"factor_no < {len(discrete)} AND level IS NOT NULL"
+    word_no = F.expr(f"if({is_value}, pmod(xxhash64(factor_no, level), {n_words}), NULL)")
+    bit = "shiftleft(1L, int(level & 63))"
+
+    counts = _cells(frame, discrete).where(is_value).groupBy("factor_no", "level").count()
+    common = counts.where(F.col("count") >= LEAST_LEVEL_ROWS)
+    bitmap = common.groupBy(word_no.alias("word_no")).agg(F.expr(f"bit_or({bit}) AS word"))
+    marked = cells.withColumn("word_no", word_no).join(F.broadcast(bitmap), "word_no", "left")
+    is_rare = f"{is_value} AND (coalesce(word, 0) & {bit}) = 0"
+    return marked.withColumn("level", F.expr(f"if({is_rare}, {_POOLED_LEVEL}, level)"))
+
+
 def _level_totals(frame: DataFrame, incomplete: Sequence[str]) -> DataFrame:
     """Per factor, level and incomplete column: rows, known values, and sums of their scores.
 
@@ -92,11 +134,8 @@ def _level_totals(frame: DataFrame, incomplete: Sequence[str]) -> DataFrame:
         return f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) / 1e19 END"
 
     names, traits = zip(*_factors(frame))
-    levels = F.array(*(F.nullif(F.xxhash64(trait), F.xxhash64(F.lit(None))) for trait in traits))
     scores = [F.expr(score(name)).alias(f"score_{at}") for at, name in enumerate(incomplete)]
-    cells = frame.select(*scores, levels.alias("levels")).selectExpr(
-        "* EXCEPT (levels)", "posexplode(levels) AS (factor_no, level)"
-    )
+    cells = _pool_surely_rare(_cells(frame, traits, scores), frame)
     sums = {"n_rows": "count(*)"}
     for at in range(len(incomplete)):
         sums[f"n_known_{at}"] = f"count(score_{at})"
@@ -107,11 +146,11 @@ def _level_totals(frame: DataFrame, incomplete: Sequence[str]) -> DataFrame:
             total_{at} AS total, squares_{at} AS squares)"""
         for at, name in enumerate(incomplete)
     )
-    pooled = f"if(n_rows < {LEAST_LEVEL_ROWS} AND level IS NOT NULL, 0, level) AS level"
+    pooled = f"if(n_rows < {LEAST_LEVEL_ROWS} AND level IS NOT NULL, {_POOLED_LEVEL}, level)"
     return (
         cells.groupBy("factor_no", "level")
         .agg(*(F.expr(value).alias(name) for name, value in sums.items()))
-        .groupBy("factor_no", F.expr(pooled))
+        .groupBy("factor_no", F.expr(pooled).alias("level"))
         .agg(*(F.sum(name).alias(name) for name in sums))
         .selectExpr(
             f"array({', '.join(map(literal, names))})[factor_no] AS factor",

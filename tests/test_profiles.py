@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from loanloom.operators import consistency, distributions, outliers, sketches, s
 from loanloom.operators.missingness import diagnose_missing
 from loanloom.operators.quantiles import quartiles
 from loanloom.queries import other_datasets, profiling
-from tests.support import rows_of, values_of
+from tests.support import plan_of, rows_of, settings, values_of
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "all_null_dir"])
@@ -224,6 +225,38 @@ def test_diagnosis_finds_patterns_among_many_values_and_by_month_but_blames_no_i
     ]
 
 
+def test_diagnosis_shuffles_no_totals_for_identifiers(spark):
+    n_rows = 120_000
+    gappy = [f"if(rand({at}) < 0.1, NULL, 1 + rand({at + 50})) AS x{at}" for at in range(10)]
+    rows = spark.range(0, n_rows, numPartitions=2).selectExpr("id", *gappy)
+    diagnosis = diagnose_missing(rows)
+    assert len(diagnosis.collect()) == len(gappy)
+    shuffles = re.findall(
+        r"ShuffleQueryStage .*sizeInBytes=([0-9.]+) (\w+)", plan_of(diagnosis, "formatted")
+    )
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    assert 0 < sum(float(size) * units[unit] for size, unit in shuffles) < 50 * n_rows
+
+
+@pytest.mark.parametrize(
+    "limits", [{}, {"oneScanRows": 1}, {"oneScanRows": 1, "broadcastBytes": 640}]
+)
+def test_a_value_is_a_level_from_five_rows_on_wherever_they_lie(spark, limits):
+    rows = spark.range(0, 2000, numPartitions=8).selectExpr(
+        "id % 500 AS on_four",
+        "id % 400 AS on_five",
+        "if(id % 500 < 100, NULL, 1D) AS by_four",
+        "if(id % 400 < 100, NULL, 1D) AS by_five",
+    )
+    texts = rows.withColumns({name: rows[name].cast("string") for name in ("on_four", "on_five")})
+    with settings(spark, {f"spark.loanloom.{name}": value for name, value in limits.items()}):
+        diagnosis = diagnose_missing(texts)
+    assert rows_of(diagnosis, "column_name", "mechanism", "explained_by") == [
+        ("by_five", "not_applicable", "on_five"),
+        ("by_four", "random", None),
+    ]
+
+
 def test_diagnosis_of_loans_and_permits(spark, sample_dir):
     rows = profiling.missingness_diagnosis(spark, sample_dir).collect()
     found = {(row.table_name, row.column_name): row for row in rows}
