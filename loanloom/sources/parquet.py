@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,18 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.columns import ReportedTable
 from loanloom.plans.concurrency import run_together
-from loanloom.plans.workspace import fresh_folder
+from loanloom.plans.workspace import fresh_folder, fresh_name
 from loanloom.sources.schemas import TABLES
 from loanloom.sources.storage import check_replaceable
 
 log = logging.getLogger(__name__)
 
+# Every task stores a piece for each file. Beyond this many, a shuffle beats such small pieces.
+MOST_FILES_FROM_PIECES = 128
+
+# The low bits of ``monotonically_increasing_id`` number the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies in a data folder; it may be one file or a folder of files."""
@@ -104,10 +110,32 @@ def rebalance(frame: DataFrame, path: str, n_files: int | None = None) -> DataFr
     """
     spark = frame.sparkSession
     check_replaceable(frame, path)
-    dealt = frame.repartition(n_files or spark.sparkContext.defaultParallelism)
+    n_files = n_files or spark.sparkContext.defaultParallelism
+    are_few = 0 < n_files <= MOST_FILES_FROM_PIECES
+    dealt = _dealt_in_pieces(frame, n_files) if are_few else frame.repartition(n_files)
     dealt.write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
 
     files = spark.read.schema(frame.schema).parquet(path).select("_metadata.file_name")
     file_no = F.regexp_extract("file_name", "part-([0-9]+)", 1).cast("int")
     counts = files.groupBy("file_name").count()
     return counts.select(file_no.alias("file_no"), F.col("count").alias("n_rows"))
+
+
+def _dealt_in_pieces(frame: DataFrame, n_parts: int) -> DataFrame:
+    """``repartition`` by way of Parquet pieces in the shared folder.
+
+    One task writes a file, so it must read all of that file's rows. By column they are several
+    times smaller than in a shuffle, and the task streams through one piece after another.
+    """
+    spark = frame.sparkSession
+    folder, part = fresh_folder(spark, "pieces"), fresh_name("part")
+    # Each task starts its round at another part, so that the remainders do not pile up in one.
+    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + F.spark_partition_id()
+    dealt = frame.withColumn(part, turn % n_parts)
+    dealt.write.partitionBy(part).option("maxRecordsPerFile", 0).parquet(folder)
+
+    pieces = spark.read.schema(dealt.schema).parquet(folder)
+    parts = [pieces.where(F.col(part) == number).coalesce(1) for number in range(n_parts)]
+    # Spark runs a union of nothing but single partitions as one task; an empty scan prevents that.
+    nothing = pieces.where(F.col(part) == n_parts)
+    return reduce(DataFrame.union, [*parts, nothing]).drop(part)

@@ -7,6 +7,7 @@ import math
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -188,6 +189,38 @@ def test_rebalancing_evens_out_identical_rows(spark, frame, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(table)
 
 
+def test_rebalancing_into_few_files_shuffles_no_rows(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    table = spark.range(0, 9000, numPartitions=7).selectExpr("id", "md5(string(id)) AS `a.b`")
+    parquet.rebalance(table, str(tmp_path), n_files=3)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert len(list(tmp_path.glob("part-*"))) == 3
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(table)
+
+
+@pytest.mark.parametrize("most_from_pieces", [2, 3])
+def test_rebalancing_evens_out_many_tiny_partitions(spark, tmp_path, monkeypatch, most_from_pieces):
+    monkeypatch.setattr(parquet, "MOST_FILES_FROM_PIECES", most_from_pieces)
+    table = spark.range(0, 120, numPartitions=30)
+    files = dict(parquet.rebalance(table, str(tmp_path), n_files=3).collect())
+    assert sorted(files) == [0, 1, 2] and sum(files.values()) == 120
+    assert all(abs(n_rows - 40) <= 8 for n_rows in files.values())
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_rebalancing_fewer_rows_than_files(spark, frame, tmp_path, n_rows):
+    table = frame("n int", range(n_rows))
+    files = rows_of(parquet.rebalance(table, str(tmp_path), n_files=4))
+    assert sum(in_file for _, in_file in files) == n_rows
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(table)
+
+
 @pytest.fixture
 def in_process_database(spark):
     """Derby, which ships with Spark and runs inside its JVM."""
