@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,16 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.columns import ReportedTable
 from loanloom.plans.concurrency import run_together
-from loanloom.plans.workspace import fresh_folder, fresh_name
+from loanloom.plans.workspace import fresh_folder
 from loanloom.sources.schemas import TABLES
 from loanloom.sources.storage import check_replaceable
 
 log = logging.getLogger(__name__)
 
-# Every task stores a piece for each file. Beyond this many, a shuffle beats such small pieces.
+# Each file made from pieces adds a scan to the plan. Beyond this many, the rows are shuffled.
 MOST_FILES_FROM_PIECES = 128
-
-# The low bits of ``monotonically_increasing_id`` number the rows of a task.
-_ROW_IN_TASK = (1 << 33) - 1
+# Besides its own rows, a file's task reads the rest of its first and its last piece.
+PIECE_ROWS = 250_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -106,7 +107,7 @@ def read_all(spark: SparkSession, names: Collection[str], folder: str) -> dict[s
 def rebalance(frame: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
     """Rewrite a table as evenly filled files, one per core by default, and count each one's rows.
 
-    Rows are dealt out in turn, so skew in their values has no effect.
+    Rows are dealt out by their position, so skew in their values has no effect.
     """
     spark = frame.sparkSession
     check_replaceable(frame, path)
@@ -122,20 +123,33 @@ def rebalance(frame: DataFrame, path: str, n_files: int | None = None) -> DataFr
 
 
 def _dealt_in_pieces(frame: DataFrame, n_parts: int) -> DataFrame:
-    """``repartition`` by way of Parquet pieces in the shared folder.
+    """Partitions of equally many rows, cut from Parquet pieces in the shared folder.
 
     One task writes a file, so it must read all of that file's rows. By column they are several
     times smaller than in a shuffle, and the task streams through one piece after another.
+    Only each piece's name and number of rows are collected.
     """
     spark = frame.sparkSession
-    folder, part = fresh_folder(spark, "pieces"), fresh_name("part")
-    # Each task starts its round at another part, so that the remainders do not pile up in one.
-    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + F.spark_partition_id()
-    dealt = frame.withColumn(part, turn % n_parts)
-    dealt.write.partitionBy(part).option("maxRecordsPerFile", 0).parquet(folder)
-
-    pieces = spark.read.schema(dealt.schema).parquet(folder)
-    parts = [pieces.where(F.col(part) == number).coalesce(1) for number in range(n_parts)]
+    folder = fresh_folder(spark, "pieces")
+    frame.write.option("maxRecordsPerFile", PIECE_ROWS).parquet(folder)
+    pieces = spark.read.schema(frame.schema).parquet(folder)
+    piece, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    sizes = dict(pieces.select(piece).groupBy("file_name").count().collect())
+    if not sizes:
+        return pieces
+    names = sorted(sizes)
+    *starts, n_rows = accumulate(map(sizes.get, names), initial=0)
+
+    def rows_between(start: int, end: int) -> DataFrame:
+        first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
+        # The condition on names alone lets Spark leave all other pieces unopened.
+        return pieces.where(
+            piece.between(names[first], names[last])
+            & ((piece > names[first]) | (row >= start - starts[first]))
+            & ((piece < names[last]) | (row < end - starts[last]))
+        )
+
+    cuts = sorted({n_rows * number // n_parts for number in range(n_parts + 1)})
+    parts = [rows_between(start, end).coalesce(1) for start, end in pairwise(cuts)]
     # Spark runs a union of nothing but single partitions as one task; an empty scan prevents that.
-    nothing = pieces.where(F.col(part) == n_parts)
-    return reduce(DataFrame.union, [*parts, nothing]).drop(part)
+    return reduce(DataFrame.union, [*parts, pieces.where(piece == "")])

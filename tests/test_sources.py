@@ -213,6 +213,18 @@ def test_rebalancing_evens_out_many_tiny_partitions(spark, tmp_path, monkeypatch
     assert all(abs(n_rows - 40) <= 8 for n_rows in files.values())
 
 
+@pytest.mark.parametrize("piece_rows", [3, 40, 1000])
+def test_rebalanced_files_differ_by_one_row_at_most(spark, tmp_path, monkeypatch, piece_rows):
+    monkeypatch.setattr(parquet, "PIECE_ROWS", piece_rows)
+    # One large partition, and a single row in every fourth of the others.
+    ids = spark.range(0, 3400, numPartitions=17).where("id < 157 OR id % 800 = 0")
+    table = ids.selectExpr("nullif(id % 90, 0) AS row_index", "map(id % 2, 'x') AS file_name")
+    files = dict(parquet.rebalance(table, str(tmp_path), n_files=4).collect())
+    assert sorted(files) == [0, 1, 2, 3] and sorted(files.values()) == [40, 40, 40, 41]
+    saved = spark.read.parquet(str(tmp_path))
+    assert sorted(map(repr, saved.collect())) == sorted(map(repr, table.collect()))
+
+
 @pytest.mark.parametrize("n_rows", [0, 2])
 def test_rebalancing_fewer_rows_than_files(spark, frame, tmp_path, n_rows):
     table = frame("n int", range(n_rows))
